@@ -33,3 +33,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def total(value: Column | str) -> Column:
     """A sum that is 0 instead of null where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads, without running a job; huge where it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logferry.codes import Status
+from logferry.frames import total
 from logferry.functions.ids import null_to_nil
 from logferry.functions.records import row_key
 from logferry.operators.ordered import OrderedGroups, position
@@ -43,6 +44,24 @@ def find_superseded(
     return batches.withColumn("superseded", F.coalesce(outdated, F.lit(False)))
 
 
+def duplicate_keys(records: DataFrame, within: Sequence[str] = BATCH) -> DataFrame:
+    """Business rows with several versions: `n_versions`, `max_seq`, and `n_outdated` below it.
+
+    Counting by sequence number first lets a hot row shrink before it meets in one task.
+    """
+    row = [*within, "table_id", "row_key"]
+    keyed = records.withColumn("row_key", row_key()).dropna(subset=["table_id", "row_key"])
+    n_numbered = total(F.when(F.col("origin_seq").isNotNull(), F.col("count")))
+    n_newest = F.coalesce(F.max_by("count", "origin_seq"), F.lit(0))
+    per_seq = keyed.groupBy(*row, "origin_seq").count()
+    per_row = per_seq.groupBy(*row).agg(
+        F.sum("count").alias("n_versions"),
+        F.max("origin_seq").alias("max_seq"),
+        (n_numbered - n_newest).alias("n_outdated"),
+    )
+    return per_row.where(F.col("n_versions") > 1)
+
+
 def claim_records(log: DataFrame, branches: DataFrame, catalog: Catalog, quota: Quota) -> DataFrame:
     """What an export takes: the records with their batch, `superseded`, and `pos` if they ship.
 

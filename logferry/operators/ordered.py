@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logferry.frames import with_costly_column
+from logferry.frames import source_bytes, with_costly_column
 from logferry.sources.scratch import checkpoint
 
 SLICE_ROWS_SETTING = "spark.logferry.sliceRows"
@@ -24,6 +24,8 @@ DEFAULT_SLICE_ROWS = 65_536
 SAMPLES_PER_SLICE = 16
 # Bounds the broadcast cut points and the summary rows. Beyond it, slices get longer instead.
 MAX_CUTS = 2**18
+# Input whose files are no larger than one slice of such rows isn't worth a sampling job.
+_STORED_BYTES_PER_ROW = 128
 
 GROUP = "_group"
 SLICE = "_slice"  # Counts a large group's slices in order; null in a group that isn't split.
@@ -122,9 +124,9 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Find the large groups, which runs a Spark job over the key and order columns.
+        """Find the large groups. Unless the input is small, that runs a job over its sort columns.
 
-        `rows` is evaluated more than once, so materialize it first if it is costly.
+        `rows` is then evaluated more than once, so materialize it first if it is costly.
         """
         group, key = F.xxhash64(*keys), F.struct(*order)
         cuts, most_cuts = _cut_points(rows.select(group.alias("_hash"), key.alias("_key")))
@@ -217,6 +219,8 @@ def _samples_per_slice(rows: DataFrame) -> int:
 
 def _cut_points(keyed: DataFrame) -> tuple[DataFrame | None, int]:
     """The sorted `_cuts` of each large group's `_hash`, and a bound on their number per group."""
+    if source_bytes(keyed) <= _slice_rows(keyed) * _STORED_BYTES_PER_ROW:
+        return None, 0
     per_slice = _samples_per_slice(keyed)
     stride = _slice_rows(keyed) // per_slice
 

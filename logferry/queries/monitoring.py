@@ -15,7 +15,7 @@ from logferry.sources.tables import Tables
 
 def duplicate_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Business rows with several versions waiting to be sent."""
-    return backlog.duplicate_keys(Tables.from_folder(spark, folder))
+    return backlog.waiting_versions(Tables.from_folder(spark, folder))
 
 
 def compaction_savings(spark: SparkSession, folder: str) -> DataFrame:

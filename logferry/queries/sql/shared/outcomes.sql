@@ -3,7 +3,11 @@ first_faults AS (
     SELECT batch_id,
         'Element ' || pos || if(field = '', '', ', field ' || field) || ': ' || reason AS message
     FROM faults
-    QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY pos, field) = 1
+    QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY pos, list_position([
+        'record_id', 'origin_seq', 'table_id', 'created_at', 'created_by', 'branch_id',
+        'logical_branch_id', 'is_delete', 'replication_type', 'station_only',
+        'secondary_branch_id', 'source_station_id', 'status_id'
+    ], field)) = 1
 ),
 kept_counts AS (
     SELECT batch_id, count(*) AS n_kept, first(branch_id ORDER BY pos) AS branch_id,

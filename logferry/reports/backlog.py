@@ -15,32 +15,17 @@ from logferry.frames import total
 from logferry.functions.controller import UNSET
 from logferry.functions.records import payload_bytes
 from logferry.functions.times import moment, span
-from logferry.operators.export import find_superseded
-from logferry.operators.selection import (
-    AGE_ORDER,
-    filter_by_status,
-    rank_by_age,
-    scope_to_company,
-    with_business_row,
-)
+from logferry.operators.export import duplicate_keys, find_superseded
+from logferry.operators.selection import AGE_ORDER, filter_by_status, rank_by_age, scope_to_company
 from logferry.reports.deliveries import first_arrivals
-from logferry.schema import BUSINESS_ROW
 from logferry.sources.catalog import first_label
 from logferry.sources.tables import Tables
 
 
-def duplicate_keys(tables: Tables) -> DataFrame:
+def waiting_versions(tables: Tables) -> DataFrame:
     """Business rows with several versions waiting to be sent, and how many are outdated already."""
     ready = filter_by_status(tables.change_log, tables.catalog, Status.READY)
-    per_seq = with_business_row(ready, tables.branches).groupBy(*BUSINESS_ROW, "origin_seq").count()
-    n_numbered = total(F.when(F.col("origin_seq").isNotNull(), F.col("count")))
-    n_newest = F.coalesce(F.max_by("count", "origin_seq"), F.lit(0))
-    per_row = per_seq.groupBy(*BUSINESS_ROW).agg(
-        F.sum("count").alias("n_versions"),
-        F.max("origin_seq").alias("max_seq"),
-        (n_numbered - n_newest).alias("n_outdated"),
-    )
-    return per_row.where(F.col("n_versions") > 1)
+    return duplicate_keys(scope_to_company(ready, tables.branches), within=["company_id"])
 
 
 def compaction_savings(tables: Tables, sizes: Sequence[int] = (5, 20, 150, 200)) -> DataFrame:
