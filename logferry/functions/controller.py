@@ -5,12 +5,14 @@ multiplicatively when they lose records or run long, each in proportion to the m
 speed only opens or closes the link's gate.
 
 Doubles are rounded up to whole records here, so the order of operations is part of the rule:
-`1 - 0.85` is not `0.15`. `policy` is a struct column with the fields of `Policy`.
+`1 - 0.85` is not `0.15`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logferry.policy import Settings
+
 UNSET = -1.0
 PROBE, TRANSMISSION = 0, 1  # The kinds of telemetry, in the order they happen within one `seq`.
 
@@ -48,17 +50,17 @@ def smoothed(average: Column, sample: Column, alpha: Column) -> Column:
     return F.when(average == UNSET, sample).otherwise(sample * alpha + average * (1 - alpha))
 
 
-def next_speed(ema_mbps: Column, mbps: Column, policy: Column) -> Column:
+def next_speed(ema_mbps: Column, mbps: Column, policy: Settings) -> Column:
     """The smoothed speed after a probe. A failure zeroes it, so that recovery is gradual."""
     return F.coalesce(smoothed(ema_mbps, mbps, policy["speed_alpha"]), F.lit(0.0))
 
 
-def next_duration(ema_seconds: Column, sample: Column, policy: Column) -> Column:
+def next_duration(ema_seconds: Column, sample: Column, policy: Settings) -> Column:
     """The smoothed time per record after a transmission, unchanged if that gave no timing."""
     return F.coalesce(smoothed(ema_seconds, sample, policy["duration_alpha"]), ema_seconds)
 
 
-def decision(size: Column, ema_seconds: Column, rate: Column, policy: Column) -> Column:
+def decision(size: Column, ema_seconds: Column, rate: Column, policy: Settings) -> Column:
     """What to do after a transmission, given the updated average: `action` and `batch_size`."""
     load = ema_seconds * size / policy["target_seconds"]
 
@@ -91,11 +93,11 @@ def state(ema_mbps: Column, ema_seconds: Column, batch_size: Column) -> Column:
     )
 
 
-def initial_state(policy: Column) -> Column:
+def initial_state(policy: Settings) -> Column:
     return state(F.lit(UNSET), F.lit(UNSET), policy["initial_size"])
 
 
-def next_state(before: Column, event: Column, policy: Column) -> Column:
+def next_state(before: Column, event: Column, policy: Settings) -> Column:
     """The state after a telemetry event with `kind`, `mbps`, `success_rate` and timing."""
     speed, duration, size = before["ema_mbps"], before["ema_seconds"], before["batch_size"]
     new_duration = next_duration(duration, event["seconds_per_record"], policy)

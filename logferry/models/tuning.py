@@ -13,7 +13,7 @@ from logferry.functions.times import moment
 from logferry.models.link_cost import fit_link_costs
 from logferry.operators import links
 from logferry.operators.recurrence import Recurrence
-from logferry.policy import DEPLOYED_POLICY, Policy
+from logferry.policy import DEPLOYED_POLICY, SETTING_NAMES, Policy
 from logferry.sources.scratch import materialize
 from logferry.sources.tables import Tables
 
@@ -40,7 +40,8 @@ def tune_smoothing(
         return F.when(state.mbps != controller.UNSET, F.abs(probe.mbps - state.mbps))
 
     valid = links.probe_events(probes).dropna(subset="mbps").drop("kind")
-    trials = Recurrence.over(valid, ["link_id"], ["seq"]).for_each("alpha", F.lit(list(alphas)))
+    variants = F.array(*(F.struct(F.lit(alpha).alias("alpha")) for alpha in alphas))
+    trials = Recurrence.over(valid, ["link_id"], ["seq"]).for_each(variants, key="alpha")
     sums = trials.totals(
         average(F.lit(controller.UNSET)),
         lambda state, probe: average(controller.smoothed(state.mbps, probe.mbps, F.col("alpha"))),
@@ -92,7 +93,9 @@ def learn_policies(
         F.abs("policy_id"),
         "policy_id",
     ]
-    return first_per_key(compared, ["link_id"], ranking).drop("train_records", "train_slow_share")
+    best = first_per_key(compared, ["link_id"], ranking).drop("train_records", "train_slow_share")
+    chosen = F.filter(links.candidates(entrants), lambda entry: entry.policy_id == best.policy_id)
+    return best.withColumns({name: chosen[0][name] for name in SETTING_NAMES})
 
 
 def _priced_telemetry(tables: Tables, cutoff: datetime) -> DataFrame:
@@ -127,7 +130,7 @@ def _closed_loop_scores(
     Unlike a plain backtest, the controller here sees the time that its own batch size would have
     taken, and sends nothing while the gate is closed.
     """
-    settings = F.col("candidate.policy")
+    trials, settings = links.policy_trials(events, policies)
 
     def seconds(state: Column, event: Column) -> Column:
         return event.fixed_seconds + event.record_seconds * state.batch_size
@@ -151,8 +154,7 @@ def _closed_loop_scores(
         "batches": lambda *_: F.lit(1),
         "slow": lambda state, event: seconds(state, event) > target_seconds,
     }
-    trials = Recurrence.over(events, ["link_id"], links.EVENT_ORDER)
-    sums = trials.for_each("candidate", links.candidates(policies)).totals(
+    sums = trials.totals(
         controller.initial_state(settings),
         transition,
         **{
@@ -163,8 +165,7 @@ def _closed_loop_scores(
     )
     return sums.select(
         "link_id",
-        "candidate.policy_id",
-        "candidate.policy.*",
+        "policy_id",
         F.col("test_batches").cast("bigint"),
         *(f"{period}_records" for period in periods),
         *(F.try_divide(f"{p}_slow", f"{p}_batches").alias(f"{p}_slow_share") for p in periods),

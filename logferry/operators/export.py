@@ -94,9 +94,9 @@ def project_export(records: DataFrame) -> DataFrame:
     return records.withColumns({name: null_to_nil(name) for name in guids})
 
 
-def encode_records(placed: DataFrame) -> DataFrame:
-    """One JSON body for each batch of records that have their `pos`."""
-    return encode_batches(project_export(placed), BATCH, RECORD_FIELDS)
+def encode_records(placed: DataFrame, manifest: Sequence[str] = ()) -> DataFrame:
+    """One JSON body per batch, of the records that have a `pos`; see `encode_batches`."""
+    return encode_batches(project_export(placed), BATCH, RECORD_FIELDS, manifest)
 
 
 def encode_log(

@@ -67,7 +67,8 @@ def reconcile_status(
 def encode_answers(validated_questions: DataFrame, answers: DataFrame) -> DataFrame:
     """One answer body per accepted question batch, an empty array if it asked nothing."""
     accepted = validated_questions.where(F.col("verdict") == ACCEPTED).select("batch_id")
-    return encode_batches(union_all([answers, accepted]), ["batch_id"], ACK_FIELDS)
+    manifest = ["pos", "record_id", "status_id"]
+    return encode_batches(union_all([answers, accepted]), ["batch_id"], ACK_FIELDS, manifest)
 
 
 def winning_answers(answers: DataFrame, log: DataFrame) -> DataFrame:

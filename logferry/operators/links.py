@@ -9,7 +9,7 @@ from logferry.frames import first_per_key, union_all
 from logferry.functions import controller
 from logferry.operators.recurrence import Recurrence, Transition
 from logferry.operators.selection import Quota
-from logferry.policy import DEPLOYED_POLICY, Policy
+from logferry.policy import DEPLOYED_POLICY, SETTING_NAMES, Policy, Settings
 
 EVENT_ORDER = ("seq", "kind")  # Clocks jump, so `ts` says nothing about the order.
 STATE_COLUMNS = ("ema_mbps", "ema_seconds", "batch_size", "effective_size")
@@ -55,7 +55,7 @@ def link_states(
 
     `saved` is an earlier result to continue from. Events that it covers already are skipped.
     """
-    settings = policy.as_column()
+    settings = policy.as_columns()
     start = controller.initial_state(settings)
     if saved is None:
         links = _by_link(events)
@@ -94,7 +94,7 @@ def adaptive_quota(states: DataFrame, policy: Policy = DEPLOYED_POLICY) -> Quota
 
 def speed_history(probes: DataFrame, policy: Policy = DEPLOYED_POLICY) -> DataFrame:
     """Every probe's speed, -1 if it failed, and the smoothed speed and gate after it."""
-    settings = policy.as_column()
+    settings = policy.as_columns()
 
     def speed(value: Column) -> Column:
         return F.struct(value.alias("ema_mbps"))
@@ -114,7 +114,7 @@ def speed_history(probes: DataFrame, policy: Policy = DEPLOYED_POLICY) -> DataFr
 
 def size_history(transmissions: DataFrame, policy: Policy = DEPLOYED_POLICY) -> DataFrame:
     """Every transmission with the controller's `action` and the state that this left."""
-    settings = policy.as_column()
+    settings = policy.as_columns()
     events = transmission_events(transmissions).withColumn("mbps", F.lit(None).cast("double"))
     history = _by_link(events).history(controller.initial_state(settings), _under(settings))
     decision = controller.decision(
@@ -132,30 +132,34 @@ def size_history(transmissions: DataFrame, policy: Policy = DEPLOYED_POLICY) ->
 
 
 def candidates(policies: Mapping[int, Policy]) -> Column:
-    """Policies as a constant array of `policy_id` and `policy`."""
+    """Policies as a constant array of structs with `policy_id` and the settings."""
 
     def entry(policy_id: int, policy: Policy) -> Column:
-        return F.struct(
-            F.lit(policy_id).cast("bigint").alias("policy_id"), policy.as_column().alias("policy")
-        )
+        settings = (value.alias(name) for name, value in policy.as_columns().items())
+        return F.struct(F.lit(policy_id).cast("bigint").alias("policy_id"), *settings)
 
     if not policies:
-        return F.array_repeat(entry(0, DEPLOYED_POLICY), 0)
+        return F.array_repeat(entry(0, DEPLOYED_POLICY), 0)  # Empty, but of the right type.
     return F.array(*(entry(*item) for item in policies.items()))
 
 
+def policy_trials(events: DataFrame, policies: Mapping[int, Policy]) -> tuple[Recurrence, Settings]:
+    """Every link's events, shuffled once, under every policy; and the columns with its settings."""
+    trials = _by_link(events).for_each(candidates(policies), key="policy_id")
+    return trials, {name: F.col(name) for name in SETTING_NAMES}
+
+
 def backtest(events: DataFrame, policies: Mapping[int, Policy]) -> DataFrame:
-    """The final state of every link under every policy. Telemetry is shuffled only once."""
-    settings = F.col("candidate.policy")
-    trials = _by_link(events).for_each("candidate", candidates(policies))
+    """The final state of every link under every policy."""
+    trials, settings = policy_trials(events, policies)
     final = trials.final(controller.initial_state(settings), _under(settings))
     start_size = settings["initial_size"].alias("start_size")
-    return link_gate(final.select("candidate.policy_id", "link_id", start_size, "state.*"))
+    return link_gate(final.select("policy_id", "link_id", start_size, "state.*"))
 
 
 def _by_link(events: DataFrame) -> Recurrence:
     return Recurrence.over(events, ["link_id"], EVENT_ORDER)
 
 
-def _under(settings: Column) -> Transition:
+def _under(settings: Settings) -> Transition:
     return lambda state, event: controller.next_state(state, event, settings)

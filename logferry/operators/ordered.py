@@ -22,13 +22,15 @@ from logferry.sources.scratch import checkpoint
 SLICE_ROWS_SETTING = "spark.logferry.sliceRows"
 DEFAULT_SLICE_ROWS = 65_536
 SAMPLES_PER_SLICE = 16
-# Bounds the broadcast cut points and the summary rows. Beyond it, slices get longer instead.
+# Bounds what is broadcast: cut points and summary rows. Beyond it, slices get longer instead.
 MAX_CUTS = 2**18
 # Input whose files are no larger than one slice of such rows isn't worth a sampling job.
 _STORED_BYTES_PER_ROW = 128
 
-GROUP = "_group"
 SLICE = "_slice"  # Counts a large group's slices in order; null in a group that isn't split.
+# What identifies a slice. The hash comes first because Spark sorts numbers fastest. `_group` holds
+# the keys as one struct, so that Spark shuffles by slice even if the rows are partitioned by key.
+_SLICE_ID = ("_hash", SLICE, "_group")
 
 
 @dataclass(frozen=True)
@@ -132,16 +134,13 @@ class OrderedGroups:
         cuts, most_cuts = _cut_points(rows.select(group.alias("_hash"), key.alias("_key")))
         if most_cuts:
             with_cuts = rows.withColumn("_hash", group).join(F.broadcast(cuts), "_hash", "left")
-            # Grouping by the keys as one struct makes Spark shuffle by slice even if the rows are
-            # partitioned by their keys already.
-            rows = _assign_slices(with_cuts, key, most_cuts).select(
-                *rows.columns, F.struct(*keys).alias(GROUP), SLICE
-            )
+            sliced = _assign_slices(with_cuts, key, most_cuts).withColumn("_group", F.struct(*keys))
+            rows = sliced.select(*rows.columns, *_SLICE_ID)
         return cls(rows, tuple(keys), tuple(order), is_split=most_cuts > 0)
 
     def scan(self, **wanted: Scanned) -> DataFrame:
-        """The rows, with one more column for each wanted value."""
-        return self.with_scanned(**wanted).rows.drop(GROUP, SLICE)
+        """The rows, with one more column for each wanted value. Values should be narrow."""
+        return self.with_scanned(**wanted).rows.drop(*_SLICE_ID)
 
     def with_scanned(self, **wanted: Scanned) -> OrderedGroups:
         """Like `scan`, but keeps the groups, so that another scan can build on this one."""
@@ -153,8 +152,8 @@ class OrderedGroups:
                 name: scan.merge(F.col(name), F.col("_carried")[name])
                 for name, scan in wanted.items()
             }
-            carried = self._carried(values, wanted)
-            rows = rows.join(carried, [GROUP, SLICE], "left").withColumns(merged).drop("_carried")
+            carried = F.broadcast(self._carried(values, wanted))
+            rows = rows.join(carried, list(_SLICE_ID), "left").withColumns(merged).drop("_carried")
         return replace(self, rows=rows)
 
     def head(self, n: int, name: str) -> DataFrame:
@@ -163,7 +162,7 @@ class OrderedGroups:
         if self.is_split:
             # Every slice but the last holds at least the sampled rows that defined it.
             enough = math.ceil(n / _samples_per_slice(rows))
-            rows = rows.where(F.coalesce(F.col(SLICE), F.lit(0)) < enough).drop(GROUP, SLICE)
+            rows = rows.where(F.coalesce(F.col(SLICE), F.lit(0)) < enough).drop(*_SLICE_ID)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         ranked = rows.withColumn(name, rank).where(F.col(name) <= n)
         return ranked.withColumn(name, (F.col(name) - 1).cast("bigint"))
@@ -189,24 +188,24 @@ class OrderedGroups:
         """Aggregate each slice, or whole group if it is small: keys, `SLICE` and the aggregates."""
         result = self.rows.groupBy(*self._partition).agg(*aggregates)
         if self.is_split:
-            return result.select(f"{GROUP}.*", *result.columns[1:])
+            return result.select("_group.*", *result.drop("_hash", "_group").columns)
         return result.withColumn(SLICE, F.lit(None).cast("int"))
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (GROUP, SLICE) if self.is_split else self.keys
+        return _SLICE_ID if self.is_split else self.keys
 
     def _carried(self, values: DataFrame, wanted: dict[str, Scanned]) -> DataFrame:
-        """For each slice, what the other slices of its group contribute."""
+        """For each slice, what the others of its group contribute: at most two rows per cut."""
         key = F.struct(*self.order)
         summaries = (
             values.where(F.col(SLICE).isNotNull())
-            .groupBy(GROUP, SLICE)
+            .groupBy(*_SLICE_ID)
             .agg(*(scan.summarize(F.col(name), key).alias(name) for name, scan in wanted.items()))
         )
-        window = Window.partitionBy(GROUP).orderBy(SLICE)
+        window = Window.partitionBy("_group").orderBy(SLICE)
         carried = (scan.over(name, window).alias(name) for name, scan in wanted.items())
-        return summaries.select(GROUP, SLICE, F.struct(*carried).alias("_carried"))
+        return summaries.select(*_SLICE_ID, F.struct(*carried).alias("_carried"))
 
 
 def _slice_rows(rows: DataFrame) -> int:
@@ -223,19 +222,17 @@ def _cut_points(keyed: DataFrame) -> tuple[DataFrame | None, int]:
         return None, 0
     per_slice = _samples_per_slice(keyed)
     stride = _slice_rows(keyed) // per_slice
-
-    def sample(one_in: int) -> DataFrame:
-        return keyed.where(F.xxhash64("_hash", "_key") % one_in == 0)
-
-    counts = sample(stride).groupBy("_hash").agg(F.expr(f"count(*) div {per_slice}").alias("n"))
+    lot = F.xxhash64("_hash", "_key")
+    sample = checkpoint(keyed.where(lot % stride == 0).distinct())
+    counts = sample.groupBy("_hash").agg(F.expr(f"count(*) div {per_slice}").alias("n"))
     all_cuts, most_cuts = counts.agg(F.sum("n"), F.max("n")).first()
     if not all_cuts:
         return None, 0
 
+    thinning = math.ceil(2 * all_cuts / MAX_CUTS)
     rank = F.row_number().over(Window.partitionBy("_hash").orderBy("_key"))
     cuts = (
-        sample(stride * math.ceil(2 * all_cuts / MAX_CUTS))
-        .distinct()
+        sample.where(lot % (stride * thinning) == 0)
         .withColumn("rank", rank)
         .where(F.col("rank") % per_slice == 0)
         .limit(MAX_CUTS)

@@ -5,7 +5,7 @@ No window function expresses a state that feeds back into itself, so events are
 pass. The slices of a large group are folded side by side from guessed starting states, and those
 whose guess proves wrong are folded again, until every slice starts exactly where the one before it
 ends. The result is that of a sequential run, bit for bit. A state that forgets its past, as moving
-averages and clamped sizes do, settles in two or three passes.
+averages and clamped sizes do, usually settles in the first pass.
 """
 
 from __future__ import annotations
@@ -25,15 +25,22 @@ Transition = Callable[[Column, Column], Column]
 
 # Appending to an array copies it, so a history is built in runs of this many events.
 _RUN_LENGTH = 128
+# The first guess at a slice's end comes from folding only this many of its last events.
+_WARM_UP = 1024
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """One row per slice, with its group's `keys` and its sorted array of `events`."""
+    """Slices as rows, each with its group's `keys` and its sorted array of `events`.
+
+    Attributes:
+        whole: The groups that are a single slice.
+        parts: The slices of the large groups, checkpointed; None if there are no such groups.
+    """
 
-    slices: DataFrame
     keys: tuple[str, ...]
-    is_split: bool
+    whole: DataFrame
+    parts: DataFrame | None = None
 
     @classmethod
     def over(cls, events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Recurrence:
@@ -41,16 +48,19 @@ class Recurrence:
         groups = OrderedGroups.of(events, keys, order)
         event = F.struct(*order, *(c for c in events.columns if c not in (*keys, *order)))
         slices = groups.per_slice(F.sort_array(F.collect_set(event)).alias("events"))
-        return cls(slices, groups.keys, groups.is_split)
+        if not groups.is_split:
+            return cls(groups.keys, slices)
+        is_whole = F.col(SLICE).isNull()
+        return cls(groups.keys, slices.where(is_whole), checkpoint(slices.where(~is_whole)))
 
     def with_group_columns(self, table: DataFrame) -> Recurrence:
         """Attach a table with at most one row per group, such as saved states."""
-        return replace(self, slices=self.slices.join(table, list(self.keys), "left"))
+        return self._map(lambda slices: slices.join(table, list(self.keys), "left"))
 
-    def for_each(self, name: str, variants: Column) -> Recurrence:
-        """Replay every group once for each entry of an array, which becomes another key."""
-        slices = self.slices.withColumn(name, F.explode(variants))
-        return replace(self, slices=slices, keys=(*self.keys, name))
+    def for_each(self, variants: Column, key: str) -> Recurrence:
+        """Replay every group once per struct of an array. Its fields, `key` too, become columns."""
+        varied = self._map(lambda slices: slices.select("*", F.inline(variants)))
+        return replace(varied, keys=(*self.keys, key))
 
     def final(self, start: Column, transition: Transition) -> DataFrame:
         """One row per group, with its `state` after all events and its `last_event`."""
@@ -87,44 +97,50 @@ class Recurrence:
         tallies = with_costly_column(slices, "tally", F.aggregate("events", zero, tally))
         return tallies.groupBy(*self.keys).agg(*(F.sum(f"tally.{n}").alias(n) for n in measures))
 
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Recurrence:
+        parts = None if self.parts is None else change(self.parts)
+        return replace(self, whole=change(self.whole), parts=parts)
+
     def _settled(self, start: Column, transition: Transition) -> DataFrame:
-        """The slices, each with its exact `start` state and whether it `is_last` in its group."""
-        slices = self.slices.withColumns({"start": start, "is_last": F.lit(True)})
-        if not self.is_split:
-            return slices
-        slices = checkpoint(slices)
-        whole, parts = (slices.where(F.col(SLICE).isNull() == flag) for flag in (True, False))
-        starts = self._agreed_starts(parts, transition)
-        return whole.unionByName(parts.drop("start", "is_last").join(starts, [*self.keys, SLICE]))
-
-    def _agreed_starts(self, parts: DataFrame, transition: Transition) -> DataFrame:
+        """All slices, each with its exact `start` state and whether it `is_last` in its group."""
+        whole = self.whole.withColumns({"start": start, "is_last": F.lit(True)})
+        if self.parts is None:
+            return whole
+        starts = self._agreed_starts(start, transition)
+        return whole.unionByName(self.parts.join(starts, [*self.keys, SLICE]))
+
+    def _agreed_starts(self, start: Column, transition: Transition) -> DataFrame:
         """Fold the slices of the large groups until their ends and starts agree."""
         slice_id = [*self.keys, SLICE]
+        parts = self.parts.withColumn("opening", start)
         in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
         def fold(slices: DataFrame) -> DataFrame:
             end = F.aggregate("events", "start", transition)
-            return slices.select(*slice_id, "start", end.alias("end"))
+            return slices.select(*slice_id, "opening", "start", end.alias("end"))
+
+        def fold_from(guesses: DataFrame) -> DataFrame:
+            return fold(parts.join(guesses.select(*slice_id, guesses.guess.alias("start")), slice_id))
 
         def guess(field: str) -> Column:
             # A slice that left a field as it found it will probably pass any value through, so
             # look past it. Otherwise a steady stretch would settle only one slice per pass.
-            start, end = F.col("start")[field], F.col("end")[field]
-            last_change = F.last(F.when(end != start, end), ignorenulls=True).over(earlier)
-            return F.coalesce(last_change, F.first(start).over(in_order)).alias(field)
-
-        fields = parts.schema["start"].dataType.names
-        trial = materialize(fold(parts), "recurrence")
-        while True:
-            checked = trial.withColumn("guess", F.struct(*map(guess, fields)))
-            wrong = checked.where("guess != start").select(*slice_id, F.col("guess").alias("start"))
-            if wrong.isEmpty():
-                is_last = F.lead(SLICE).over(in_order).isNull()
-                return trial.select(*slice_id, "start", is_last.alias("is_last"))
-            kept = checked.where("guess = start").drop("guess")
-            refolded = fold(parts.drop("start").join(wrong, slice_id))
-            trial = materialize(kept.unionByName(refolded), "recurrence")
+            before, after = F.col("start")[field], F.col("end")[field]
+            last_change = F.last(F.when(after != before, after), ignorenulls=True).over(earlier)
+            return F.coalesce(last_change, F.col("opening")[field]).alias(field)
+
+        def with_guesses(folded: DataFrame) -> DataFrame:
+            guessed = F.struct(*map(guess, parts.schema["opening"].dataType.names))
+            return materialize(folded, "recurrence").withColumn("guess", guessed)
+
+        tail = F.slice("events", -F.least(F.size("events"), F.lit(_WARM_UP)), _WARM_UP)
+        trial = with_guesses(fold(parts.withColumns({"events": tail, "start": F.col("opening")})))
+        trial = with_guesses(fold_from(trial))
+        while not (wrong := trial.where("guess != start")).isEmpty():
+            right = trial.where("guess = start").drop("guess")
+            trial = with_guesses(right.unionByName(fold_from(wrong)))
+        return trial.select(*slice_id, "start", F.lead(SLICE).over(in_order).isNull().alias("is_last"))
 
     def _unroll(self, rows: DataFrame, transition: Transition) -> DataFrame:
         """Turn an array in `event`, and the state `before` it, into one row per entry."""

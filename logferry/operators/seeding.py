@@ -18,7 +18,7 @@ def seed_statuses(code_catalog: DataFrame, labels: Mapping[int, str], lang: str
     A code that is present keeps its guid and its labels, so seeding twice changes nothing.
     """
     by_code = F.create_map(*(F.lit(x) for code, text in labels.items() for x in (int(code), text)))
-    offered = code_catalog.sparkSession.range(1).select(F.explode(by_code).alias("code", "label"))
+    offered = code_catalog.sparkSession.tvf.explode(by_code).toDF("code", "label")
     entries = offered.select(
         derived_guid("status", "code").alias("code_id"),
         F.lit(CATALOG_KINDS[Status]).alias("kind"),

@@ -1,8 +1,9 @@
 """Between rows and JSON bodies. A body is the unit of transfer, accepted or refused as a whole."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.frames import with_costly_column
@@ -18,46 +19,61 @@ FAILED = "failed"  # JSON, but with an element or a value that doesn't fit the s
 _NUMBERING_LANES = 1024
 
 
-def encode_batches(rows: DataFrame, batch: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+def encode_batches(
+    rows: DataFrame, batch: Sequence[str], fields: Sequence[Field], manifest: Sequence[str] = ()
+) -> DataFrame:
     """One row per batch, with `n_records` and the `body`: a JSON array of its rows by `pos`.
 
-    A row without a `pos` is left out of the body, but still makes its batch appear.
+    A row without a `pos` is left out of the body, but still makes its batch appear. The columns
+    named in `manifest` are listed beside the body for all rows, so that one stored table tells both
+    what was sent and what that means for the sender, without being decoded.
     """
     entry = F.struct("pos", wire.to_wire_object(fields).alias("json"))
     entries = F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), entry)))
+    listing = [F.sort_array(F.collect_list(F.struct(*manifest))).alias("manifest")] if manifest else []
     return rows.groupBy(*batch).agg(
         F.count("pos").cast("int").alias("n_records"),
         F.concat(F.lit("["), F.array_join(entries["json"], ","), F.lit("]")).alias("body"),
+        *listing,
     )
 
 
+def manifest_rows(bodies: DataFrame) -> DataFrame:
+    """The rows that encoded batches list in their manifests, each with its batch's columns."""
+    batch = bodies.drop("n_records", "body", "manifest").columns
+    return bodies.select(*batch, F.inline("manifest"))
+
+
 def validate_batches(batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Judge each `body` against the fields, where it lies, without a shuffle.
 
     Adds the `verdict`, the typed `elements` of an accepted body and all `faults` of any other.
     Only refused batches keep their `body`.
     """
-    texts, values = F.col("_texts"), F.col("_values")
-    faults = F.flatten(
-        F.transform(texts, lambda text, pos: wire.element_faults(text, values[pos], pos, fields))
-    )
     rows = batches
-    for name, value in (
-        ("_texts", wire.element_texts(F.col("body"), fields)),
-        ("_values", F.transform(texts, lambda text: wire.converted(text, fields))),
-        ("faults", F.coalesce(faults, F.array(wire.fault(F.lit(-1), wire.INVALID_JSON)))),
-    ):
+    for name, value in _decoding_stages(tuple(fields)).items():
         rows = with_costly_column(rows, name, value)
-
-    accepted = F.size("faults") == 0
+    accepted, is_json = F.size("faults") == 0, F.col("_texts").isNotNull()
     judged = {
-        "verdict": F.when(accepted, ACCEPTED).when(texts.isNull(), INVALID).otherwise(FAILED),
-        "elements": F.when(accepted, values).otherwise(F.array()),
+        "verdict": F.when(accepted, ACCEPTED).when(is_json, FAILED).otherwise(INVALID),
+        "elements": F.when(accepted, F.col("_values")).otherwise(F.array()),
         "body": F.when(~accepted, F.col("body")),
     }
     return rows.withColumns(judged).drop("_texts", "_values")
 
 
+@cache
+def _decoding_stages(fields: tuple[Field, ...]) -> dict[str, Column]:
+    """Columns that build on each other. They are large, and a stream needs them at every trigger."""
+    texts, values = F.col("_texts"), F.col("_values")
+    faults = F.transform(texts, lambda text, n: wire.element_faults(text, values[n], n, fields))
+    return {
+        "_texts": wire.element_texts(F.col("body"), fields),
+        "_values": F.transform(texts, lambda text: wire.converted(text, fields)),
+        "faults": F.coalesce(F.flatten(faults), F.array(wire.fault(F.lit(-1), wire.INVALID_JSON))),
+    }
+
+
 def without_contents(validated: DataFrame) -> DataFrame:
     """Validated deliveries without bodies, keys and payloads, for work that only counts them."""
     slim = F.transform("elements", lambda record: record.dropFields("primary_key", "payload"))

@@ -49,10 +49,10 @@ def run_catch_up(tables: Tables, step: Step, batch_size: int = DEFAULT_BATCH_SIZ
         finished.append(played.where(~catalog.matches("status_id", *OPEN)))
 
     outcome = union_all([*finished, played])
-    step.write("catch_up_rounds", rounds.appended("counts").withColumnRenamed("step", "round_no"))
-    state.append_inbox(tables, step, _delivered(tables, step, outcome))
-    state.change_statuses(step, outcome)
-    state.write_next_log(tables, step)
+    report = rounds.appended("counts").withColumnRenamed("step", "round_no")
+    state.open_inbox(tables, step.store)
+    step.write_all({"inbox": _delivered(tables, step, outcome), "catch_up_rounds": report})
+    state.change_statuses(step, outcome, state.current_log(tables, step.past))
     return outcome
 
 
@@ -119,8 +119,6 @@ def _counts(played: DataFrame) -> DataFrame:
 def _delivered(tables: Tables, step: Step, outcome: DataFrame) -> DataFrame:
     """The inbox rows of the records that arrived in any round."""
     arrivals = outcome.dropna(subset="delivery").select("record_id", "company_id", "delivery")
-    last_id = state.last_batch_id(
-        state.current_inbox(tables, step.past), step.past.appended("received_changes")
-    )
+    last_id = state.last_delivery_id(tables, step.past)
     records = tables.change_log.join(number_batches(arrivals, ["delivery"], last_id), "record_id")
     return ingest.as_inbox_rows(export.project_export(records), tables.catalog)

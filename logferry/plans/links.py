@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logferry.codes import Status
 from logferry.operators import links
-from logferry.plans import state
 from logferry.plans.export import run_export
 from logferry.plans.handshake import exchange_handshake
 from logferry.policy import DEPLOYED_POLICY, Policy
@@ -42,9 +41,7 @@ def run_adaptive_handshake(
 ) -> DataFrame:
     """Confirm as many records as each company's link allows, and write the next `change_log`."""
     states = update_link_states(step, all_telemetry(tables), policy)
-    answered = exchange_handshake(tables, step, links.adaptive_quota(states, policy), missing)
-    state.write_next_log(tables, step)
-    return answered
+    return exchange_handshake(tables, step, links.adaptive_quota(states, policy), missing)
 
 
 def load_policies(tables: Tables, step: Step) -> dict[int, Policy]:
@@ -52,10 +49,9 @@ def load_policies(tables: Tables, step: Step) -> dict[int, Policy]:
     unusable = F.coalesce(F.col("target_seconds") <= 0, F.lit(False))
     typed_in = read_settings(tables.link_policies.where(~unusable), "link_policies")
     policies = {row.policy_id: Policy.from_settings(row.asDict()) for row in sorted(typed_in)}
-    as_used = tables.spark.range(1).select(F.inline(links.candidates(policies)))
     step.write_all(
         {
-            "policies_as_used": as_used.select("policy_id", "policy.*"),
+            "policies_as_used": tables.spark.tvf.inline(links.candidates(policies)),
             "rejected_policies": tables.link_policies.where(unusable).withColumn(
                 "reason", F.lit("target_seconds must be positive")
             ),

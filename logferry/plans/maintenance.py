@@ -35,8 +35,8 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     `missing_records`, which it returns, then `status_changes` and the next `change_log`.
     """
     catalog = tables.catalog
-    log = wire.drop_nil_ids(state.current_log(tables, step.past))
-    shipped = filter_by_status(log, catalog, Status.CLAIMED, Status.TO_PROCESS)
+    log = state.current_log(tables, step.past)
+    shipped = filter_by_status(wire.drop_nil_ids(log), catalog, Status.CLAIMED, Status.TO_PROCESS)
     landed = wire.decoded_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
     in_flight, old_code = F.col("landed").isNotNull(), catalog.code_of("status_id")
     missing = (
@@ -53,8 +53,7 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     )
     missing = step.write("missing_records", missing)
     lost = missing.where(~F.col("in_flight"))
-    state.change_statuses(step, lost.withColumn("status_id", catalog.id_of(Status.READY)))
-    state.write_next_log(tables, step)
+    state.change_statuses(step, lost.withColumn("status_id", catalog.id_of(Status.READY)), log)
     return missing
 
 

@@ -9,7 +9,7 @@ from logferry.codes import Status
 from logferry.operators.selection import Quota
 from logferry.operators.wire import number_batches
 from logferry.plans import state
-from logferry.plans.export import ship_changes
+from logferry.plans.export import run_export
 from logferry.plans.handshake import exchange_handshake
 from logferry.plans.ingest import run_import
 from logferry.sources.store import Step
@@ -28,28 +28,23 @@ class Round:
     last_step: Step
 
 
-def replicate(
-    tables: Tables, step: Step, quota: Quota, now: datetime, missing: Status = Status.TO_PROCESS
+def run_round_trip(
+    tables: Tables,
+    step: Step,
+    quota: Quota,
+    now: datetime,
+    missing: Status = Status.TO_PROCESS,
+    write_log: bool = True,
 ) -> Round:
     """Run the three stages as consecutive steps, each on the state that the one before left.
 
     Sender and receiver exchange nothing but stored JSON bodies, which are validated on receipt.
+    With `write_log`, the last step also stores the final `change_log` as a whole.
     """
     importing, confirming = step.next, step.next.next
-    claim = ship_changes(tables, step, quota, now)
-    last_id = state.last_batch_id(
-        state.current_inbox(tables, step.past), step.past.appended("received_changes")
-    )
+    claim = run_export(tables, step, quota, now, write_log=False)
+    last_id = state.last_delivery_id(tables, step.past)
     deliveries = number_batches(step.read("change_bodies"), ["batch_no"], last_id)
     imported = run_import(tables, importing, deliveries, now)
-    answered = exchange_handshake(tables, confirming, quota, missing)
+    answered = exchange_handshake(tables, confirming, quota, missing, write_log)
     return Round(claim, imported, answered, confirming)
-
-
-def run_round_trip(
-    tables: Tables, step: Step, quota: Quota, now: datetime, missing: Status = Status.TO_PROCESS
-) -> Round:
-    """`replicate`, followed by the final `change_log` as a whole."""
-    done = replicate(tables, step, quota, now, missing)
-    state.write_next_log(tables, done.last_step)
-    return done

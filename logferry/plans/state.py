@@ -32,20 +32,23 @@ def current_inbox(tables: Tables, store: Store) -> DataFrame:
     return tables.inbox if stored is None else stored.drop("step")
 
 
-def change_statuses(step: Step, changes: DataFrame) -> None:
-    """Store new statuses. This costs what has changed, however large the log is."""
-    step.upsert("status_changes", changes.select("record_id", "status_id"), ["record_id"])
+def change_statuses(
+    step: Step, changes: DataFrame, log: DataFrame | None = None, **beside: DataFrame
+) -> None:
+    """Store new statuses in `status_changes`, together with any tables given `beside` them.
 
-
-def write_next_log(tables: Tables, step: Step) -> DataFrame:
-    """Store the whole `change_log` as it stands after the step, for readers that want one table."""
-    return step.write("change_log", current_log(tables, step.next.past))
+    That costs only what has changed. Given the `log` as it was before the step, the next
+    `change_log` is also written as a whole, for readers that want one plain table.
+    """
+    changes = changes.select("record_id", "status_id")
+    whole = {} if log is None else {"change_log": set_statuses(log, changes)}
+    step.write_all({"status_changes": changes, **whole, **beside})
+    step.snapshot_if_due("status_changes", ["record_id"])
 
 
-def append_inbox(tables: Tables, step: Step, records: DataFrame) -> DataFrame:
-    """Append records to the stored inbox, which the first import starts from the given one."""
-    step.store.step(OPENING_STEP).write("inbox", tables.inbox)
-    return step.write("inbox", records)
+def open_inbox(tables: Tables, store: Store) -> None:
+    """Start the stored inbox from the given one, unless that has been done. Steps append to it."""
+    store.step(OPENING_STEP).write("inbox", tables.inbox)
 
 
 def receive(step: Step, table: str, batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -65,3 +68,8 @@ def last_batch_id(*holders: DataFrame | None) -> int:
     """The highest `batch_id` in any of the tables that exist, or 0."""
     ids = [rows.select("batch_id") for rows in holders if rows is not None]
     return (union_all(ids).agg(F.max("batch_id")).first()[0] or 0) if ids else 0
+
+
+def last_delivery_id(tables: Tables, store: Store) -> int:
+    """The highest number that the receiver has given a delivery, even one that added nothing."""
+    return last_batch_id(current_inbox(tables, store), store.appended("received_changes"))

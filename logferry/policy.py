@@ -8,6 +8,9 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A column for each field of `Policy`: constants, or columns that vary from row to row.
+Settings = Mapping[str, Column]
+
 # The allowed range of each setting that doesn't depend on another.
 _RANGES = {
     "keep_factor": (0.1, 0.99),
@@ -70,14 +73,15 @@ class Policy:
     @classmethod
     def from_settings(cls, settings: Mapping[str, object]) -> Policy:
         """Build a policy from typed-in settings, where a missing or null one takes its default."""
-        return cls(**{name: settings[name] for name in SETTINGS if settings.get(name) is not None})
+        given = (name for name in SETTING_NAMES if settings.get(name) is not None)
+        return cls(**{name: settings[name] for name in given})
 
-    def as_column(self) -> Column:
-        """The settings as a constant struct, the form that the controller expressions take."""
-        return F.struct(*(F.lit(value).alias(name) for name, value in asdict(self).items()))
+    def as_columns(self) -> Settings:
+        """The settings as constants, the form that the controller expressions take."""
+        return {name: F.lit(value) for name, value in asdict(self).items()}
 
 
-SETTINGS = tuple(field.name for field in fields(Policy))
+SETTING_NAMES = tuple(field.name for field in fields(Policy))
 
 # The settings that the links run with in production.
 DEPLOYED_POLICY = Policy(

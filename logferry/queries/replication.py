@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logferry.codes import Status
 from logferry.frames import union_all
 from logferry.operators import audit, export, handshake, wire
-from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
+from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota, filter_by_status
 from logferry.plans import maintenance, state
 from logferry.plans.catch_up import run_catch_up
 from logferry.plans.export import run_export
@@ -29,8 +29,9 @@ def export_cycle(
     """Export each company's oldest unsent changes; gives the records that ship, as they travel."""
     tables, step = open_job(spark, folder)
     claim = run_export(tables, step, Quota(batch_size, company_id), AS_OF)
-    shipped = export.project_export(export.compact_batch(claim))
-    return shipped.select("company_id", "pos", *RECORD_COLUMNS)
+    shipped = export.compact_batch(claim).select("record_id", "company_id", "pos")
+    records = filter_by_status(tables.change_log, tables.catalog, Status.READY).join(shipped, "record_id")
+    return export.project_export(records).select("company_id", "pos", *RECORD_COLUMNS)
 
 
 def drain_backlog(
@@ -129,7 +130,7 @@ def apply_handshake_answers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("batch_id").alias("answer_batch_id"),
         handshake.changes_status().alias("changed"),
     )
-    statuses = state.write_next_log(tables, step).select("record_id", "status_id")
+    statuses = step.read("change_log").select("record_id", "status_id")
     return statuses.join(winners, "record_id", "left").fillna({"changed": False})
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logferry.operators.export import next_code
 from logferry.operators.links import STATE_COLUMNS
+from logferry.operators.wire import manifest_rows
 from logferry.plans import state
 from logferry.schema import BUSINESS_ROW
 from logferry.sources.tables import Tables
@@ -21,7 +22,7 @@ def stream_export(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables.from_folder(spark, folder)
     start = partial(replication.start_export, tables=tables)
     store = backfill(tables, ["change_log"], scattered("record_id"), start)
-    return store.appended("claims").select(
+    return manifest_rows(store.appended("change_bodies")).select(
         "record_id",
         "company_id",
         F.col("step").alias("arrival_no"),
@@ -43,7 +44,8 @@ def stream_handshake(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables.from_folder(spark, folder)
     start = partial(replication.start_handshake, tables=tables)
     store = backfill(tables, ["ack_batches"], scattered("batch_id"), start)
-    asked = store.appended("answers").groupBy("record_id").agg(F.count("*").alias("times_asked"))
+    answers = manifest_rows(store.appended("answer_bodies"))
+    asked = answers.groupBy("record_id").agg(F.count("*").alias("times_asked"))
     before = tables.change_log.select("record_id", F.col("status_id").alias("old_status_id"))
     after = store.merged("status_changes", ["record_id"])
     return before.join(after, "record_id").join(asked, "record_id")

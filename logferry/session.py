@@ -1,7 +1,13 @@
-"""Spark settings that suit the library. It works without them, only less quickly."""
+"""Starting a Spark session, and running several jobs in it at once."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The library works without these, only less quickly.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,3 +29,11 @@ def build_session(app_name: str = "logferry", local_cores: int | None = None) ->
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, in the caller's job group, and wait for all."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inherit(action)) for action in actions]
+    return [action.result() for action in running]

@@ -10,17 +10,17 @@ Like a streaming checkpoint, this needs a file system with atomic renames and on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logferry.frames import first_per_key, union_all
+from logferry.session import concurrently
 from logferry.sources.scratch import scratch_folder
 
 # An upserted table gets a full snapshot whenever this many steps have piled up since the last one.
@@ -65,7 +65,7 @@ class Store:
 
     def merged(self, table: str, keys: Sequence[str]) -> DataFrame | None:
         """The current rows of an upserted table: for each key, that of the latest step."""
-        snapshot, changes = self._since_snapshot(table)
+        snapshot, changes = self.since_snapshot(table)
         parts = [self._read(_snapshot_of(table), snapshot), self._read(table, changes)]
         if not snapshot and not changes:
             return None
@@ -74,7 +74,7 @@ class Store:
             rows = first_per_key(rows, keys, [F.desc("step")])
         return rows.drop("step")
 
-    def _since_snapshot(self, table: str) -> tuple[list[int], list[int]]:
+    def since_snapshot(self, table: str) -> tuple[list[int], list[int]]:
         """The step of a table's last snapshot, if any, and the steps that changed it since."""
         snapshot = self.steps(_snapshot_of(table))[-1:]
         return snapshot, [n for n in self.steps(table) if not snapshot or n > snapshot[0]]
@@ -127,23 +127,22 @@ class Step:
             write_to(draft)
             _publish(self.store.spark, draft, self.folder(table))
 
-    def write_all(self, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store several tables whose order doesn't matter, as concurrent Spark jobs."""
-        inherit = inheritable_thread_target(self.store.spark)
-        with ThreadPoolExecutor(len(outputs)) as pool:
-            writes = {
-                table: pool.submit(inherit(self.write), table, rows)
-                for table, rows in outputs.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+    def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several tables whose order doesn't matter, side by side."""
+        writes = (partial(self.write, table, rows) for table, rows in outputs.items())
+        return dict(zip(outputs, concurrently(self.store.spark, *writes)))
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store rows that replace earlier ones with the same keys; see `Store.merged`."""
         stored = self.write(table, rows)
+        self.snapshot_if_due(table, keys)
+        return stored
+
+    def snapshot_if_due(self, table: str, keys: Sequence[str]) -> None:
+        """Keep an upserted table quick to read by storing it whole from time to time."""
         present = self.next.past
-        if len(present._since_snapshot(table)[1]) >= STEPS_PER_SNAPSHOT:
+        if len(present.since_snapshot(table)[1]) >= STEPS_PER_SNAPSHOT:
             self.write(_snapshot_of(table), present.merged(table, keys))
-        return stored
 
 
 def _snapshot_of(table: str) -> str:

@@ -9,7 +9,7 @@ from logferry.codes import Status
 from logferry.operators import handshake, versions
 from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
 from logferry.plans import state
-from logferry.plans.export import ship_changes
+from logferry.plans.export import run_export
 from logferry.plans.handshake import answer_questions, apply_answers
 from logferry.plans.ingest import run_import
 from logferry.schema import BUSINESS_ROW
@@ -25,7 +25,7 @@ def start_export(
     batch_size: int = DEFAULT_BATCH_SIZE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Ship arriving changes as compacted batches; see `ship_changes` for the outputs.
+    """Ship arriving changes as compacted batches; see `run_export` for the outputs.
 
     Each arrival is drained, because a file stream doesn't fire again for a leftover. A record that
     lands again after it has been claimed is not claimed again.
@@ -33,7 +33,7 @@ def start_export(
     quota = Quota(batch_size, drain=True)
 
     def ship(arrival: DataFrame, step: Step) -> None:
-        ship_changes(tables.replace(change_log=arrival), step, quota, datetime.now())
+        run_export(tables.replace(change_log=arrival), step, quota, datetime.now(), write_log=False)
 
     return start_steps(changes, store, ship, every)
 
@@ -71,7 +71,7 @@ def start_apply_answers(
     """Apply arriving answers, so that a delayed one never undoes a later; see `apply_answers`."""
 
     def apply(arrival: DataFrame, step: Step) -> None:
-        apply_answers(tables, step, arrival)
+        apply_answers(tables, step, arrival, write_log=False)
 
     return start_steps(handshake.of_kind(ack_batches, handshake.ANSWER), store, apply, every)
 
