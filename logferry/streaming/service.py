@@ -1,6 +1,5 @@
 """The whole running service: telemetry steers a replication round at every trigger."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,7 @@ from logferry.plans.round_trip import STEPS_PER_ROUND, Round, run_round_trip
 from logferry.policy import DEPLOYED_POLICY, Policy
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
-from logferry.streaming.runner import RETRY_DELAYS, keep_running, start_steps
-
-CYCLE_INTERVAL = "1 minute"
+from logferry.streaming.runner import start_steps
 
 
 def start_service(
@@ -34,6 +31,9 @@ def start_service(
 
     A cycle stores only what it changed: `current_log` and `current_inbox` give the two sides, and
     `cycles` tells what each company did. No cycle runs while no link reports at all.
+
+    In production, start it with `every="1 minute"` under `keep_running`, which resumes a failed
+    cycle where it broke off.
     """
 
     def cycle(events: DataFrame, trigger: Step) -> None:
@@ -45,23 +45,6 @@ def start_service(
     return start_steps(links.telemetry(probes, transmissions), store, cycle, every)
 
 
-def run_service(
-    probes: DataFrame,
-    transmissions: DataFrame,
-    store: Store,
-    tables: Tables,
-    policy: Policy = DEPLOYED_POLICY,
-    missing: Status = Status.TO_PROCESS,
-    every: str | None = CYCLE_INTERVAL,
-    retry_delays: Sequence[float] = RETRY_DELAYS,
-) -> None:
-    """Run the service until it is stopped. A failed cycle is resumed where it broke off."""
-    keep_running(
-        lambda: start_service(probes, transmissions, store, tables, policy, missing, every),
-        retry_delays,
-    )
-
-
 def _activity(tables: Tables, quota: Quota, done: Round, missing: Status) -> DataFrame:
     """One row per company with a link: its limit, and its records at each stage of a round."""
     is_missing = tables.catalog.matches("status_id", missing)

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from logferry.schema import TABLE_SCHEMAS
 
@@ -20,9 +19,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
-    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
