@@ -113,26 +113,27 @@ def describe_fault(found: Column) -> Column:
 def _strict_elements(body: Column, element_type: str, seal_key: str = "seal") -> Column:
     """Parse a body as an array of `element_type`, or give null.
 
-    The body is parsed inside a list, followed by a seal that holds the body's hash. The seal comes
-    out as the list's second and last entry only if the body was exactly one JSON value.
+    The body is parsed inside a list, between two seals that hold its hash and so can't be part of
+    it. The list comes out as seal, value, seal only if the body was exactly one JSON value.
     """
-    seal = F.xxhash64(body).cast("string")
+    mark = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit(f'[{{"{seal_key}":"'), mark, F.lit('"}]'))
     is_object = opening(body) == "{"
     as_array = F.when(is_object, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    sealed = F.concat(
-        F.lit('{"list":['), as_array, F.lit(f',[{{"{seal_key}":"'), seal, F.lit('"}]]}')
-    )
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), as_array, F.lit(","), seal, F.lit("]}"))
     schema = f"list array<array<{element_type}>>, unreadable string"
 
     def unseal(parsed: Column) -> Column:
-        elements, tail = F.get(parsed["list"], 0), F.get(parsed["list"], 1)
+        head, elements, tail = (F.get(parsed["list"], n) for n in range(3))
         intact = (
             parsed["unreadable"].isNull()
-            & (F.size(parsed["list"]) == 2)
-            & tail.cast("string").contains(seal)
+            & (F.size(parsed["list"]) == 3)
+            & (head == tail)
+            & tail.cast("string").contains(mark)
         )
         return F.when(intact & ((F.size(elements) == 1) | ~is_object), elements)
 
+    # A lambda over a one-element array lets `unseal` look at the result often but parse it once.
     return F.transform(F.array(F.from_json(sealed, schema, _READ_OPTIONS)), unseal)[0]
 
 

@@ -43,9 +43,9 @@ def version_history(records: DataFrame, branches: DataFrame) -> DataFrame:
     """Each business row's versions, valid from `from_seq` up to but excluding `to_seq`."""
     content = F.struct("record_id", is_deleted().alias("deleted"), payload_digest().alias("digest"))
     versions = (
-        row_versions(records, branches)
+        row_versions(records.withColumn("content", content), branches)
         .groupBy(*BUSINESS_ROW, "origin_seq")
-        .agg(F.max(content).alias("this"))
+        .agg(F.max("content").alias("this"))
     )
     history = OrderedGroups.of(versions, BUSINESS_ROW, ["origin_seq"]).scan(
         n_earlier=position(),

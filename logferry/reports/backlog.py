@@ -16,7 +16,7 @@ from logferry.functions.controller import UNSET
 from logferry.functions.records import payload_bytes
 from logferry.functions.times import moment, span
 from logferry.operators.export import duplicate_keys, find_superseded
-from logferry.operators.selection import AGE_ORDER, filter_by_status, rank_by_age, scope_to_company
+from logferry.operators.selection import filter_by_status, rank_by_age, scope_to_company
 from logferry.reports.deliveries import first_arrivals
 from logferry.sources.catalog import first_label
 from logferry.sources.tables import Tables
@@ -34,9 +34,7 @@ def compaction_savings(tables: Tables, sizes: Sequence[int] = (5, 20, 150, 200))
     The backlog is ranked once, without its payloads, and then cut at every size.
     """
     ready = filter_by_status(tables.change_log, tables.catalog, Status.READY)
-    queue = scope_to_company(ready, tables.branches).select(
-        "company_id", *AGE_ORDER, "table_id", "primary_key", payload_bytes().alias("n_bytes")
-    )
+    queue = scope_to_company(ready.withColumn("n_bytes", payload_bytes()), tables.branches)
     batches = (
         rank_by_age(queue)
         .withColumn("batch_size", F.explode(F.lit(list(sizes))))

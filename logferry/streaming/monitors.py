@@ -9,7 +9,7 @@ from logferry.reports.deliveries import match_exports
 from logferry.reports.runs import hourly_health
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
-from logferry.streaming.runner import start_steps
+from logferry.streaming.runner import start_steps, start_upserts
 
 HEALTH_KEY = ("company_id", "hour_start")
 
@@ -18,12 +18,8 @@ def start_run_health(
     runs: DataFrame, store: Store, tables: Tables, every: str | None = None
 ) -> StreamingQuery:
     """Upsert `run_health` with the hours whose counts an arrival changed, however old they are."""
-
-    def publish(changed: DataFrame, step: Step) -> None:
-        step.upsert("run_health", changed, HEALTH_KEY)
-
     health = hourly_health(tables.replace(run_log=runs))
-    return start_steps(health, store, publish, every, output_mode="update")
+    return start_upserts(health, store, "run_health", HEALTH_KEY, every)
 
 
 def start_delivery_watch(

@@ -15,7 +15,7 @@ from logferry.plans.ingest import run_import
 from logferry.schema import BUSINESS_ROW
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
-from logferry.streaming.runner import start_steps
+from logferry.streaming.runner import start_steps, start_upserts
 
 
 def start_export(
@@ -83,9 +83,5 @@ def start_current_rows(
 
     Tombstones stay in Spark's state, so an older version that comes late revives nothing.
     """
-
-    def publish(changed: DataFrame, step: Step) -> None:
-        step.upsert("current_rows", changed, BUSINESS_ROW)
-
     newest = versions.newest_versions(records, tables.branches)
-    return start_steps(newest, store, publish, every, output_mode="update")
+    return start_upserts(newest, store, "current_rows", BUSINESS_ROW, every)

@@ -53,6 +53,20 @@ def start_steps(
     )
 
 
+def start_upserts(
+    aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Start a streaming aggregation that upserts the groups each micro-batch changed."""
+
+    def publish(changed: DataFrame, step: Step) -> None:
+        if step.wrote(table):
+            # The rows are stored already, but Spark updates its state only if they are computed.
+            changed.write.format("noop").mode("append").save()
+        step.upsert(table, changed, keys)
+
+    return start_steps(aggregate, store, publish, every, output_mode="update")
+
+
 def keep_running(
     start: Callable[[], StreamingQuery], delays: Sequence[float] = RETRY_DELAYS
 ) -> None:
