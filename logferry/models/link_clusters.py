@@ -57,5 +57,6 @@ def cluster_links(tables: Tables, step: Step, n_clusters: int = 4) -> DataFrame:
     profiles = step.write("link_profiles", link_profiles(tables.link_probes))
     members = assign_clusters(profiles, n_clusters)
     means = (F.avg(name).alias(name) for name in FEATURES)
-    step.write("link_clusters", members.groupBy("cluster_no").agg(F.count("*").alias("n_links"), *means))
+    clusters = members.groupBy("cluster_no").agg(F.count("*").alias("n_links"), *means)
+    step.write("link_clusters", clusters)
     return members

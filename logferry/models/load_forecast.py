@@ -53,7 +53,8 @@ def forecast_hours(history: DataFrame, n_train_days: int, n_days_ahead: int) ->
     )
     hours = F.sequence(F.lit(n_train_days * 24), F.lit((n_train_days + n_days_ahead) * 24 - 1))
     n_train = F.col("n_train")
-    rhythm = (F.col("by_hour")[hour] + common_rhythm[hour] * PRIOR_CHANGES) / (n_train + PRIOR_CHANGES)
+    in_hour = F.col("by_hour")[hour] + common_rhythm[hour] * PRIOR_CHANGES
+    rhythm = in_hour / (n_train + PRIOR_CHANGES)
     day_share = F.lit(day_shares.tolist())[F.expr("hour_no div 24").cast("int") - n_train_days]
     return per_table.withColumn("hour_no", F.explode(hours)).select(
         "table_id",

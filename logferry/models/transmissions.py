@@ -24,17 +24,20 @@ _MAX_LOG_SECONDS = 30.0  # Keeps a prediction from wild telemetry positive and f
 _RISK_BINS = 1000
 
 
-def transmission_features(probes: DataFrame, transmissions: DataFrame) -> DataFrame:
+def transmission_features(
+    probes: DataFrame, transmissions: DataFrame, cutoff: datetime = datetime.max
+) -> DataFrame:
     """Each attempted transmission, with `features` made only of what was known before it.
 
-    `known_until` is the latest time of the transmissions behind them, the row's own included.
+    A row `is_test` from `cutoff` on. It `is_train` if neither it nor any transmission behind its
+    features is a test row, so that no test outcome reaches training where a clock jumped back.
     """
     timed = controller.seconds_per_record().isNotNull()
     sent = transmissions.where(F.col("attempted") > 0).select(
         "link_id",
         "seq",
         F.lit(controller.TRANSMISSION).alias("kind"),
-        "ts",
+        (F.col("ts") >= moment(cutoff)).alias("is_test"),
         F.log("attempted").alias("size"),
         F.when(timed, F.col("seconds")).alias("seconds"),
         (controller.success_rate() < DEPLOYED_POLICY.ok_rate).alias("lossy"),
@@ -52,33 +55,47 @@ def transmission_features(probes: DataFrame, transmissions: DataFrame) -> DataFr
     )
     history = OrderedGroups.of(signals, ["link_id"], EVENT_ORDER).rolling(USUAL_EVENTS, _history)
     features = F.array(*(F.coalesce(value, F.lit(0.0)) for value in _features()))
+    is_train = (~F.col("is_test") & (F.col("n_earlier_tests") == 0)).alias("is_train")
     return history.where(~is_probe).select(
-        "link_id", "seq", "ts", "known_until", "seconds", "lossy", features.alias("features")
+        "link_id", "seq", "is_test", is_train, "seconds", "lossy", features.alias("features")
     )
 
 
 def _history(window: WindowSpec) -> dict[str, Column]:
-    usual, recent = window.rowsBetween(-USUAL_EVENTS, -1), window.rowsBetween(-RECENT_EVENTS, -1)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def trailing(aggregate: Column, n_events: int) -> Column:
+        # A difference of running totals, since Spark adds up a sliding frame anew for every row.
+        so_far = aggregate.over(earlier)
+        return so_far - F.coalesce(F.lag(so_far, n_events).over(window), F.lit(0))
+
+    def mean(value: Column | str, n_events: int) -> Column:
+        return F.try_divide(trailing(F.sum(value), n_events), trailing(F.count(value), n_events))
+
+    size = F.col("timed_size")
     columns = {
-        "n_earlier": F.count("loss").over(usual),
-        "covariance": F.covar_pop("time", "size").over(usual),
-        "variance": F.var_pop("timed_size").over(usual),
-        "known_until": F.greatest("ts", F.max("ts").over(usual)),
+        "n_earlier": trailing(F.count("loss"), USUAL_EVENTS),
+        "n_earlier_tests": trailing(F.count(F.when(F.col("is_test"), 1)), USUAL_EVENTS),
+        "usual_size_by_time": mean(size * F.col("time"), USUAL_EVENTS),
+        "usual_size_squared": mean(size * size, USUAL_EVENTS),
     }
     for name in ("speed", "time", "timed_size", "loss", "outage"):
-        columns[f"usual_{name}"] = F.avg(name).over(usual)
+        columns[f"usual_{name}"] = mean(name, USUAL_EVENTS)
+    recent = window.rowsBetween(-RECENT_EVENTS, -1)
     for name in ("speed", "loss", "outage"):
-        columns[f"recent_{name}"] = F.avg(name).over(recent)
+        columns[f"recent_{name}"] = mean(name, RECENT_EVENTS)
         columns[f"last_{name}"] = F.last(name, ignorenulls=True).over(recent)
     return columns
 
 
 def _features() -> list[Column]:
     """Sizes, speeds and times are logarithms, so a difference is a ratio to the link's normal."""
-    size, usual_time = F.col("size"), F.col("usual_time")
-    larger = size - F.col("usual_timed_size")
+    size, usual_size, usual_time = F.col("size"), F.col("usual_timed_size"), F.col("usual_time")
+    larger = size - usual_size
     faster = F.col("last_speed") - F.col("usual_speed")
-    elasticity = F.col("covariance") / (F.col("variance") + 0.05)
+    covariance = F.col("usual_size_by_time") - usual_size * usual_time
+    variance = F.col("usual_size_squared") - usual_size * usual_size
+    elasticity = covariance / (variance + 0.05)  # Damped where the sizes have hardly varied.
     trust = F.col("n_earlier") / (F.col("n_earlier") + 10)
     is_new = usual_time.isNull().cast("double")
     return [
@@ -175,14 +192,14 @@ def risk_quality(scored: DataFrame) -> DataFrame:
 
 
 def _split(tables: Tables, step: Step, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows. Even where a clock jumped back, no test outcome reaches training."""
-    features = transmission_features(tables.link_probes, tables.link_transmissions)
+    """The training and the test rows, from one stored table of `transmission_features`."""
+    features = transmission_features(tables.link_probes, tables.link_transmissions, cutoff)
     rows = step.write("transmission_features", features)
-    return rows.where(F.col("known_until") < moment(cutoff)), rows.where(F.col("ts") >= moment(cutoff))
+    return rows.where("is_train"), rows.where("is_test")
 
 
 def _examples(rows: DataFrame, label: Column) -> DataFrame:
-    """Training examples, plus a featureless one of label 0 and 1, so that any history can be fit."""
+    """Training examples, plus a blank one for labels 0 and 1, so that any history can be fit."""
     blank = F.array_repeat(F.lit(0.0), len(_features()))
     prior = rows.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
     return _vectors(rows.select("features", label.alias("label")).union(prior))

@@ -114,7 +114,7 @@ def _priced_telemetry(tables: Tables, cutoff: datetime) -> DataFrame:
         "link_id",
         "seq",
         F.lit(controller.TRANSMISSION).alias("kind"),
-        F.least(F.greatest(controller.success_rate(), F.lit(0.0)), F.lit(1.0)).alias("success_rate"),
+        F.least(F.greatest(controller.success_rate(), F.lit(0)), F.lit(1)).alias("success_rate"),
         fixed.alias("fixed_seconds"),
         ((F.col("seconds") - fixed) / F.col("attempted")).alias("record_seconds"),
         is_test.alias("is_test"),
@@ -140,8 +140,9 @@ def _closed_loop_scores(
 
     def transition(state: Column, event: Column) -> Column:
         timing = F.try_divide(seconds(state, event), delivered(state, event))
-        after = controller.next_state(state, event.withField("seconds_per_record", timing), settings)
-        return F.when((event.kind == controller.PROBE) | (state.ema_mbps > 0), after).otherwise(state)
+        seen = event.withField("seconds_per_record", timing)
+        happens = (event.kind == controller.PROBE) | (state.ema_mbps > 0)
+        return F.when(happens, controller.next_state(state, seen, settings)).otherwise(state)
 
     def in_period(is_test: bool, measure):
         return lambda state, event: F.when(

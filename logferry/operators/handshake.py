@@ -37,7 +37,9 @@ def oldest_unacked(
 def look_up_at_receiver(records: DataFrame, inbox: DataFrame) -> DataFrame:
     """Add whether each record is `at_receiver`, and its `receiver_status_id` there."""
     held = inbox.select(
-        "record_id", F.col("status_id").alias("receiver_status_id"), F.lit(True).alias("at_receiver")
+        "record_id",
+        F.col("status_id").alias("receiver_status_id"),
+        F.lit(True).alias("at_receiver"),
     )
     return records.join(held, "record_id", "left").fillna({"at_receiver": False})
 

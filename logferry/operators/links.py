@@ -118,7 +118,7 @@ def size_history(transmissions: DataFrame, policy: Policy = DEPLOYED_POLICY) ->
     events = transmission_events(transmissions).withColumn("mbps", F.lit(None).cast("double"))
     history = _by_link(events).history(controller.initial_state(settings), _under(settings))
     decision = controller.decision(
-        F.col("before.batch_size"), F.col("after.ema_seconds"), F.col("event.success_rate"), settings
+        history.before.batch_size, history.after.ema_seconds, history.event.success_rate, settings
     )
     return history.select(
         "link_id",

@@ -121,7 +121,8 @@ class Recurrence:
             return slices.select(*slice_id, "opening", "start", end.alias("end"))
 
         def fold_from(guesses: DataFrame) -> DataFrame:
-            return fold(parts.join(guesses.select(*slice_id, guesses.guess.alias("start")), slice_id))
+            starts = guesses.select(*slice_id, F.col("guess").alias("start"))
+            return fold(parts.join(starts, slice_id))
 
         def guess(field: str) -> Column:
             # A slice that left a field as it found it will probably pass any value through, so
@@ -140,7 +141,8 @@ class Recurrence:
         while not (wrong := trial.where("guess != start")).isEmpty():
             right = trial.where("guess = start").drop("guess")
             trial = with_guesses(right.unionByName(fold_from(wrong)))
-        return trial.select(*slice_id, "start", F.lead(SLICE).over(in_order).isNull().alias("is_last"))
+        is_last = F.lead(SLICE).over(in_order).isNull()
+        return trial.select(*slice_id, "start", is_last.alias("is_last"))
 
     def _unroll(self, rows: DataFrame, transition: Transition) -> DataFrame:
         """Turn an array in `event`, and the state `before` it, into one row per entry."""

@@ -12,7 +12,9 @@ from logferry.functions.ids import derived_guid
 REQUIRED_STATUSES = {Status.CLAIMED: "Mark Sent"}
 
 
-def seed_statuses(code_catalog: DataFrame, labels: Mapping[int, str], lang: str = "en") -> DataFrame:
+def seed_statuses(
+    code_catalog: DataFrame, labels: Mapping[int, str], lang: str = "en"
+) -> DataFrame:
     """The catalog plus an entry for each labelled code that it lacks, flagged as `added`.
 
     A code that is present keeps its guid and its labels, so seeding twice changes nothing.

@@ -11,4 +11,5 @@ def set_statuses(log: DataFrame, changes: DataFrame) -> DataFrame:
     """
     updates = changes.select("record_id", F.struct("status_id").alias("update"))
     status = F.coalesce("update", F.struct("status_id"))["status_id"]
-    return log.join(updates, "record_id", "left").withColumn("status_id", status).select(log.columns)
+    joined = log.join(updates, "record_id", "left")
+    return joined.withColumn("status_id", status).drop("update")

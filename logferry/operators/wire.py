@@ -30,12 +30,13 @@ def encode_batches(
     """
     entry = F.struct("pos", wire.to_wire_object(fields).alias("json"))
     entries = F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), entry)))
-    listing = [F.sort_array(F.collect_list(F.struct(*manifest))).alias("manifest")] if manifest else []
-    return rows.groupBy(*batch).agg(
+    columns = [
         F.count("pos").cast("int").alias("n_records"),
         F.concat(F.lit("["), F.array_join(entries["json"], ","), F.lit("]")).alias("body"),
-        *listing,
-    )
+    ]
+    if manifest:
+        columns.append(F.sort_array(F.collect_list(F.struct(*manifest))).alias("manifest"))
+    return rows.groupBy(*batch).agg(*columns)
 
 
 def manifest_rows(bodies: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def validate_batches(batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 @cache
 def _decoding_stages(fields: tuple[Field, ...]) -> dict[str, Column]:
-    """Columns that build on each other. They are large, and a stream needs them at every trigger."""
+    """Columns that build on each other; kept, as they are large and a stream needs them often."""
     texts, values = F.col("_texts"), F.col("_values")
     faults = F.transform(texts, lambda text, n: wire.element_faults(text, values[n], n, fields))
     return {

@@ -19,7 +19,9 @@ def all_telemetry(tables: Tables) -> DataFrame:
     return links.telemetry(tables.link_probes, tables.link_transmissions)
 
 
-def update_link_states(step: Step, events: DataFrame, policy: Policy = DEPLOYED_POLICY) -> DataFrame:
+def update_link_states(
+    step: Step, events: DataFrame, policy: Policy = DEPLOYED_POLICY
+) -> DataFrame:
     """Write `link_states`, continuing from the store's last ones with the newer telemetry."""
     saved = step.past.latest("link_states")
     return step.write("link_states", links.link_states(events, policy, saved))

@@ -42,7 +42,7 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     missing = (
         scope_to_company(shipped, tables.branches)
         .join(state.current_inbox(tables, step.past), "record_id", "left_anti")
-        .join(landed.select("record_id", F.lit(True).alias("landed")).distinct(), "record_id", "left")
+        .join(landed.groupBy("record_id").agg(F.count("*").alias("landed")), "record_id", "left")
         .select(
             "record_id",
             "company_id",

@@ -30,8 +30,9 @@ def export_cycle(
     tables, step = open_job(spark, folder)
     claim = run_export(tables, step, Quota(batch_size, company_id), AS_OF)
     shipped = export.compact_batch(claim).select("record_id", "company_id", "pos")
-    records = filter_by_status(tables.change_log, tables.catalog, Status.READY).join(shipped, "record_id")
-    return export.project_export(records).select("company_id", "pos", *RECORD_COLUMNS)
+    ready = filter_by_status(tables.change_log, tables.catalog, Status.READY)
+    records = export.project_export(ready.join(shipped, "record_id"))
+    return records.select("company_id", "pos", *RECORD_COLUMNS)
 
 
 def drain_backlog(
@@ -58,7 +59,8 @@ def export_record_audit(spark: SparkSession, folder: str, now: datetime = AS_OF)
     catalog = tables.catalog
     claim = export.claim_records(tables.change_log, tables.branches, catalog, Quota())
     open_runs = audit.latest_open_run(tables.run_log, tables.interfaces, catalog)
-    rows = audit.export_audit(export.compact_batch(claim), open_runs, now, step.number, "company_id")
+    shipped = export.compact_batch(claim)
+    rows = audit.export_audit(shipped, open_runs, now, step.number, "company_id")
     return step.write("record_audit", rows).select(
         "record_id", "company_id", "audit_id", "run_id", "status_id", "created_by", "created_at"
     )
@@ -78,9 +80,9 @@ def import_record_audit(spark: SparkSession, folder: str, now: datetime = AS_OF)
     kept = wire.kept_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
     once = kept.select("batch_id", "pos", "record_id").distinct()
     rows = audit.import_audit(once, tables.catalog, now, "batch_id", "pos")
-    return step.write("record_audit", rows).select(
-        "batch_id", "pos", "audit_id", "run_id", "record_id", "status_id", "created_by", "created_at"
-    )
+    stored = step.write("record_audit", rows)
+    audited = ["audit_id", "run_id", "record_id", "status_id", "created_by", "created_at"]
+    return stored.select("batch_id", "pos", *audited)
 
 
 def handshake_cycle(
@@ -118,7 +120,8 @@ def answer_handshake_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all waiting question bodies from the inbox; gives one answer per question."""
     tables, step = open_job(spark, folder)
     bodies = handshake.of_kind(tables.ack_batches, handshake.QUESTION)
-    return answer_questions(tables, step, bodies).select("batch_id", "pos", "record_id", "status_id")
+    answers = answer_questions(tables, step, bodies)
+    return answers.select("batch_id", "pos", "record_id", "status_id")
 
 
 def apply_handshake_answers(spark: SparkSession, folder: str) -> DataFrame:

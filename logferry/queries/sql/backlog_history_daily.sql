@@ -6,7 +6,8 @@ records AS (
       AND (arrived_at IS NOT NULL OR code IS DISTINCT FROM 6)
 ),
 days AS (
-    SELECT unnest(generate_series(DATE '2023-12-07', DATE '2024-01-31', INTERVAL 1 DAY))::DATE AS day
+    SELECT midnight::DATE AS day
+    FROM generate_series(DATE '2023-12-07', DATE '2024-01-31', INTERVAL 1 DAY) AS series(midnight)
 )
 SELECT company_id, day, count(*) FILTER (created = day) AS n_created,
     count(*) FILTER (delivered = day) AS n_delivered,

@@ -4,7 +4,8 @@ records AS (
         greatest((epoch_us(max(created_at) OVER below) - epoch_us(created_at)) / 1e6, 0) AS lateness
     FROM logged WHERE company_id IS NOT NULL AND origin_seq IS NOT NULL AND created_at IS NOT NULL
     WINDOW below AS (
-        PARTITION BY company_id ORDER BY origin_seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY company_id ORDER BY origin_seq
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
 )
 SELECT company_id, from_station, count(*) AS n_records,

@@ -1,4 +1,5 @@
 WITH {{deliveries}}
 SELECT record_id, batch_id, pos
 FROM kept ANTI JOIN inbox USING (record_id)
-QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id, origin_seq NULLS FIRST, pos) = 1
+WINDOW copies AS (PARTITION BY record_id ORDER BY batch_id, origin_seq NULLS FIRST, pos)
+QUALIFY row_number() OVER copies = 1

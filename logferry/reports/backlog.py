@@ -122,8 +122,8 @@ def daily_history(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     superseded = delivered.isNull() & tables.catalog.matches("status_id", Status.PROCESSED)
     # Even if wrong clocks date its delivery earlier, a record can't leave before it has entered.
     cleared = F.when(delivered.isNotNull(), F.greatest(created, delivered))
-    dated = records.where(~superseded).select(
-        "branch_id", created.alias("created"), delivered.alias("delivered"), cleared.alias("cleared")
+    dated = records.where(~superseded).withColumns(
+        {"created": created, "delivered": delivered, "cleared": cleared}
     )
     kinds = ["created", "delivered", "cleared"]
     per_branch = (

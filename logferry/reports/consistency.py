@@ -226,7 +226,7 @@ def dangling_ids(tables: Tables) -> DataFrame:
     used = [
         mentions(
             tables.read(table),
-            [mention(kind, name, checks.index(f"{table}.{name}")) for name, kind in columns.items()],
+            [mention(kind, key, checks.index(f"{table}.{key}")) for key, kind in columns.items()],
         )
         for table, columns in _FOREIGN_KEYS.items()
     ]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.codes import RunStatus, Status
-from logferry.frames import total, union_all
+from logferry.frames import union_all
 from logferry.functions.times import in_seconds, span
 from logferry.operators.ordered import SLICE, OrderedGroups, first_after, group_size, position
 from logferry.operators.selection import filter_by_status, scope_to_company
@@ -171,8 +171,8 @@ def audit_gaps(tables: Tables) -> DataFrame:
     per_record = evidence.groupBy("record_id").agg(
         F.array(*found).alias("findings"), F.count("exported").alias("n_audit_rows")
     )
-    exploded = per_record.select("record_id", F.explode("findings").alias("finding"), "n_audit_rows")
-    return exploded.dropna(subset="finding")
+    finding = F.explode("findings").alias("finding")
+    return per_record.select("record_id", finding, "n_audit_rows").dropna(subset="finding")
 
 
 def match_exports(

@@ -41,7 +41,8 @@ def outages_with_changes(tables: Tables) -> DataFrame:
         spells.select("link_id", outage, F.col(time).alias("time"), F.lit(sign).alias("sign"))
         for time, sign in (("started_at", -1), ("ended_at", 1))
     )
-    changes = scope_to_company(tables.change_log.dropna(subset="created_at"), tables.branches).select(
+    dated = tables.change_log.dropna(subset="created_at")
+    changes = scope_to_company(dated, tables.branches).select(
         F.col("company_id").alias("link_id"),
         F.col("created_at").alias("time"),
         F.xxhash64("record_id").alias("change"),
@@ -62,7 +63,8 @@ def outages_with_changes(tables: Tables) -> DataFrame:
 
 def daily_availability(tables: Tables) -> DataFrame:
     """Per link and day, the time up and down. A probe's verdict holds until the next probe."""
-    periods = OrderedGroups.of(distinct_probes(tables.link_probes), ["link_id"], ["ts", "seq"]).scan(
+    probes = distinct_probes(tables.link_probes)
+    periods = OrderedGroups.of(probes, ["link_id"], ["ts", "seq"]).scan(
         until=first_after(F.col("ts"))
     )
     days = F.sequence(F.col("ts").cast("date"), F.col("until").cast("date"))

@@ -1,6 +1,9 @@
 """Declared schemas of the replication tables and of the messages on the wire."""
 
 from dataclasses import dataclass
+from functools import cache
+
+from pyspark.sql.types import StructType
 
 SQL_TYPES = {
     "guid": "string",
@@ -86,3 +89,9 @@ TABLE_SCHEMAS = {
         "over_factor double, under_factor double, speed_alpha double, duration_alpha double"
     ),
 }
+
+
+@cache
+def schema_of(table: str) -> StructType:
+    """A table's declared schema. Parsing it takes a running session."""
+    return StructType.fromDDL(TABLE_SCHEMAS[table])

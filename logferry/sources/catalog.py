@@ -52,12 +52,13 @@ class Catalog:
 
     def matches(self, column: str, *codes: IntEnum) -> Column:
         """True if the guid in `column` stands for one of the codes; never null."""
-        return F.col(column).isNotNull() & F.col(column).isin(self.guids(*codes))
+        value = F.col(column)
+        return value.isNotNull() & value.isin(self.guids(*codes))
 
     def code_of(self, column: str, family: type[IntEnum] = Status) -> Column:
         """The code that the guid in `column` stands for, or null."""
-        result = F.when(F.lit(False), F.lit(None).cast("int"))
+        value, result = F.col(column), F.when(F.lit(False), F.lit(None).cast("int"))
         for kind, code, guid in self._entries:
             if kind == CATALOG_KINDS[family]:
-                result = result.when(F.col(column) == guid, code)
+                result = result.when(value == guid, code)
         return result

@@ -121,7 +121,7 @@ class Step:
         return self.store.spark.read.schema(rows.schema).parquet(self.folder(table))
 
     def save(self, table: str, write_to: Callable[[str], None]) -> None:
-        """Have `write_to` fill a new folder and publish it, unless this step has done so already."""
+        """Have `write_to` fill a new folder and publish it, unless this step already has."""
         if not self.wrote(table):
             draft = f"{self.store.root}/drafts/{table}-{uuid4().hex}"
             write_to(draft)

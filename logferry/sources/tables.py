@@ -6,9 +6,8 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from logferry.schema import TABLE_SCHEMAS
+from logferry.schema import schema_of
 from logferry.sources.catalog import Catalog
 
 
@@ -45,8 +44,10 @@ class Tables:
 
         def read(name: str) -> DataFrame:
             location = elsewhere.get(name, f"{folder}/{name}.parquet")
-            schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-            return spark.read.schema(schema).parquet(location).select(*schema.names)
+            schema = schema_of(name)
+            rows = spark.read.schema(schema).parquet(location)
+            # Partition folders add columns, or move them to the end.
+            return rows if rows.columns == schema.names else rows.select(schema.names)
 
         return cls(spark, read)
 

@@ -52,9 +52,8 @@ def start_link_alerts(
         alert = F.when(is_valid & (before >= threshold), "up").when(
             ~is_valid & (before == threshold - 1), "down"
         )
-        alerts = streaks.select(
-            "link_id", "seq", "ts", alert.alias("alert"), (before + F.col("n_failed")).alias("n_failed")
-        )
+        n_failed = (before + F.col("n_failed")).alias("n_failed")
+        alerts = streaks.select("link_id", "seq", "ts", alert.alias("alert"), n_failed)
         after = F.when(is_valid, 0).otherwise(before + F.col("n_failed"))
         ongoing = streaks.groupBy("link_id").agg(
             F.max("seq").alias("seq"), F.max_by(after, "seq").alias("n_failed")

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logferry.schema import TABLE_SCHEMAS
+from logferry.schema import schema_of
 from logferry.sources.store import Step, Store
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, **options: str)
 
     `options` go to the file source; `maxBytesPerTrigger` bounds a micro-batch.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
     return reader.options(**options).parquet(folder)
 
 

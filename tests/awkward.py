@@ -16,8 +16,8 @@ _N_RECORDS = 1500
 _BRANCHES = [guid(n, "b") for n in range(14)]
 _COMPANIES = [1, 1, 1, 2, 2, 3, None, 4, 5, 6, 6, 7]  # The remaining branches are unknown.
 _STATUS_IDS = [*map(code_id, Status), None, NIL, guid(999, "c"), code_id(RunStatus.IN_PROGRESS)]
-_KEYS = ["a", "a ", "A", " a", "a\t", "b:1", "é", "é", "", "  ", None]
-_PAYLOADS = ["x", "x ", "", None, 'quote " and \\ and\nline', "世\U0001f600", '{"a": [1]}']
+_KEYS = ["a", "a ", "A", " a", "a\t", "b:1", "\u00e9", "e\u0301", "", "  ", None]
+_PAYLOADS = ["x", "x ", "", None, 'quote " and \\ and\nline', "\u4e16\U0001f600", '{"a": [1]}']
 _MESSAGES = [None, None, "", " \n", f"Row  12 of {guid(3).upper()}1\tfailed \r\nat 3", "Row 7 of x"]
 # Includes an hour that doesn't exist in the time zone of the test session.
 _DAYS = [datetime(2023, 12, 6), datetime(2024, 1, 2), datetime(2024, 1, 31), datetime(2024, 3, 10)]

@@ -10,10 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from logferry.codes import CATALOG_KINDS, InterfaceType, Status
-from logferry.schema import ACK_FIELDS, RECORD_FIELDS, TABLE_SCHEMAS
+from logferry.schema import ACK_FIELDS, RECORD_FIELDS, TABLE_SCHEMAS, schema_of
 
 START = datetime(2024, 1, 10)
 NOW = datetime(2024, 2, 1)
@@ -90,7 +89,7 @@ def delivery(batch_id: int, content: list[dict] | str | None) -> dict:
     return {"batch_id": batch_id, "received_at": START, "body": body}
 
 
-def message(batch_id: int, kind: str, content: list[tuple[str, Status | None]] | str | None) -> dict:
+def message(batch_id: int, kind: str, content: list[tuple] | str | None) -> dict:
     """A row of `ack_batches`, from pairs of record id and status or a literal body."""
     if isinstance(content, list):
         keys = [field.keys[kind == "answer"] for field in ACK_FIELDS]
@@ -113,13 +112,13 @@ def transmission(link_id: int, seq: int, seconds: float, attempted: int, succeed
 def land(folder: Path, table: str, rows: list[dict]) -> str:
     """Add one Parquet file with rows of a table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))
+    schema = to_arrow_schema(schema_of(table))
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
 def write_tables(folder: Path, **given: list[dict]) -> str:
-    """Write all tables to a folder: the given rows, default dimensions, and no rows for the rest."""
+    """Write all tables to a folder: the given rows, default dimensions, and the rest empty."""
     rows = {"code_catalog": CATALOG, "branches": BRANCHES, "interfaces": INTERFACES, **given}
     for table in TABLE_SCHEMAS:
         land(folder / f"{table}.parquet", table, rows.get(table, []))

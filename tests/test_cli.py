@@ -34,7 +34,8 @@ def test_controller_settings_come_from_a_file(folder, store, tmp_path):
 
 
 def test_a_stream_runs_until_it_has_caught_up(folder, store):
-    main(["stream-link-alerts", "--store", store.root, "--landing", f"{folder}/link_probes.parquet"])
+    landing = f"{folder}/link_probes.parquet"
+    main(["stream-link-alerts", "--store", store.root, "--landing", landing])
     assert values(store.appended("link_alerts"), "link_id", "alert") == [(1, "down")]
 
 

@@ -28,7 +28,8 @@ def test_the_target_must_be_positive(target):
 def test_a_failed_probe_closes_the_gate_and_recovery_is_gradual(make_tables):
     probes = [probe(1, seq, mbps) for seq, mbps in enumerate([8, 16, None, 8])]
     tables = make_tables(link_probes=[*probes, probe(1, 9) | {"seconds": 0.001}])
-    assert values(links.speed_history(tables.link_probes), "seq", "mbps", "ema_mbps", "gate_open") == [
+    history = links.speed_history(tables.link_probes)
+    assert values(history, "seq", "mbps", "ema_mbps", "gate_open") == [
         (0, 8, 8, True),
         (1, 16, 10, True),
         (2, -1, 0, False),
@@ -77,7 +78,8 @@ def test_a_hot_link_is_replayed_bit_for_bit(spark, tmp_path):
 
     history = links.size_history(tables.link_transmissions)
     assert any("recurrence" in name for name in history.inputFiles())
-    expected = [(seq, *state) for seq, state in enumerate(naive.size_history(rows, DEPLOYED_POLICY))]
+    states = naive.size_history(rows, DEPLOYED_POLICY)
+    expected = [(seq, *state) for seq, state in enumerate(states)]
     assert values(history, "seq", "ema_seconds", "batch_size") == expected
 
 
@@ -91,7 +93,8 @@ def test_continuing_from_a_saved_state_equals_one_run(spark, awkward_folder, sto
 @pytest.mark.parametrize("usable", [[], [{"policy_id": 2, "max_size": 0}]])
 def test_a_backtest_reports_the_settings_it_used_and_refused(make_tables, store, usable):
     policies = [{"policy_id": 1, "target_seconds": 0.0}, *usable]
-    states = run_backtest(make_tables(link_policies=policies, link_probes=[probe(1, 0)]), store.step(0))
+    tables = make_tables(link_policies=policies, link_probes=[probe(1, 0)])
+    states = run_backtest(tables, store.step(0))
     assert values(states, "policy_id", "effective_size") == [(2, 1)] * len(usable)
     as_used = [{"policy_id": 2, **asdict(Policy(max_size=2))}] * len(usable)
     assert rows_of(store.latest("policies_as_used")) == as_used

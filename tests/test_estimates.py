@@ -128,7 +128,8 @@ def test_the_id_summary_is_small_and_rarely_fooled(spark):
     ids = spark.range(150_000).select("id", F.md5(F.col("id").cast("string")).alias("record_id"))
     summary = id_summary.summarize_ids(ids.where("id < 100000"))
     assert id_summary.summary_size(summary).first().n_bytes < 2.5 * 100_000
-    lowest, n_absent = id_summary.certainly_absent(ids, summary).agg(F.min("id"), F.count("*")).first()
+    absent = id_summary.certainly_absent(ids, summary)
+    lowest, n_absent = absent.agg(F.min("id"), F.count("*")).first()
     assert lowest >= 100_000 and n_absent > 0.99 * 50_000
 
 
@@ -156,7 +157,8 @@ def test_digests_are_equal_exactly_if_the_sets_are(spark, folder, exact):
     assert len(rows) == len(sides["sender"].keys() | sides["receiver"].keys())
     digested = {(None, frozenset())}
     for row in rows:
-        pairs = {name: sides[name].get((row["company_id"], row["table_id"]), frozenset()) for name in sides}
+        key = (row["company_id"], row["table_id"])
+        pairs = {name: sides[name].get(key, frozenset()) for name in sides}
         assert row["in_sync"] == (pairs["sender"] == pairs["receiver"])
         assert all(row[f"{name}_rows"] == len(pairs[name]) for name in sides)
         digested |= {(row[f"{name}_digest"], pairs[name]) for name in sides}

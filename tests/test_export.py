@@ -22,7 +22,9 @@ def shipped_numbers(bodies) -> dict[int, list[int]]:
     }
 
 
-@pytest.mark.parametrize(("ignore_case", "expected"), [(False, [1, 2, 4, 10]), (True, [1, 2, 4, 10, 12])])
+@pytest.mark.parametrize(
+    ("ignore_case", "expected"), [(False, [1, 2, 4, 10]), (True, [1, 2, 4, 10, 12])]
+)
 def test_compaction(make_tables, ignore_case, expected):
     keys = ["a", "a", "a", "b", "b", "", "  ", None, None, "c", "c ", "d", "D", "e"]
     log = [record(n, primary_key=key) for n, key in enumerate(keys, start=1)]
@@ -88,7 +90,7 @@ def test_a_rerun_finishes_the_same_claim_although_the_log_has_grown(make_tables,
 @pytest.mark.parametrize(
     ("absent", "expected"), [(Status.READY, Status.READY), (Status.CLAIMED, None)]
 )
-def test_an_absent_code_matches_nothing_and_is_written_as_null(make_tables, store, absent, expected):
+def test_an_absent_code_matches_nothing_and_is_stored_as_null(make_tables, store, absent, expected):
     catalog = [entry for entry in CATALOG if entry["code_id"] != code_id(absent)]
     tables = make_tables(change_log=[record(1), record(2, None)], code_catalog=catalog)
     run_export(tables, store.step(0), Quota(), NOW)

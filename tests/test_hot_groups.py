@@ -83,7 +83,8 @@ def test_scans_carry_values_across_slices(groups, queues):
                 for part in (queue[:n], queue[n + 1 :])
             )
             nearest = (before[-1] if before else None, after[0] if after else None)
-            expected.append((row["id"], n, len(queue), sum(before), max(before, default=None), *nearest))
+            running = (sum(before), max(before, default=None))
+            expected.append((row["id"], n, len(queue), *running, *nearest))
     assert values(groups.scan(**wanted), "id", *wanted) == sorted(expected)
 
 

@@ -50,7 +50,8 @@ def test_an_import_that_is_stopped_and_rerun_writes_every_output_once(make_table
         held(3, origin_seq=None, batch_id=13),
     ]
     results = step.read("import_results")
-    assert values(results, "batch_id", "result_code", "run_code", "n_kept", "n_new", "branch_id") == [
+    columns = ("batch_id", "result_code", "run_code", "n_kept", "n_new", "branch_id")
+    assert values(results, *columns) == [
         (11, 1, 2, 2, 1, branch(1)),
         (12, 1, 2, 1, 0, branch(1)),
         (13, 1, 2, 2, 1, branch(2)),
@@ -81,7 +82,7 @@ def test_a_later_step_audits_replays_but_skips_deliveries_it_has_seen(make_table
 
 
 def test_a_json_dump_is_loaded_once_with_bad_lines_set_aside(store, tmp_path):
-    good = [record(1, primary_key="", payload='a\r\n"é '), record(2, primary_key=None)]
+    good = [record(1, primary_key="", payload='a\r\n"\u00e9\u2028'), record(2, primary_key=None)]
     bad = {
         '{"SSReplicationDataUID": "aaaa': "unreadable",
         json.dumps([wire_object(record(3))]): "unreadable",

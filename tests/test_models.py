@@ -30,7 +30,8 @@ def test_durations_beat_each_links_mean_and_the_saved_model_scores_alike(sample,
     history = defaultdict(list)
     timed = sample.link_transmissions.where("least(attempted, succeeded, seconds) > 0").distinct()
     for row in rows_of(timed):
-        history[row["link_id"] if row["ts"] < TEST_FROM else "test"].append(math.log(row["seconds"]))
+        group = row["link_id"] if row["ts"] < TEST_FROM else "test"
+        history[group].append(math.log(row["seconds"]))
     n_test, overall = len(history.pop("test")), np.concatenate(list(history.values()))
     errors = [
         np.abs(np.log(actual) - [math.log(predicted), np.mean(history.get(link_id, overall))])
@@ -71,8 +72,9 @@ def test_features_use_nothing_from_a_transmissions_outcome_or_future(make_tables
 
 def test_models_can_be_trained_on_no_history_at_all(make_tables, store):
     tables = make_tables(link_transmissions=[transmission(1, 0, 2.0, 10, 10)])
-    [seconds] = values(transmissions.train_duration_model(tables, store.step(0), minute(0)), "predicted_seconds")
-    [risk] = values(transmissions.train_loss_model(tables, store.step(0), minute(0)), "risk")
+    task = (tables, store.step(0), minute(0))
+    [seconds] = values(transmissions.train_duration_model(*task), "predicted_seconds")
+    [risk] = values(transmissions.train_loss_model(*task), "risk")
     assert 0 < seconds < math.inf and 0 < risk < 1
 
 
@@ -114,7 +116,8 @@ def test_the_forecast_repeats_a_weekly_rhythm_whatever_happens_later(make_tables
     mondays = [datetime(2024, 1, 1, 9, 30) + timedelta(weeks=n) for n in range(4)]
     times = [*mondays, *mondays, None, datetime(2020, 1, 1), *[datetime(2024, 1, 30, 3)] * 50]
     tables = make_tables(change_log=[record(n, created_at=time) for n, time in enumerate(times)])
-    forecast = load_forecast.forecast_load(tables, store.step(0), date(2024, 1, 1), date(2024, 1, 29))
+    period = (date(2024, 1, 1), date(2024, 1, 29))
+    forecast = load_forecast.forecast_load(tables, store.step(0), *period)
     rows = values(forecast, "hour_start", "n_actual", "n_forecast")
     assert len(rows) == 336
     assert [row for row in rows if row[1] or row[2]] == [
@@ -131,7 +134,7 @@ def test_each_link_gets_the_largest_batches_that_fit_the_target(make_tables):
         link_probes=[probe(1, 0), probe(2, 0), probe(3, 0, None)],
         link_transmissions=[transmission(x, seq, 1 + costs[x] * n, n, n) for x, seq, n in sizes],
     )
-    pinned = {n: Policy(min_size=n - 1, max_size=n, initial_size=n, target_seconds=1e3) for n in (29, 500, 900)}
+    pinned = {n: Policy(1e3, min_size=n - 1, max_size=n, initial_size=n) for n in (29, 500, 900)}
     learned = tuning.learn_policies(tables, pinned, cutoff=minute(80))
     columns = ("link_id", "policy_id", "max_size", "test_records", "test_slow_share")
     assert values(learned, *columns) == [

@@ -14,7 +14,8 @@ def test_a_round_that_stops_at_every_stage_ends_like_an_unbroken_one(
     spark, make_tables, store, stop_at, tmp_path
 ):
     log = [record(1, primary_key="a"), record(2, primary_key="a"), record(3, company=2)]
-    tables = make_tables(change_log=[*log, record(4, Status.CLAIMED)], inbox=[held(3, Status.PROCESSED)])
+    log.append(record(4, Status.CLAIMED))
+    tables = make_tables(change_log=log, inbox=[held(3, Status.PROCESSED)])
     unbroken = Store(spark, str(tmp_path / "unbroken"))
     run_round_trip(tables, unbroken.step(0), Quota(), NOW)
     for table in ("received_changes", "run_log", "answer_bodies", "change_log"):
@@ -25,7 +26,8 @@ def test_a_round_that_stops_at_every_stage_ends_like_an_unbroken_one(
     assert statuses(store.latest("change_log")) == {1: 6, 2: 2, 3: 6, 4: 5}
     assert statuses(current_inbox(tables, store)) == {2: 5, 3: 6}
     for table in ("change_log", "inbox", "run_log", "record_audit"):
-        assert values(store.appended(table), "step", "*") == values(unbroken.appended(table), "step", "*")
+        resumed, expected = (values(run.appended(table), "step", "*") for run in (store, unbroken))
+        assert resumed == expected
 
 
 def test_a_lost_batch_is_sent_again_if_missing_records_are_requeued(make_tables, store):
@@ -47,7 +49,8 @@ def test_catching_up_equals_playing_the_rounds_one_by_one(spark, awkward_folder,
         rows_of(tables.change_log), rows_of(tables.inbox), rows_of(tables.branches)
     )
     assert values(store.latest("change_log"), "record_id", "status_id") == sorted(sender.items())
-    assert values(current_inbox(tables, store), "record_id", "status_id") == sorted(receiver.items())
+    inbox = current_inbox(tables, store)
+    assert values(inbox, "record_id", "status_id") == sorted(receiver.items())
     claimed = outcome.dropna(subset="claim_round")
     assert values(claimed, "record_id", "claim_round") == sorted(claim_rounds.items())
 

@@ -107,7 +107,7 @@ def test_a_late_version_does_not_revive_a_deleted_row(make_tables, store, arrive
     assert values(current, "row_key", "origin_seq", "deleted") == [("a", 5, True), ("b", 2, False)]
 
 
-def test_counts_survive_a_stop_between_publishing_and_committing(make_tables, store, arrive, monkeypatch):
+def test_counts_survive_a_stop_right_after_publishing(make_tables, store, arrive, monkeypatch):
     def run(number: int, status: RunStatus) -> dict:
         ids = {"run_id": guid(number), "interface_id": guid(1, "e"), "branch_id": branch(2)}
         return ids | {"run_status_id": code_id(status), "created_at": minute(number)}
@@ -136,7 +136,8 @@ def test_repeated_and_late_telemetry_is_skipped_and_counted(store, arrive, stop_
         link_probes=[probe(1, 4, None), probe(1, 5)],
         link_transmissions=[transmission(1, 5, 1.0, 20, 20)],
     )
-    updates = values(store.appended("link_updates"), "step", "link_id", "effective_size", "n_skipped")
+    columns = ("step", "link_id", "effective_size", "n_skipped")
+    updates = values(store.appended("link_updates"), *columns)
     assert updates == [(0, 1, 20, 1), (0, 2, 20, 0), (1, 1, 26, 2)]
     assert values(store.latest("link_states"), "link_id", "effective_size") == [(1, 26), (2, 20)]
 
@@ -179,7 +180,8 @@ def test_a_failing_stream_is_retried_a_limited_number_of_times(spark, store, tmp
         if len(attempts) <= n_failures:
             raise RuntimeError("stopped on purpose")
 
-    probes = read_arrivals(spark, "link_probes", land(tmp_path / "in", "link_probes", [probe(1, 0)]))
+    landing = land(tmp_path / "landing", "link_probes", [probe(1, 0)])
+    probes = read_arrivals(spark, "link_probes", landing)
     run = partial(keep_running, lambda: start_steps(probes, store, flaky), delays=[0, 0])
     if n_failures > 2:
         pytest.raises(StreamingQueryException, run)

@@ -47,7 +47,7 @@ VERDICTS = [
     ('[{"Unknown": "raw\ttab"}]', "invalid"),
     ('[{"PrimaryKey": "\\x"}]', "invalid"),
     ("[{}] // note", "invalid"),
-    ("﻿[]", "invalid"),
+    ("\ufeff[]", "invalid"),
 ]
 
 BAD = object()
