@@ -1,11 +1,14 @@
 """Grouping links that behave alike, so that each group can get its own controller settings."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logferry.operators.links import distinct_probes
+from logferry.session import concurrently
 from logferry.sources.store import Step
 from logferry.sources.tables import Tables
 
@@ -46,8 +49,11 @@ def assign_clusters(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3)
         .repartition(1 + n_links // _LINKS_PER_PARTITION, "link_id")
         .sortWithinPartitions("link_id")
     )
-    learner = KMeans(k=n_clusters, maxIter=100, predictionCol="cluster_no")
-    models = learner.fit(points, [{learner.seed: seed} for seed in range(n_starts)])
+    learners = (
+        KMeans(k=n_clusters, maxIter=100, tol=1e-3, seed=seed, predictionCol="cluster_no")
+        for seed in range(n_starts)
+    )
+    models = concurrently(points.sparkSession, *(partial(one.fit, points) for one in learners))
     best = min(models, key=lambda model: round(model.summary.trainingCost / n_links, _DIGITS))
     return best.transform(points).drop("features")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logferry.codes import InterfaceType, RunStatus, Status
 from logferry.functions.ids import derived_guid
 from logferry.functions.times import moment
+from logferry.operators.joins import join_aggregate, join_dimension
 from logferry.sources.catalog import Catalog
 
 SYSTEM_USER = 0
@@ -21,7 +22,8 @@ def sync_interfaces(interfaces: DataFrame, catalog: Catalog) -> DataFrame:
 
 def sync_runs(run_log: DataFrame, interfaces: DataFrame, catalog: Catalog) -> DataFrame:
     """The runs on a synchronization interface."""
-    return run_log.join(sync_interfaces(interfaces, catalog), "interface_id", "left_semi")
+    interface_ids = sync_interfaces(interfaces, catalog).select("interface_id")
+    return join_dimension(run_log, interface_ids, "interface_id")
 
 
 def import_interface(interfaces: DataFrame, catalog: Catalog) -> str | None:
@@ -54,7 +56,7 @@ def export_audit(
     within one run. `extra` names columns of `shipped` to carry along.
     """
     audit_id = derived_guid("export", "run_id", "record_id", F.lit(str(cycle)))
-    rows = shipped.join(open_runs.select("company_id", "run_id"), "company_id")
+    rows = join_aggregate(shipped, open_runs.select("company_id", "run_id"), "company_id")
     return rows.select(*_audit_columns(audit_id, now), *extra)
 
 

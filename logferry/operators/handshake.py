@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logferry.codes import Status
 from logferry.frames import first_per_key, union_all
+from logferry.operators.joins import narrow_to
 from logferry.operators.selection import (
     AGE_ORDER,
     BATCH,
@@ -36,7 +37,7 @@ def oldest_unacked(
 
 def look_up_at_receiver(records: DataFrame, inbox: DataFrame) -> DataFrame:
     """Add whether each record is `at_receiver`, and its `receiver_status_id` there."""
-    held = inbox.select(
+    held = narrow_to(inbox, records).select(
         "record_id",
         F.col("status_id").alias("receiver_status_id"),
         F.lit(True).alias("at_receiver"),

@@ -53,7 +53,8 @@ def link_states(
 ) -> DataFrame:
     """Each link's controller state after its telemetry, with its `last_seq` and `last_kind`.
 
-    `saved` is an earlier result to continue from. Events that it covers already are skipped.
+    `saved` is an earlier result to continue from. Events that it covers already are skipped;
+    `n_applied` counts the others.
     """
     settings = policy.as_columns()
     start = controller.initial_state(settings)
@@ -61,27 +62,19 @@ def link_states(
         links = _by_link(events)
     else:
         resumed = controller.state(F.col("ema_mbps"), F.col("ema_seconds"), F.col("batch_size"))
-        links = _by_link(mark_new_events(events, saved).where("is_new").drop("is_new"))
+        links = _by_link(_new_events(events, saved))
         links = links.with_group_columns(saved.select("link_id", resumed.alias("resumed")))
         start = F.coalesce("resumed", start)
 
     final = links.final(start, _under(settings))
     cursor = (F.col("last_event")[name].alias(f"last_{name}") for name in EVENT_ORDER)
-    states = link_gate(final.select("link_id", *cursor, "state.*"))
+    n_applied = F.col("n_events").alias("n_applied")
+    states = link_gate(final.select("link_id", *cursor, n_applied, "state.*"))
     if saved is None:
         return states
     newest_first = [F.desc("last_seq"), F.desc("last_kind")]
-    return first_per_key(states.unionByName(saved), ["link_id"], newest_first)
-
-
-def mark_new_events(events: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """Add `is_new`: the event comes after the last one that its link's saved state covers."""
-    if saved is None:
-        return events.withColumn("is_new", F.lit(True))
-    cursor = F.struct(*(F.col(f"last_{name}").alias(name) for name in EVENT_ORDER))
-    is_new = F.coalesce(F.struct(*EVENT_ORDER) > F.col("cursor"), F.lit(True))
-    joined = events.join(saved.select("link_id", cursor.alias("cursor")), "link_id", "left")
-    return joined.withColumn("is_new", is_new).drop("cursor")
+    untouched = saved.withColumn("n_applied", F.lit(0))
+    return first_per_key(states.unionByName(untouched), ["link_id"], newest_first)
 
 
 def adaptive_quota(states: DataFrame, policy: Policy = DEPLOYED_POLICY) -> Quota:
@@ -157,6 +150,14 @@ def backtest(events: DataFrame, policies: Mapping[int, Policy]) -> DataFrame:
     return link_gate(final.select("policy_id", "link_id", start_size, "state.*"))
 
 
+def _new_events(events: DataFrame, saved: DataFrame) -> DataFrame:
+    """The events after the last one that their link's saved state covers."""
+    cursor = F.struct(*(F.col(f"last_{name}").alias(name) for name in EVENT_ORDER))
+    joined = events.join(saved.select("link_id", cursor.alias("cursor")), "link_id", "left")
+    is_new = F.col("cursor").isNull() | (F.struct(*EVENT_ORDER) > F.col("cursor"))
+    return joined.where(is_new).drop("cursor")
+
+
 def _by_link(events: DataFrame) -> Recurrence:
     return Recurrence.over(events, ["link_id"], EVENT_ORDER)
 

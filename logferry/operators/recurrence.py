@@ -63,7 +63,7 @@ class Recurrence:
         return replace(varied, keys=(*self.keys, key))
 
     def final(self, start: Column, transition: Transition) -> DataFrame:
-        """One row per group, with its `state` after all events and its `last_event`."""
+        """One row per group, with its `state` after all `n_events`, and its `last_event`."""
         last = self._settled(start, transition).where("is_last")
         last = last.withColumn("last_event", F.element_at("events", -1))
         state = F.aggregate("events", "start", transition)
@@ -102,8 +102,10 @@ class Recurrence:
         return replace(self, whole=change(self.whole), parts=parts)
 
     def _settled(self, start: Column, transition: Transition) -> DataFrame:
-        """All slices, each with its exact `start` state and whether it `is_last` in its group."""
-        whole = self.whole.withColumns({"start": start, "is_last": F.lit(True)})
+        """All slices, with their exact `start` state, `is_last`, and the `n_events` so far."""
+        whole = self.whole.withColumns(
+            {"start": start, "is_last": F.lit(True), "n_events": F.size("events").cast("bigint")}
+        )
         if self.parts is None:
             return whole
         starts = self._agreed_starts(start, transition)
@@ -118,7 +120,8 @@ class Recurrence:
 
         def fold(slices: DataFrame) -> DataFrame:
             end = F.aggregate("events", "start", transition)
-            return slices.select(*slice_id, "opening", "start", end.alias("end"))
+            length = F.size("events").alias("length")
+            return slices.select(*slice_id, "opening", "start", end.alias("end"), length)
 
         def fold_from(guesses: DataFrame) -> DataFrame:
             starts = guesses.select(*slice_id, F.col("guess").alias("start"))
@@ -141,8 +144,9 @@ class Recurrence:
         while not (wrong := trial.where("guess != start")).isEmpty():
             right = trial.where("guess = start").drop("guess")
             trial = with_guesses(right.unionByName(fold_from(wrong)))
-        is_last = F.lead(SLICE).over(in_order).isNull()
-        return trial.select(*slice_id, "start", is_last.alias("is_last"))
+        is_last = F.lead(SLICE).over(in_order).isNull().alias("is_last")
+        n_events = F.sum("length").over(in_order).alias("n_events")
+        return trial.select(*slice_id, "start", is_last, n_events)
 
     def _unroll(self, rows: DataFrame, transition: Transition) -> DataFrame:
         """Turn an array in `event`, and the state `before` it, into one row per entry."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logferry.codes import Status
 from logferry.functions.records import row_key
+from logferry.operators.joins import join_dimension
 from logferry.operators.ordered import OrderedGroups, position
 from logferry.sources.catalog import Catalog
 
@@ -45,14 +46,10 @@ def filter_by_status(records: DataFrame, catalog: Catalog, *statuses: Status) ->
 def scope_to_company(
     records: DataFrame, branches: DataFrame, company_id: int | None = None
 ) -> DataFrame:
-    """Add each record's `company_id`, dropping records whose branch is unknown or unassigned.
-
-    Branches grow with the business, so there is no broadcast hint: Spark broadcasts them while
-    they are small, and otherwise splits a hot branch's partition at run time.
-    """
+    """Add each record's `company_id`, dropping records whose branch is unknown or unassigned."""
     company = F.col("company_id")
     wanted = company.isNotNull() if company_id is None else company == company_id
-    return records.join(branches.where(wanted), "branch_id")
+    return join_dimension(records, branches.where(wanted), "branch_id")
 
 
 def with_business_row(records: DataFrame, branches: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ def run_catch_up(tables: Tables, step: Step, batch_size: int = DEFAULT_BATCH_SIZ
     `change_log`. Returns the last state of every record that took part.
     """
     catalog = tables.catalog
+    is_open = catalog.matches("status_id", *OPEN)
     rounds = Store(tables.spark, step.folder("catch_up_work"))
     pending = rounds.step(0).write("records", _open_records(tables, step))
     finished = []
@@ -45,14 +46,14 @@ def run_catch_up(tables: Tables, step: Step, batch_size: int = DEFAULT_BATCH_SIZ
         counts = rounds.step(number).write("counts", _counts(played))
         if counts.first().n_changed == 0:
             break
-        pending = filter_by_status(played, catalog, *OPEN)
-        finished.append(played.where(~catalog.matches("status_id", *OPEN)))
+        pending = played.where(is_open)
+        finished.append(played.where(~is_open))
 
     outcome = union_all([*finished, played])
     report = rounds.appended("counts").withColumnRenamed("step", "round_no")
     state.open_inbox(tables, step.store)
     step.write_all({"inbox": _delivered(tables, step, outcome), "catch_up_rounds": report})
-    state.change_statuses(step, outcome, state.current_log(tables, step.past))
+    state.change_statuses(step, outcome, state.current_log(tables, step.past), among=is_open)
     return outcome
 
 

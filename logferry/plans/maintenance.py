@@ -36,11 +36,11 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     """
     catalog = tables.catalog
     log = state.current_log(tables, step.past)
-    shipped = filter_by_status(wire.drop_nil_ids(log), catalog, Status.CLAIMED, Status.TO_PROCESS)
+    is_shipped = catalog.matches("status_id", Status.CLAIMED, Status.TO_PROCESS)
     landed = wire.decoded_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
     in_flight, old_code = F.col("landed").isNotNull(), catalog.code_of("status_id")
     missing = (
-        scope_to_company(shipped, tables.branches)
+        scope_to_company(wire.drop_nil_ids(log.where(is_shipped)), tables.branches)
         .join(state.current_inbox(tables, step.past), "record_id", "left_anti")
         .join(landed.groupBy("record_id").agg(F.count("*").alias("landed")), "record_id", "left")
         .select(
@@ -52,8 +52,8 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
         )
     )
     missing = step.write("missing_records", missing)
-    lost = missing.where(~F.col("in_flight"))
-    state.change_statuses(step, lost.withColumn("status_id", catalog.id_of(Status.READY)), log)
+    lost = missing.where(~F.col("in_flight")).withColumn("status_id", catalog.id_of(Status.READY))
+    state.change_statuses(step, lost, log, among=is_shipped)
     return missing
 
 

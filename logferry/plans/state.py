@@ -6,10 +6,11 @@ change log, the inbox with everything appended to it, and the batches that have
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.frames import union_all
+from logferry.operators.joins import narrow_to
 from logferry.operators.statuses import set_statuses
 from logferry.operators.wire import validate_batches
 from logferry.schema import Field
@@ -20,10 +21,16 @@ from logferry.sources.tables import Tables
 OPENING_STEP = -1
 
 
-def current_log(tables: Tables, store: Store) -> DataFrame:
-    """The change log, newly captured records included, with the store's status changes applied."""
-    changes = store.merged("status_changes", ["record_id"])
-    return tables.change_log if changes is None else set_statuses(tables.change_log, changes)
+def current_log(tables: Tables, store: Store, wanted: DataFrame | None = None) -> DataFrame:
+    """The change log, newly captured records included, with the store's status changes applied.
+
+    Given the `wanted` record ids, the result is good only for a join with these, but far cheaper.
+    """
+    log, changes = tables.change_log, store.merged("status_changes", ["record_id"])
+    if changes is None:
+        return log
+    wanted = log if wanted is None else wanted
+    return set_statuses(narrow_to(log, wanted), narrow_to(changes, wanted))
 
 
 def current_inbox(tables: Tables, store: Store) -> DataFrame:
@@ -33,15 +40,20 @@ def current_inbox(tables: Tables, store: Store) -> DataFrame:
 
 
 def change_statuses(
-    step: Step, changes: DataFrame, log: DataFrame | None = None, **beside: DataFrame
+    step: Step,
+    changes: DataFrame,
+    log: DataFrame | None = None,
+    among: Column | None = None,
+    **beside: DataFrame,
 ) -> None:
     """Store new statuses in `status_changes`, together with any tables given `beside` them.
 
     That costs only what has changed. Given the `log` as it was before the step, the next
-    `change_log` is also written as a whole, for readers that want one plain table.
+    `change_log` is also written as a whole, for readers that want one plain table; see
+    `set_statuses` for `among`.
     """
     changes = changes.select("record_id", "status_id")
-    whole = {} if log is None else {"change_log": set_statuses(log, changes)}
+    whole = {} if log is None else {"change_log": set_statuses(log, changes, among)}
     step.write_all({"status_changes": changes, **whole, **beside})
     step.snapshot_if_due("status_changes", ["record_id"])
 

@@ -9,6 +9,7 @@ from logferry.functions.ids import is_set
 from logferry.functions.records import payload_bytes, payload_digest, row_key
 from logferry.functions.times import in_seconds, span
 from logferry.operators.components import connected_components
+from logferry.operators.joins import join_aggregate
 from logferry.operators.ordered import OrderedGroups, last_before, max_before
 from logferry.operators.selection import scope_to_company, with_business_row
 from logferry.operators.versions import row_versions
@@ -98,14 +99,13 @@ def exchange_groups(tables: Tables) -> DataFrame:
     members = branches.join(labels, "branch_id", "left").withColumn(
         "component", F.coalesce("component", "branch_id")
     )
-    # Spark can split the join's hot partition, that of a giant group, only between stored tables.
     members = materialize(members, "members")
     groups = members.groupBy("component").agg(
         F.min("branch_id").alias("group_id"),
         F.count("*").alias("n_branches"),
         F.count_distinct("company_id").alias("n_companies"),
     )
-    return members.join(materialize(groups, "groups"), "component").drop("component", "company_id")
+    return join_aggregate(members, groups, "component").drop("component", "company_id")
 
 
 def daily_row_sketches(tables: Tables) -> DataFrame:

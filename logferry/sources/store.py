@@ -10,6 +10,7 @@ Like a streaming checkpoint, this needs a file system with atomic renames and on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -45,10 +46,7 @@ class Store:
 
     def steps(self, table: str) -> list[int]:
         """The steps that wrote to a table, oldest first."""
-        files, folder = _locate(self.spark, f"{self.root}/{table}")
-        parts = files.listStatus(folder) if files.exists(folder) else []
-        names = (part.getPath().getName() for part in parts)
-        numbers = (int(name.removeprefix("step=")) for name in names if name.startswith("step="))
+        numbers = _step_numbers(self.spark, f"{self.root}/{table}")
         return sorted(n for n in numbers if self.until is None or n < self.until)
 
     def appended(self, table: str, schema: StructType | None = None) -> DataFrame | None:
@@ -155,6 +153,17 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _step_numbers(spark: SparkSession, location: str) -> list[int]:
+    """The steps in a table's folder, fetched from the JVM as one text however many there are."""
+    files, folder = _locate(spark, location)
+    if not files.exists(folder):
+        return []
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(folder))
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)
+    return [int(number) for number in re.findall(r"/step=(-?\d+)[,}]", listing)]
+
+
 def _publish(spark: SparkSession, draft: str, location: str) -> None:
     files, target = _locate(spark, location)
     files.mkdirs(target.getParent())

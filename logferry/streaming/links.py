@@ -33,10 +33,9 @@ def start_link_states(
 
     def advance(events: DataFrame, step: Step) -> None:
         states = update_link_states(step, events, policy)
-        marked = links.mark_new_events(events, step.past.latest("link_states"))
-        n_applied = F.count_distinct(F.when(F.col("is_new"), F.col("seq")), "kind")
-        touched = marked.groupBy("link_id").agg((F.count("*") - n_applied).alias("n_skipped"))
-        step.write("link_updates", states.join(touched, "link_id"))
+        touched = states.join(events.groupBy("link_id").count(), "link_id")
+        n_skipped = F.col("count") - F.col("n_applied")
+        step.write("link_updates", touched.withColumn("n_skipped", n_skipped).drop("count"))
 
     return start_steps(links.telemetry(probes, transmissions), store, advance, every)
 

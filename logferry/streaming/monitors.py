@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logferry.codes import Status
+from logferry.operators.joins import join_aggregate
 from logferry.operators.selection import filter_by_status
 from logferry.reports.deliveries import match_exports
 from logferry.reports.runs import hourly_health
@@ -36,7 +37,8 @@ def start_delivery_watch(
         rows = step.write("watched_rows", arrival)
         earlier = step.past.appended("watched_rows")
         if earlier is not None:
-            rows = rows.unionByName(earlier.drop("step").join(rows, "record_id", "left_semi"))
+            named = rows.select("record_id").distinct()
+            rows = rows.unionByName(join_aggregate(earlier.drop("step"), named, "record_id"))
         step.upsert("delivery_outcomes", match_exports(rows, catalog), ["audit_id"])
 
     watched = filter_by_status(audit_rows, catalog, Status.READY, Status.TO_PROCESS)
