@@ -18,6 +18,7 @@ from logferry.operators.handshake import ANSWER, QUESTION, of_kind
 from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
 from logferry.plans import catch_up, database, export, handshake, ingest, links, maintenance
 from logferry.plans.round_trip import run_round_trip
+from logferry.plans.transfer import deliver
 from logferry.policy import DEPLOYED_POLICY, Policy
 from logferry.queries.lookup import all_queries
 from logferry.session import build_session
@@ -44,6 +45,7 @@ _OPTIONS = {
     "resend": {"action": "store_true", "help": "send records that never arrived again"},
     "policy": {"type": _json_file, "help": "JSON file with controller settings"},
     "landing": {"required": True, "help": "folder in which the input files land"},
+    "after": {"type": int, "default": 0, "help": "highest batch_id that the receiver has used"},
     "every": {"help": "trigger interval, such as '1 minute'; without it, stop when caught up"},
     "retention-days": {"type": float, "default": maintenance.DEFAULT_RETENTION.days},
     "format": {"choices": ["json", "csv", "parquet", "orc"], "default": "json"},
@@ -150,6 +152,13 @@ COMMANDS = {
             c.tables, c.step, of_kind(c.landed("ack_batches"), ANSWER)
         ),
     ),
+    "deliver": Command(
+        "copy a step's bodies to LANDING/change_batches and LANDING/ack_batches",
+        ["store", "step", "landing", "after", "now"],
+        lambda c: deliver(
+            c.step, Store(c.spark, c.args.landing).step(c.args.step), c.now, c.args.after
+        ),
+    ),
     "round-trip": Command(
         "export, import and confirm; takes three step numbers",
         [*_JOB, *_QUOTA, "now", "resend"],

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MIN_TASK_BYTES = 128 * 2**10  # Less stored input isn't worth a task, however costly its rows.
+_SPLIT_BYTES = 8 * 2**20  # With this much per core, Spark's own file splits keep all cores busy.
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -39,3 +42,14 @@ def source_bytes(rows: DataFrame) -> int:
     """The size of all that a DataFrame reads, without running a job; huge where it is unknown."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition a small input by keys, so that costly work on it isn't left to one or two tasks.
+
+    Spark sizes tasks by bytes, not by work. A large input is returned as it is, unshuffled.
+    """
+    n_bytes, n_cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * _MIN_TASK_BYTES <= n_bytes < n_cores * _SPLIT_BYTES:
+        return rows.repartition(min(n_cores, n_bytes // _MIN_TASK_BYTES), *keys)
+    return rows

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logferry.frames import source_bytes, with_costly_column
+from logferry.frames import source_bytes, spread, with_costly_column
 from logferry.sources.scratch import checkpoint
 
 SLICE_ROWS_SETTING = "spark.logferry.sliceRows"
@@ -130,12 +130,11 @@ class OrderedGroups:
 
         `rows` is then evaluated more than once, so materialize it first if it is costly.
         """
-        group, key = F.xxhash64(*keys), F.struct(*order)
-        cuts, most_cuts = _cut_points(rows.select(group.alias("_hash"), key.alias("_key")))
+        keyed = rows.withColumns({"_hash": F.xxhash64(*keys), "_key": F.struct(*order)})
+        cuts, most_cuts = _cut_points(keyed.select("_hash", "_key"))
         if most_cuts:
-            with_cuts = rows.withColumn("_hash", group).join(F.broadcast(cuts), "_hash", "left")
-            sliced = _assign_slices(with_cuts, key, most_cuts).withColumn("_group", F.struct(*keys))
-            rows = sliced.select(*rows.columns, *_SLICE_ID)
+            sliced = _assign_slices(keyed.join(F.broadcast(cuts), "_hash", "left"), most_cuts)
+            rows = sliced.withColumn("_group", F.struct(*keys)).select(*rows.columns, *_SLICE_ID)
         return cls(rows, tuple(keys), tuple(order), is_split=most_cuts > 0)
 
     def scan(self, **wanted: Scanned) -> DataFrame:
@@ -171,7 +170,7 @@ class OrderedGroups:
         """Add window functions that look back at most `reach` rows, and not ahead."""
         if not self.is_split:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return self.rows.withColumns(columns(window))
+            return spread(self.rows, *self.keys).withColumns(columns(window))
         # Cut into equal blocks and lend each block's last rows to the next as its lead-in.
         length = max(reach, _slice_rows(self.rows))
         home, helped = F.expr(f"_place div {length}"), F.expr(f"(_place + {reach}) div {length}")
@@ -242,13 +241,16 @@ def _cut_points(keyed: DataFrame) -> tuple[DataFrame | None, int]:
     return checkpoint(cuts), min(most_cuts, MAX_CUTS)
 
 
-def _assign_slices(rows: DataFrame, key: Column, most_cuts: int) -> DataFrame:
-    """Set `SLICE` to the number of `_cuts` below the row's key, by binary search."""
+def _assign_slices(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Set `SLICE` to the number of `_cuts` below the row's `_key`, by binary search.
+
+    The search is unrolled, since generated code reads the broadcast array in place, whereas a
+    lambda would have it copied for every row.
+    """
     below = F.col("_below")
     rows = rows.withColumn("_below", F.when(F.col("_cuts").isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = below + 2**bit
-        rows = rows.withColumn(
-            "_below", F.when(F.get("_cuts", further - 1) < key, further).otherwise(below)
-        )
+        is_passed = F.get("_cuts", further - 1) < F.col("_key")
+        rows = rows.withColumn("_below", F.when(is_passed, further).otherwise(below))
     return with_costly_column(rows, SLICE, below)

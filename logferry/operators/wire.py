@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logferry.frames import with_costly_column
+from logferry.frames import spread, with_costly_column
 from logferry.functions import wire
 from logferry.functions.ids import is_set
 from logferry.operators.ordered import OrderedGroups, position
@@ -46,12 +46,12 @@ def manifest_rows(bodies: DataFrame) -> DataFrame:
 
 
 def validate_batches(batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Judge each `body` against the fields, where it lies, without a shuffle.
+    """Judge each `body` against the fields. At scale, that happens where it lies, unshuffled.
 
     Adds the `verdict`, the typed `elements` of an accepted body and all `faults` of any other.
     Only refused batches keep their `body`.
     """
-    rows = batches
+    rows = spread(batches, "body")
     for name, value in _decoding_stages(tuple(fields)).items():
         rows = with_costly_column(rows, name, value)
     accepted, is_json = F.size("faults") == 0, F.col("_texts").isNotNull()

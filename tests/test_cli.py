@@ -2,9 +2,9 @@ import json
 
 import pytest
 
-from logferry import Status
+from logferry import Status, Store
 from logferry.cli import main
-from tests.building import delivery, probe, record, statuses, values, write_tables
+from tests.building import probe, record, statuses, values, write_tables
 
 
 @pytest.fixture
@@ -12,17 +12,30 @@ def folder(spark, tmp_path) -> str:
     return write_tables(
         tmp_path / "tables",
         change_log=[record(1), record(2), record(3), record(4, company=2)],
-        change_batches=[delivery(1, [record(1)])],
         link_probes=[probe(1, seq, None) for seq in range(3)] + [probe(2, 0)],
     )
 
 
-def test_jobs_build_on_each_other_through_the_store(folder, store):
-    where = ["--tables", folder, "--store", store.root]
-    main(["export", *where, "--step", "0", "--batch-size", "2", "--company", "1"])
-    main(["import", *where, "--step", "1", "--landing", f"{folder}/change_batches.parquet"])
-    main(["handshake", *where, "--step", "2", "--resend"])
-    assert statuses(store.latest("status_changes")) == {1: Status.SENT, 2: Status.READY}
+def test_a_sender_and_a_receiver_that_run_apart(spark, folder, tmp_path):
+    sender, receiver = (Store(spark, str(tmp_path / side)) for side in ("sender", "receiver"))
+    up, down = tmp_path / "up", tmp_path / "down"
+
+    def run(store: Store, step: int, command: str, *options: object) -> None:
+        tables = [] if command == "deliver" else ["--tables", folder]
+        main([command, "--store", store.root, "--step", str(step), *tables, *map(str, options)])
+
+    run(sender, 0, "export", "--batch-size", 2, "--company", 1)
+    run(sender, 0, "deliver", "--landing", up, "--after", 70)
+    run(sender, 1, "export", "--company", 2)  # Never delivered.
+    run(receiver, 0, "import", "--landing", up / "change_batches")
+    run(sender, 2, "ask")
+    run(sender, 2, "deliver", "--landing", up)
+    run(receiver, 1, "answer", "--landing", up / "ack_batches", "--resend")
+    run(receiver, 1, "deliver", "--landing", down)
+    run(sender, 3, "apply", "--landing", down / "ack_batches")
+
+    assert statuses(sender.latest("status_changes")) == {1: 2, 2: 2, 4: Status.READY}
+    assert statuses(receiver.appended("inbox").where("batch_id > 70")) == {1: 5, 2: 5}
 
 
 def test_controller_settings_come_from_a_file(folder, store, tmp_path):
