@@ -41,6 +41,7 @@ _OPTIONS = {
     "batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "records per batch"},
     "company": {"type": int, "help": "work for this company alone"},
     "drain": {"action": "store_true", "help": "take the whole backlog, not one batch per company"},
+    "ignore-case": {"action": "store_true", "help": "compact keys that differ only in case"},
     "now": {"type": datetime.fromisoformat, "help": "the job's clock, if not the present"},
     "resend": {"action": "store_true", "help": "send records that never arrived again"},
     "policy": {"type": _json_file, "help": "JSON file with controller settings"},
@@ -56,7 +57,7 @@ _OPTIONS = {
     "out": {"required": True, "help": "new folder for the result, as Parquet"},
 }
 _JOB = ("tables", "store", "step")
-_QUOTA = ("batch-size", "company", "drain")
+_QUOTA = ("batch-size", "company", "drain", "ignore-case")
 _STREAM = ("store", "landing", "every")
 _TELEMETRY = ("link_probes", "link_transmissions")
 
@@ -82,7 +83,8 @@ class Call:
 
     @property
     def quota(self) -> Quota:
-        return Quota(self.args.batch_size, self.args.company, drain=self.args.drain)
+        args = self.args
+        return Quota(args.batch_size, args.company, drain=args.drain, ignore_case=args.ignore_case)
 
     @property
     def now(self) -> datetime:

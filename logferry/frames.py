@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_COMPRESSION = 4  # How much smaller a row usually is in Parquet than in memory.
 _MIN_TASK_BYTES = 128 * 2**10  # Less stored input isn't worth a task, however costly its rows.
 _SPLIT_BYTES = 8 * 2**20  # With this much per core, Spark's own file splits keep all cores busy.
 
@@ -40,8 +41,12 @@ def total(value: Column | str) -> Column:
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of all that a DataFrame reads, without running a job; huge where it is unknown."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(n_bytes for n_bytes, _ in _sources(rows))
+
+
+def source_rows(rows: DataFrame) -> int:
+    """Roughly how many rows a DataFrame reads, going by the size and width of its sources."""
+    return sum(n_bytes * _COMPRESSION // max(width, 1) for n_bytes, width in _sources(rows))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -53,3 +58,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if 2 * _MIN_TASK_BYTES <= n_bytes < n_cores * _SPLIT_BYTES:
         return rows.repartition(min(n_cores, n_bytes // _MIN_TASK_BYTES), *keys)
     return rows
+
+
+def _sources(rows: DataFrame) -> list[tuple[int, int]]:
+    """The stored size and the nominal row width, in bytes, of each table behind a DataFrame."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(n) for n in range(leaves.size()))
+    return [(int(str(t.stats().sizeInBytes())), t.schema().defaultSize()) for t in tables]

@@ -67,8 +67,8 @@ def claim_records(log: DataFrame, branches: DataFrame, catalog: Catalog, quota:
 
     A batch that compaction has shortened is not refilled.
     """
-    batches = find_superseded(oldest_ready(log, branches, catalog, quota))
-    placed = sequence_order(batches, "superseded")
+    batches = oldest_ready(log, branches, catalog, quota)
+    placed = sequence_order(find_superseded(batches, ignore_case=quota.ignore_case), "superseded")
     return placed.withColumn("pos", F.when(~F.col("superseded"), F.col("pos")))
 
 

@@ -51,30 +51,27 @@ def link_gate(states: DataFrame) -> DataFrame:
 def link_states(
     events: DataFrame, policy: Policy = DEPLOYED_POLICY, saved: DataFrame | None = None
 ) -> DataFrame:
-    """Each link's controller state after its telemetry, with its `last_seq` and `last_kind`.
+    """Each link's controller state after its `n_events`, with its `last_seq` and `last_kind`.
 
-    `saved` is an earlier result to continue from. Events that it covers already are skipped;
-    `n_applied` counts the others.
+    `saved` is an earlier result to continue from. Events that it covers already are skipped.
     """
     settings = policy.as_columns()
-    start = controller.initial_state(settings)
+    start, n_events = controller.initial_state(settings), F.col("n_events")
     if saved is None:
         links = _by_link(events)
     else:
         resumed = controller.state(F.col("ema_mbps"), F.col("ema_seconds"), F.col("batch_size"))
-        links = _by_link(_new_events(events, saved))
-        links = links.with_group_columns(saved.select("link_id", resumed.alias("resumed")))
-        start = F.coalesce("resumed", start)
+        earlier = saved.select("link_id", resumed.alias("resumed"), n_events.alias("n_earlier"))
+        links = _by_link(_new_events(events, saved)).with_group_columns(earlier)
+        start, n_events = F.coalesce("resumed", start), n_events + F.coalesce("n_earlier", F.lit(0))
 
     final = links.final(start, _under(settings))
     cursor = (F.col("last_event")[name].alias(f"last_{name}") for name in EVENT_ORDER)
-    n_applied = F.col("n_events").alias("n_applied")
-    states = link_gate(final.select("link_id", *cursor, n_applied, "state.*"))
+    states = link_gate(final.select("link_id", *cursor, n_events.alias("n_events"), "state.*"))
     if saved is None:
         return states
     newest_first = [F.desc("last_seq"), F.desc("last_kind")]
-    untouched = saved.withColumn("n_applied", F.lit(0))
-    return first_per_key(states.unionByName(untouched), ["link_id"], newest_first)
+    return first_per_key(states.unionByName(saved), ["link_id"], newest_first)
 
 
 def adaptive_quota(states: DataFrame, policy: Policy = DEPLOYED_POLICY) -> Quota:

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logferry.frames import source_bytes, spread, with_costly_column
+from logferry.frames import source_rows, spread, with_costly_column
 from logferry.sources.scratch import checkpoint
 
 SLICE_ROWS_SETTING = "spark.logferry.sliceRows"
@@ -24,8 +24,6 @@ DEFAULT_SLICE_ROWS = 65_536
 SAMPLES_PER_SLICE = 16
 # Bounds what is broadcast: cut points and summary rows. Beyond it, slices get longer instead.
 MAX_CUTS = 2**18
-# Input whose files are no larger than one slice of such rows isn't worth a sampling job.
-_STORED_BYTES_PER_ROW = 128
 
 SLICE = "_slice"  # Counts a large group's slices in order; null in a group that isn't split.
 # What identifies a slice. The hash comes first because Spark sorts numbers fastest. `_group` holds
@@ -217,8 +215,8 @@ def _samples_per_slice(rows: DataFrame) -> int:
 
 def _cut_points(keyed: DataFrame) -> tuple[DataFrame | None, int]:
     """The sorted `_cuts` of each large group's `_hash`, and a bound on their number per group."""
-    if source_bytes(keyed) <= _slice_rows(keyed) * _STORED_BYTES_PER_ROW:
-        return None, 0
+    if source_rows(keyed) <= 2 * _slice_rows(keyed):
+        return None, 0  # Too little input to be worth a sampling job.
     per_slice = _samples_per_slice(keyed)
     stride = _slice_rows(keyed) // per_slice
     lot = F.xxhash64("_hash", "_key")

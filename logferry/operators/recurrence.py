@@ -26,7 +26,7 @@ Transition = Callable[[Column, Column], Column]
 # Appending to an array copies it, so a history is built in runs of this many events.
 _RUN_LENGTH = 128
 # The first guess at a slice's end comes from folding only this many of its last events.
-_WARM_UP = 1024
+_WARM_UP = 4096
 
 
 @dataclass(frozen=True)

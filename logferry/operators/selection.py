@@ -20,19 +20,21 @@ DELIVERY_ORDER = ("origin_seq", "record_id")  # The order in which they travel.
 
 @dataclass(frozen=True)
 class Quota:
-    """How much a cycle takes from each company.
+    """What a cycle takes from each company.
 
     Attributes:
         batch_size: Records per batch. With `limits`, the most that any company may take.
         company_id: Work for this company alone.
         limits: A `batch_size` per `company_id`. Other companies, and those with 0, take nothing.
         drain: Cut the whole backlog into consecutive batches instead of taking only the first.
+        ignore_case: Treat keys that differ only in case as one row, as some databases do.
     """
 
     batch_size: int = DEFAULT_BATCH_SIZE
     company_id: int | None = None
     limits: DataFrame | None = None
     drain: bool = False
+    ignore_case: bool = False
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:

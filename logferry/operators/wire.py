@@ -45,13 +45,18 @@ def manifest_rows(bodies: DataFrame) -> DataFrame:
     return bodies.select(*batch, F.inline("manifest"))
 
 
-def validate_batches(batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Judge each `body` against the fields. At scale, that happens where it lies, unshuffled.
+def validate_batches(
+    batches: DataFrame, fields: Sequence[Field], drop_repeats: bool = False
+) -> DataFrame:
+    """Judge the `body` of each `batch_id` against the fields.
 
     Adds the `verdict`, the typed `elements` of an accepted body and all `faults` of any other.
-    Only refused batches keep their `body`.
+    Only refused batches keep their `body`. `drop_repeats` shuffles the bodies, so where only a
+    narrow result is wanted, it is cheaper to drop the repeats from that.
     """
-    rows = spread(batches, "body")
+    rows = spread(batches, "batch_id")
+    if drop_repeats:
+        rows = rows.dropDuplicates(["batch_id"])
     for name, value in _decoding_stages(tuple(fields)).items():
         rows = with_costly_column(rows, name, value)
     accepted, is_json = F.size("faults") == 0, F.col("_texts").isNotNull()

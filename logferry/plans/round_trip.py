@@ -1,5 +1,6 @@
 """One whole replication round: export, transfer, import and handshake."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,16 +36,18 @@ def run_round_trip(
     now: datetime,
     missing: Status = Status.TO_PROCESS,
     write_log: bool = True,
+    handshake: Callable[..., DataFrame] = exchange_handshake,
 ) -> Round:
     """Run the three stages as consecutive steps, each on the state that the one before left.
 
     Sender and receiver exchange nothing but stored JSON bodies, which are validated on receipt.
-    With `write_log`, the last step also stores the final `change_log` as a whole.
+    `run_handshake` as the `handshake` gives the same statuses without its bodies. With `write_log`,
+    the last step also stores the final `change_log` as a whole.
     """
     importing, confirming = step.next, step.next.next
     claim = run_export(tables, step, quota, now, write_log=False)
     last_id = state.last_delivery_id(tables, step.past)
     deliveries = number_batches(step.read("change_bodies"), ["batch_no"], last_id)
     imported = run_import(tables, importing, deliveries, now)
-    answered = exchange_handshake(tables, confirming, quota, missing, write_log)
+    answered = handshake(tables, confirming, quota, missing, write_log)
     return Round(claim, imported, answered, confirming)

@@ -70,10 +70,10 @@ def receive(step: Step, table: str, batches: DataFrame, fields: Sequence[Field])
     that land between a stop and the rerun wait for the next step.
     """
     earlier = step.past.appended(table)
-    batches = batches.dropDuplicates(["batch_id"])
+    batches = batches.select("batch_id", "body")
     if earlier is not None:
         batches = batches.join(earlier, "batch_id", "left_anti")
-    return step.write(table, validate_batches(batches.select("batch_id", "body"), fields))
+    return step.write(table, validate_batches(batches, fields, drop_repeats=True))
 
 
 def last_batch_id(*holders: DataFrame | None) -> int:

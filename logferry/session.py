@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can be a whole delivery, and the default of 4096 rows at a time can exhaust a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A cycle generates more classes than the default of 100, and the next cycle reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

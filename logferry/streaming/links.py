@@ -33,9 +33,15 @@ def start_link_states(
 
     def advance(events: DataFrame, step: Step) -> None:
         states = update_link_states(step, events, policy)
-        touched = states.join(events.groupBy("link_id").count(), "link_id")
-        n_skipped = F.col("count") - F.col("n_applied")
-        step.write("link_updates", touched.withColumn("n_skipped", n_skipped).drop("count"))
+        offered = events.groupBy("link_id").agg(F.count("*").alias("n_offered"))
+        n_skipped = F.col("n_offered") - F.col("n_events")
+        saved = step.past.latest("link_states")
+        if saved is not None:
+            earlier = saved.select("link_id", F.col("n_events").alias("n_earlier"))
+            offered = offered.join(earlier, "link_id", "left")
+            n_skipped += F.coalesce("n_earlier", F.lit(0))
+        touched = states.join(offered, "link_id")
+        step.write("link_updates", touched.select(*states.columns, n_skipped.alias("n_skipped")))
 
     return start_steps(links.telemetry(probes, transmissions), store, advance, every)
 

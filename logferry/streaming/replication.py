@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logferry.codes import Status
 from logferry.operators import handshake, versions
-from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
+from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota, filter_by_status
 from logferry.plans import state
 from logferry.plans.export import run_export
 from logferry.plans.handshake import answer_questions, apply_answers
@@ -35,7 +35,7 @@ def start_export(
     def ship(arrival: DataFrame, step: Step) -> None:
         run_export(tables.replace(change_log=arrival), step, quota, datetime.now(), write_log=False)
 
-    return start_steps(changes, store, ship, every)
+    return start_steps(filter_by_status(changes, tables.catalog, Status.READY), store, ship, every)
 
 
 def start_import(

@@ -10,6 +10,7 @@ from logferry.codes import Status
 from logferry.frames import union_all
 from logferry.operators import links
 from logferry.operators.selection import Quota, scope_to_company
+from logferry.plans.handshake import run_handshake
 from logferry.plans.links import update_link_states
 from logferry.plans.round_trip import STEPS_PER_ROUND, Round, run_round_trip
 from logferry.policy import DEPLOYED_POLICY, Policy
@@ -39,7 +40,9 @@ def start_service(
     def cycle(events: DataFrame, trigger: Step) -> None:
         step = store.step(trigger.number * STEPS_PER_ROUND)
         quota = links.adaptive_quota(update_link_states(step, events, policy), policy)
-        done = run_round_trip(tables, step, quota, datetime.now(), missing, write_log=False)
+        done = run_round_trip(
+            tables, step, quota, datetime.now(), missing, write_log=False, handshake=run_handshake
+        )
         trigger.write("cycles", _activity(tables, quota, done, missing))
 
     return start_steps(links.telemetry(probes, transmissions), store, cycle, every)

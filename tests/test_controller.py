@@ -70,10 +70,10 @@ def test_rounding_is_that_of_doubles_and_extreme_timings_are_clamped(make_tables
 
 def test_a_hot_link_is_replayed_bit_for_bit(spark, tmp_path):
     random = Random(0)
-    results = ((random.uniform(0.2, 2), 20, random.choice([20] * 30 + [15])) for _ in range(9000))
+    results = ((random.uniform(0.2, 2), 20, random.choice([20] * 30 + [15])) for _ in range(30_000))
     rows = [transmission(1, seq, *result) for seq, result in enumerate(results)]
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "1200")
+    session.conf.set(SLICE_ROWS_SETTING, "6000")
     tables = Tables.from_folder(session, write_tables(tmp_path, link_transmissions=rows))
 
     history = links.size_history(tables.link_transmissions)

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 
 from logferry import Policy, Tables
-from logferry.models import link_clusters, load_forecast, transmissions, tuning
+from logferry.models import link_clusters, link_cost, load_forecast, transmissions, tuning
 from logferry.queries import learning
 from logferry.queries.common import FIRST_DAY, TEST_FROM
 from tests.building import minute, probe, record, rows_of, transmission, values
@@ -22,6 +22,20 @@ def sample(spark, data_dir) -> Tables:
     return Tables.from_folder(spark, f"{data_dir}/sf0.1")
 
 
+def test_link_costs_need_two_sizes_and_a_rising_line_for_a_target_size(make_tables):
+    results = {1: [(2.0, 10), (3.0, 20)], 2: [(2.0, 10), (3.0, 10)], 3: [(3.0, 10), (2.0, 20)]}
+    rows = [
+        transmission(link_id, seq, seconds, size, size)
+        for link_id, samples in results.items()
+        for seq, (seconds, size) in enumerate(samples)
+    ]
+    costs = link_cost.fit_link_costs(make_tables(link_transmissions=rows * 2).link_transmissions)
+    assert values(costs, *costs.columns) == [
+        pytest.approx((1, 2, 1.0, 0.1, 30.0)),
+        pytest.approx((3, 2, 4.0, -0.1, None)),
+    ]
+
+
 def test_durations_beat_each_links_mean_and_the_saved_model_scores_alike(sample, store):
     step = store.step(0)
     scored = transmissions.train_duration_model(sample, step, TEST_FROM)

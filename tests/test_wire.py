@@ -171,7 +171,8 @@ def test_the_encoded_log_reads_back_exactly(sliced, awkward_folder):
         for n, row in enumerate(sorted(queue, key=naive.nulls_first("origin_seq", "record_id"))):
             expected.setdefault((company_id, n // 200), []).append(as_sent(row))
 
-    bodies = messages.encode_change_batches(sliced, awkward_folder)
+    encoded = messages.encode_change_batches(sliced, awkward_folder)
+    bodies = wire.number_batches(encoded, ["batch_no"], after=0)
     checked = wire.validate_batches(bodies.withColumn("text", F.col("body")), RECORD_FIELDS)
     batches = {(row["company_id"], row["batch_no"]): row for row in rows_of(checked)}
     assert batches.keys() == expected.keys()
