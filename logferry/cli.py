@@ -17,7 +17,7 @@ from logferry.codes import Status
 from logferry.operators.handshake import ANSWER, QUESTION, of_kind
 from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
 from logferry.plans import catch_up, database, export, handshake, ingest, links, maintenance
-from logferry.plans.round_trip import run_round_trip
+from logferry.plans.round_trip import STEPS_PER_ROUND, run_round_trip
 from logferry.plans.transfer import deliver
 from logferry.policy import DEPLOYED_POLICY, Policy
 from logferry.queries.lookup import all_queries
@@ -36,6 +36,7 @@ def _json_file(path: str) -> dict:
 
 _OPTIONS = {
     "tables": {"required": True, "help": "folder with the input tables as NAME.parquet"},
+    "inbox": {"help": "read the inbox from here instead, such as an importing store's STORE/inbox"},
     "store": {"required": True, "help": "folder for the outputs and the state between runs"},
     "step": {"type": int, "required": True, "help": "number of this run against the store"},
     "batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "records per batch"},
@@ -56,7 +57,7 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
     "out": {"required": True, "help": "new folder for the result, as Parquet"},
 }
-_JOB = ("tables", "store", "step")
+_JOB = ("tables", "inbox", "store", "step")
 _QUOTA = ("batch-size", "company", "drain", "ignore-case")
 _STREAM = ("store", "landing", "every")
 _TELEMETRY = ("link_probes", "link_transmissions")
@@ -71,7 +72,8 @@ class Call:
 
     @cached_property
     def tables(self) -> Tables:
-        return Tables.from_folder(self.spark, self.args.tables)
+        elsewhere = {"inbox": self.args.inbox} if getattr(self.args, "inbox", None) else {}
+        return Tables.from_folder(self.spark, self.args.tables, **elsewhere)
 
     @property
     def store(self) -> Store:
@@ -117,6 +119,7 @@ class Command:
     help: str
     options: Sequence[str]
     run: Callable[[Call], object]
+    n_steps: int = 1  # How many step numbers it uses up, if it takes a step.
 
 
 COMMANDS = {
@@ -160,11 +163,13 @@ COMMANDS = {
         lambda c: deliver(
             c.step, Store(c.spark, c.args.landing).step(c.args.step), c.now, c.args.after
         ),
+        n_steps=0,
     ),
     "round-trip": Command(
         "export, import and confirm; takes three step numbers",
         [*_JOB, *_QUOTA, "now", "resend"],
         lambda c: run_round_trip(c.tables, c.step, c.quota, c.now, c.missing),
+        n_steps=STEPS_PER_ROUND,
     ),
     "catch-up": Command(
         "replicate and resend until nothing is left to do",
@@ -239,7 +244,7 @@ COMMANDS = {
     ),
     "stream-handshake": Command(
         "answer handshake questions as they land",
-        [*_STREAM, "tables", "resend"],
+        [*_STREAM, "tables", "inbox", "resend"],
         lambda c: c.stream(
             replication.start_handshake, "ack_batches", tables=c.tables, missing=c.missing
         ),
@@ -297,4 +302,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in command.options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
-    COMMANDS[args.command].run(Call(build_session(f"logferry {args.command}"), args))
+    command, call = COMMANDS[args.command], Call(build_session(f"logferry {args.command}"), args)
+    if "step" in command.options:
+        for number in range(args.step, args.step + command.n_steps):
+            call.store.step(number).reserve(args.command)
+    command.run(call)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 _COMPRESSION = 4  # How much smaller a row usually is in Parquet than in memory.
 _MIN_TASK_BYTES = 128 * 2**10  # Less stored input isn't worth a task, however costly its rows.
-_SPLIT_BYTES = 8 * 2**20  # With this much per core, Spark's own file splits keep all cores busy.
+_SPLIT_BYTES = 4 * 2**20  # With this much per core, Spark's own file splits keep all cores busy.
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,7 +50,7 @@ def source_rows(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small input by keys, so that costly work on it isn't left to one or two tasks.
+    """Repartition a small input, so that costly work on it isn't left to one or two tasks.
 
     Spark sizes tasks by bytes, not by work. A large input is returned as it is, unshuffled.
     """

@@ -47,10 +47,10 @@ class Recurrence:
         """Gather events, which consist of all columns but the keys. Copies count once."""
         groups = OrderedGroups.of(events, keys, order)
         event = F.struct(*order, *(c for c in events.columns if c not in (*keys, *order)))
-        gathered = F.sort_array(F.collect_set(event)).alias("events")
+        slices = groups.per_slice(F.sort_array(F.collect_set(event)).alias("events"))
         if not groups.is_split:
-            return cls(groups.keys, replace(groups, rows=spread(events, *keys)).per_slice(gathered))
-        slices, is_whole = groups.per_slice(gathered), F.col(SLICE).isNull()
+            return cls(groups.keys, spread(slices, *keys))
+        is_whole = F.col(SLICE).isNull()
         return cls(groups.keys, slices.where(is_whole), checkpoint(slices.where(~is_whole)))
 
     def with_group_columns(self, table: DataFrame) -> Recurrence:

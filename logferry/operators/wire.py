@@ -54,9 +54,7 @@ def validate_batches(
     Only refused batches keep their `body`. `drop_repeats` shuffles the bodies, so where only a
     narrow result is wanted, it is cheaper to drop the repeats from that.
     """
-    rows = spread(batches, "batch_id")
-    if drop_repeats:
-        rows = rows.dropDuplicates(["batch_id"])
+    rows = spread(batches.dropDuplicates(["batch_id"]) if drop_repeats else batches)
     for name, value in _decoding_stages(tuple(fields)).items():
         rows = with_costly_column(rows, name, value)
     accepted, is_json = F.size("faults") == 0, F.col("_texts").isNotNull()

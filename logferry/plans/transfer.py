@@ -21,6 +21,8 @@ def deliver(sent: Step, landing: Step, now: datetime, after: int = 0) -> None:
     for a new landing store should be the highest `batch_id` of the inbox. An answer keeps the
     number of its question.
     """
+    if not any(sent.wrote(f"{kind}_bodies") for kind in ("change", QUESTION, ANSWER)):
+        raise ValueError(f"Step {sent.number} of {sent.store.root} has written no bodies")
 
     def numbered(bodies: str, table: str) -> DataFrame:
         last_id = max(after, last_batch_id(landing.past.appended(table)))

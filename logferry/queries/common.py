@@ -14,6 +14,7 @@ AS_OF = datetime(2024, 2, 1)
 TEST_FROM = datetime(2024, 1, 18)  # Models learn from the time before and are judged on the rest.
 
 
-def open_job(spark: SparkSession, folder: str) -> tuple[Tables, Step]:
-    """The folder's tables, and the first step of an empty store."""
-    return Tables.from_folder(spark, folder), Store.scratch(spark, "job").step(0)
+def open_job(spark: SparkSession, folder: str, out: str | None = None) -> tuple[Tables, Step]:
+    """The folder's tables, and the first step of the store at `out`, or else of a new one."""
+    store = Store(spark, out) if out else Store.scratch(spark, "job")
+    return Tables.from_folder(spark, folder), store.step(0)

@@ -24,34 +24,40 @@ def tune_speed_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     return tune_smoothing(Tables.from_folder(spark, folder).link_probes)
 
 
-def learn_link_policy(spark: SparkSession, folder: str, cutoff: datetime = TEST_FROM) -> DataFrame:
+def learn_link_policy(
+    spark: SparkSession, folder: str, out: str | None = None, cutoff: datetime = TEST_FROM
+) -> DataFrame:
     """Store and give the best controller settings per link, and how they fare after `cutoff`."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     learned = learn_policies(tables, load_policies(tables, step), cutoff)
     return step.write("learned_policies", learned)
 
 
 def predict_transmission_seconds(
-    spark: SparkSession, folder: str, cutoff: datetime = TEST_FROM
+    spark: SparkSession, folder: str, out: str | None = None, cutoff: datetime = TEST_FROM
 ) -> DataFrame:
     """Train and save the duration model; gives its predictions for the batches after `cutoff`."""
-    return train_duration_model(*open_job(spark, folder), cutoff)
+    return train_duration_model(*open_job(spark, folder, out), cutoff)
 
 
 def predict_transmission_loss(
-    spark: SparkSession, folder: str, cutoff: datetime = TEST_FROM
+    spark: SparkSession, folder: str, out: str | None = None, cutoff: datetime = TEST_FROM
 ) -> DataFrame:
     """Train and save the loss model; gives its risks for the batches after `cutoff`."""
-    return train_loss_model(*open_job(spark, folder), cutoff)
+    return train_loss_model(*open_job(spark, folder, out), cutoff)
 
 
-def cluster_link_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_link_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Links in four groups by speed, steadiness and failure rate."""
-    return cluster_links(*open_job(spark, folder))
+    return cluster_links(*open_job(spark, folder, out))
 
 
 def forecast_change_load(
-    spark: SparkSession, folder: str, first_day: date = FIRST_DAY, cutoff: datetime = TEST_FROM
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    first_day: date = FIRST_DAY,
+    cutoff: datetime = TEST_FROM,
 ) -> DataFrame:
     """Hourly changes per business table for the two weeks from `cutoff`, forecast and actual."""
-    return forecast_load(*open_job(spark, folder), first_day, cutoff.date())
+    return forecast_load(*open_job(spark, folder, out), first_day, cutoff.date())

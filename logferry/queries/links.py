@@ -11,10 +11,10 @@ from logferry.sources.tables import Tables
 
 
 def link_controller_state(
-    spark: SparkSession, folder: str, policy: Policy = DEPLOYED_POLICY
+    spark: SparkSession, folder: str, out: str | None = None, policy: Policy = DEPLOYED_POLICY
 ) -> DataFrame:
     """Store and give each link's smoothed measurements and the batch size to use next."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     return update_link_states(step, all_telemetry(tables), policy).select("link_id", *STATE_COLUMNS)
 
 
@@ -28,9 +28,9 @@ def batch_size_history(spark: SparkSession, folder: str) -> DataFrame:
     return size_history(Tables.from_folder(spark, folder).link_transmissions)
 
 
-def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def policy_backtest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The state that each candidate policy reaches on each link's telemetry."""
-    return run_backtest(*open_job(spark, folder))
+    return run_backtest(*open_job(spark, folder, out))
 
 
 def link_outages(spark: SparkSession, folder: str) -> DataFrame:

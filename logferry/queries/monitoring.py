@@ -51,20 +51,22 @@ def status_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.status_rollup(Tables.from_folder(spark, folder))
 
 
-def reconcile_sender_receiver(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_sender_receiver(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Store and give the records that are lost, unknown to the sender, or differ in content."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     return step.write("reconciliation", consistency.compare_records(tables))
 
 
-def replica_checksums(spark: SparkSession, folder: str) -> DataFrame:
+def replica_checksums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whether both sides agree on the newest version of every row, per company and table."""
-    return verification.check_replicas(*open_job(spark, folder))
+    return verification.check_replicas(*open_job(spark, folder, out))
 
 
-def approx_missing_records(spark: SparkSession, folder: str) -> DataFrame:
+def approx_missing_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Shipped records that the receiver lacks, found from a compact summary of its ids."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     return verification.find_undelivered(tables, verification.summarize_inbox(tables, step))
 
 
@@ -93,9 +95,9 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.dangling_ids(Tables.from_folder(spark, folder))
 
 
-def row_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def row_version_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store and give every business row's versions, for lookups as of any sequence number."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     return step.write("row_history", version_history(tables.inbox, tables.branches))
 
 
@@ -169,9 +171,9 @@ def branch_exchange_groups(spark: SparkSession, folder: str) -> DataFrame:
     return changes.exchange_groups(Tables.from_folder(spark, folder))
 
 
-def approx_changed_rows(spark: SparkSession, folder: str) -> DataFrame:
+def approx_changed_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Estimated distinct rows changed per table, daily and weekly, from stored daily sketches."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     sketches = step.write("daily_row_sketches", changes.daily_row_sketches(tables))
     return changes.changed_row_estimates(sketches)
 

@@ -23,11 +23,12 @@ from logferry.schema import RECORD_COLUMNS, RECORD_FIELDS
 def export_cycle(
     spark: SparkSession,
     folder: str,
+    out: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     company_id: int | None = None,
 ) -> DataFrame:
     """Export each company's oldest unsent changes; gives the records that ship, as they travel."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     claim = run_export(tables, step, Quota(batch_size, company_id), AS_OF)
     shipped = export.compact_batch(claim).select("record_id", "company_id", "pos")
     ready = filter_by_status(tables.change_log, tables.catalog, Status.READY)
@@ -36,26 +37,28 @@ def export_cycle(
 
 
 def drain_backlog(
-    spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession, folder: str, out: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """Export every backlog whole, as repeated cycles would; gives each record's batch and fate."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     claim = run_export(tables, step, Quota(batch_size, drain=True), AS_OF)
     next_code = export.next_code().alias("next_code")
     return claim.select("record_id", "company_id", "batch_no", next_code, "pos")
 
 
-def adaptive_export_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def adaptive_export_cycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export as much as each company's link allows; gives each claimed record's limit and fate."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     claim = run_adaptive_export(tables, step, AS_OF)
     next_code = export.next_code().alias("next_code")
     return claim.select("record_id", "company_id", "batch_size", next_code, "pos")
 
 
-def export_record_audit(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def export_record_audit(
+    spark: SparkSession, folder: str, out: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """The audit rows of an export: one per shipped record of a company with an open run."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     catalog = tables.catalog
     claim = export.claim_records(tables.change_log, tables.branches, catalog, Quota())
     open_runs = audit.latest_open_run(tables.run_log, tables.interfaces, catalog)
@@ -66,17 +69,19 @@ def export_record_audit(spark: SparkSession, folder: str, now: datetime = AS_OF)
     )
 
 
-def import_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def import_cycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Import all waiting deliveries; gives the resulting inbox, with `is_new` on what was added."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     run_import(tables, step, tables.change_batches, AS_OF)
     is_new = (F.col("step") == step.number).alias("is_new")
     return step.store.appended("inbox").select(*RECORD_COLUMNS, "batch_id", is_new)
 
 
-def import_record_audit(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def import_record_audit(
+    spark: SparkSession, folder: str, out: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """The audit rows of an import: one per delivered record, replays included."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     kept = wire.kept_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
     once = kept.select("batch_id", "pos", "record_id").distinct()
     rows = audit.import_audit(once, tables.catalog, now, "batch_id", "pos")
@@ -88,45 +93,49 @@ def import_record_audit(spark: SparkSession, folder: str, now: datetime = AS_OF)
 def handshake_cycle(
     spark: SparkSession,
     folder: str,
+    out: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     company_id: int | None = None,
     missing: Status = Status.TO_PROCESS,
 ) -> DataFrame:
     """Confirm each company's oldest unconfirmed records; gives the receiver's answers."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     answers = run_handshake(tables, step, Quota(batch_size, company_id), missing)
     code = tables.catalog.code_of("status_id").alias("status_code")
     return answers.select("record_id", "company_id", "pos", "at_receiver", "status_id", code)
 
 
-def adaptive_handshake_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def adaptive_handshake_cycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Confirm as many records as each company's link allows; gives the receiver's answers."""
-    answered = run_adaptive_handshake(*open_job(spark, folder))
+    answered = run_adaptive_handshake(*open_job(spark, folder, out))
     return answered.select("record_id", "company_id", "batch_size", "status_id")
 
 
 def ask_handshake_questions(
     spark: SparkSession,
     folder: str,
+    out: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     company_id: int | None = None,
 ) -> DataFrame:
     """Write each company's question body; gives the records asked about."""
-    questions = ask_questions(*open_job(spark, folder), Quota(batch_size, company_id))
+    questions = ask_questions(*open_job(spark, folder, out), Quota(batch_size, company_id))
     return questions.select("company_id", "pos", "record_id", "status_id")
 
 
-def answer_handshake_questions(spark: SparkSession, folder: str) -> DataFrame:
+def answer_handshake_questions(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Answer all waiting question bodies from the inbox; gives one answer per question."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     bodies = handshake.of_kind(tables.ack_batches, handshake.QUESTION)
     answers = answer_questions(tables, step, bodies)
     return answers.select("batch_id", "pos", "record_id", "status_id")
 
 
-def apply_handshake_answers(spark: SparkSession, folder: str) -> DataFrame:
+def apply_handshake_answers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge all waiting answer bodies into the log; gives every record's status afterwards."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     applied = apply_answers(tables, step, handshake.of_kind(tables.ack_batches, handshake.ANSWER))
     winners = applied.select(
         "record_id",
@@ -137,9 +146,9 @@ def apply_handshake_answers(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.join(winners, "record_id", "left").fillna({"changed": False})
 
 
-def sync_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def sync_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run one round of export, import and handshake; gives where every record then stands."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     done = run_round_trip(tables, step, Quota(), AS_OF)
     code, yes = tables.catalog.code_of("status_id"), F.lit(True)
     inbox = state.current_inbox(tables, step.store)
@@ -155,26 +164,27 @@ def sync_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sync_until_settled(spark: SparkSession, folder: str) -> DataFrame:
+def sync_until_settled(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Replicate and resend until nothing is left to do; gives the fate of every open record."""
-    tables, step = open_job(spark, folder)
+    tables, step = open_job(spark, folder, out)
     code = tables.catalog.code_of("status_id").alias("final_code")
     return run_catch_up(tables, step).select("record_id", code, "claim_round", "at_receiver")
 
 
-def requeue_lost_records(spark: SparkSession, folder: str) -> DataFrame:
+def requeue_lost_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Make lost records ready to send again; gives all missing ones, lost or still in flight."""
-    return maintenance.requeue_lost(*open_job(spark, folder))
+    return maintenance.requeue_lost(*open_job(spark, folder, out))
 
 
 def archive_settled_changes(
     spark: SparkSession,
     folder: str,
+    out: str | None = None,
     now: datetime = AS_OF,
     retention: timedelta = maintenance.DEFAULT_RETENTION,
 ) -> DataFrame:
     """Archive old, settled records; gives where each record is found afterwards."""
-    archive, live = maintenance.archive_settled(*open_job(spark, folder), now, retention)
+    archive, live = maintenance.archive_settled(*open_job(spark, folder, out), now, retention)
     return union_all(
         [
             archive.select("record_id", F.lit("archive").alias("destination"), "archive_day"),
@@ -183,6 +193,6 @@ def archive_settled_changes(
     )
 
 
-def merge_current_rows(spark: SparkSession, folder: str) -> DataFrame:
+def merge_current_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert newly received changes into the newest version of each business row."""
-    return maintenance.merge_received(*open_job(spark, folder))
+    return maintenance.merge_received(*open_job(spark, folder, out))

@@ -110,6 +110,13 @@ class Step:
         files, folder = _locate(self.store.spark, self.folder(table))
         return files.exists(folder)
 
+    def reserve(self, job: str) -> None:
+        """Tie the step to a job, since another would take that job's outputs for its own."""
+        files, marker = _locate(self.store.spark, f"{self.folder('jobs')}/{job}")
+        if self.wrote("jobs") and not files.exists(marker):
+            raise ValueError(f"Step {self.number} of {self.store.root} belongs to another job")
+        files.mkdirs(marker)
+
     def read(self, table: str) -> DataFrame:
         return self.store.spark.read.parquet(self.folder(table))
 

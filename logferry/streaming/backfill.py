@@ -31,14 +31,16 @@ def backfill(
     feeds: list[str],
     arrivals: list[Column],
     start: Callable[..., StreamingQuery],
+    out: str | None = None,
 ) -> Store:
     """Land the named tables arrival by arrival, and return the store that the stream filled.
 
-    `start` is called with a stream per feed and the store. The stream is stopped after each arrival
-    and resumed from its checkpoint for the next.
+    `start` is called with a stream per feed and the store, which is at `out` if that is given. The
+    stream is stopped after each arrival and resumed from its checkpoint for the next.
     """
     spark = tables.spark
-    store, landing = Store.scratch(spark, "stream"), Store.scratch(spark, "landing")
+    store = Store(spark, out) if out else Store.scratch(spark, "stream")
+    landing = Store(spark, f"{store.root}/landing")
     for number, arrival in enumerate(arrivals):
         landing.step(number).write_all({feed: tables.read(feed).where(arrival) for feed in feeds})
         streams = (read_arrivals(spark, feed, f"{landing.root}/{feed}") for feed in feeds)

@@ -46,6 +46,14 @@ def test_controller_settings_come_from_a_file(folder, store, tmp_path):
     assert values(store.latest("link_states"), "link_id", "effective_size") == [(1, 0), (2, 7)]
 
 
+def test_a_step_number_cannot_be_used_for_two_jobs(folder, store):
+    where = ["--tables", folder, "--store", store.root, "--step", "0"]
+    main(["seed", *where])
+    main(["seed", *where])
+    with pytest.raises(ValueError, match="another job"):
+        main(["requeue", *where])
+
+
 def test_a_stream_runs_until_it_has_caught_up(folder, store):
     landing = f"{folder}/link_probes.parquet"
     main(["stream-link-alerts", "--store", store.root, "--landing", landing])
