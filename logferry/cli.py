@@ -4,6 +4,7 @@ Number the runs against one store with --step, counting up. After a stop, run th
 """
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -302,6 +303,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in command.options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("logferry").setLevel(logging.INFO)
     command, call = COMMANDS[args.command], Call(build_session(f"logferry {args.command}"), args)
     if "step" in command.options:
         for number in range(args.step, args.step + command.n_steps):

@@ -55,7 +55,7 @@ def transmission_features(
         }
     )
     history = OrderedGroups.of(signals, ["link_id"], EVENT_ORDER).rolling(USUAL_EVENTS, _history)
-    features = F.array(*(F.coalesce(value, F.lit(0.0)) for value in _features()))
+    features = F.array(*(F.coalesce(value, F.lit(0.0)) for value in _features().values()))
     is_train = (~F.col("is_test") & (F.col("n_earlier_tests") == 0)).alias("is_train")
     return history.where(~is_probe).select(
         "link_id", "seq", "is_test", is_train, "seconds", "lossy", features.alias("features")
@@ -89,7 +89,7 @@ def _history(window: WindowSpec) -> dict[str, Column]:
     return columns
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """Sizes, speeds and times are logarithms, so a difference is a ratio to the link's normal."""
     size, usual_size, usual_time = F.col("size"), F.col("usual_timed_size"), F.col("usual_time")
     larger = size - usual_size
@@ -99,30 +99,30 @@ def _features() -> list[Column]:
     elasticity = covariance / (variance + 0.05)  # Damped where the sizes have hardly varied.
     trust = F.col("n_earlier") / (F.col("n_earlier") + 10)
     is_new = usual_time.isNull().cast("double")
-    return [
-        size,
-        F.col("usual_speed"),
-        usual_time,
-        usual_time * trust,
-        trust,
-        larger,
-        larger * larger,
-        larger * elasticity,
-        larger * faster,
-        faster,
-        F.least(faster, F.lit(0.0)),
-        faster * elasticity,
-        F.col("recent_speed") - F.col("usual_speed"),
-        is_new,
-        is_new * size,
-        is_new * F.col("usual_speed"),
-        F.col("usual_loss") * trust,
-        F.col("recent_loss"),
-        F.col("last_loss"),
-        F.col("usual_outage"),
-        F.col("recent_outage"),
-        F.col("last_outage"),
-    ]
+    return {
+        "size": size,
+        "usual_speed": F.col("usual_speed"),
+        "usual_time": usual_time,
+        "trusted_time": usual_time * trust,
+        "trust": trust,
+        "larger": larger,
+        "larger_squared": larger * larger,
+        "larger_by_elasticity": larger * elasticity,
+        "larger_by_faster": larger * faster,
+        "faster": faster,
+        "slower": F.least(faster, F.lit(0.0)),
+        "faster_by_elasticity": faster * elasticity,
+        "recently_faster": F.col("recent_speed") - F.col("usual_speed"),
+        "is_new": is_new,
+        "size_if_new": is_new * size,
+        "speed_if_new": is_new * F.col("usual_speed"),
+        "trusted_loss": F.col("usual_loss") * trust,
+        "recent_loss": F.col("recent_loss"),
+        "last_loss": F.col("last_loss"),
+        "usual_outage": F.col("usual_outage"),
+        "recent_outage": F.col("recent_outage"),
+        "last_outage": F.col("last_outage"),
+    }
 
 
 def predict_seconds(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from logferry.functions import controller
 from logferry.functions.times import moment
 from logferry.models.link_cost import fit_link_costs
 from logferry.operators import links
-from logferry.operators.recurrence import Recurrence
+from logferry.operators.recurrence import Measure, Recurrence
 from logferry.policy import DEPLOYED_POLICY, SETTING_NAMES, Policy
 from logferry.sources.scratch import materialize
 from logferry.sources.tables import Tables
@@ -144,7 +144,7 @@ def _closed_loop_scores(
         happens = (event.kind == controller.PROBE) | (state.ema_mbps > 0)
         return F.when(happens, controller.next_state(state, seen, settings)).otherwise(state)
 
-    def in_period(is_test: bool, measure):
+    def in_period(is_test: bool, measure: Measure) -> Measure:
         return lambda state, event: F.when(
             (event.is_test == is_test) & (state.ema_mbps > 0), measure(state, event).cast("double")
         )

@@ -5,7 +5,8 @@ No window function expresses a state that feeds back into itself, so events are
 pass. The slices of a large group are folded side by side from guessed starting states, and those
 whose guess proves wrong are folded again, until every slice starts exactly where the one before it
 ends. The result is that of a sequential run, bit for bit. A state that forgets its past, as moving
-averages and clamped sizes do, usually settles in the first pass.
+averages and clamped sizes do, usually settles in the first pass. One that never forgets takes as
+many passes as its group has slices.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from logferry.sources.scratch import checkpoint, materialize
 
 # The state struct after an event, given the state struct before it and the event struct.
 Transition = Callable[[Column, Column], Column]
+# A number to add up, given the same two.
+Measure = Callable[[Column, Column], Column]
 
 # Appending to an array copies it, so a history is built in runs of this many events.
 _RUN_LENGTH = 128
@@ -81,7 +84,7 @@ class Recurrence:
         by_run = self._unroll(rows, lambda state, run: F.aggregate(run, state, transition))
         return self._unroll(by_run, transition)
 
-    def totals(self, start: Column, transition: Transition, **measures: Transition) -> DataFrame:
+    def totals(self, start: Column, transition: Transition, **measures: Measure) -> DataFrame:
         """One row per group, with the sum of each measure of an event and the state before it."""
 
         def tally(so_far: Column, event: Column) -> Column:

@@ -16,6 +16,7 @@ from logferry.functions.controller import UNSET
 from logferry.functions.records import payload_bytes
 from logferry.functions.times import moment, span
 from logferry.operators.export import duplicate_keys, find_superseded
+from logferry.operators.joins import join_aggregate
 from logferry.operators.selection import filter_by_status, rank_by_age, scope_to_company
 from logferry.reports.deliveries import first_arrivals
 from logferry.sources.catalog import first_label
@@ -171,7 +172,7 @@ def watermarks(tables: Tables) -> DataFrame:
         .agg(F.min("blocker").alias("blocker"))
     )
     # The blockers ride along with the branches, so the log is never shuffled by company.
-    branches = tables.branches.join(blockers, "company_id", "left").select(
+    branches = join_aggregate(tables.branches, blockers, "company_id", "left").select(
         "branch_id",
         "company_id",
         F.col("blocker.record_id").alias("blocking_record_id"),

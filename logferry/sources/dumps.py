@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from logferry.frames import with_costly_column
@@ -51,7 +51,7 @@ def _table_rows(reader: DataFrameReader, file_format: str, location: str) -> Dat
     reader = reader.schema(", ".join([*columns, "line string"]))
     rows = reader.option("columnNameOfCorruptRecord", "line").format(file_format).load(location)
 
-    def text(key: str, kind: str):
+    def text(key: str, kind: str) -> Column:
         value = F.col(key).cast("string")
         return F.replace(value, F.lit(" "), F.lit("T")) if kind == "time" else value
 

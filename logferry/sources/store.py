@@ -10,12 +10,14 @@ Like a streaming checkpoint, this needs a file system with atomic renames and on
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +26,8 @@ from logferry.frames import first_per_key, union_all
 from logferry.session import concurrently
 from logferry.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # An upserted table gets a full snapshot whenever this many steps have piled up since the last one.
 STEPS_PER_SNAPSHOT = 20
 
@@ -64,9 +68,9 @@ class Store:
     def merged(self, table: str, keys: Sequence[str]) -> DataFrame | None:
         """The current rows of an upserted table: for each key, that of the latest step."""
         snapshot, changes = self.since_snapshot(table)
-        parts = [self._read(_snapshot_of(table), snapshot), self._read(table, changes)]
         if not snapshot and not changes:
             return None
+        parts = [self._read(_snapshot_of(table), snapshot), self._read(table, changes)]
         rows = union_all(part for part in parts if part is not None)
         if len(snapshot) + len(changes) > 1:
             rows = first_per_key(rows, keys, [F.desc("step")])
@@ -127,10 +131,13 @@ class Step:
 
     def save(self, table: str, write_to: Callable[[str], None]) -> None:
         """Have `write_to` fill a new folder and publish it, unless this step already has."""
-        if not self.wrote(table):
-            draft = f"{self.store.root}/drafts/{table}-{uuid4().hex}"
-            write_to(draft)
-            _publish(self.store.spark, draft, self.folder(table))
+        if self.wrote(table):
+            logger.info("Keeping %s from an earlier run", self.folder(table))
+            return
+        draft = f"{self.store.root}/drafts/{table}-{uuid4().hex}"
+        write_to(draft)
+        _publish(self.store.spark, draft, self.folder(table))
+        logger.info("Wrote %s", self.folder(table))
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables whose order doesn't matter, side by side."""
@@ -154,7 +161,7 @@ def _snapshot_of(table: str) -> str:
     return f"{table}_snapshot"
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
