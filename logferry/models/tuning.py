@@ -12,6 +12,7 @@ from logferry.functions import controller
 from logferry.functions.times import moment
 from logferry.models.link_cost import fit_link_costs
 from logferry.operators import links
+from logferry.operators.joins import join_dimension
 from logferry.operators.recurrence import Measure, Recurrence
 from logferry.policy import DEPLOYED_POLICY, SETTING_NAMES, Policy
 from logferry.sources.scratch import materialize
@@ -110,7 +111,7 @@ def _priced_telemetry(tables: Tables, cutoff: datetime) -> DataFrame:
     plausible = materialize(costs.where("overhead_seconds > 0 AND record_seconds > 0"), "costs")
     fitted = F.col("overhead_seconds") + F.col("record_seconds") * F.col("attempted")
     fixed = F.coalesce(F.col("seconds") * F.col("overhead_seconds") / fitted, F.lit(0.0))
-    priced = transmissions.join(plausible, "link_id", "left").select(
+    priced = join_dimension(transmissions, plausible, "link_id", salt_by="seq", how="left").select(
         "link_id",
         "seq",
         F.lit(controller.TRANSMISSION).alias("kind"),

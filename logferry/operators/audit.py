@@ -23,7 +23,7 @@ def sync_interfaces(interfaces: DataFrame, catalog: Catalog) -> DataFrame:
 def sync_runs(run_log: DataFrame, interfaces: DataFrame, catalog: Catalog) -> DataFrame:
     """The runs on a synchronization interface."""
     interface_ids = sync_interfaces(interfaces, catalog).select("interface_id")
-    return join_dimension(run_log, interface_ids, "interface_id")
+    return join_dimension(run_log, interface_ids, "interface_id", salt_by="run_id")
 
 
 def import_interface(interfaces: DataFrame, catalog: Catalog) -> str | None:

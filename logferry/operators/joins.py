@@ -1,31 +1,34 @@
-"""Joins for the cases in which Spark's own choice of plan doesn't hold up at scale.
-
-A join of two stored tables needs none of this. Spark broadcasts a side whose size allows it, and
-otherwise adaptive execution splits a hot key's partition over many tasks.
-"""
+"""Joins that hold up when one key has much of a table and the other side keeps growing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logferry.frames import source_bytes
 
-# Ids are broadcast only if all that they are read from is at most this large.
-MAX_BROADCAST_SOURCE_BYTES = 16 * 2**20
+# Rows are broadcast only if all that they are read from is at most this large.
+BROADCAST_BYTES_SETTING = "spark.logferry.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
-_STREAM_SALTS = 16
+_N_SALTS = 16
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Inner join to a table with one row per key.
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, salt_by: str | None, how: str = "inner"
+) -> DataFrame:
+    """Add the columns of a much smaller table with one row per key, such as the branches.
 
-    A stateful stream runs without adaptive execution, so there a hot key is salted instead, by the
-    first column of the rows, which is their id.
+    It is broadcast while it is small. Beyond that it is copied once per salt, and each row meets
+    one copy, chosen by the column `salt_by`; None is for rows that are unique by key themselves.
+    Adaptive execution splits further what is still too large, but can't be relied on alone: it is
+    off in stateful streams, and overlooks a hot key whose rows compress well.
     """
-    if not rows.isStreaming:
-        return rows.join(dimension, key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(rows.columns[0]), F.lit(_STREAM_SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
-    return salted.join(copies, [key, "_salt"]).select(*rows.columns, *dimension.drop(key).columns)
+    if _is_small(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    if salt_by is None:
+        return rows.join(dimension, key, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_N_SALTS)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def join_aggregate(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -42,6 +45,11 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str = "record_id") -> Da
     Such a join can't broadcast its preserved side, so a few deliveries would shuffle every id of a
     huge inbox. If few are wanted, they filter the table as it is scanned. Otherwise it stays whole.
     """
-    if source_bytes(table) > MAX_BROADCAST_SOURCE_BYTES >= source_bytes(wanted):
+    if not _is_small(table) and _is_small(wanted):
         return table.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")
     return table
+
+
+def _is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return source_bytes(rows) <= int(limit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logferry.frames import first_per_key, union_all
 from logferry.functions import controller
+from logferry.operators.joins import join_dimension
 from logferry.operators.recurrence import Recurrence, Transition
 from logferry.operators.selection import Quota
 from logferry.policy import DEPLOYED_POLICY, SETTING_NAMES, Policy, Settings
@@ -150,7 +151,8 @@ def backtest(events: DataFrame, policies: Mapping[int, Policy]) -> DataFrame:
 def _new_events(events: DataFrame, saved: DataFrame) -> DataFrame:
     """The events after the last one that their link's saved state covers."""
     cursor = F.struct(*(F.col(f"last_{name}").alias(name) for name in EVENT_ORDER))
-    joined = events.join(saved.select("link_id", cursor.alias("cursor")), "link_id", "left")
+    cursors = saved.select("link_id", cursor.alias("cursor"))
+    joined = join_dimension(events, cursors, "link_id", salt_by="seq", how="left")
     is_new = F.col("cursor").isNull() | (F.struct(*EVENT_ORDER) > F.col("cursor"))
     return joined.where(is_new).drop("cursor")
 

@@ -46,12 +46,18 @@ def filter_by_status(records: DataFrame, catalog: Catalog, *statuses: Status) ->
 
 
 def scope_to_company(
-    records: DataFrame, branches: DataFrame, company_id: int | None = None
+    records: DataFrame,
+    branches: DataFrame,
+    company_id: int | None = None,
+    salt_by: str | None = "record_id",
 ) -> DataFrame:
-    """Add each record's `company_id`, dropping records whose branch is unknown or unassigned."""
+    """Add each record's `company_id`, dropping records whose branch is unknown or unassigned.
+
+    See `join_dimension` for `salt_by`.
+    """
     company = F.col("company_id")
     wanted = company.isNotNull() if company_id is None else company == company_id
-    return join_dimension(records, branches.where(wanted), "branch_id")
+    return join_dimension(records, branches.where(wanted), "branch_id", salt_by)
 
 
 def with_business_row(records: DataFrame, branches: DataFrame) -> DataFrame:

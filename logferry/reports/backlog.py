@@ -20,6 +20,7 @@ from logferry.operators.joins import join_aggregate
 from logferry.operators.selection import filter_by_status, rank_by_age, scope_to_company
 from logferry.reports.deliveries import first_arrivals
 from logferry.sources.catalog import first_label
+from logferry.sources.scratch import materialize
 from logferry.sources.tables import Tables
 
 
@@ -93,7 +94,7 @@ def drain_times(tables: Tables, link_states: DataFrame, now: datetime) -> DataFr
     """When each backlog will be gone, at one export a minute of the size that its link allows."""
     ready = filter_by_status(tables.change_log, tables.catalog, Status.READY)
     backlogs = (
-        scope_to_company(ready.groupBy("branch_id").count(), tables.branches)
+        scope_to_company(ready.groupBy("branch_id").count(), tables.branches, salt_by=None)
         .groupBy("company_id")
         .agg(F.sum("count").alias("n_ready"))
     )
@@ -137,7 +138,7 @@ def daily_history(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     # All that happened outside the range is booked on the day before or after it.
     eve, morrow = F.lit(first_day - timedelta(days=1)), F.lit(last_day + timedelta(days=1))
     per_company = (
-        scope_to_company(per_branch, tables.branches)
+        scope_to_company(per_branch, tables.branches, salt_by=None)
         .groupBy("company_id", F.least(F.greatest("day", eve), morrow).alias("day"))
         .agg(F.struct(*(F.sum(kind).alias(kind) for kind in kinds)).alias("moved"))
         .groupBy("company_id")
@@ -167,7 +168,7 @@ def watermarks(tables: Tables) -> DataFrame:
         .agg(F.min(F.struct("origin_seq", "record_id")).alias("blocker"))
     )
     blockers = (
-        scope_to_company(first_open, tables.branches)
+        scope_to_company(first_open, tables.branches, salt_by=None)
         .groupBy("company_id")
         .agg(F.min("blocker").alias("blocker"))
     )
@@ -180,7 +181,7 @@ def watermarks(tables: Tables) -> DataFrame:
     )
     covered = F.col("blocking_seq").isNull() | (F.col("origin_seq") < F.col("blocking_seq"))
     return (
-        scope_to_company(records, branches)
+        scope_to_company(records, materialize(branches, "blockers"))
         .groupBy("company_id", "blocking_record_id", "blocking_seq")
         .agg(
             F.max(F.when(covered, F.col("origin_seq"))).alias("watermark"),

@@ -23,13 +23,8 @@ _SKETCH_LOG_REGISTERS = 13
 
 def daily_volume(tables: Tables) -> DataFrame:
     """Changes per company, business table and day, with the table's share of the company's day."""
-    records = tables.change_log.dropna(subset=["table_id", "created_at"]).select(
-        "branch_id",
-        "table_id",
-        F.col("created_at").cast("date").alias("day"),
-        "is_delete",
-        row_key().alias("row_key"),
-        payload_bytes().alias("n_bytes"),
+    records = tables.change_log.dropna(subset=["table_id", "created_at"]).withColumns(
+        {"day": F.col("created_at").cast("date"), "row_key": row_key(), "n_bytes": payload_bytes()}
     )
     volumes = (
         scope_to_company(records, tables.branches)

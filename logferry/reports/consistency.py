@@ -105,15 +105,17 @@ def sequence_gaps(tables: Tables) -> DataFrame:
     That takes the place of a range join between gaps and records.
     """
     sides = [
-        tables.inbox.select("branch_id", "origin_seq"),
+        tables.inbox.select("record_id", "branch_id", "origin_seq"),
         tables.change_log.select(
+            "record_id",
             "branch_id",
             "origin_seq",
             tables.catalog.matches("status_id", Status.PROCESSED).alias("superseded"),
         ),
     ]
+    numbered = union_all(sides).dropna(subset="origin_seq")
     numbers = (
-        scope_to_company(union_all(sides).dropna(subset="origin_seq"), tables.branches)
+        scope_to_company(numbered, tables.branches)
         .groupBy("company_id", "origin_seq")
         .agg(
             F.bool_or(F.col("superseded").isNull()).alias("received"),

@@ -211,7 +211,11 @@ def spot_check_sample(tables: Tables, per_company: int = 50, seed: int = 0) -> D
         "record_id", "company_id", F.xxhash64(F.lit(seed), "record_id").alias("lot")
     )
     drawn = OrderedGroups.of(records, ["company_id"], ["lot", "record_id"]).head(per_company, "n")
-    sizes = records.groupBy("company_id").agg(F.count("*").alias("n_company"))
+    sizes = (
+        scope_to_company(tables.inbox.groupBy("branch_id").count(), tables.branches, salt_by=None)
+        .groupBy("company_id")
+        .agg(F.sum("count").alias("n_company"))
+    )
     weight = F.col("n_company") / F.least("n_company", F.lit(per_company))
     return drawn.join(sizes, "company_id").select(
         "record_id", "company_id", "n_company", weight.alias("weight")

@@ -122,7 +122,7 @@ def hourly_health(tables: Tables) -> DataFrame:
         for status in (RunStatus.FAILED, RunStatus.SUCCESS)
     )
     return (
-        scope_to_company(runs, tables.branches)
+        scope_to_company(runs, tables.branches, salt_by="run_id")
         .groupBy("company_id", hour_start(F.col("created_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_runs"),

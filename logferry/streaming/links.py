@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logferry.frames import union_all
 from logferry.operators import links
+from logferry.operators.joins import join_dimension
 from logferry.operators.ordered import OrderedGroups, last_before, sum_before
 from logferry.plans.links import update_link_states
 from logferry.policy import DEPLOYED_POLICY, Policy
@@ -77,7 +78,8 @@ def _failure_streaks(probes: DataFrame, saved: DataFrame | None) -> DataFrame:
     rows = links.distinct_probes(probes).select("link_id", "seq", "ts", failed)
     if saved is not None:
         cursors = saved.select("link_id", F.col("seq").alias("last_seq"))
-        fresh = rows.join(cursors, "link_id", "left").where("last_seq IS NULL OR seq > last_seq")
+        joined = join_dimension(rows, cursors, "link_id", salt_by="seq", how="left")
+        fresh = joined.where("last_seq IS NULL OR seq > last_seq")
         rows = union_all([fresh.drop("last_seq"), saved])
     counted = OrderedGroups.of(rows, ["link_id"], ["seq"]).with_scanned(
         all_before=sum_before(F.col("n_failed"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from logferry import Store, Tables
+from logferry.operators.joins import BROADCAST_BYTES_SETTING
 from logferry.operators.ordered import SLICE_ROWS_SETTING
 from logferry.session import RECOMMENDED_SETTINGS
 from logferry.sources.store import Step
@@ -31,9 +32,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sliced(spark: SparkSession) -> SparkSession:
-    """A session in which a group of a few dozen rows counts as hot and is cut into slices."""
+    """A session that plans as for huge tables: it slices even small groups and salts its joins."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "16")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     return session
 
 

@@ -1,10 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
-from logferry import Quota, Status
+from logferry import Quota, Status, Store, Tables
 from logferry.operators import joins
 from logferry.plans.round_trip import run_round_trip
 from logferry.plans.state import current_inbox, current_log
-from tests.building import NOW, held, record, statuses, values
+from tests.building import NOW, held, record, statuses, values, write_tables
 
 
 @pytest.fixture
@@ -18,6 +19,16 @@ def unbroadcast(spark):
     return session
 
 
+def test_a_hot_key_is_salted_once_its_dimension_is_too_large_to_broadcast(unbroadcast):
+    unbroadcast.conf.set("spark.sql.adaptive.enabled", "false")
+    unbroadcast.conf.set(joins.BROADCAST_BYTES_SETTING, "0")
+    rows = unbroadcast.range(3000).selectExpr("id", "if(id < 3, nullif(id, 0), 1) AS key")
+    dimension = unbroadcast.range(2).selectExpr("id AS key", "id + 10 AS value")
+    joined = joins.join_dimension(rows, dimension, "key", salt_by="id", how="left")
+    assert values(joined, "value") == [None] * 2 + [11] * 2998
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(unbroadcast, capsys):
     rows = unbroadcast.range(30_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) key")
     joined = joins.join_aggregate(rows, rows.groupBy("key").count(), "key")
@@ -27,15 +38,17 @@ def test_a_hot_key_is_split_even_against_an_aggregate(unbroadcast, capsys):
 
 
 def test_a_table_is_narrowed_only_by_few_enough_ids(unbroadcast):
-    large = unbroadcast.range(joins.MAX_BROADCAST_SOURCE_BYTES // 4)
+    large = unbroadcast.range(joins.DEFAULT_BROADCAST_BYTES // 4)
     assert values(joins.narrow_to(large, unbroadcast.range(-1, 2), "id"), "id") == [0, 1]
     assert joins.narrow_to(large, large, "id") is large
 
 
-def test_rounds_against_a_narrowed_inbox(make_tables, store, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_SOURCE_BYTES", 30_000)
+def test_rounds_against_a_narrowed_inbox(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_BYTES_SETTING, "30000")
     inbox = [held(n, Status.PROCESSED) for n in range(2, 3000)]
-    tables = make_tables(change_log=[record(1), record(2)], inbox=inbox)
+    folder = write_tables(tmp_path, change_log=[record(1), record(2)], inbox=inbox)
+    tables, store = Tables.from_folder(session, folder), Store(session, f"{folder}/store")
     for number in (0, 3):
         run_round_trip(tables, store.step(number), Quota(1), NOW, write_log=False)
     assert statuses(current_log(tables, store)) == {1: Status.SENT, 2: Status.PROCESSED}

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from logferry import Status, Tables
-from logferry.operators import wire
+from logferry.operators import joins, wire
 from logferry.queries.lookup import all_queries
 from logferry.schema import RECORD_FIELDS
 from tests.building import code_id
@@ -16,6 +16,7 @@ def plan_of(spark, awkward_folder, capsys):
     """A query's plan as it is when no table is small enough to be broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(joins.BROADCAST_BYTES_SETTING, "0")
 
     def explain(name: str) -> str:
         all_queries()[name](session, awkward_folder).explain("formatted")
