@@ -100,7 +100,7 @@ class Call:
     @property
     def policy(self) -> Policy:
         settings = self.args.policy
-        return DEPLOYED_POLICY if settings is None else Policy.from_settings(settings)
+        return DEPLOYED_POLICY if settings is None else Policy(**settings)
 
     def landed(self, table: str) -> DataFrame:
         return Tables.from_folder(self.spark, "", **{table: self.args.landing}).read(table)

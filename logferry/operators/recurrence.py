@@ -2,17 +2,20 @@
 
 No window function expresses a state that feeds back into itself, so events are folded with
 `aggregate`, one slice (see `OrderedGroups`) at a time. A small group is one slice and needs one
-pass. The slices of a large group are folded side by side from guessed starting states, and those
-whose guess proves wrong are folded again, until every slice starts exactly where the one before it
-ends. The result is that of a sequential run, bit for bit. A state that forgets its past, as moving
-averages and clamped sizes do, usually settles in the first pass. One that never forgets takes as
-many passes as its group has slices.
+pass. The slices of a large group are folded side by side from guessed starting states. Passes add
+further such trials until they link up into an unbroken path from the group's opening state, so the
+result is that of a sequential run, bit for bit.
+
+A state that forgets its past, as moving averages and clamped sizes do on noisy input, needs one
+pass. One that stands still needs two, and one that cycles a number that grows with the logarithm of
+the slices. Only a state that never repeats takes a pass per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,41 +118,62 @@ class Recurrence:
         return whole.unionByName(self.parts.join(starts, [*self.keys, SLICE]))
 
     def _agreed_starts(self, start: Column, transition: Transition) -> DataFrame:
-        """Fold the slices of the large groups until their ends and starts agree."""
+        """Fold the slices of the large groups until their trials link up."""
         slice_id = [*self.keys, SLICE]
-        parts = self.parts.withColumn("opening", start)
+        parts = self.parts.withColumns({"opening": start, "length": F.size("events")})
+
+        def fold(slices: DataFrame, pass_no: int) -> DataFrame:
+            end = F.aggregate("events", "start", transition).alias("end")
+            number = F.lit(pass_no).alias("pass_no")
+            return slices.select(*slice_id, "opening", "length", number, "start", end)
+
+        # Pass 0 folds only each slice's tail. Its ends serve as guesses, but prove nothing.
+        tail = F.slice("events", -F.least("length", F.lit(_WARM_UP)), _WARM_UP)
+        warm_up = fold(parts.withColumns({"events": tail, "start": F.col("opening")}), 0)
+        trials = materialize(warm_up, "recurrence-trials")
+        path = trials.where(F.col(SLICE) == 0)
+        for pass_no in count(1):
+            handed_on = trials.select(*self.keys, F.col(SLICE) + 1, "end")
+            tried = trials.where("pass_no > 0").select(*slice_id, "start")
+            untried = path.select(*slice_id, "start").union(handed_on).subtract(tried)
+            more = fold(parts.join(untried, slice_id), pass_no)
+            trials = materialize(trials.union(more), "recurrence-trials")
+            path = materialize(self._follow(trials), "recurrence-path")
+            if path.where(~F.col("is_tried")).isEmpty():
+                break
+
         in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-        def fold(slices: DataFrame) -> DataFrame:
-            end = F.aggregate("events", "start", transition)
-            length = F.size("events").alias("length")
-            return slices.select(*slice_id, "opening", "start", end.alias("end"), length)
-
-        def fold_from(guesses: DataFrame) -> DataFrame:
-            starts = guesses.select(*slice_id, F.col("guess").alias("start"))
-            return fold(parts.join(starts, slice_id))
-
-        def guess(field: str) -> Column:
-            # A slice that left a field as it found it will probably pass any value through, so
-            # look past it. Otherwise a steady stretch would settle only one slice per pass.
-            before, after = F.col("start")[field], F.col("end")[field]
-            last_change = F.last(F.when(after != before, after), ignorenulls=True).over(earlier)
-            return F.coalesce(last_change, F.col("opening")[field]).alias(field)
-
-        def with_guesses(folded: DataFrame) -> DataFrame:
-            guessed = F.struct(*map(guess, parts.schema["opening"].dataType.names))
-            return materialize(folded, "recurrence").withColumn("guess", guessed)
-
-        tail = F.slice("events", -F.least(F.size("events"), F.lit(_WARM_UP)), _WARM_UP)
-        trial = with_guesses(fold(parts.withColumns({"events": tail, "start": F.col("opening")})))
-        trial = with_guesses(fold_from(trial))
-        while not (wrong := trial.where("guess != start")).isEmpty():
-            right = trial.where("guess = start").drop("guess")
-            trial = with_guesses(right.unionByName(fold_from(wrong)))
         is_last = F.lead(SLICE).over(in_order).isNull().alias("is_last")
         n_events = F.sum("length").over(in_order).alias("n_events")
-        return trial.select(*slice_id, "start", is_last, n_events)
+        return path.select(*slice_id, "start", is_last, n_events)
+
+    def _follow(self, trials: DataFrame) -> DataFrame:
+        """Walk each group's slices from its opening: their `start`, and whether it `is_tried`."""
+        fields = trials.schema["start"].dataType.names
+
+        def tried_end(state: Column, part: Column) -> Column:
+            matches = F.filter(part.trials, lambda one: (one.pass_no > 0) & (one.start == state))
+            return F.get(matches, 0).end
+
+        def likely_end(state: Column, part: Column) -> Column:
+            # A slice that left a field as it found it will probably pass any value through.
+            last = F.array_max(part.trials)
+            guesses = (
+                F.when(last.end[f] != last.start[f], last.end[f]).otherwise(state[f]).alias(f)
+                for f in fields
+            )
+            return F.coalesce(tried_end(state, part), F.struct(*guesses))
+
+        groups = (
+            trials.groupBy(*self.keys, "opening", SLICE, "length")
+            .agg(F.collect_list(F.struct("pass_no", "start", "end")).alias("trials"))
+            .groupBy(*self.keys, "opening")
+            .agg(F.sort_array(F.collect_list(F.struct(SLICE, "length", "trials"))).alias("events"))
+        )
+        steps = Recurrence(self.keys, groups).history(F.col("opening"), likely_end)
+        is_tried = tried_end(F.col("before"), F.col("event")).isNotNull().alias("is_tried")
+        start = F.col("before").alias("start")
+        return steps.select(*self.keys, f"event.{SLICE}", "event.length", start, is_tried)
 
     def _unroll(self, rows: DataFrame, transition: Transition) -> DataFrame:
         """Turn an array in `event`, and the state `before` it, into one row per entry."""

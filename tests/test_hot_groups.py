@@ -126,7 +126,18 @@ def test_a_long_steady_stretch_settles_in_a_few_passes(sliced, count_passes):
         ),
     )
     assert values(final, "state.first", "last_event.seq") == [(5, 999)]
-    assert len(passes) <= 3
+    assert passes.count("recurrence-trials") <= 3
+
+
+def test_a_cycling_state_settles_in_far_fewer_passes_than_slices(sliced, count_passes):
+    passes = count_passes(recurrence)
+    events = sliced.range(3200).selectExpr("0 AS key", "id AS seq", "pmod(hash(id), 2) AS turn")
+    final = Recurrence.over(events, ["key"], ["seq"]).final(
+        F.struct(F.lit(0).alias("phase")),
+        lambda state, event: F.struct(((state.phase + event.turn) % 2).alias("phase")),
+    )
+    assert values(final, "state.phase", "n_events") == [(sum(values(events, "turn")) % 2, 3200)]
+    assert passes.count("recurrence-trials") <= 15
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, count_passes):
