@@ -21,12 +21,14 @@ from logferry.sources.tables import Tables
 ALPHAS = (0.05, 0.1, 0.2, 0.25, 0.35, 0.5, 0.75, 1.0)
 _TIE = 1e-9  # Mean errors this close count as equal.
 
-# Ids for the policies that are tried besides the operators' own, whose ids are positive.
-DEPLOYED_ID = 0
-TIGHTER_POLICIES = {
-    -n: replace(DEPLOYED_POLICY, target_seconds=target, over_factor=1.1, under_factor=0.85)
-    for n, target in enumerate((2.0, 2.5, 3.0, 3.5), start=1)
-}
+# What competes besides the operators' own policies: the deployed one, and tighter forms of it.
+BUILT_IN_POLICIES = (
+    DEPLOYED_POLICY,
+    *(
+        replace(DEPLOYED_POLICY, target_seconds=target, over_factor=1.1, under_factor=0.85)
+        for target in (2.0, 2.5, 3.0, 3.5)
+    ),
+)
 
 
 def tune_smoothing(
@@ -74,15 +76,16 @@ def learn_policies(
     """For each link, the policy that delivers most while keeping its batches within the target.
 
     A policy qualifies if, before `cutoff`, at most `max_slow_share` of its batches would have run
-    over. If none does, the one that runs over least wins. The deployed policy and tighter forms of
-    it always compete, and it wins ties. The records and slow shares in the result are those from
-    `cutoff` on, which had no say in the choice, beside the deployed policy's.
+    over. If none does, the one that runs over least wins. The built-in policies compete too, under
+    free ids from 0 downwards, and the deployed one wins ties. The records and slow shares in the
+    result are those from `cutoff` on, which had no say in the choice, beside the deployed policy's.
     """
-    entrants = {**policies, **TIGHTER_POLICIES, DEPLOYED_ID: DEPLOYED_POLICY}
+    deployed_id = min([1, *policies]) - 1
+    entrants = {**policies, **{deployed_id - n: p for n, p in enumerate(BUILT_IN_POLICIES)}}
     scores = _closed_loop_scores(_priced_telemetry(tables, cutoff), entrants, target_seconds)
 
     def deployed(name: str) -> Column:
-        own = F.when(F.col("policy_id") == DEPLOYED_ID, F.col(name))
+        own = F.when(F.col("policy_id") == deployed_id, F.col(name))
         return F.max(own).over(Window.partitionBy("link_id"))
 
     compared = scores.withColumns(
@@ -91,7 +94,7 @@ def learn_policies(
     ranking = [
         F.greatest("train_slow_share", F.lit(max_slow_share)),
         F.desc("train_records"),
-        F.abs("policy_id"),
+        F.col("policy_id") != deployed_id,
         "policy_id",
     ]
     best = first_per_key(compared, ["link_id"], ranking).drop("train_records", "train_slow_share")

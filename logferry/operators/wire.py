@@ -48,7 +48,7 @@ def manifest_rows(bodies: DataFrame) -> DataFrame:
 def validate_batches(
     batches: DataFrame, fields: Sequence[Field], drop_repeats: bool = False
 ) -> DataFrame:
-    """Judge the `body` of each `batch_id` against the fields.
+    """Check the `body` of each `batch_id` against the fields.
 
     Adds the `verdict`, the typed `elements` of an accepted body and all `faults` of any other.
     Only refused batches keep their `body`. `drop_repeats` shuffles the bodies, so where only a
@@ -58,12 +58,12 @@ def validate_batches(
     for name, value in _decoding_stages(tuple(fields)).items():
         rows = with_costly_column(rows, name, value)
     accepted, is_json = F.size("faults") == 0, F.col("_texts").isNotNull()
-    judged = {
+    checked = {
         "verdict": F.when(accepted, ACCEPTED).when(is_json, FAILED).otherwise(INVALID),
         "elements": F.when(accepted, F.col("_values")).otherwise(F.array()),
         "body": F.when(~accepted, F.col("body")),
     }
-    return rows.withColumns(judged).drop("_texts", "_values")
+    return rows.withColumns(checked).drop("_texts", "_values")
 
 
 @cache

@@ -11,7 +11,7 @@ from logferry.sources.tables import Tables
 FIRST_DAY = date(2023, 12, 7)
 LAST_DAY = date(2024, 1, 31)
 AS_OF = datetime(2024, 2, 1)
-TEST_FROM = datetime(2024, 1, 18)  # Models learn from the time before and are judged on the rest.
+TEST_FROM = datetime(2024, 1, 18)  # Models learn from the time before and are tested on the rest.
 
 
 def open_job(spark: SparkSession, folder: str, out: str | None = None) -> tuple[Tables, Step]:

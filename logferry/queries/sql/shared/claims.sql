@@ -5,7 +5,7 @@ cut AS (
     WHERE code = 1
     WINDOW queue AS (PARTITION BY company_id, batch_size {{by_age}})
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN EXISTS (
         FROM cut newer
         WHERE newer.company_id = cut.company_id AND newer.batch_size = cut.batch_size
@@ -16,7 +16,7 @@ judged AS (
 ),
 claims AS (
     SELECT *, if(next_code = 9, count_if(next_code = 9) OVER delivery - 1, NULL)::INT AS pos
-    FROM judged
+    FROM checked
     WINDOW delivery AS (PARTITION BY company_id, batch_size, batch_no {{by_sequence}})
 ),
 exported AS (FROM claims WHERE batch_no = 0 AND next_code = 9)

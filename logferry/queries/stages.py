@@ -63,8 +63,8 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_superseded(spark: SparkSession, folder: str) -> DataFrame:
     """The versions that the next export will retire instead of shipping."""
-    judged = export.find_superseded(_next_batch(Tables.from_folder(spark, folder)))
-    return judged.where("superseded").select(
+    checked = export.find_superseded(_next_batch(Tables.from_folder(spark, folder)))
+    return checked.where("superseded").select(
         "record_id", "company_id", "table_id", "primary_key", "origin_seq"
     )
 

@@ -178,7 +178,7 @@ def audit_gaps(tables: Tables) -> DataFrame:
 def match_exports(
     audit_rows: DataFrame, catalog: Catalog, clock_skew: float = 60, deadline: float = 600
 ) -> DataFrame:
-    """Pair each export row with its record's next import, and judge the delay in seconds.
+    """Pair each export row with its record's next import, and rate the delay in seconds.
 
     An import may be dated up to `clock_skew` before its export. Exports and imports are put on one
     timeline per record, so that many of both don't multiply into pairs.

@@ -110,8 +110,8 @@ def speed_anomalies(tables: Tables, n_recent: int = 20, below: float = 0.25) ->
         n_recent,
         lambda window: {"recent": F.collect_list("mbps").over(window.rowsBetween(-n_recent, -1))},
     )
-    judged = rows.where(F.size("recent") == n_recent).withColumn("recent", F.sort_array("recent"))
+    checked = rows.where(F.size("recent") == n_recent).withColumn("recent", F.sort_array("recent"))
     median = (F.get("recent", (n_recent - 1) // 2) + F.get("recent", n_recent // 2)) / 2
-    return judged.select("link_id", "seq", "ts", "mbps", median.alias("baseline_mbps")).where(
+    return checked.select("link_id", "seq", "ts", "mbps", median.alias("baseline_mbps")).where(
         F.col("mbps") < F.col("baseline_mbps") * below
     )

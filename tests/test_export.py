@@ -38,8 +38,8 @@ def test_compaction(make_tables, ignore_case, expected):
     ]
     tables = make_tables(change_log=log)
     batches = export.oldest_ready(tables.change_log, tables.branches, tables.catalog, Quota())
-    judged = export.find_superseded(batches, ignore_case=ignore_case)
-    assert list(statuses(judged.where("superseded"))) == expected
+    checked = export.find_superseded(batches, ignore_case=ignore_case)
+    assert list(statuses(checked.where("superseded"))) == expected
 
 
 def test_an_export_ships_marks_and_audits(make_tables, store):

@@ -154,7 +154,7 @@ def test_each_link_gets_the_largest_batches_that_fit_the_target(make_tables):
     assert values(learned, *columns) == [
         (1, 500, 500, 20 * 500, 0),
         (2, 29, 29, 20 * 29, 0),
-        (3, tuning.DEPLOYED_ID, 150, 0, None),
+        (3, 0, 150, 0, None),
     ]
 
 
