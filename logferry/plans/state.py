@@ -67,12 +67,13 @@ def receive(step: Step, table: str, batches: DataFrame, fields: Sequence[Field])
     """Validate and store the batches that no earlier step has received, each once.
 
     All else that the step writes derives from this table, so bodies are parsed once, and files
-    that land between a stop and the rerun wait for the next step.
+    that land between a stop and the rerun wait for the next step. A batch counts as received only
+    if its body is the same too, so none is lost where two routes have used the same number.
     """
     earlier = step.past.appended(table)
-    batches = batches.select("batch_id", "body")
+    batches = batches.select("batch_id", "body", F.xxhash64("body").alias("body_hash"))
     if earlier is not None:
-        batches = batches.join(earlier, "batch_id", "left_anti")
+        batches = batches.join(earlier, ["batch_id", "body_hash"], "left_anti")
     return step.write(table, validate_batches(batches, fields, drop_repeats=True))
 
 

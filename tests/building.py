@@ -113,7 +113,9 @@ def land(folder: Path, table: str, rows: list[dict]) -> str:
     """Add one Parquet file with rows of a table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(schema_of(table))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid4().hex}.parquet")
+    # Hidden until it is complete, since a running stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".landing")
+    (folder / ".landing").rename(folder / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

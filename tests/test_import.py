@@ -81,6 +81,13 @@ def test_a_later_step_audits_replays_but_skips_deliveries_it_has_seen(make_table
     assert values(store.appended("record_audit"), "record_id") == [guid(1), guid(1), guid(2)]
 
 
+def test_a_new_delivery_under_a_used_number_is_not_lost(make_tables, store):
+    for number in (1, 2):
+        tables = make_tables(change_batches=[delivery(7, [record(number)])])
+        run_import(tables, store.step(number), tables.change_batches, NOW)
+    assert list(statuses(store.appended("inbox"))) == [1, 2]
+
+
 def test_a_json_dump_is_loaded_once_with_bad_lines_set_aside(store, tmp_path):
     good = [record(1, primary_key="", payload='a\r\n"\u00e9\u2028'), record(2, primary_key=None)]
     bad = {

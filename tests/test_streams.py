@@ -153,6 +153,27 @@ def test_a_failure_streak_carries_over_arrivals(store, arrive, stop_at):
     assert alerts == [(2, "down", 3), (7, "up", 4)]
 
 
+def test_a_running_watch_revises_an_outcome_as_imports_arrive(spark, make_tables, store, tmp_path):
+    def audited(number: int, status: Status) -> str:
+        row = {"audit_id": guid(number), "record_id": guid(1), "status_id": code_id(status)}
+        return land(tmp_path / "audit", "record_audit", [row | {"created_at": minute(number)}])
+
+    def outcomes() -> list[str]:
+        query.processAllAvailable()
+        return values(store.merged("delivery_outcomes", ["audit_id"]), "outcome")
+
+    rows = read_arrivals(spark, "record_audit", audited(0, Status.READY))
+    query = monitors.start_delivery_watch(rows, store, make_tables(), every="1 second")
+    try:
+        assert outcomes() == ["missing"]
+        audited(11, Status.TO_PROCESS)
+        assert outcomes() == ["late"]
+        audited(10, Status.TO_PROCESS)
+        assert outcomes() == ["on_time"]
+    finally:
+        query.stop()
+
+
 def test_the_service_follows_each_links_state_from_cycle_to_cycle(spark, tmp_path):
     folder = write_tables(
         tmp_path,
