@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logferry.frames import source_bytes
+from logferry.operators.ordered import slice_rows
 
 # Rows are broadcast only if all that they are read from is at most this large.
 BROADCAST_BYTES_SETTING = "spark.logferry.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _N_SALTS = 16
+_MAX_HOT_KEYS = 10_000  # Any further key has less than a ten-thousandth of the rows.
 
 
 def join_dimension(
@@ -22,7 +24,7 @@ def join_dimension(
     Adaptive execution splits further what is still too large, but can't be relied on alone: it is
     off in stateful streams, and overlooks a hot key whose rows compress well.
     """
-    if _is_small(dimension):
+    if is_small(dimension):
         return rows.join(F.broadcast(dimension), key, how)
     if salt_by is None:
         return rows.join(dimension, key, how)
@@ -31,6 +33,33 @@ def join_dimension(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salt_by: str | None = None
+) -> DataFrame:
+    """Join rows that may have hot keys to a table of any size with few rows per key.
+
+    The lookup is broadcast while it is small. Beyond that the keys are counted first, and the rows
+    of a key with more than a slice's worth are dealt over one salt per slice: by the column
+    `salt_by`, or else by the partition that they are in. Only such keys' lookup rows are copied.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = F.broadcast(_hot_keys(rows, key))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    dealt = F.hash(salt_by) if salt_by else F.spark_partition_id()
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_n_salts")
+    copies = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_n_salts")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if all that it is read from is within the limit."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def join_aggregate(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to an aggregate by that same key.
 
@@ -45,11 +74,20 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str = "record_id") -> Da
     Such a join can't broadcast its preserved side, so a few deliveries would shuffle every id of a
     huge inbox. If few are wanted, they filter the table as it is scanned. Otherwise it stays whole.
     """
-    if not _is_small(table) and _is_small(wanted):
+    if not is_small(table) and is_small(wanted):
         return table.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")
     return table
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that the rows are read from is small enough to be broadcast."""
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return source_bytes(rows) <= int(limit)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The most frequent of the keys that fill several slices, with their numbers of slices."""
+    n_salts = F.ceil(F.count("*") / slice_rows(rows)).cast("int")
+    counted = rows.where(F.isnotnull(key)).groupBy(key).agg(n_salts.alias("_n_salts"))
+    hot = counted.where(F.col("_n_salts") > 1)
+    return hot.orderBy(F.desc("_n_salts"), key).limit(_MAX_HOT_KEYS)

@@ -170,7 +170,7 @@ class OrderedGroups:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return spread(self.rows, *self.keys).withColumns(columns(window))
         # Cut into equal blocks and lend each block's last rows to the next as its lead-in.
-        length = max(reach, _slice_rows(self.rows))
+        length = max(reach, slice_rows(self.rows))
         home, helped = F.expr(f"_place div {length}"), F.expr(f"(_place + {reach}) div {length}")
         window = Window.partitionBy(*self.keys, "_block").orderBy("_place")
         return (
@@ -205,20 +205,21 @@ class OrderedGroups:
         return summaries.select(*_SLICE_ID, F.struct(*carried).alias("_carried"))
 
 
-def _slice_rows(rows: DataFrame) -> int:
+def slice_rows(rows: DataFrame) -> int:
+    """How many rows of one group a task should get, by the settings of the rows' session."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 def _samples_per_slice(rows: DataFrame) -> int:
-    return min(SAMPLES_PER_SLICE, _slice_rows(rows))
+    return min(SAMPLES_PER_SLICE, slice_rows(rows))
 
 
 def _cut_points(keyed: DataFrame) -> tuple[DataFrame | None, int]:
     """The sorted `_cuts` of each large group's `_hash`, and a bound on their number per group."""
-    if source_rows(keyed) <= 2 * _slice_rows(keyed):
+    if source_rows(keyed) <= 2 * slice_rows(keyed):
         return None, 0  # Too little input to be worth a sampling job.
     per_slice = _samples_per_slice(keyed)
-    stride = _slice_rows(keyed) // per_slice
+    stride = slice_rows(keyed) // per_slice
     lot = F.xxhash64("_hash", "_key")
     sample = checkpoint(keyed.where(lot % stride == 0).distinct())
     counts = sample.groupBy("_hash").agg(F.expr(f"count(*) div {per_slice}").alias("n"))
