@@ -19,7 +19,7 @@ _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -31,6 +31,17 @@ _TIME_PATTERN = (
     r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?!\d)(?:\.\d{1,6})?)\d*(?:Z|[+-]\d\d:\d\d)?\z"
 )
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A string, even an unclosed one, or a number, each with any colon that makes it a key; or the rest.
+_TOKEN = rf'(?s)(?:{_STRING}?|{_NUMBER})(?:\s*+:)?|[^"\d-]++|.'
+# A body whose keys are short and whose numbers are small integers, which the reader leaves alone.
+_PLAIN_BODY = (
+    rf'(?s)\A(?:[^"\d-]++|"[^"\\]{{0,1000}}+"|{_STRING}(?!\s*+:)'
+    r"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+\z"
+)
+_PART_OF_KEY = r'(?s)(?:\A"|\G(?!\A))(?:\\u....|\\.|[^"\\]){1000}+'
+
 # For each kind of field, its value given its text; null if the text doesn't convert.
 _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
     "text": lambda text: text,
@@ -58,8 +69,41 @@ def element_texts(body: Column, fields: Sequence[Field]) -> Column:
     """The elements of a body, each a struct with the text of every field.
 
     An element that isn't an object is null. The whole result is null unless the body is exactly
-    one strict JSON array or object. A null body has no elements.
+    one strict JSON array or object. A null body has no elements. A value that isn't a string is
+    given as compact JSON, with its numbers exactly as sent. Spark can't write such a value if it is
+    nested more than 1,000 deep, and the body then counts as invalid; unknown keys have no limit.
+    """
+    mark = F.hex(F.xxhash64(body))
+    # What `_guard` adds. A number that is a field's whole value has lost its quotes by then.
+    traces = F.format_string('":0,"%1$s|"?<%1$s|%1$s>"?', mark)
+    plain = F.struct(body.alias("body"), F.lit(None).cast("string").alias("traces"))
+    guarded = F.struct(_guard(body, mark).alias("body"), traces.alias("traces"))
+    chosen = F.array(F.when(body.rlike(_PLAIN_BODY), plain).otherwise(guarded))
+    texts = F.transform(chosen, lambda one: _read_texts(one["body"], one["traces"], fields))[0]
+    return F.when(body.isNull(), F.array()).otherwise(texts)
+
+
+def _guard(body: Column, mark: Column) -> Column:
+    """Hide from the reader what it would spoil, without making an invalid body valid.
+
+    It passes numbers through a double, so they become marked strings. It refuses very long keys, so
+    those are cut into several members.
     """
+
+    def guard_token(token: Column, mark: Column) -> Column:
+        as_string = F.concat(F.lit('"<'), mark, token, mark, F.lit('>"'))
+        in_parts = F.regexp_replace(token, F.lit(_PART_OF_KEY), F.concat(F.lit('$0":0,"'), mark))
+        is_key, is_number = token.endswith(":"), token.rlike(r"\A-?\d")
+        return F.when(is_key, in_parts).when(is_number, as_string).otherwise(token)
+
+    tokens = F.regexp_extract_all(body, F.lit(_TOKEN), 0)
+    # The lambda over one element has the mark computed once instead of for each token.
+    guarded = F.transform(F.array(mark), lambda m: F.transform(tokens, lambda t: guard_token(t, m)))
+    return F.array_join(guarded[0], "")
+
+
+def _read_texts(body: Column, traces: Column, fields: Sequence[Field]) -> Column:
+    """Read the elements' texts, and remove from them what matches `traces`, unless that is null."""
     keys = [key for field in fields for key in field.keys]
     by_key = "struct<{}>".format(", ".join(f"{key}: string" for key in keys))
     objects_only = _strict_elements(body, by_key, seal_key=keys[0])
@@ -69,14 +113,14 @@ def element_texts(body: Column, fields: Sequence[Field]) -> Column:
     by_position = "struct<{}>".format(", ".join(f"_{n}: string" for n in range(len(keys))))
 
     def named(element: Column) -> Column:
-        texts = (
-            F.coalesce(*(element[f"_{keys.index(key)}"] for key in field.keys)).alias(field.name)
-            for field in fields
-        )
-        return F.when(element.isNotNull(), F.struct(*texts))
+        def text_of(field: Field) -> Column:
+            text = F.coalesce(*(element[f"_{keys.index(key)}"] for key in field.keys))
+            restored = F.regexp_replace(text, traces, F.lit(""))
+            return F.when(traces.isNull(), text).otherwise(restored).alias(field.name)
 
-    texts = F.transform(elements.cast(f"array<{by_position}>"), named)
-    return F.when(body.isNull(), F.array()).otherwise(texts)
+        return F.when(element.isNotNull(), F.struct(*map(text_of, fields)))
+
+    return F.transform(elements.cast(f"array<{by_position}>"), named)
 
 
 def converted(texts: Column, fields: Sequence[Field]) -> Column:
