@@ -1,20 +1,18 @@
 """Grouping links that behave alike, so that each group can get its own controller settings."""
 
-from functools import partial
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.operators.links import distinct_probes
-from logferry.session import concurrently
 from logferry.sources.store import Step
 from logferry.sources.tables import Tables
 
 FEATURES = ("mean_log_mbps", "sd_log_mbps", "failure_share")
 
-_LINKS_PER_PARTITION = 250_000
+_MAX_PASSES = 100
+_AT_REST = 1e-3  # In standard deviations.
 _DIGITS = 9  # Sums differ in their last bits from run to run, which must not move a link.
 
 
@@ -43,19 +41,50 @@ def assign_clusters(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3)
         F.round((F.col(name) - mean) / spread, _DIGITS) if spread > 10**-_DIGITS else F.lit(0.0)
         for name, (mean, spread) in zip(FEATURES, moments)
     )
-    # The seeding of k-means depends on the order of the rows, so fix that.
-    points = (
-        profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-        .repartition(1 + n_links // _LINKS_PER_PARTITION, "link_id")
-        .sortWithinPartitions("link_id")
-    )
-    learners = (
-        KMeans(k=n_clusters, maxIter=100, tol=1e-3, seed=seed, predictionCol="cluster_no")
-        for seed in range(n_starts)
-    )
-    models = concurrently(points.sparkSession, *(partial(one.fit, points) for one in learners))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / n_links, _DIGITS))
-    return best.transform(points).drop("features")
+    points = profiles.withColumn("point", F.array(*standardized))
+    runs = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))))
+    best = _settle(runs, _first_centres(runs, n_clusters, n_starts))
+    return points.withColumn("cluster_no", _nearest(F.lit(best))["cluster_no"]).drop("point")
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared `distance` from the `point` to the nearest centre, and its `cluster_no`."""
+
+    def measured(centre: Column, number: Column) -> Column:
+        squares = ((F.col("point")[n] - centre[n]) ** 2 for n in range(len(FEATURES)))
+        return F.struct(sum(squares).alias("distance"), number.alias("cluster_no"))
+
+    return F.array_min(F.transform(centres, measured))
+
+
+def _first_centres(runs: DataFrame, n_clusters: int, n_starts: int) -> list[list[list[float]]]:
+    """For each start, centres drawn as in k-means++, but by hash, so partitions play no part."""
+    centres = [[] for _ in range(n_starts)]
+    for number in range(n_clusters):
+        lot = F.xxhash64("link_id", "start", F.lit(number))
+        uniform = (F.pmod(lot, F.lit(2**52)) + 0.5) / 2**52
+        weight = _nearest(F.lit(centres)[F.col("start")])["distance"] if number else F.lit(1.0)
+        drawn = F.max_by("point", F.struct(weight / -F.log(uniform), "link_id"))
+        for start, point in runs.groupBy("start").agg(drawn).collect():
+            centres[start].append(point)
+    return centres
+
+
+def _settle(runs: DataFrame, centres: list[list[list[float]]]) -> list[list[float]]:
+    """Move all starts' centres to their members' means until they rest; gives the best start's."""
+    means = F.array(*(F.round(F.avg(F.col("point")[n]), _DIGITS) for n in range(len(FEATURES))))
+    for _ in range(_MAX_PASSES):
+        placed = runs.withColumn("nearest", _nearest(F.lit(centres)[F.col("start")]))
+        by_cluster = placed.groupBy("start", "nearest.cluster_no")
+        clusters = by_cluster.agg(means, F.sum("nearest.distance"))
+        costs, furthest = [0.0] * len(centres), 0.0
+        for start, number, mean, cost in sorted(clusters.collect()):
+            furthest = max(furthest, math.dist(mean, centres[start][number]))
+            centres[start][number] = mean
+            costs[start] += cost
+        if furthest < _AT_REST:
+            break
+    return next(own for own, cost in zip(centres, costs) if math.isclose(cost, min(costs)))
 
 
 def cluster_links(tables: Tables, step: Step, n_clusters: int = 4) -> DataFrame:

@@ -18,6 +18,8 @@ from logferry.sources.tables import Tables
 
 # The common rhythm weighs as much as this many of a table's own changes.
 PRIOR_CHANGES = 500
+# It takes two weeks to tell a trend from the pattern of the weekdays.
+MIN_TRAIN_DAYS = 14
 
 
 def hourly_counts(log: DataFrame, first_day: date, n_days: int) -> DataFrame:
@@ -38,6 +40,8 @@ def forecast_hours(history: DataFrame, n_train_days: int, n_days_ahead: int) ->
 
     `n_flat` is the table's plain hourly mean, for comparison.
     """
+    if n_train_days < MIN_TRAIN_DAYS:
+        raise ValueError(f"A forecast needs {MIN_TRAIN_DAYS} days of history, not {n_train_days}")
     # One number per training hour, however many tables and changes there are.
     totals = np.zeros(n_train_days * 24)
     for hour_no, n_changes in history.groupBy("hour_no").sum("n_actual").collect():
@@ -94,8 +98,6 @@ def _project_days(daily: np.ndarray, n_ahead: int) -> np.ndarray:
     """Continue a daily series as a straight line times a factor per weekday."""
     days = np.arange(len(daily) + n_ahead)
     past, weekday = days[: len(daily)], days % 7
-    if len(daily) < 14:
-        return np.full(n_ahead, daily.mean())
     # Weekly means have no weekday pattern that could tilt the line.
     weekly = np.convolve(daily, np.full(7, 1 / 7), mode="valid")
     trend = np.polyval(np.polyfit(past[3:-3], weekly, 1), days).clip(min=0)

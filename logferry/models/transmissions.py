@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logferry.frames import union_all
 from logferry.functions import controller
 from logferry.functions.times import moment
-from logferry.operators.joins import join_aggregate
+from logferry.operators.joins import join_dimension
 from logferry.operators.links import EVENT_ORDER, probe_events
 from logferry.operators.ordered import OrderedGroups
 from logferry.policy import DEPLOYED_POLICY
@@ -152,7 +152,7 @@ def train_duration_model(tables: Tables, step: Step, cutoff: datetime) -> DataFr
 
     overall = F.lit(train.agg(F.avg(log_seconds)).first()[0])
     typical = train.groupBy("link_id").agg(F.avg(log_seconds).alias("typical"))
-    quality = join_aggregate(scored, typical, "link_id", "left").agg(
+    quality = join_dimension(scored, typical, "link_id", salt_by="seq", how="left").agg(
         F.count("*").alias("n_test"),
         F.avg(F.abs(F.log("predicted_seconds") - log_seconds)).alias("model_error"),
         F.avg(F.abs(F.coalesce("typical", overall) - log_seconds)).alias("baseline_error"),

@@ -108,6 +108,18 @@ def test_clusters_are_tight_and_repeatable(spark, sample, store, data_dir):
     assert sizes == list(enumerate(np.bincount(labels)))
 
 
+def test_clusters_do_not_depend_on_the_partitioning(sample, store):
+    profiles = store.step(0).write("profiles", link_clusters.link_profiles(sample.link_probes))
+    one, many = (link_clusters.assign_clusters(profiles.repartition(n)) for n in (1, 7))
+    assert values(one, "link_id", "cluster_no") == values(many, "link_id", "cluster_no")
+
+
+def test_a_forecast_from_less_than_two_weeks_is_refused(sample):
+    history = load_forecast.hourly_counts(sample.change_log, FIRST_DAY, 13)
+    with pytest.raises(ValueError, match="14 days"):
+        load_forecast.forecast_hours(history, 13, 7)
+
+
 @pytest.mark.parametrize("n_links", [0, 1, 3])
 def test_profiles_of_few_and_identical_links(make_tables, store, n_links):
     speeds = [2.0, 8.0] * 10 + [None] * 5
