@@ -24,6 +24,7 @@ DEFAULT_SLICE_ROWS = 65_536
 SAMPLES_PER_SLICE = 16
 # Bounds what is broadcast: cut points and summary rows. Beyond it, slices get longer instead.
 MAX_CUTS = 2**18
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 SLICE = "_slice"  # Counts a large group's slices in order; null in a group that isn't split.
 # What identifies a slice. The hash comes first because Spark sorts numbers fastest. `_group` holds
@@ -159,7 +160,13 @@ class OrderedGroups:
         if self.is_split:
             # Every slice but the last holds at least the sampled rows that defined it.
             enough = math.ceil(n / _samples_per_slice(rows))
-            rows = rows.where(F.coalesce(F.col(SLICE), F.lit(0)) < enough).drop(*_SLICE_ID)
+            rows = rows.where(F.coalesce(F.col(SLICE), F.lit(0)) < enough)
+            if n > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+                # Spark won't apply such a limit before the shuffle, so count the slices instead.
+                counts = self._carried(rows.withColumn(name, F.lit(1)), {name: position()})
+                counted = rows.join(F.broadcast(counts), list(_SLICE_ID), "left")
+                rows = counted.where(F.zeroifnull(F.col("_carried")[name]) < n)
+            rows = rows.drop("_carried", *_SLICE_ID)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         ranked = rows.withColumn(name, rank).where(F.col(name) <= n)
         return ranked.withColumn(name, (F.col(name) - 1).cast("bigint"))
