@@ -8,6 +8,7 @@ a few dozen passes rather than a million. A hub's edges are reduced before each
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logferry.operators.joins import join_lookup
 from logferry.sources.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels)
+        labels = materialize(_relabel(earlier, "component", labels), "labels")
     return labels
 
 
@@ -48,5 +49,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(renamed, column, "left")
+    joined = join_lookup(rows, renamed, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -9,7 +9,7 @@ from logferry.functions.ids import is_set
 from logferry.functions.records import payload_bytes, payload_digest, row_key
 from logferry.functions.times import in_seconds, span
 from logferry.operators.components import connected_components
-from logferry.operators.joins import join_aggregate
+from logferry.operators.joins import join_lookup
 from logferry.operators.ordered import OrderedGroups, last_before, max_before
 from logferry.operators.selection import scope_to_company, with_business_row
 from logferry.operators.versions import row_versions
@@ -100,7 +100,8 @@ def exchange_groups(tables: Tables) -> DataFrame:
         F.count("*").alias("n_branches"),
         F.count_distinct("company_id").alias("n_companies"),
     )
-    return join_aggregate(members, groups, "component").drop("component", "company_id")
+    named = join_lookup(members, groups, "component", salt_by="branch_id")
+    return named.drop("component", "company_id")
 
 
 def daily_row_sketches(tables: Tables) -> DataFrame:

@@ -8,6 +8,7 @@ from logferry.frames import total, union_all
 from logferry.functions.ids import NIL, is_set, nil_to_null
 from logferry.functions.records import payload_digest
 from logferry.operators import handshake, wire
+from logferry.operators.joins import join_lookup
 from logferry.operators.ordered import OrderedGroups, first_after, last_before, max_before
 from logferry.operators.selection import scope_to_company
 from logferry.operators.versions import row_versions
@@ -188,7 +189,7 @@ def answer_regressions(tables: Tables) -> DataFrame:
         return F.coalesce(F.col(name).isin([status.value for status in FINAL]), F.lit(False))
 
     return (
-        chained.join(logged, "record_id")
+        join_lookup(chained, logged, "record_id", salt_by="batch_id")
         .select(
             "batch_id",
             "pos",

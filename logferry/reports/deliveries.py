@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logferry.codes import RunStatus, Status
 from logferry.frames import union_all
 from logferry.functions.times import in_seconds, span
+from logferry.operators.joins import join_lookup
 from logferry.operators.ordered import SLICE, OrderedGroups, first_after, group_size, position
 from logferry.operators.selection import filter_by_status, scope_to_company
 from logferry.sources.catalog import Catalog
@@ -141,9 +142,8 @@ def audit_gaps(tables: Tables) -> DataFrame:
     catalog = tables.catalog
     good_runs = tables.run_log.where(catalog.matches("run_status_id", RunStatus.SUCCESS))
     is_import = catalog.matches("status_id", IMPORTED)
-    audited = tables.record_audit.join(
-        good_runs.select("run_id", F.lit(True).alias("run_succeeded")), "run_id", "left"
-    ).select(
+    succeeded = good_runs.select("run_id", F.lit(True).alias("run_succeeded"))
+    audited = join_lookup(tables.record_audit, succeeded, "run_id", "left", "record_id").select(
         "record_id",
         catalog.matches("status_id", EXPORTED).alias("exported"),
         is_import.alias("imported"),
