@@ -28,9 +28,11 @@ from logferry.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# An upserted table gets a full snapshot whenever this many steps have piled up since the last one.
+# An upserted table gets a full snapshot, and an appended one a pack, when this many steps pile up.
 STEPS_PER_SNAPSHOT = 20
 
+_OWN_STEP = "written_in_step"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -58,7 +60,12 @@ class Store:
 
         A partitioned table needs its `schema`, because it has no files while it has no rows.
         """
-        return self._read(table, self.steps(table), schema)
+        (_, loose), *packs = self._unpacked(table)
+        packed = (self._read(name, steps) for name, steps in packs if steps)
+        parts = [rows.drop("step").withColumnRenamed(_OWN_STEP, "step") for rows in packed]
+        if loose:
+            parts.insert(0, self._read(table, loose, schema))
+        return union_all(parts) if parts else None
 
     def latest(self, table: str) -> DataFrame | None:
         """The table as the last step that wrote it left it; None if there is no such step."""
@@ -81,6 +88,16 @@ class Store:
         snapshot = self.steps(_snapshot_of(table))[-1:]
         return snapshot, [n for n in self.steps(table) if not snapshot or n > snapshot[0]]
 
+    def _unpacked(self, table: str) -> list[tuple[str, list[int]]]:
+        """A table, its packs, their packs and so on, each with the steps that no pack holds yet."""
+        levels, steps = [], self.steps(table)
+        while True:
+            packs = self.steps(_packs_of(table)) if len(steps) >= STEPS_PER_SNAPSHOT else []
+            levels.append((table, [n for n in steps if not packs or not 0 <= n <= packs[-1]]))
+            if not packs:
+                return levels
+            table, steps = _packs_of(table), packs
+
     def _read(
         self, table: str, steps: Sequence[int], schema: StructType | None = None
     ) -> DataFrame | None:
@@ -156,6 +173,26 @@ class Step:
         if len(present.since_snapshot(table)[1]) >= STEPS_PER_SNAPSHOT:
             self.write(_snapshot_of(table), present.merged(table, keys))
 
+    def pack_if_due(self, table: str) -> None:
+        """Keep an appended table quick to read by copying piled-up steps into one folder.
+
+        Packs are packed in turn, so the folders to read grow only with the logarithm of the steps.
+        What a store was opened with, before step 0, is never copied.
+        """
+        name = table
+        while True:
+            steps = [n for n in self.next.past._unpacked(name)[0][1] if n >= 0]
+            if len(steps) < STEPS_PER_SNAPSHOT:
+                return
+            rows = self.store._read(name, steps)
+            own = rows.withColumnRenamed("step", _OWN_STEP) if name == table else rows.drop("step")
+            name = _packs_of(name)
+            self.write(name, own)
+
+
+def _packs_of(table: str) -> str:
+    return f"{table}_packed"
+
 
 def _snapshot_of(table: str) -> str:
     return f"{table}_snapshot"

@@ -37,6 +37,17 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(spark, store, monkeyp
     assert store.since_snapshot("rows") == ([3], [4])
 
 
+def test_appended_steps_are_packed_so_that_few_folders_are_read(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "STEPS_PER_SNAPSHOT", 3)
+    for number in range(-1, 13):
+        store.step(number).write("numbers", spark.range(number, number + 1, numPartitions=1))
+        store.step(number).pack_if_due("numbers")
+    rows = store.appended("numbers")
+    assert values(rows, "id", "step") == [(n, n) for n in range(-1, 13)]
+    assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 4
+    assert values(store.step(8).past.appended("numbers"), "id") == list(range(-1, 8))
+
+
 def test_working_space_is_where_the_session_says(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
