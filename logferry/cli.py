@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property, partial
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from logferry.codes import Status
 from logferry.operators.handshake import ANSWER, QUESTION, of_kind
 from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
-from logferry.plans import catch_up, database, export, handshake, ingest, links, maintenance
-from logferry.plans.round_trip import STEPS_PER_ROUND, run_round_trip
+from logferry.plans import (
+    catch_up,
+    database,
+    export,
+    handshake,
+    ingest,
+    links,
+    maintenance,
+    senders,
+)
+from logferry.plans.daily import STEPS_PER_DAY, run_daily
+from logferry.plans.repair import run_repair
+from logferry.plans.round_trip import STEPS_PER_ROUND, run_resend, run_round_trip
+from logferry.plans.state import current_tables
 from logferry.plans.transfer import deliver
 from logferry.policy import DEPLOYED_POLICY, Policy
 from logferry.queries.lookup import all_queries
@@ -49,6 +62,9 @@ _OPTIONS = {
     "policy": {"type": _json_file, "help": "JSON file with controller settings"},
     "landing": {"required": True, "help": "folder in which the input files land"},
     "after": {"type": int, "default": 0, "help": "highest batch_id that the receiver has used"},
+    "sender-name": {"help": "this sender's unique name, if not the folder of its store"},
+    "export-ticks": {"type": int, "default": 1, "help": "triggers from one export to the next"},
+    "handshake-ticks": {"type": int, "default": 1, "help": "triggers between two handshakes"},
     "every": {"help": "trigger interval, such as '1 minute'; without it, stop when caught up"},
     "retention-days": {"type": float, "default": maintenance.DEFAULT_RETENTION.days},
     "format": {"choices": ["json", "csv", "parquet", "orc"], "default": "json"},
@@ -84,6 +100,14 @@ class Call:
     def step(self) -> Step:
         return self.store.step(self.args.step)
 
+    @property
+    def landing(self) -> Store:
+        return Store(self.spark, self.args.landing)
+
+    @property
+    def sender_name(self) -> str:
+        return self.args.sender_name or self.args.store
+
     @property
     def quota(self) -> Quota:
         args = self.args
@@ -105,6 +129,13 @@ class Call:
     def landed(self, table: str) -> DataFrame:
         return Tables.from_folder(self.spark, "", **{table: self.args.landing}).read(table)
 
+    def query(self) -> DataFrame:
+        """The named query as of the job's clock, on the tables as the store has them, if given."""
+        query = all_queries()[self.args.name]
+        tables = current_tables(self.tables, self.store) if self.args.store else self.tables
+        clock = {"now": self.now} if "now" in signature(query).parameters else {}
+        return query(self.spark, tables, **clock)
+
     def stream(self, start: Callable, *feeds: str, **settings: object) -> None:
         """Run a stream over the landing folder, or its subfolder per feed if there are several."""
         landing = self.args.landing
@@ -121,6 +152,7 @@ class Command:
     options: Sequence[str]
     run: Callable[[Call], object]
     n_steps: int = 1  # How many step numbers it uses up, if it takes a step.
+    optional: Sequence[str] = ()  # Options that other commands require, but this one doesn't.
 
 
 COMMANDS = {
@@ -160,12 +192,47 @@ COMMANDS = {
     ),
     "deliver": Command(
         "copy a step's bodies to LANDING/change_batches and LANDING/ack_batches",
-        ["store", "step", "landing", "after", "now"],
-        lambda c: deliver(
-            c.step, Store(c.spark, c.args.landing).step(c.args.step), c.now, c.args.after
-        ),
+        ["store", "step", "landing", "sender-name", "after", "now"],
+        lambda c: deliver(c.step, c.landing, c.now, c.args.after, c.args.sender_name),
         n_steps=0,
     ),
+    "send": Command(
+        "as one of several senders, deliver the backlog and ask; takes two step numbers",
+        [*_JOB, "landing", "sender-name", "batch-size", "now"],
+        lambda c: senders.send_backlog(
+            c.tables, c.step, c.landing, c.sender_name, c.now, c.args.batch_size
+        ),
+        n_steps=2,
+    ),
+    "serve": Command(
+        "import from all senders and answer each; takes two step numbers",
+        [*_JOB, "landing", "now", "resend"],
+        lambda c: senders.serve_senders(c.tables, c.step, c.landing, c.now, c.missing),
+        n_steps=2,
+    ),
+    "collect": Command(
+        "as one of several senders, apply the receiver's replies",
+        [*_JOB, "landing", "sender-name"],
+        lambda c: senders.collect_replies(c.tables, c.step, c.landing, c.sender_name),
+    ),
+    "resend": Command(
+        "make lost records ready by a handshake, then export; takes two step numbers",
+        [*_JOB, *_QUOTA, "now"],
+        lambda c: run_resend(c.tables, c.step, c.quota, c.now),
+        n_steps=2,
+    ),
+    "repair": Command(
+        "resend the rows on which the receiver is behind; takes two step numbers",
+        [*_JOB, "now"],
+        lambda c: run_repair(c.tables, c.step, c.now),
+        n_steps=2,
+    ),
+    "daily": Command(
+        "seed, import, apply, requeue, archive and replicate; takes eight step numbers",
+        [*_JOB, *_QUOTA, "now", "retention-days"],
+        lambda c: run_daily(c.tables, c.step, c.now, timedelta(c.args.retention_days), c.quota),
+        n_steps=STEPS_PER_DAY,
+    ),
     "round-trip": Command(
         "export, import and confirm; takes three step numbers",
         [*_JOB, *_QUOTA, "now", "resend"],
@@ -282,15 +349,22 @@ COMMANDS = {
     ),
     "service": Command(
         "replicate continuously, steered by LANDING/link_probes and LANDING/link_transmissions",
-        [*_STREAM, "tables", "policy", "resend"],
+        [*_STREAM, "tables", "policy", "resend", "export-ticks", "handshake-ticks"],
         lambda c: c.stream(
-            service.start_service, *_TELEMETRY, tables=c.tables, policy=c.policy, missing=c.missing
+            service.start_service,
+            *_TELEMETRY,
+            tables=c.tables,
+            policy=c.policy,
+            missing=c.missing,
+            export_ticks=c.args.export_ticks,
+            handshake_ticks=c.args.handshake_ticks,
         ),
     ),
     "query": Command(
         "write the result of a ready-made query",
-        ["name", "tables", "out"],
-        lambda c: all_queries()[c.args.name](c.spark, c.args.tables).write.parquet(c.args.out),
+        ["name", "tables", "store", "now", "out"],
+        lambda c: c.query().write.parquet(c.args.out),
+        optional=["store"],
     ),
 }
 
@@ -301,7 +375,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, command in COMMANDS.items():
         subparser = commands.add_parser(name, help=command.help, description=command.help)
         for option in command.options:
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+            relaxed = {"required": False} if option in command.optional else {}
+            subparser.add_argument(f"--{option}", **_OPTIONS[option] | relaxed)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logferry.codes import InterfaceType, RunStatus, Status
 from logferry.functions.ids import derived_guid
 from logferry.functions.times import moment
-from logferry.operators.joins import join_aggregate, join_dimension
+from logferry.operators.joins import join_dimension
+from logferry.operators.wire import DELIVERY
 from logferry.sources.catalog import Catalog
 
 SYSTEM_USER = 0
@@ -56,7 +57,8 @@ def export_audit(
     within one run. `extra` names columns of `shipped` to carry along.
     """
     audit_id = derived_guid("export", "run_id", "record_id", F.lit(str(cycle)))
-    rows = join_aggregate(shipped, open_runs.select("company_id", "run_id"), "company_id")
+    runs = open_runs.select("company_id", "run_id")
+    rows = join_dimension(shipped, runs, "company_id", salt_by="record_id")
     return rows.select(*_audit_columns(audit_id, now), *extra)
 
 
@@ -64,12 +66,12 @@ def import_audit(kept: DataFrame, catalog: Catalog, now: datetime, *extra: str)
     """An audit row per delivered element, replays included, under its batch's run."""
     rows = kept.withColumns(
         {
-            "run_id": _import_run_id(),
+            "run_id": import_run_id(),
             "status_id": catalog.id_of(Status.TO_PROCESS),
             "created_by": F.lit(SYSTEM_USER).cast("bigint"),
         }
     )
-    return rows.select(*_audit_columns(derived_guid("import", "batch_id", "pos"), now), *extra)
+    return rows.select(*_audit_columns(derived_guid("import", *DELIVERY, "pos"), now), *extra)
 
 
 def import_run_log(outcomes: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
@@ -77,7 +79,7 @@ def import_run_log(outcomes: DataFrame, catalog: Catalog, now: datetime) -> Data
     code = F.col("run_code")
     status_id = F.coalesce(*(F.when(code == s.value, catalog.id_of(s)) for s in RunStatus))
     return outcomes.dropna(subset="run_code").select(
-        _import_run_id().alias("run_id"),
+        import_run_id().alias("run_id"),
         "interface_id",
         "branch_id",
         "station_id",
@@ -88,8 +90,9 @@ def import_run_log(outcomes: DataFrame, catalog: Catalog, now: datetime) -> Data
     )
 
 
-def _import_run_id() -> Column:
-    return derived_guid("import run", "batch_id")
+def import_run_id() -> Column:
+    """The run under which the receiver books a delivery."""
+    return derived_guid("import run", *DELIVERY)
 
 
 def _audit_columns(audit_id: Column, now: datetime) -> list[Column | str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logferry.codes import Status
 from logferry.frames import first_per_key, union_all
-from logferry.operators.joins import narrow_to
+from logferry.operators.joins import join_lookup, narrow_to
 from logferry.operators.selection import (
     AGE_ORDER,
     BATCH,
@@ -14,7 +14,7 @@ from logferry.operators.selection import (
     sequence_order,
     take_oldest,
 )
-from logferry.operators.wire import ACCEPTED, encode_batches
+from logferry.operators.wire import ACCEPTED, DELIVERY, encode_batches
 from logferry.schema import ACK_FIELDS
 from logferry.sources.catalog import Catalog
 
@@ -35,14 +35,19 @@ def oldest_unacked(
     return asked.select(*BATCH, "batch_size", "pos", "record_id", status)
 
 
-def look_up_at_receiver(records: DataFrame, inbox: DataFrame) -> DataFrame:
-    """Add whether each record is `at_receiver`, and its `receiver_status_id` there."""
+def look_up_at_receiver(
+    records: DataFrame, inbox: DataFrame, salt_by: str | None = None
+) -> DataFrame:
+    """Add whether each record is `at_receiver`, and its `receiver_status_id` there.
+
+    One record may be asked about any number of times; see `join_lookup` for `salt_by`.
+    """
     held = narrow_to(inbox, records).select(
         "record_id",
         F.col("status_id").alias("receiver_status_id"),
         F.lit(True).alias("at_receiver"),
     )
-    return records.join(held, "record_id", "left").fillna({"at_receiver": False})
+    return join_lookup(records, held, "record_id", "left", salt_by).fillna({"at_receiver": False})
 
 
 def answer(catalog: Catalog, missing: Status) -> Column:
@@ -63,15 +68,16 @@ def reconcile_status(
     `missing` is the answer for a record that never arrived. The protocol's default leaves such a
     record stranded at the sender; `Status.READY` has it sent again.
     """
-    looked_up = look_up_at_receiver(questions, inbox)
+    numbered = questions.withColumn("_question", F.xxhash64(*questions.columns))
+    looked_up = look_up_at_receiver(numbered, inbox, salt_by="_question").drop("_question")
     return looked_up.withColumn("status_id", answer(catalog, missing)).drop("receiver_status_id")
 
 
 def encode_answers(validated_questions: DataFrame, answers: DataFrame) -> DataFrame:
     """One answer body per accepted question batch, an empty array if it asked nothing."""
-    accepted = validated_questions.where(F.col("verdict") == ACCEPTED).select("batch_id")
+    accepted = validated_questions.where(F.col("verdict") == ACCEPTED).select(*DELIVERY)
     manifest = ["pos", "record_id", "status_id"]
-    return encode_batches(union_all([answers, accepted]), ["batch_id"], ACK_FIELDS, manifest)
+    return encode_batches(union_all([answers, accepted]), DELIVERY, ACK_FIELDS, manifest)
 
 
 def winning_answers(answers: DataFrame, log: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ BROADCAST_BYTES_SETTING = "spark.logferry.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _N_SALTS = 16
+_FILTER_WORDS = 2**20
 _MAX_HOT_KEYS = 10_000  # Any further key has less than a ten-thousandth of the rows.
 
 
@@ -79,6 +80,36 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str = "record_id") -> Da
     return table
 
 
+def split_by_keys(
+    table: DataFrame, wanted: DataFrame, key: str = "record_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that may have a wanted key, and those that certainly don't.
+
+    The table isn't shuffled, so wide rows can be kept out of a join with any number of keys. These
+    are condensed into a Bloom filter of bounded size, which is broadcast. Of the unwanted rows it
+    lets under one in a thousand through for a million keys, and under one in ten for ten million.
+    """
+    lot = F.xxhash64(key)
+    word = F.pmod(lot, F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftrightunsigned(lot, n).bitwiseAND(63).cast("int") for n in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = table.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+
+
+def without_keys(table: DataFrame, unwanted: DataFrame, key: str = "record_id") -> DataFrame:
+    """An anti join that shuffles hardly any of the rows that stay."""
+    keys = unwanted.select(key)
+    if is_small(keys):
+        return table.join(F.broadcast(keys), key, "left_anti")
+    doubtful, staying = split_by_keys(table, keys, key)
+    return doubtful.join(keys, key, "left_anti").unionByName(staying)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that the rows are read from is small enough to be broadcast."""
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))

@@ -1,17 +1,24 @@
 """Status updates. A change record is immutable apart from its status."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logferry.operators.joins import is_small, split_by_keys
 
-def set_statuses(log: DataFrame, changes: DataFrame, among: Column | None = None) -> DataFrame:
+
+def set_statuses(log: DataFrame, changes: DataFrame) -> DataFrame:
     """The log with the `status_id` of each `record_id` in `changes` overwritten, even by null.
 
-    `changes` holds at most one row per record. Ids that the log lacks change nothing. If only
-    records that meet the condition `among` can have changed, all others bypass the join's shuffle.
+    `changes` holds at most one row per record. Ids that the log lacks change nothing. Records that
+    don't change bypass the join's shuffle.
     """
-    if among is not None:
-        return set_statuses(log.where(among), changes).unionByName(log.where(~among))
     updates = changes.select("record_id", F.struct("status_id").alias("update"))
+    if is_small(updates):
+        return _updated(log, F.broadcast(updates))
+    touched, untouched = split_by_keys(log, updates)
+    return _updated(touched, updates).unionByName(untouched)
+
+
+def _updated(log: DataFrame, updates: DataFrame) -> DataFrame:
     status = F.coalesce("update", F.struct("status_id"))["status_id"]
     return log.join(updates, "record_id", "left").withColumn("status_id", status).drop("update")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.functions.records import is_deleted, payload_digest
+from logferry.operators.joins import broadcast_if_small
 from logferry.operators.ordered import OrderedGroups, first_after, last_before, position
 from logferry.operators.selection import with_business_row
 from logferry.schema import BUSINESS_ROW
@@ -17,12 +18,20 @@ def row_versions(records: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def newest_versions(records: DataFrame, branches: DataFrame) -> DataFrame:
-    """Each business row's newest version, a delete being a tombstone. Works on a stream too."""
+    """Each business row's newest version, a delete being a tombstone."""
     versions = row_versions(records, branches).withColumn("deleted", is_deleted())
     newest = versions.groupBy(*BUSINESS_ROW).agg(F.max(F.struct(*_VERSION)).alias("version"))
     return newest.select(*BUSINESS_ROW, *_unpacked(F.col("version")))
 
 
+def newer_than(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """The incoming newest versions that beat the held ones, whose payloads aren't read."""
+    key, number = list(BUSINESS_ROW), F.struct("origin_seq", "record_id")
+    touched = held.join(broadcast_if_small(incoming.select(key)), key, "left_semi")
+    both = incoming.join(touched.select(*key, number.alias("held")), key, "left")
+    return both.where(F.isnull("held") | (number > F.col("held"))).drop("held")
+
+
 def merge_versions(target: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert one table of newest versions into another, telling the `action` for every row."""
     held, offered = (

@@ -16,6 +16,9 @@ ACCEPTED = "accepted"
 INVALID = "invalid"  # Not one strict JSON array or object.
 FAILED = "failed"  # JSON, but with an element or a value that doesn't fit the schema.
 
+# What identifies a delivery. Its number alone doesn't, since senders count independently.
+DELIVERY = ("batch_id", "body_hash")
+
 _NUMBERING_LANES = 1024
 
 
@@ -45,21 +48,27 @@ def manifest_rows(bodies: DataFrame) -> DataFrame:
     return bodies.select(*batch, F.inline("manifest"))
 
 
+def with_body_hash(batches: DataFrame) -> DataFrame:
+    return batches.withColumn("body_hash", F.coalesce(F.md5("body"), F.lit("")))
+
+
 def validate_batches(
     batches: DataFrame, fields: Sequence[Field], drop_repeats: bool = False
 ) -> DataFrame:
     """Check the `body` of each `batch_id` against the fields.
 
-    Adds the `verdict`, the typed `elements` of an accepted body and all `faults` of any other.
-    Only refused batches keep their `body`. `drop_repeats` shuffles the bodies, so where only a
-    narrow result is wanted, it is cheaper to drop the repeats from that.
+    Adds the `body_hash`, the `verdict`, `n_elements`, the typed `elements` of an accepted body and
+    all `faults` of any other. Only refused batches keep their `body`. `drop_repeats` shuffles the
+    bodies, so where only a narrow result is wanted, it is cheaper to drop the repeats from that.
     """
-    rows = spread(batches.dropDuplicates(["batch_id"]) if drop_repeats else batches)
+    batches = with_body_hash(batches)
+    rows = spread(batches.dropDuplicates(list(DELIVERY)) if drop_repeats else batches)
     for name, value in _decoding_stages(tuple(fields)).items():
         rows = with_costly_column(rows, name, value)
     accepted, is_json = F.size("faults") == 0, F.col("_texts").isNotNull()
     checked = {
         "verdict": F.when(accepted, ACCEPTED).when(is_json, FAILED).otherwise(INVALID),
+        "n_elements": F.when(is_json, F.size("_texts")).otherwise(0),
         "elements": F.when(accepted, F.col("_values")).otherwise(F.array()),
         "body": F.when(~accepted, F.col("body")),
     }
@@ -84,10 +93,10 @@ def without_contents(validated: DataFrame) -> DataFrame:
     return validated.withColumn("elements", slim).drop("body")
 
 
-def decoded_elements(validated: DataFrame) -> DataFrame:
-    """One row per element of an accepted body: `batch_id`, `pos` and the fields as sent."""
-    exploded = validated.select("batch_id", F.posexplode("elements").alias("pos", "element"))
-    return exploded.select("batch_id", "pos", "element.*")
+def decoded_elements(validated: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """One row per element of an accepted body: the `batch`, `pos` and the fields as sent."""
+    exploded = validated.select(*batch, F.posexplode("elements").alias("pos", "element"))
+    return exploded.select(*batch, "pos", "element.*")
 
 
 def drop_nil_ids(elements: DataFrame) -> DataFrame:
@@ -97,7 +106,7 @@ def drop_nil_ids(elements: DataFrame) -> DataFrame:
 
 def kept_elements(validated: DataFrame) -> DataFrame:
     """The elements that count: those of accepted bodies that name a record."""
-    return drop_nil_ids(decoded_elements(validated))
+    return drop_nil_ids(decoded_elements(validated, DELIVERY))
 
 
 def rejected_batches(validated: DataFrame) -> DataFrame:

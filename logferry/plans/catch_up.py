@@ -13,6 +13,7 @@ from logferry.codes import Status
 from logferry.frames import union_all
 from logferry.functions.ids import is_set
 from logferry.operators import export, handshake, ingest
+from logferry.operators.joins import split_by_keys
 from logferry.operators.selection import (
     AGE_ORDER,
     DEFAULT_BATCH_SIZE,
@@ -36,6 +37,7 @@ def run_catch_up(tables: Tables, step: Step, batch_size: int = DEFAULT_BATCH_SIZ
     round to `catch_up_rounds`, appends to `inbox`, and writes `status_changes` and the final
     `change_log`. Returns the last state of every record that took part.
     """
+    tables = state.with_current_catalog(tables, step.past)
     catalog = tables.catalog
     is_open = catalog.matches("status_id", *OPEN)
     rounds = Store(tables.spark, step.folder("catch_up_work"))
@@ -53,12 +55,12 @@ def run_catch_up(tables: Tables, step: Step, batch_size: int = DEFAULT_BATCH_SIZ
     report = rounds.appended("counts").withColumnRenamed("step", "round_no")
     state.open_inbox(tables, step.store)
     step.write_all({"inbox": _delivered(tables, step, outcome), "catch_up_rounds": report})
-    state.change_statuses(step, outcome, state.current_log(tables, step.past), among=is_open)
+    state.change_statuses(step, outcome, state.current_log(tables, step.past))
     return outcome
 
 
 def _open_records(tables: Tables, step: Step) -> DataFrame:
-    log = filter_by_status(state.current_log(tables, step.past), tables.catalog, *OPEN)
+    log = state.records_at(tables, step.past, *OPEN)
     records = scope_to_company(log, tables.branches).select(
         "company_id",
         *AGE_ORDER,
@@ -120,6 +122,7 @@ def _counts(played: DataFrame) -> DataFrame:
 def _delivered(tables: Tables, step: Step, outcome: DataFrame) -> DataFrame:
     """The inbox rows of the records that arrived in any round."""
     arrivals = outcome.dropna(subset="delivery").select("record_id", "company_id", "delivery")
-    last_id = state.last_delivery_id(tables, step.past)
-    records = tables.change_log.join(number_batches(arrivals, ["delivery"], last_id), "record_id")
+    numbered = number_batches(arrivals, ["delivery"], state.last_delivery_id(tables, step))
+    delivered, _ = split_by_keys(state.all_records(tables, step.past), arrivals)
+    records = delivered.join(numbered, "record_id")
     return ingest.as_inbox_rows(export.project_export(records), tables.catalog)

@@ -34,13 +34,13 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     Those `in_flight`, in a good delivery that waits to be imported, are left alone. Writes
     `missing_records`, which it returns, then `status_changes` and the next `change_log`.
     """
+    tables = state.with_current_catalog(tables, step.past)
     catalog = tables.catalog
-    log = state.current_log(tables, step.past)
-    is_shipped = catalog.matches("status_id", Status.CLAIMED, Status.TO_PROCESS)
+    shipped = state.records_at(tables, step.past, Status.CLAIMED, Status.TO_PROCESS)
     landed = wire.decoded_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
     in_flight, old_code = F.col("landed").isNotNull(), catalog.code_of("status_id")
     missing = (
-        scope_to_company(wire.drop_nil_ids(log.where(is_shipped)), tables.branches)
+        scope_to_company(wire.drop_nil_ids(shipped), tables.branches)
         .join(state.current_inbox(tables, step.past), "record_id", "left_anti")
         .join(landed.groupBy("record_id").agg(F.count("*").alias("landed")), "record_id", "left")
         .select(
@@ -53,7 +53,7 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     )
     missing = step.write("missing_records", missing)
     lost = missing.where(~F.col("in_flight")).withColumn("status_id", catalog.id_of(Status.READY))
-    state.change_statuses(step, lost, log, among=is_shipped)
+    state.change_statuses(step, lost, state.current_log(tables, step.past))
     return missing
 
 
@@ -64,13 +64,11 @@ def archive_settled(
 
     The remaining `change_log` is written only after the archive. Returns the two as stored.
     """
+    tables = state.with_current_catalog(tables, step.past)
     log = state.current_log(tables, step.past)
     is_old = F.col("created_at").isNotNull() & (F.col("created_at") < moment(now - retention))
     expired = tables.catalog.matches("status_id", *SETTLED) & is_old
     moving = log.where(expired).withColumn("archive_day", F.col("created_at").cast("date"))
-    earlier = step.past.appended("archive", moving.schema)
-    if earlier is not None:
-        moving = moving.join(earlier, "record_id", "left_anti")
     # Rebalancing gathers each day into few files, yet lets many tasks write a very large day.
     archive = step.write("archive", moving.hint("rebalance", "archive_day"), ["archive_day"])
     return archive, step.write("change_log", log.where(~expired))
@@ -82,6 +80,7 @@ def merge_received(tables: Tables, step: Step) -> DataFrame:
     The first run starts the table from the records that have been processed. Unprocessed ones that
     are no version of a business row go to `unmergeable_records`.
     """
+    tables = state.with_current_catalog(tables, step.past)
     inbox, catalog = state.current_inbox(tables, step.past), tables.catalog
     target = step.past.latest("current_rows")
     if target is None:

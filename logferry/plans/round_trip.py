@@ -11,7 +11,7 @@ from logferry.operators.selection import Quota
 from logferry.operators.wire import number_batches
 from logferry.plans import state
 from logferry.plans.export import run_export
-from logferry.plans.handshake import exchange_handshake
+from logferry.plans.handshake import exchange_handshake, run_handshake
 from logferry.plans.ingest import run_import
 from logferry.sources.store import Step
 from logferry.sources.tables import Tables
@@ -29,6 +29,24 @@ class Round:
     last_step: Step
 
 
+def import_shipped(tables: Tables, shipping: Step, now: datetime) -> DataFrame:
+    """Number a step's `change_bodies` and import them in the next. Returns the records added."""
+    last_id = state.last_delivery_id(tables, shipping)
+    deliveries = number_batches(shipping.read("change_bodies"), ["batch_no"], last_id)
+    return run_import(tables, shipping.next, deliveries, now)
+
+
+def run_resend(
+    tables: Tables, step: Step, quota: Quota, now: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """A handshake that makes lost records ready again, and as the next step an export.
+
+    Lost records queue by age like any others. Returns the answers and the claim.
+    """
+    answers = run_handshake(tables, step, quota, Status.READY, write_log=False)
+    return answers, run_export(tables, step.next, quota, now)
+
+
 def run_round_trip(
     tables: Tables,
     step: Step,
@@ -44,10 +62,8 @@ def run_round_trip(
     `run_handshake` as the `handshake` gives the same statuses without its bodies. With `write_log`,
     the last step also stores the final `change_log` as a whole.
     """
-    importing, confirming = step.next, step.next.next
+    confirming = step.next.next
     claim = run_export(tables, step, quota, now, write_log=False)
-    last_id = state.last_delivery_id(tables, step.past)
-    deliveries = number_batches(step.read("change_bodies"), ["batch_no"], last_id)
-    imported = run_import(tables, importing, deliveries, now)
+    imported = import_shipped(tables, step, now)
     answered = handshake(tables, confirming, quota, missing, write_log)
     return Round(claim, imported, answered, confirming)

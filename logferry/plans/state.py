@@ -1,19 +1,21 @@
 """The state that jobs hand on to later steps through the store.
 
-The input tables are never changed. The store holds the status changes that jobs have made to the
-change log, the inbox with everything appended to it, and the batches that have been handled.
+The input tables are never changed. The store holds what jobs have done to them: records loaded,
+statuses changed, records archived, codes seeded, the inbox with everything appended to it, and the
+batches that have been handled. This module is the one place that puts the two together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logferry.codes import SETTLED, Status
 from logferry.frames import union_all
-from logferry.operators.joins import narrow_to
+from logferry.operators.joins import broadcast_if_small, narrow_to, split_by_keys, without_keys
 from logferry.operators.statuses import set_statuses
-from logferry.operators.wire import validate_batches
-from logferry.schema import Field
+from logferry.operators.wire import DELIVERY, validate_batches, with_body_hash
+from logferry.schema import Field, schema_of
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
 
@@ -21,16 +23,73 @@ from logferry.sources.tables import Tables
 OPENING_STEP = -1
 
 
+def current_tables(tables: Tables, store: Store) -> Tables:
+    """The tables as the store's jobs have left them, for reports and other readers."""
+
+    def read(name: str) -> DataFrame:
+        if name == "change_log":
+            return current_log(tables, store)
+        if name == "inbox":
+            return current_inbox(tables, store)
+        if name in ("run_log", "record_audit") and (added := store.appended(name)) is not None:
+            return tables.read(name).unionByName(added.select(schema_of(name).names))
+        return with_current_catalog(tables, store).read(name)
+
+    return Tables(tables.spark, read)
+
+
+def with_current_catalog(tables: Tables, store: Store) -> Tables:
+    """The given tables, but with the codes that have been seeded in the store."""
+    seeded = store.latest("code_catalog")
+    return tables if seeded is None else tables.replace(code_catalog=seeded.drop("added"))
+
+
+def all_records(tables: Tables, store: Store) -> DataFrame:
+    """Every captured or loaded record, archived or not, with the status that it came with."""
+    log, loaded = tables.change_log, store.appended("loaded_changes")
+    if loaded is None:
+        return log
+    known, _ = split_by_keys(log.select("record_id"), loaded)
+    return log.unionByName(without_keys(loaded.drop("step"), known))
+
+
+def archived(store: Store) -> DataFrame | None:
+    """All archived records; None if nothing has been archived yet."""
+    return store.appended("archive", schema_of("change_log"))
+
+
 def current_log(tables: Tables, store: Store, wanted: DataFrame | None = None) -> DataFrame:
-    """The change log, newly captured records included, with the store's status changes applied.
+    """The records that aren't archived, with the store's status changes applied.
 
     Given the `wanted` record ids, the result is good only for a join with these, but far cheaper.
     """
-    log, changes = tables.change_log, store.merged("status_changes", ["record_id"])
-    if changes is None:
-        return log
+    log, changes = all_records(tables, store), store.merged("status_changes", ["record_id"])
     wanted = log if wanted is None else wanted
-    return set_statuses(narrow_to(log, wanted), narrow_to(changes, wanted))
+    live = _unarchived(narrow_to(log, wanted), store)
+    return live if changes is None else set_statuses(live, narrow_to(changes, wanted))
+
+
+def records_at(
+    tables: Tables, store: Store, *statuses: Status, including: DataFrame | None = None
+) -> DataFrame:
+    """The part of `current_log` that is at one of the statuses, without touching the rest.
+
+    The log and the status changes are each filtered as they are scanned. Given record ids that the
+    result need only be `including`, nearly all other records are dropped before any shuffle.
+    """
+    log, changes = all_records(tables, store), store.merged("status_changes", ["record_id"])
+    if including is not None:
+        log, _ = split_by_keys(log, including)
+    if set(statuses) & set(SETTLED):
+        log = _unarchived(log, store)
+    is_wanted = tables.catalog.matches("status_id", *statuses)
+    if changes is None:
+        return log.where(is_wanted)
+    changes = narrow_to(changes, log if including is None else including)
+    stayed = log.where(is_wanted).join(broadcast_if_small(changes), "record_id", "left_anti")
+    arrivals = changes.where(is_wanted)
+    moved, _ = split_by_keys(log.drop("status_id"), arrivals)
+    return stayed.unionByName(moved.join(broadcast_if_small(arrivals), "record_id"))
 
 
 def current_inbox(tables: Tables, store: Store) -> DataFrame:
@@ -40,20 +99,15 @@ def current_inbox(tables: Tables, store: Store) -> DataFrame:
 
 
 def change_statuses(
-    step: Step,
-    changes: DataFrame,
-    log: DataFrame | None = None,
-    among: Column | None = None,
-    **beside: DataFrame,
+    step: Step, changes: DataFrame, log: DataFrame | None = None, **beside: DataFrame
 ) -> None:
     """Store new statuses in `status_changes`, together with any tables given `beside` them.
 
     That costs only what has changed. Given the `log` as it was before the step, the next
-    `change_log` is also written as a whole, for readers that want one plain table; see
-    `set_statuses` for `among`.
+    `change_log` is also written as a whole, for readers that want one plain table.
     """
     changes = changes.select("record_id", "status_id")
-    whole = {} if log is None else {"change_log": set_statuses(log, changes, among)}
+    whole = {} if log is None else {"change_log": set_statuses(log, changes)}
     step.write_all({"status_changes": changes, **whole, **beside})
     step.snapshot_if_due("status_changes", ["record_id"])
 
@@ -71,10 +125,12 @@ def receive(step: Step, table: str, batches: DataFrame, fields: Sequence[Field])
     if its body is the same too, so none is lost where two routes have used the same number.
     """
     earlier = step.past.appended(table)
-    batches = batches.select("batch_id", "body", F.xxhash64("body").alias("body_hash"))
+    batches = with_body_hash(batches.select("batch_id", "body"))
     if earlier is not None:
-        batches = batches.join(earlier, ["batch_id", "body_hash"], "left_anti")
-    return step.write(table, validate_batches(batches, fields, drop_repeats=True))
+        batches = batches.join(narrow_to(earlier, batches, "batch_id"), list(DELIVERY), "left_anti")
+    received = step.write(table, validate_batches(batches, fields, drop_repeats=True))
+    step.pack_if_due(table)
+    return received
 
 
 def last_batch_id(*holders: DataFrame | None) -> int:
@@ -83,6 +139,22 @@ def last_batch_id(*holders: DataFrame | None) -> int:
     return (union_all(ids).agg(F.max("batch_id")).first()[0] or 0) if ids else 0
 
 
-def last_delivery_id(tables: Tables, store: Store) -> int:
-    """The highest number that the receiver has given a delivery, even one that added nothing."""
-    return last_batch_id(current_inbox(tables, store), store.appended("received_changes"))
+def last_delivery_id(tables: Tables, step: Step) -> int:
+    """The highest number that a delivery had before the step, even one that added nothing.
+
+    It is stored in `last_delivery`, so that the next call looks only at the steps in between.
+    """
+    past = step.past
+    holders = [past.appended("inbox"), past.appended("received_changes")]
+    if noted := past.steps("last_delivery"):
+        since = [rows.where(F.col("step") >= noted[-1]) for rows in holders if rows is not None]
+        holders = [past.latest("last_delivery"), *since]
+    elif holders[0] is None:
+        holders[0] = tables.inbox
+    ids = union_all(rows.select("batch_id") for rows in holders if rows is not None)
+    return step.write("last_delivery", ids.agg(F.max("batch_id").alias("batch_id"))).first()[0] or 0
+
+
+def _unarchived(log: DataFrame, store: Store) -> DataFrame:
+    archive = archived(store)
+    return log if archive is None else without_keys(log, archive)

@@ -1,6 +1,7 @@
 """Handing bodies over between a sender and a receiver that run apart, each with its own store."""
 
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +9,36 @@ from pyspark.sql import functions as F
 from logferry.frames import union_all
 from logferry.functions.times import moment
 from logferry.operators.handshake import ANSWER, QUESTION
-from logferry.operators.wire import number_batches
-from logferry.plans.state import last_batch_id
-from logferry.schema import schema_of
-from logferry.sources.store import Step
+from logferry.operators.ordered import OrderedGroups, position
+from logferry.operators.selection import BATCH
+from logferry.schema import TABLE_SCHEMAS, schema_of
+from logferry.sources.store import Step, Store
 
 
-def deliver(sent: Step, landing: Step, now: datetime, after: int = 0) -> None:
+def deliver(
+    sent: Step, landing: Store, now: datetime, after: int = 0, sender: str | None = None
+) -> None:
     """Put the bodies that a step wrote into the other side's `change_batches` and `ack_batches`.
 
-    Deliveries and questions get arrival numbers above all earlier ones and above `after`, which
-    for a new landing store should be the highest `batch_id` of the inbox. An answer keeps the
-    number of its question.
+    Each `sender` has its own folders there, so any number of them can deliver at once. Its name is
+    by default the root of its store. It numbers its deliveries, and its questions, by company and
+    batch, above all its earlier ones and above `after`. An answer keeps the number of its question.
     """
     if not any(sent.wrote(f"{kind}_bodies") for kind in ("change", QUESTION, ANSWER)):
         raise ValueError(f"Step {sent.number} of {sent.store.root} has written no bodies")
+    step, own = landing.step(sent.number), f"sender={quote(sender or sent.store.root, safe='')}"
 
-    def numbered(bodies: str, table: str) -> DataFrame:
-        last_id = max(after, last_batch_id(landing.past.appended(table)))
-        return number_batches(sent.read(bodies), ["batch_no"], last_id)
+    def numbered(name: str, table: str) -> DataFrame:
+        bodies, last_id = sent.read(name), after
+        # Numbers only rise, so the last step that landed anything has the highest.
+        for number in reversed(step.past.steps(f"{table}/{own}")):
+            highest = landing.step(number).read(f"{table}/{own}").agg(F.max("batch_id")).first()[0]
+            if highest is not None:
+                last_id = max(after, highest)
+                break
+        batches = bodies.select(*BATCH, F.lit(0).alias("series"))
+        turns = OrderedGroups.of(batches, ["series"], BATCH).scan(turn=position())
+        return bodies.join(turns, list(BATCH)).withColumn("batch_id", F.col("turn") + (last_id + 1))
 
     def as_rows(table: str, bodies: DataFrame, kind: str | None = None) -> DataFrame:
         stamped = bodies.withColumns({"received_at": moment(now), "kind": F.lit(kind)})
@@ -34,7 +46,7 @@ def deliver(sent: Step, landing: Step, now: datetime, after: int = 0) -> None:
 
     if sent.wrote("change_bodies"):
         deliveries = numbered("change_bodies", "change_batches")
-        landing.write("change_batches", as_rows("change_batches", deliveries))
+        step.write(f"change_batches/{own}", as_rows("change_batches", deliveries))
 
     messages = []
     if sent.wrote("question_bodies"):
@@ -43,4 +55,10 @@ def deliver(sent: Step, landing: Step, now: datetime, after: int = 0) -> None:
     if sent.wrote("answer_bodies"):
         messages.append(as_rows("ack_batches", sent.read("answer_bodies"), ANSWER))
     if messages:
-        landing.write("ack_batches", union_all(messages))
+        step.write(f"ack_batches/{own}", union_all(messages))
+
+
+def landed(landing: Store, table: str) -> DataFrame:
+    """All that has been delivered to a landing table, each row with its `sender`."""
+    schema = f"{TABLE_SCHEMAS[table]}, sender string"
+    return landing.spark.read.schema(schema).parquet(f"{landing.root}/{table}").drop("step")

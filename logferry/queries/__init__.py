@@ -1,5 +1,7 @@
 """Every job and report as a ready-made query: a function of a session and a folder of tables.
 
+In place of the folder, a query takes any `Tables`, such as those of `state.current_tables`.
+
 A query runs with the usual settings and returns its main result; the given tables are never
 changed. One that stores something takes `out`, the folder for that, which defaults to a new one in
 the cluster's shared working space. Running it again with the same `out` finishes what a stopped run

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from logferry.sources.store import Step, Store
-from logferry.sources.tables import Tables
+from logferry.sources.tables import Source, Tables
 
 # The period that the queries report on unless told otherwise. A fixed clock makes them repeatable.
 FIRST_DAY = date(2023, 12, 7)
@@ -14,7 +14,7 @@ AS_OF = datetime(2024, 2, 1)
 TEST_FROM = datetime(2024, 1, 18)  # Models learn from the time before and are tested on the rest.
 
 
-def open_job(spark: SparkSession, folder: str, out: str | None = None) -> tuple[Tables, Step]:
-    """The folder's tables, and the first step of the store at `out`, or else of a new one."""
+def open_job(spark: SparkSession, source: Source, out: str | None = None) -> tuple[Tables, Step]:
+    """The source's tables, and the first step of the store at `out`, or else of a new one."""
     store = Store(spark, out) if out else Store.scratch(spark, "job")
-    return Tables.from_folder(spark, folder), store.step(0)
+    return Tables.of(spark, source), store.step(0)

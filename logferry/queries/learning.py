@@ -11,53 +11,53 @@ from logferry.models.transmissions import train_duration_model, train_loss_model
 from logferry.models.tuning import learn_policies, tune_smoothing
 from logferry.plans.links import load_policies
 from logferry.queries.common import FIRST_DAY, TEST_FROM, open_job
-from logferry.sources.tables import Tables
+from logferry.sources.tables import Source, Tables
 
 
-def fit_link_cost(spark: SparkSession, folder: str) -> DataFrame:
+def fit_link_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Each link's time per batch and per record, and the batch size that meets the time target."""
-    return fit_link_costs(Tables.from_folder(spark, folder).link_transmissions)
+    return fit_link_costs(Tables.of(spark, source).link_transmissions)
 
 
-def tune_speed_smoothing(spark: SparkSession, folder: str) -> DataFrame:
+def tune_speed_smoothing(spark: SparkSession, source: Source) -> DataFrame:
     """The smoothing weight that best predicts each link's next speed."""
-    return tune_smoothing(Tables.from_folder(spark, folder).link_probes)
+    return tune_smoothing(Tables.of(spark, source).link_probes)
 
 
 def learn_link_policy(
-    spark: SparkSession, folder: str, out: str | None = None, cutoff: datetime = TEST_FROM
+    spark: SparkSession, source: Source, out: str | None = None, cutoff: datetime = TEST_FROM
 ) -> DataFrame:
     """Store and give the best controller settings per link, and how they fare after `cutoff`."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     learned = learn_policies(tables, load_policies(tables, step), cutoff)
     return step.write("learned_policies", learned)
 
 
 def predict_transmission_seconds(
-    spark: SparkSession, folder: str, out: str | None = None, cutoff: datetime = TEST_FROM
+    spark: SparkSession, source: Source, out: str | None = None, cutoff: datetime = TEST_FROM
 ) -> DataFrame:
     """Train and save the duration model; gives its predictions for the batches after `cutoff`."""
-    return train_duration_model(*open_job(spark, folder, out), cutoff)
+    return train_duration_model(*open_job(spark, source, out), cutoff)
 
 
 def predict_transmission_loss(
-    spark: SparkSession, folder: str, out: str | None = None, cutoff: datetime = TEST_FROM
+    spark: SparkSession, source: Source, out: str | None = None, cutoff: datetime = TEST_FROM
 ) -> DataFrame:
     """Train and save the loss model; gives its risks for the batches after `cutoff`."""
-    return train_loss_model(*open_job(spark, folder, out), cutoff)
+    return train_loss_model(*open_job(spark, source, out), cutoff)
 
 
-def cluster_link_profiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def cluster_link_profiles(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Links in four groups by speed, steadiness and failure rate."""
-    return cluster_links(*open_job(spark, folder, out))
+    return cluster_links(*open_job(spark, source, out))
 
 
 def forecast_change_load(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     out: str | None = None,
     first_day: date = FIRST_DAY,
     cutoff: datetime = TEST_FROM,
 ) -> DataFrame:
     """Hourly changes per business table for the two weeks from `cutoff`, forecast and actual."""
-    return forecast_load(*open_job(spark, folder, out), first_day, cutoff.date())
+    return forecast_load(*open_job(spark, source, out), first_day, cutoff.date())

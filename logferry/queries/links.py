@@ -7,47 +7,47 @@ from logferry.plans.links import all_telemetry, run_backtest, update_link_states
 from logferry.policy import DEPLOYED_POLICY, Policy
 from logferry.queries.common import open_job
 from logferry.reports import links
-from logferry.sources.tables import Tables
+from logferry.sources.tables import Source, Tables
 
 
 def link_controller_state(
-    spark: SparkSession, folder: str, out: str | None = None, policy: Policy = DEPLOYED_POLICY
+    spark: SparkSession, source: Source, out: str | None = None, policy: Policy = DEPLOYED_POLICY
 ) -> DataFrame:
     """Store and give each link's smoothed measurements and the batch size to use next."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     return update_link_states(step, all_telemetry(tables), policy).select("link_id", *STATE_COLUMNS)
 
 
-def link_speed_history(spark: SparkSession, folder: str) -> DataFrame:
+def link_speed_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every probe's throughput, with the smoothed speed and the gate after it."""
-    return speed_history(Tables.from_folder(spark, folder).link_probes)
+    return speed_history(Tables.of(spark, source).link_probes)
 
 
-def batch_size_history(spark: SparkSession, folder: str) -> DataFrame:
+def batch_size_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every decision of the controller, with the measurements behind it."""
-    return size_history(Tables.from_folder(spark, folder).link_transmissions)
+    return size_history(Tables.of(spark, source).link_transmissions)
 
 
-def policy_backtest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def policy_backtest(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """The state that each candidate policy reaches on each link's telemetry."""
-    return run_backtest(*open_job(spark, folder, out))
+    return run_backtest(*open_job(spark, source, out))
 
 
-def link_outages(spark: SparkSession, folder: str) -> DataFrame:
+def link_outages(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which each link's gate was closed, with the changes made meanwhile."""
-    return links.outages_with_changes(Tables.from_folder(spark, folder))
+    return links.outages_with_changes(Tables.of(spark, source))
 
 
-def link_availability_daily(spark: SparkSession, folder: str) -> DataFrame:
+def link_availability_daily(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each day in which each link could send."""
-    return links.daily_availability(Tables.from_folder(spark, folder))
+    return links.daily_availability(Tables.of(spark, source))
 
 
-def transmissions_with_speed(spark: SparkSession, folder: str) -> DataFrame:
+def transmissions_with_speed(spark: SparkSession, source: Source) -> DataFrame:
     """Each transmission beside the speed last measured on its link."""
-    return links.transmissions_with_speed(Tables.from_folder(spark, folder))
+    return links.transmissions_with_speed(Tables.of(spark, source))
 
 
-def link_speed_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def link_speed_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Probes at which a link, though up, was far slower than its recent normal."""
-    return links.speed_anomalies(Tables.from_folder(spark, folder))
+    return links.speed_anomalies(Tables.of(spark, source))

@@ -10,174 +10,176 @@ from logferry.plans import verification
 from logferry.plans.links import all_telemetry
 from logferry.queries.common import AS_OF, FIRST_DAY, LAST_DAY, open_job
 from logferry.reports import backlog, changes, consistency, deliveries, runs
-from logferry.sources.tables import Tables
+from logferry.sources.tables import Source, Tables
 
 
-def duplicate_row_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_row_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Business rows with several versions waiting to be sent."""
-    return backlog.waiting_versions(Tables.from_folder(spark, folder))
+    return backlog.waiting_versions(Tables.of(spark, source))
 
 
-def compaction_savings(spark: SparkSession, folder: str) -> DataFrame:
+def compaction_savings(spark: SparkSession, source: Source) -> DataFrame:
     """What compaction saves on each company's backlog at four batch sizes."""
-    return backlog.compaction_savings(Tables.from_folder(spark, folder))
+    return backlog.compaction_savings(Tables.of(spark, source))
 
 
-def backlog_aging(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def backlog_aging(spark: SparkSession, source: Source, now: datetime = AS_OF) -> DataFrame:
     """How much each company has waiting, and for how long."""
-    return backlog.aging(Tables.from_folder(spark, folder), now)
+    return backlog.aging(Tables.of(spark, source), now)
 
 
-def backlog_drain_time(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def backlog_drain_time(spark: SparkSession, source: Source, now: datetime = AS_OF) -> DataFrame:
     """When each backlog will be cleared at its link's batch size, and which are blocked."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     return backlog.drain_times(tables, link_states(all_telemetry(tables)), now)
 
 
 def backlog_history_daily(
-    spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession, source: Source, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """How many changes each company had undelivered at the end of every day."""
-    return backlog.daily_history(Tables.from_folder(spark, folder), first_day, last_day)
+    return backlog.daily_history(Tables.of(spark, source), first_day, last_day)
 
 
-def confirmed_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+def confirmed_watermarks(spark: SparkSession, source: Source) -> DataFrame:
     """The sequence number up to which each company is settled, and the record in the way."""
-    return backlog.watermarks(Tables.from_folder(spark, folder))
+    return backlog.watermarks(Tables.of(spark, source))
 
 
-def status_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def status_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The senders' records by company and status, with labels, subtotals and a grand total."""
-    return backlog.status_rollup(Tables.from_folder(spark, folder))
+    return backlog.status_rollup(Tables.of(spark, source))
 
 
 def reconcile_sender_receiver(
-    spark: SparkSession, folder: str, out: str | None = None
+    spark: SparkSession, source: Source, out: str | None = None
 ) -> DataFrame:
     """Store and give the records that are lost, unknown to the sender, or differ in content."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     return step.write("reconciliation", consistency.compare_records(tables))
 
 
-def replica_checksums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def replica_checksums(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Whether both sides agree on the newest version of every row, per company and table."""
-    return verification.check_replicas(*open_job(spark, folder, out))
+    return verification.check_replicas(*open_job(spark, source, out))
 
 
-def approx_missing_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def approx_missing_records(
+    spark: SparkSession, source: Source, out: str | None = None
+) -> DataFrame:
     """Shipped records that the receiver lacks, found from a compact summary of its ids."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     return verification.find_undelivered(tables, verification.summarize_inbox(tables, step))
 
 
-def receiver_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def receiver_sequence_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Holes in the received sequence numbers, telling superseded changes from undelivered ones."""
-    return consistency.sequence_gaps(Tables.from_folder(spark, folder))
+    return consistency.sequence_gaps(Tables.of(spark, source))
 
 
-def stale_version_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stale_version_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     """Old row versions that arrived after newer ones."""
-    return consistency.stale_arrivals(Tables.from_folder(spark, folder))
+    return consistency.stale_arrivals(Tables.of(spark, source))
 
 
-def conflicting_replays(spark: SparkSession, folder: str) -> DataFrame:
+def conflicting_replays(spark: SparkSession, source: Source) -> DataFrame:
     """Records that were delivered again with different content."""
-    return consistency.conflicting_replays(Tables.from_folder(spark, folder))
+    return consistency.conflicting_replays(Tables.of(spark, source))
 
 
-def answer_regressions(spark: SparkSession, folder: str) -> DataFrame:
+def answer_regressions(spark: SparkSession, source: Source) -> DataFrame:
     """Waiting answers that would overwrite a final status with an earlier or missing one."""
-    return consistency.answer_regressions(Tables.from_folder(spark, folder))
+    return consistency.answer_regressions(Tables.of(spark, source))
 
 
-def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+def integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Null, nil and dangling ids in every column that points to another table."""
-    return consistency.dangling_ids(Tables.from_folder(spark, folder))
+    return consistency.dangling_ids(Tables.of(spark, source))
 
 
-def row_version_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def row_version_history(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Store and give every business row's versions, for lookups as of any sequence number."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     return step.write("row_history", version_history(tables.inbox, tables.branches))
 
 
-def record_delivery_trace(spark: SparkSession, folder: str) -> DataFrame:
+def record_delivery_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Every audited record's journey."""
-    return deliveries.traces(Tables.from_folder(spark, folder))
+    return deliveries.traces(Tables.of(spark, source))
 
 
-def delivery_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_latency_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of replication lag per company and day."""
-    return deliveries.daily_latency(Tables.from_folder(spark, folder))
+    return deliveries.daily_latency(Tables.of(spark, source))
 
 
-def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_delivery_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated percentiles of replication lag per company over all time."""
-    return deliveries.latency_estimates(Tables.from_folder(spark, folder))
+    return deliveries.latency_estimates(Tables.of(spark, source))
 
 
-def redelivery_rates(spark: SparkSession, folder: str) -> DataFrame:
+def redelivery_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Which branches waste their link on records that the receiver has already."""
-    return deliveries.redelivery_rates(Tables.from_folder(spark, folder))
+    return deliveries.redelivery_rates(Tables.of(spark, source))
 
 
-def audit_trail_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def audit_trail_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Records whose state and audit trail don't match."""
-    return deliveries.audit_gaps(Tables.from_folder(spark, folder))
+    return deliveries.audit_gaps(Tables.of(spark, source))
 
 
-def sample_delivery_checks(spark: SparkSession, folder: str) -> DataFrame:
+def sample_delivery_checks(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable random sample of each company's received records, for checks by hand."""
-    return deliveries.spot_check_sample(Tables.from_folder(spark, folder))
+    return deliveries.spot_check_sample(Tables.of(spark, source))
 
 
-def latest_open_runs(spark: SparkSession, folder: str) -> DataFrame:
+def latest_open_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's current synchronization run; without one, its exports go unaudited."""
-    return runs.open_runs(Tables.from_folder(spark, folder))
+    return runs.open_runs(Tables.of(spark, source))
 
 
-def run_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def run_failure_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Spells of consecutive failed runs per branch."""
-    return runs.failure_streaks(Tables.from_folder(spark, folder))
+    return runs.failure_streaks(Tables.of(spark, source))
 
 
-def error_patterns(spark: SparkSession, folder: str) -> DataFrame:
+def error_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """The error messages of runs and records, grouped into patterns."""
-    return runs.error_patterns(Tables.from_folder(spark, folder))
+    return runs.error_patterns(Tables.of(spark, source))
 
 
-def station_contact_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def station_contact_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """When each offline station was in contact, and how much it delivered."""
-    return runs.contact_sessions(Tables.from_folder(spark, folder))
+    return runs.contact_sessions(Tables.of(spark, source))
 
 
-def change_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+def change_volume_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Which business tables cause each company's traffic, day by day."""
-    return changes.daily_volume(Tables.from_folder(spark, folder))
+    return changes.daily_volume(Tables.of(spark, source))
 
 
-def late_change_profile(spark: SparkSession, folder: str) -> DataFrame:
+def late_change_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How far changes enter the log behind newer ones."""
-    return changes.lateness_profile(Tables.from_folder(spark, folder))
+    return changes.lateness_profile(Tables.of(spark, source))
 
 
-def cross_branch_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def cross_branch_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Business rows that two branches changed within an hour, where an edit may get lost."""
-    return changes.cross_branch_conflicts(Tables.from_folder(spark, folder))
+    return changes.cross_branch_conflicts(Tables.of(spark, source))
 
 
-def branch_exchange_groups(spark: SparkSession, folder: str) -> DataFrame:
+def branch_exchange_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of branches that share changes and have to be restored together."""
-    return changes.exchange_groups(Tables.from_folder(spark, folder))
+    return changes.exchange_groups(Tables.of(spark, source))
 
 
-def approx_changed_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def approx_changed_rows(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Estimated distinct rows changed per table, daily and weekly, from stored daily sketches."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     sketches = step.write("daily_row_sketches", changes.daily_row_sketches(tables))
     return changes.changed_row_estimates(sketches)
 
 
-def approx_hot_rows(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hot_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The few business rows that cause a large share of each table's changes."""
-    return changes.hot_rows(Tables.from_folder(spark, folder))
+    return changes.hot_rows(Tables.of(spark, source))

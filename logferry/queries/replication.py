@@ -1,6 +1,7 @@
 """The replication jobs: export, import, handshake, whole rounds and housekeeping."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,57 +9,64 @@ from pyspark.sql import functions as F
 from logferry.codes import Status
 from logferry.frames import union_all
 from logferry.operators import audit, export, handshake, wire
-from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota, filter_by_status
-from logferry.plans import maintenance, state
+from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota, scope_to_company
+from logferry.plans import maintenance, senders, state
 from logferry.plans.catch_up import run_catch_up
+from logferry.plans.daily import run_daily
 from logferry.plans.export import run_export
 from logferry.plans.handshake import answer_questions, apply_answers, ask_questions, run_handshake
 from logferry.plans.ingest import run_import
 from logferry.plans.links import run_adaptive_export, run_adaptive_handshake
-from logferry.plans.round_trip import run_round_trip
+from logferry.plans.repair import run_repair
+from logferry.plans.round_trip import run_resend, run_round_trip
+from logferry.plans.transfer import landed
 from logferry.queries.common import AS_OF, open_job
 from logferry.schema import RECORD_COLUMNS, RECORD_FIELDS
+from logferry.session import concurrently
+from logferry.sources.store import Step, Store
+from logferry.sources.tables import Source, Tables
 
 
 def export_cycle(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     out: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     company_id: int | None = None,
 ) -> DataFrame:
     """Export each company's oldest unsent changes; gives the records that ship, as they travel."""
-    tables, step = open_job(spark, folder, out)
-    claim = run_export(tables, step, Quota(batch_size, company_id), AS_OF)
-    shipped = export.compact_batch(claim).select("record_id", "company_id", "pos")
-    ready = filter_by_status(tables.change_log, tables.catalog, Status.READY)
-    records = export.project_export(ready.join(shipped, "record_id"))
-    return records.select("company_id", "pos", *RECORD_COLUMNS)
+    tables, step = open_job(spark, source, out)
+    run_export(tables, step, Quota(batch_size, company_id), AS_OF)
+    bodies = step.read("change_bodies").select("company_id", "body")
+    return wire.decoded_elements(wire.validate_batches(bodies, RECORD_FIELDS), ["company_id"])
 
 
 def drain_backlog(
-    spark: SparkSession, folder: str, out: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Export every backlog whole, as repeated cycles would; gives each record's batch and fate."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     claim = run_export(tables, step, Quota(batch_size, drain=True), AS_OF)
     next_code = export.next_code().alias("next_code")
     return claim.select("record_id", "company_id", "batch_no", next_code, "pos")
 
 
-def adaptive_export_cycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def adaptive_export_cycle(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Export as much as each company's link allows; gives each claimed record's limit and fate."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     claim = run_adaptive_export(tables, step, AS_OF)
     next_code = export.next_code().alias("next_code")
     return claim.select("record_id", "company_id", "batch_size", next_code, "pos")
 
 
 def export_record_audit(
-    spark: SparkSession, folder: str, out: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, source: Source, out: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """The audit rows of an export: one per shipped record of a company with an open run."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     catalog = tables.catalog
     claim = export.claim_records(tables.change_log, tables.branches, catalog, Quota())
     open_runs = audit.latest_open_run(tables.run_log, tables.interfaces, catalog)
@@ -69,21 +77,21 @@ def export_record_audit(
     )
 
 
-def import_cycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def import_cycle(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Import all waiting deliveries; gives the resulting inbox, with `is_new` on what was added."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     run_import(tables, step, tables.change_batches, AS_OF)
     is_new = (F.col("step") == step.number).alias("is_new")
     return step.store.appended("inbox").select(*RECORD_COLUMNS, "batch_id", is_new)
 
 
 def import_record_audit(
-    spark: SparkSession, folder: str, out: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, source: Source, out: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """The audit rows of an import: one per delivered record, replays included."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     kept = wire.kept_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
-    once = kept.select("batch_id", "pos", "record_id").distinct()
+    once = kept.select(*wire.DELIVERY, "pos", "record_id").distinct()
     rows = audit.import_audit(once, tables.catalog, now, "batch_id", "pos")
     stored = step.write("record_audit", rows)
     audited = ["audit_id", "run_id", "record_id", "status_id", "created_by", "created_at"]
@@ -92,50 +100,54 @@ def import_record_audit(
 
 def handshake_cycle(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     out: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     company_id: int | None = None,
     missing: Status = Status.TO_PROCESS,
 ) -> DataFrame:
     """Confirm each company's oldest unconfirmed records; gives the receiver's answers."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     answers = run_handshake(tables, step, Quota(batch_size, company_id), missing)
     code = tables.catalog.code_of("status_id").alias("status_code")
     return answers.select("record_id", "company_id", "pos", "at_receiver", "status_id", code)
 
 
-def adaptive_handshake_cycle(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def adaptive_handshake_cycle(
+    spark: SparkSession, source: Source, out: str | None = None
+) -> DataFrame:
     """Confirm as many records as each company's link allows; gives the receiver's answers."""
-    answered = run_adaptive_handshake(*open_job(spark, folder, out))
+    answered = run_adaptive_handshake(*open_job(spark, source, out))
     return answered.select("record_id", "company_id", "batch_size", "status_id")
 
 
 def ask_handshake_questions(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     out: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     company_id: int | None = None,
 ) -> DataFrame:
     """Write each company's question body; gives the records asked about."""
-    questions = ask_questions(*open_job(spark, folder, out), Quota(batch_size, company_id))
+    questions = ask_questions(*open_job(spark, source, out), Quota(batch_size, company_id))
     return questions.select("company_id", "pos", "record_id", "status_id")
 
 
 def answer_handshake_questions(
-    spark: SparkSession, folder: str, out: str | None = None
+    spark: SparkSession, source: Source, out: str | None = None
 ) -> DataFrame:
     """Answer all waiting question bodies from the inbox; gives one answer per question."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     bodies = handshake.of_kind(tables.ack_batches, handshake.QUESTION)
     answers = answer_questions(tables, step, bodies)
     return answers.select("batch_id", "pos", "record_id", "status_id")
 
 
-def apply_handshake_answers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def apply_handshake_answers(
+    spark: SparkSession, source: Source, out: str | None = None
+) -> DataFrame:
     """Merge all waiting answer bodies into the log; gives every record's status afterwards."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     applied = apply_answers(tables, step, handshake.of_kind(tables.ack_batches, handshake.ANSWER))
     winners = applied.select(
         "record_id",
@@ -146,9 +158,9 @@ def apply_handshake_answers(spark: SparkSession, folder: str, out: str | None =
     return statuses.join(winners, "record_id", "left").fillna({"changed": False})
 
 
-def sync_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def sync_round_trip(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Run one round of export, import and handshake; gives where every record then stands."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     done = run_round_trip(tables, step, Quota(), AS_OF)
     code, yes = tables.catalog.code_of("status_id"), F.lit(True)
     inbox = state.current_inbox(tables, step.store)
@@ -164,27 +176,122 @@ def sync_round_trip(spark: SparkSession, folder: str, out: str | None = None) ->
     )
 
 
-def sync_until_settled(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def sync_until_settled(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Replicate and resend until nothing is left to do; gives the fate of every open record."""
-    tables, step = open_job(spark, folder, out)
+    tables, step = open_job(spark, source, out)
     code = tables.catalog.code_of("status_id").alias("final_code")
     return run_catch_up(tables, step).select("record_id", code, "claim_round", "at_receiver")
 
 
-def requeue_lost_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def resend_handshake_cycle(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    company_id: int | None = None,
+) -> DataFrame:
+    """Have lost records made ready, then export; gives each record that either job touched."""
+    tables, step = open_job(spark, source, out)
+    answers, claim = run_resend(tables, step, Quota(batch_size, company_id), AS_OF)
+    record = ["record_id", "company_id"]
+    both = answers.select(*record, "at_receiver").join(claim.drop("status_id"), record, "full")
+    return both.join(step.store.merged("status_changes", ["record_id"]), "record_id").select(
+        *record,
+        F.isnotnull("at_receiver").alias("answered"),
+        F.col("at_receiver").eqNullSafe(False).alias("lost"),
+        F.isnotnull("superseded").alias("claimed"),
+        "pos",
+        tables.catalog.code_of("status_id").alias("final_code"),
+    )
+
+
+def repair_replica(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Resend the newest version of each row on which the receiver is behind; gives the outcomes."""
+    return run_repair(*open_job(spark, source, out), AS_OF)
+
+
+def maintain_and_sync(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    now: datetime = AS_OF,
+    retention: timedelta = maintenance.DEFAULT_RETENTION,
+) -> DataFrame:
+    """Run the daily housekeeping and a round; gives where every record then stands."""
+    tables, step = open_job(spark, source, out)
+    missing, done = run_daily(tables, step, now, retention)
+    after = state.current_tables(tables, step.store)
+    code, yes = after.catalog.code_of("status_id"), F.lit(True)
+    places = {"live": done.last_step.read("change_log"), "archive": state.archived(step.store)}
+    facts = [
+        *(
+            records.select("record_id", F.lit(place).alias("place"), code.alias("sender_code"))
+            for place, records in places.items()
+        ),
+        after.inbox.select("record_id", code.alias("receiver_code"), yes.alias("at_receiver")),
+        missing.where(~F.col("in_flight")).select("record_id", yes.alias("requeued")),
+        export.compact_batch(done.claim).select("record_id", yes.alias("shipped")),
+    ]
+    by_record = union_all(facts).groupBy("record_id")
+    return by_record.agg(
+        *(F.max(name).alias(name) for name in ("place", "sender_code", "receiver_code")),
+        *((F.count(name) > 0).alias(name) for name in ("requeued", "shipped", "at_receiver")),
+    )
+
+
+def multi_sender_sync(
+    spark: SparkSession, source: Source, out: str | None = None, n_senders: int = 3
+) -> DataFrame:
+    """Replicate from independent senders, who divide the companies; gives each shipped record."""
+    tables, step = open_job(spark, source, out)
+    landing = Store(spark, f"{step.store.root}/landing")
+    owned = scope_to_company(tables.change_log, tables.branches)
+
+    def party(number: int, step_number: int) -> tuple[Tables, Step, Store, str]:
+        own_log = owned.where(F.pmod("company_id", F.lit(n_senders)) == number)
+        own_step = Store(spark, f"{step.store.root}/senders/{number}").step(step_number)
+        own_tables = tables.replace(change_log=own_log.select(*RECORD_COLUMNS))
+        return own_tables, own_step, landing, str(number)
+
+    numbers = range(n_senders)
+    concurrently(spark, *(partial(senders.send_backlog, *party(n, 0), AS_OF) for n in numbers))
+    added = senders.serve_senders(tables, step, landing, AS_OF)
+    closing = [party(number, 2) for number in numbers]
+    concurrently(spark, *(partial(senders.collect_replies, *one) for one in closing))
+
+    stores = [own_step.store for _, own_step, _, _ in closing]
+    bodies = wire.with_body_hash(union_all(store.latest("change_bodies") for store in stores))
+    shipped = export.compact_batch(wire.manifest_rows(bodies)).select("record_id", "body_hash")
+    logs = union_all(store.latest("change_log") for store in stores)
+    return (
+        shipped.join(wire.with_body_hash(landed(landing, "change_batches")), "body_hash")
+        .join(logs, "record_id")
+        .join(added.select("record_id", F.lit(True).alias("is_new")), "record_id", "left")
+        .select(
+            "record_id",
+            F.col("sender").cast("int").alias("sender_no"),
+            F.col("batch_id").alias("delivery_no"),
+            F.isnotnull("is_new").alias("is_new"),
+            tables.catalog.code_of("status_id").alias("sender_code"),
+            audit.import_run_id().alias("run_id"),
+        )
+    )
+
+
+def requeue_lost_records(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Make lost records ready to send again; gives all missing ones, lost or still in flight."""
-    return maintenance.requeue_lost(*open_job(spark, folder, out))
+    return maintenance.requeue_lost(*open_job(spark, source, out))
 
 
 def archive_settled_changes(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     out: str | None = None,
     now: datetime = AS_OF,
     retention: timedelta = maintenance.DEFAULT_RETENTION,
 ) -> DataFrame:
     """Archive old, settled records; gives where each record is found afterwards."""
-    archive, live = maintenance.archive_settled(*open_job(spark, folder, out), now, retention)
+    archive, live = maintenance.archive_settled(*open_job(spark, source, out), now, retention)
     return union_all(
         [
             archive.select("record_id", F.lit("archive").alias("destination"), "archive_day"),
@@ -193,6 +300,6 @@ def archive_settled_changes(
     )
 
 
-def merge_current_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def merge_current_rows(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Upsert newly received changes into the newest version of each business row."""
-    return maintenance.merge_received(*open_job(spark, folder, out))
+    return maintenance.merge_received(*open_job(spark, source, out))

@@ -1,5 +1,6 @@
 -- The faults and verdict of each delivery, and the records of the accepted ones.
 bodies AS (SELECT DISTINCT batch_id, body FROM change_batches),
+body_hashes AS (SELECT batch_id, coalesce(md5(body), '') AS body_hash FROM bodies),
 {{body_elements}},
 texts AS (
     SELECT batch_id, pos,

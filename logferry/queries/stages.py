@@ -15,125 +15,129 @@ from logferry.operators.selection import AGE_ORDER, Quota
 from logferry.operators.statuses import set_statuses
 from logferry.queries.common import AS_OF
 from logferry.schema import RECORD_FIELDS
-from logferry.sources.tables import Tables
+from logferry.sources.tables import Source, Tables
 
 
-def resolve_status(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_status(spark: SparkSession, source: Source) -> DataFrame:
     """Every record's status guid with the code that it stands for."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     code = tables.catalog.code_of("status_id").alias("status_code")
     return tables.change_log.select("record_id", "status_id", code)
 
 
-def filter_by_status(spark: SparkSession, folder: str, status: Status = Status.READY) -> DataFrame:
+def filter_by_status(
+    spark: SparkSession, source: Source, status: Status = Status.READY
+) -> DataFrame:
     """The records at one status; by default, all that wait to be sent."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     return selection.filter_by_status(tables.change_log, tables.catalog, status)
 
 
-def scope_to_company(spark: SparkSession, folder: str, company_id: int | None = None) -> DataFrame:
+def scope_to_company(
+    spark: SparkSession, source: Source, company_id: int | None = None
+) -> DataFrame:
     """The records that can be exported at all, each with its company."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     scoped = selection.scope_to_company(tables.change_log, tables.branches, company_id)
     return scoped.select("record_id", "branch_id", "company_id")
 
 
-def sync_interfaces(spark: SparkSession, folder: str) -> DataFrame:
+def sync_interfaces(spark: SparkSession, source: Source) -> DataFrame:
     """The interfaces on which replication runs are booked."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     return audit.sync_interfaces(tables.interfaces, tables.catalog)
 
 
-def oldest_ready(spark: SparkSession, folder: str) -> DataFrame:
+def oldest_ready(spark: SparkSession, source: Source) -> DataFrame:
     """The records that the next export will claim."""
-    batch = _next_batch(Tables.from_folder(spark, folder))
+    batch = _next_batch(Tables.of(spark, source))
     return batch.select("company_id", *AGE_ORDER)
 
 
-def sequence_order(spark: SparkSession, folder: str) -> DataFrame:
+def sequence_order(spark: SparkSession, source: Source) -> DataFrame:
     """The next claim in the order of delivery, before compaction."""
-    placed = selection.sequence_order(_next_batch(Tables.from_folder(spark, folder)))
+    placed = selection.sequence_order(_next_batch(Tables.of(spark, source)))
     return placed.select("company_id", "pos", "record_id", "origin_seq")
 
 
-def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The business rows of which the next claim holds several versions."""
-    return export.duplicate_keys(_next_batch(Tables.from_folder(spark, folder))).drop("batch_no")
+    return export.duplicate_keys(_next_batch(Tables.of(spark, source))).drop("batch_no")
 
 
-def find_superseded(spark: SparkSession, folder: str) -> DataFrame:
+def find_superseded(spark: SparkSession, source: Source) -> DataFrame:
     """The versions that the next export will retire instead of shipping."""
-    checked = export.find_superseded(_next_batch(Tables.from_folder(spark, folder)))
+    checked = export.find_superseded(_next_batch(Tables.of(spark, source)))
     return checked.where("superseded").select(
         "record_id", "company_id", "table_id", "primary_key", "origin_seq"
     )
 
 
-def claim_batch(spark: SparkSession, folder: str) -> DataFrame:
+def claim_batch(spark: SparkSession, source: Source) -> DataFrame:
     """Every record's status after the next export: unconfirmed, retired, or as it was."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     claim = export.find_superseded(_next_batch(tables))
     changes = claim.withColumn("status_id", export.next_status(tables.catalog))
     return set_statuses(tables.change_log, changes).select("record_id", "status_id")
 
 
-def encode_batches(spark: SparkSession, folder: str) -> DataFrame:
+def encode_batches(spark: SparkSession, source: Source) -> DataFrame:
     """The JSON body that each company will send next."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     claim = export.claim_records(tables.change_log, tables.branches, tables.catalog, Quota())
     return export.encode_records(export.compact_batch(claim)).drop("batch_no")
 
 
-def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
+def validate_batches(spark: SparkSession, source: Source) -> DataFrame:
     """The verdict on every waiting delivery, with its numbers of elements and of faults."""
-    validated = _deliveries(Tables.from_folder(spark, folder))
-    sizes = (F.size(name).alias(f"n_{name}") for name in ("elements", "faults"))
-    return validated.select("batch_id", "verdict", *sizes).distinct()
+    validated = _deliveries(Tables.of(spark, source))
+    n_faults = F.size("faults").alias("n_faults")
+    return validated.select("batch_id", "verdict", "n_elements", n_faults).distinct()
 
 
-def reject_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
+def reject_failed_batches(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries that the import will refuse whole, each with its reason."""
-    refused = wire.rejected_batches(_deliveries(Tables.from_folder(spark, folder)))
+    refused = wire.rejected_batches(_deliveries(Tables.of(spark, source)))
     return refused.select("batch_id", "verdict", "reason", "body").dropDuplicates(["batch_id"])
 
 
-def drop_nil_ids(spark: SparkSession, folder: str) -> DataFrame:
+def drop_nil_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered elements that name a record."""
-    kept = wire.kept_elements(_deliveries(Tables.from_folder(spark, folder)))
+    kept = wire.kept_elements(_deliveries(Tables.of(spark, source)))
     return kept.select("batch_id", "pos", "record_id").distinct()
 
 
-def normalize_optional_ids(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_optional_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The secondary branch and the source station of each delivered record, null for none."""
-    kept = wire.kept_elements(_deliveries(Tables.from_folder(spark, folder)))
+    kept = wire.kept_elements(_deliveries(Tables.of(spark, source)))
     normalized = ingest.normalize_optional_ids(kept)
     return normalized.select("batch_id", "pos", "record_id", *ingest.OPTIONAL_IDS).distinct()
 
 
-def new_records(spark: SparkSession, folder: str) -> DataFrame:
+def new_records(spark: SparkSession, source: Source) -> DataFrame:
     """For each record that the import will add, the delivered copy that it will take."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     unseen = ingest.new_records(wire.kept_elements(_deliveries(tables)), tables.inbox)
     return unseen.select("record_id", "batch_id", "pos")
 
 
-def import_run_log(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def import_run_log(spark: SparkSession, source: Source, now: datetime = AS_OF) -> DataFrame:
     """The run rows that the import will write."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     interface_id = audit.import_interface(tables.interfaces, tables.catalog)
     outcomes = ingest.batch_outcomes(_deliveries(tables), interface_id).distinct()
     return audit.import_run_log(outcomes, tables.catalog, now)
 
 
-def probe_throughput(spark: SparkSession, folder: str) -> DataFrame:
+def probe_throughput(spark: SparkSession, source: Source) -> DataFrame:
     """The speed that each probe measured, or -1 if it failed."""
-    probes = links.distinct_probes(Tables.from_folder(spark, folder).link_probes)
+    probes = links.distinct_probes(Tables.of(spark, source).link_probes)
     return probes.fillna({"mbps": UNSET})
 
 
-def transmission_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def transmission_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The success rate of each attempted transmission, and its time per record that arrived."""
-    events = links.transmission_events(Tables.from_folder(spark, folder).link_transmissions)
+    events = links.transmission_events(Tables.of(spark, source).link_transmissions)
     return events.dropna(subset="success_rate").drop("kind").distinct()
 
 

@@ -10,16 +10,16 @@ from logferry.operators.links import STATE_COLUMNS
 from logferry.operators.wire import manifest_rows
 from logferry.plans import state
 from logferry.schema import BUSINESS_ROW
-from logferry.sources.tables import Tables
+from logferry.sources.tables import Source, Tables
 from logferry.streaming import links, monitors, replication, service
-from logferry.streaming.backfill import backfill, in_order, scattered
+from logferry.streaming.backfill import N_ARRIVALS, backfill, in_order, resume, scattered
 
 _TELEMETRY = ["link_probes", "link_transmissions"]
 
 
-def stream_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_export(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Ship changes as they arrive; gives each claimed record's arrival, batch and fate."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(replication.start_export, tables=tables)
     store = backfill(tables, ["change_log"], scattered("record_id"), start, out)
     return manifest_rows(store.appended("change_bodies")).select(
@@ -31,18 +31,18 @@ def stream_export(spark: SparkSession, folder: str, out: str | None = None) -> D
     )
 
 
-def stream_import(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_import(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Import deliveries as they arrive; gives the records that were added to the inbox."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(replication.start_import, tables=tables)
     arrivals = in_order(tables.change_batches, "batch_id")
     store = backfill(tables, ["change_batches"], arrivals, start, out)
     return store.appended("inbox").where(F.col("step") != state.OPENING_STEP).drop("step")
 
 
-def stream_handshake(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_handshake(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Answer questions as they arrive; gives each answered record's status before and after."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(replication.start_handshake, tables=tables)
     store = backfill(tables, ["ack_batches"], scattered("batch_id"), start, out)
     answers = manifest_rows(store.appended("answer_bodies"))
@@ -52,58 +52,69 @@ def stream_handshake(spark: SparkSession, folder: str, out: str | None = None) -
     return before.join(after, "record_id").join(asked, "record_id")
 
 
-def stream_apply_answers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_apply_answers(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Apply answers as they arrive, in any order; gives each answered record's winning answer."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(replication.start_apply_answers, tables=tables)
     store = backfill(tables, ["ack_batches"], scattered("batch_id"), start, out)
     winners = store.merged("applied_answers", ["record_id"])
     return winners.select("record_id", "status_id", "batch_id")
 
 
-def stream_current_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_current_rows(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Keep each business row's newest version current; gives the rows that aren't deleted."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(replication.start_current_rows, tables=tables)
     store = backfill(tables, ["inbox"], scattered("record_id"), start, out)
     return store.merged("current_rows", BUSINESS_ROW).where(~F.col("deleted")).drop("deleted")
 
 
-def stream_link_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_link_state(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Keep each link's controller state current; gives the state after all telemetry."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     arrivals = in_order(tables.link_probes, "seq")
     store = backfill(tables, _TELEMETRY, arrivals, links.start_link_states, out)
     return store.latest("link_states").select("link_id", *STATE_COLUMNS, "last_seq")
 
 
-def stream_link_down_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_link_down_alerts(
+    spark: SparkSession, source: Source, out: str | None = None
+) -> DataFrame:
     """Alert when a link fails three probes in a row and when it recovers; gives all alerts."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     arrivals = in_order(tables.link_probes, "seq")
     store = backfill(tables, ["link_probes"], arrivals, links.start_link_alerts, out)
     return store.appended("link_alerts").drop("step")
 
 
-def stream_delivery_watch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_delivery_watch(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Match exports with imports as audit rows arrive; gives every export's final outcome."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(monitors.start_delivery_watch, tables=tables)
     store = backfill(tables, ["record_audit"], scattered("audit_id"), start, out)
     return store.merged("delivery_outcomes", ["audit_id"])
 
 
-def stream_run_health(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_run_health(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Count synchronization runs as they arrive; gives the counts per company and hour."""
-    tables = Tables.from_folder(spark, folder)
+    tables = Tables.of(spark, source)
     start = partial(monitors.start_run_health, tables=tables)
     store = backfill(tables, ["run_log"], scattered("run_id"), start, out)
     return store.merged("run_health", monitors.HEALTH_KEY)
 
 
-def stream_adaptive_sync(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Run the whole service on the recorded telemetry; gives what each company did per cycle."""
-    tables = Tables.from_folder(spark, folder)
+def stream_adaptive_sync(
+    spark: SparkSession, source: Source, out: str | None = None, n_arrivals: int = N_ARRIVALS
+) -> DataFrame:
+    """Run the whole service until no open link has anything left; gives each company's cycles.
+
+    The recorded telemetry comes in `n_arrivals` parts, one per cycle. The links don't change after
+    that, so all remaining cycles are run in one pass.
+    """
+    tables = Tables.of(spark, source)
     start = partial(service.start_service, tables=tables)
-    store = backfill(tables, _TELEMETRY, in_order(tables.link_probes, "seq"), start, out)
-    return store.appended("cycles").withColumnRenamed("step", "cycle_no")
+    arrivals = in_order(tables.link_probes, "seq", n_arrivals)
+    store = backfill(tables, _TELEMETRY, arrivals, start, out)
+    resume(store, _TELEMETRY, partial(start, catch_up=True))
+    cycles = store.appended("cycles").withColumn("cycle_no", F.col("step") + F.col("batch_no"))
+    return cycles.drop("step", "batch_no")

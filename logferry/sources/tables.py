@@ -51,6 +51,10 @@ class Tables:
 
         return cls(spark, read)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Tables:
+        return source if isinstance(source, Tables) else cls.from_folder(spark, source)
+
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, with some of them swapped for the given DataFrames."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self.read(name))
@@ -58,3 +62,7 @@ class Tables:
     @cached_property
     def catalog(self) -> Catalog:
         return Catalog.read(self.code_catalog)
+
+
+# What a query runs on: a folder of Parquet tables, or tables from anywhere else.
+Source = str | Tables

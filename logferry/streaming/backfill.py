@@ -43,6 +43,11 @@ def backfill(
     landing = Store(spark, f"{store.root}/landing")
     for number, arrival in enumerate(arrivals):
         landing.step(number).write_all({feed: tables.read(feed).where(arrival) for feed in feeds})
-        streams = (read_arrivals(spark, feed, f"{landing.root}/{feed}") for feed in feeds)
-        start(*streams, store).awaitTermination()
+        resume(store, feeds, start)
     return store
+
+
+def resume(store: Store, feeds: list[str], start: Callable[..., StreamingQuery]) -> None:
+    """Run a backfilled stream from its checkpoint until it has caught up."""
+    streams = (read_arrivals(store.spark, feed, f"{store.root}/landing/{feed}") for feed in feeds)
+    start(*streams, store).awaitTermination()

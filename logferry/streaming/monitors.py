@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logferry.codes import Status
-from logferry.operators.joins import join_aggregate
+from logferry.operators.joins import join_lookup
 from logferry.operators.selection import filter_by_status
 from logferry.reports.deliveries import match_exports
 from logferry.reports.runs import hourly_health
@@ -37,9 +37,10 @@ def start_delivery_watch(
         rows = step.write("watched_rows", arrival)
         earlier = step.past.appended("watched_rows")
         if earlier is not None:
-            named = rows.select("record_id").distinct()
-            rows = rows.unionByName(join_aggregate(earlier.drop("step"), named, "record_id"))
+            known, named = earlier.drop("step"), rows.select("record_id").distinct()
+            rows = rows.unionByName(join_lookup(known, named, "record_id", salt_by="audit_id"))
         step.upsert("delivery_outcomes", match_exports(rows, catalog), ["audit_id"])
+        step.pack_if_due("watched_rows")
 
     watched = filter_by_status(audit_rows, catalog, Status.READY, Status.TO_PROCESS)
     narrow = watched.select("audit_id", "record_id", "status_id", "created_at")

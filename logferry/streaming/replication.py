@@ -13,9 +13,10 @@ from logferry.plans.export import run_export
 from logferry.plans.handshake import answer_questions, apply_answers
 from logferry.plans.ingest import run_import
 from logferry.schema import BUSINESS_ROW
+from logferry.sources.scratch import materialize
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
-from logferry.streaming.runner import start_steps, start_upserts
+from logferry.streaming.runner import start_steps
 
 
 def start_export(
@@ -81,7 +82,15 @@ def start_current_rows(
 ) -> StreamingQuery:
     """Upsert `current_rows` with the newest version of each business row that an arrival touches.
 
-    Tombstones stay in Spark's state, so an older version that comes late revives nothing.
+    The stored table is the only state, and only its keys and version numbers are read. Tombstones
+    stay in it, so an older version that comes late revives nothing.
     """
-    newest = versions.newest_versions(records, tables.branches)
-    return start_upserts(newest, store, "current_rows", BUSINESS_ROW, every)
+
+    def merge(arrival: DataFrame, step: Step) -> None:
+        newest = materialize(versions.newest_versions(arrival, tables.branches), "versions")
+        held = step.past.merged("current_rows", BUSINESS_ROW)
+        if held is not None:
+            newest = versions.newer_than(newest, held)
+        step.upsert("current_rows", newest, BUSINESS_ROW)
+
+    return start_steps(records, store, merge, every)

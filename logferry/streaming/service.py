@@ -1,5 +1,6 @@
-"""The whole running service: telemetry steers a replication round at every trigger."""
+"""The whole running service: a clock drives export and handshake, and telemetry steers them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from logferry.codes import Status
 from logferry.frames import union_all
 from logferry.operators import links
-from logferry.operators.selection import Quota, scope_to_company
+from logferry.operators.selection import BATCH, Quota
+from logferry.plans import state
+from logferry.plans.export import run_export
 from logferry.plans.handshake import run_handshake
 from logferry.plans.links import update_link_states
-from logferry.plans.round_trip import STEPS_PER_ROUND, Round, run_round_trip
+from logferry.plans.round_trip import STEPS_PER_ROUND, import_shipped
 from logferry.policy import DEPLOYED_POLICY, Policy
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
@@ -27,42 +30,60 @@ def start_service(
     policy: Policy = DEPLOYED_POLICY,
     missing: Status = Status.TO_PROCESS,
     every: str | None = None,
+    export_ticks: int = 1,
+    handshake_ticks: int = 1,
+    catch_up: bool = False,
 ) -> StreamingQuery:
-    """For each arrival of telemetry, update the links, then export, import and confirm.
+    """At every tick of the clock, take in new telemetry if there is any, and run what is due.
 
-    A cycle stores only what it changed: `current_log` and `current_inbox` give the two sides, and
-    `cycles` tells what each company did. No cycle runs while no link reports at all.
+    The clock ticks at the interval `every`, or else just once. Export and import are due every
+    `export_ticks` ticks, and the handshake every `handshake_ticks`. With `catch_up`, a tick does at
+    once what all further ticks would do if the links stayed as they are.
 
-    In production, start it with `every="1 minute"` under `keep_running`, which resumes a failed
-    cycle where it broke off.
+    A cycle stores only what it changed: `current_log` and `current_inbox` give the two sides, and
+    `cycles` tells what each company did, per `batch_no`. In production, start the service with
+    `every="1 minute"` under `keep_running`, which resumes a failed cycle where it broke off.
     """
+    if min(export_ticks, handshake_ticks) < 1:
+        raise ValueError("An interval must be at least one tick")
+
+    def cycle(events: DataFrame, tick: Step) -> None:
+        step = store.step(tick.number * STEPS_PER_ROUND)
+        current = state.with_current_catalog(tables, step.past)
+        states = update_link_states(step, events.where(F.isnull("tick")).drop("tick"), policy)
+        quota = replace(links.adaptive_quota(states, policy), drain=catch_up)
+        stages = [quota.limits.withColumn("batch_no", F.lit(0).cast("bigint"))]
+        if catch_up or tick.number % export_ticks == 0:
+            stages.append(_ship(current, step, quota))
+        if catch_up or tick.number % handshake_ticks == 0:
+            answered = run_handshake(current, step.next.next, quota, missing, write_log=False)
+            stages.append(answered.select(*BATCH, "batch_size", "at_receiver"))
+        tick.write("cycles", _activity(union_all(stages)))
+
+    clock = probes.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    ticks = clock.option("numPartitions", 1).load().select(F.col("value").alias("tick"))
+    events = union_all([links.telemetry(probes, transmissions), ticks])
+    return start_steps(events, store, cycle, every)
 
-    def cycle(events: DataFrame, trigger: Step) -> None:
-        step = store.step(trigger.number * STEPS_PER_ROUND)
-        quota = links.adaptive_quota(update_link_states(step, events, policy), policy)
-        done = run_round_trip(
-            tables, step, quota, datetime.now(), missing, write_log=False, handshake=run_handshake
-        )
-        trigger.write("cycles", _activity(tables, quota, done, missing))
 
-    return start_steps(links.telemetry(probes, transmissions), store, cycle, every)
+def _ship(tables: Tables, step: Step, quota: Quota) -> DataFrame:
+    """Export and import; gives the claimed records with whether each was `imported`."""
+    now = datetime.now()
+    claim = run_export(tables, step, quota, now, write_log=False)
+    added = import_shipped(tables, step, now).select("record_id", F.lit(True).alias("imported"))
+    fates = claim.join(added, "record_id", "left")
+    return fates.select(*BATCH, "batch_size", "superseded", "imported")
 
 
-def _activity(tables: Tables, quota: Quota, done: Round, missing: Status) -> DataFrame:
-    """One row per company with a link: its limit, and its records at each stage of a round."""
-    is_missing = tables.catalog.matches("status_id", missing)
-    stages = [
-        quota.limits,
-        done.claim.select("company_id", "superseded"),
-        scope_to_company(done.imported, tables.branches).select("company_id", "batch_id"),
-        done.answered.select("company_id", is_missing.alias("missing")),
-    ]
-    by_company = union_all(stages).groupBy("company_id")
-    return by_company.agg(
+def _activity(records: DataFrame) -> DataFrame:
+    """One row per batch, and at least one per link: its limit, and its records at each stage."""
+    unknown = {"superseded", "imported", "at_receiver"} - set(records.columns)
+    filled = records.withColumns(dict.fromkeys(unknown, F.lit(None).cast("boolean")))
+    return filled.groupBy(*BATCH).agg(
         F.max("batch_size").alias("batch_size"),
         F.count("superseded").alias("n_claimed"),
         F.count_if(~F.col("superseded")).alias("n_shipped"),
-        F.count("batch_id").alias("n_imported"),
-        F.count_if(~F.col("missing")).alias("n_confirmed"),
-        F.count_if("missing").alias("n_missing"),
+        F.count("imported").alias("n_imported"),
+        F.count_if("at_receiver").alias("n_confirmed"),
+        F.count_if(~F.col("at_receiver")).alias("n_missing"),
     )

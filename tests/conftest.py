@@ -42,6 +42,8 @@ def sliced(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

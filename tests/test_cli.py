@@ -2,9 +2,11 @@ import json
 
 import pytest
 
-from logferry import Status, Store
+from logferry import Status, Store, Tables
 from logferry.cli import main
-from tests.building import probe, record, statuses, values, write_tables
+from logferry.plans.state import current_tables
+from logferry.reports import backlog
+from tests.building import minute, probe, record, statuses, values, write_tables
 
 
 @pytest.fixture
@@ -64,3 +66,12 @@ def test_a_query_is_written_to_a_folder(spark, folder, tmp_path):
     out = str(tmp_path / "out")
     main(["query", "--name", "backlog_aging", "--tables", folder, "--out", out])
     assert values(spark.read.parquet(out), "company_id", "n_ready") == [(1, 3), (2, 1), (3, 0)]
+
+
+def test_a_query_sees_what_the_stores_jobs_have_done(spark, folder, store, tmp_path):
+    out, where = str(tmp_path / "out"), ["--tables", folder, "--store", store.root]
+    main(["export", *where, "--step", "0", "--batch-size", "2"])
+    main(["query", "--name", "backlog_aging", *where, "--now", "2024-01-10T00:10", "--out", out])
+    expected = backlog.aging(current_tables(Tables.of(spark, folder), store), minute(10))
+    assert values(spark.read.parquet(out), "company_id", "*") == values(expected, "company_id", "*")
+    assert values(expected, "company_id", "n_ready") == [(1, 1), (2, 0), (3, 0)]

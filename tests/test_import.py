@@ -81,11 +81,16 @@ def test_a_later_step_audits_replays_but_skips_deliveries_it_has_seen(make_table
     assert values(store.appended("record_audit"), "record_id") == [guid(1), guid(1), guid(2)]
 
 
-def test_a_new_delivery_under_a_used_number_is_not_lost(make_tables, store):
-    for number in (1, 2):
-        tables = make_tables(change_batches=[delivery(7, [record(number)])])
+@pytest.mark.parametrize("steps", [[[1], [2]], [[1, 2, 2]]])
+def test_a_new_delivery_under_a_used_number_is_a_run_of_its_own(make_tables, store, steps):
+    for number, landed in enumerate(steps):
+        tables = make_tables(change_batches=[delivery(7, [record(n)]) for n in landed])
         run_import(tables, store.step(number), tables.change_batches, NOW)
     assert list(statuses(store.appended("inbox"))) == [1, 2]
+    assert values(store.appended("import_results"), "n_new") == [1, 1]
+    audit, run_ids = store.appended("record_audit"), values(store.appended("run_log"), "run_id")
+    assert values(audit, "run_id") == run_ids
+    assert len(set(run_ids)) == len(set(values(audit, "audit_id"))) == 2
 
 
 def test_a_json_dump_is_loaded_once_with_bad_lines_set_aside(store, tmp_path):

@@ -3,8 +3,11 @@ from pyspark.sql import functions as F
 
 from logferry import Quota, Status, Store, Tables
 from logferry.operators import joins
+from logferry.operators.handshake import reconcile_status
+from logferry.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from logferry.plans.round_trip import run_round_trip
 from logferry.plans.state import current_inbox, current_log
+from logferry.sources.catalog import Catalog
 from tests.building import NOW, held, record, statuses, values, write_tables
 
 
@@ -37,6 +40,36 @@ def test_a_hot_key_is_split_even_against_an_aggregate(unbroadcast, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_lookup_splits_a_key_with_a_third_of_the_rows(unbroadcast):
+    unbroadcast.conf.set("spark.sql.adaptive.enabled", "false")
+    unbroadcast.conf.set(joins.BROADCAST_BYTES_SETTING, "0")
+    unbroadcast.conf.set(SLICE_ROWS_SETTING, "50")
+    record_id = "string(nullif(id % 3 * id, 1)) AS record_id"
+    rows = unbroadcast.range(3000).selectExpr("id AS pos", record_id)
+    inbox = unbroadcast.range(1000).selectExpr("string(id) AS record_id", "'held' AS status_id")
+    answers = reconcile_status(rows, inbox, Catalog([])).withColumn("task", F.spark_partition_id())
+    found = answers.collect()
+    assert sorted(row.pos for row in found) == list(range(3000))
+    assert all(row.at_receiver == (int(row.record_id or 1000) < 1000) for row in found)
+    assert len({row.task for row in found if row.record_id == "0"}) > 4
+
+
+def test_splitting_by_keys_misses_none_and_lets_few_others_through(unbroadcast):
+    table, wanted = unbroadcast.range(200_000), unbroadcast.range(100_000)
+    likely, others = joins.split_by_keys(table, wanted, "id")
+    assert 100_000 <= likely.count() < 100_100 and likely.count() + others.count() == 200_000
+    assert others.agg(F.min("id")).first()[0] >= 100_000
+
+
+def test_a_large_limit_sends_only_the_needed_slices_into_one_task(unbroadcast, monkeypatch):
+    unbroadcast.conf.set(SLICE_ROWS_SETTING, "1024")
+    groups = OrderedGroups.of(unbroadcast.range(100_000).withColumn("g", F.lit(1)), ["g"], ["id"])
+    assert values(groups.head(5000, "place"), "id", "place") == [(n, n) for n in range(5000)]
+    # With a rank that is always 1, all that enters the window comes out of it.
+    monkeypatch.setattr(F, "row_number", lambda: F.min(F.lit(1)))
+    assert 5000 <= groups.head(5000, "place").count() < 8000
+
+
 def test_a_table_is_narrowed_only_by_few_enough_ids(unbroadcast):
     large = unbroadcast.range(joins.DEFAULT_BROADCAST_BYTES // 4)
     assert values(joins.narrow_to(large, unbroadcast.range(-1, 2), "id"), "id") == [0, 1]

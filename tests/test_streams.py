@@ -1,6 +1,7 @@
 """What only streams can get wrong: repeats across arrivals, late rows, stops and restarts."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from logferry.queries.streams import stream_adaptive_sync, stream_export
 from logferry.schema import BUSINESS_ROW
 from logferry.streaming import links, monitors, replication
 from logferry.streaming.runner import keep_running, read_arrivals, start_steps
+from logferry.streaming.service import start_service
 from tests import naive
 from tests.building import (
     branch,
@@ -105,6 +107,7 @@ def test_a_late_version_does_not_revive_a_deleted_row(make_tables, store, arrive
     arrive(start, inbox=[held(4, primary_key="a"), held(2, primary_key="b")])
     current = store.merged("current_rows", BUSINESS_ROW)
     assert values(current, "row_key", "origin_seq", "deleted") == [("a", 5, True), ("b", 2, False)]
+    assert not Path(store.root, "checkpoint", "state").exists()
 
 
 def test_counts_survive_a_stop_right_after_publishing(make_tables, store, arrive, monkeypatch):
@@ -189,9 +192,32 @@ def test_the_service_follows_each_links_state_from_cycle_to_cycle(spark, tmp_pat
         (0, 2, 0, 0, 0, 0),
         (1, 1, 26, 26, 26, 0),
         (1, 2, 20, 20, 20, 0),
+        (2, 1, 26, 14, 15, 0),
+        (2, 2, 20, 20, 20, 0),
+        (3, 2, 20, 20, 20, 0),
     ]
 
 
+def test_the_clock_drives_the_service_and_a_failed_cycle_resumes(
+    spark, make_tables, store, tmp_path, stop_at
+):
+    tables = make_tables(change_log=[record(n) for n in range(50)])
+    feeds = {"link_probes": [probe(1, 1)], "link_transmissions": []}
+    streams = [read_arrivals(spark, n, land(tmp_path / n, n, rows)) for n, rows in feeds.items()]
+    start = partial(start_service, *streams, store, tables, every="1 second", handshake_ticks=2)
+    with stop_at("received_changes"):
+        start().awaitTermination()
+    query = start()
+    try:
+        while not store.step(2).wrote("cycles"):
+            assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+    cycles = store.step(3).past.appended("cycles")
+    done = values(cycles, "step", "n_shipped", "n_imported", "n_confirmed")
+    assert done == [(0, 20, 20, 20), (1, 20, 20, 0), (2, 10, 10, 20)]
+
+
 @pytest.mark.parametrize("n_failures", [2, 3])
 def test_a_failing_stream_is_retried_a_limited_number_of_times(spark, store, tmp_path, n_failures):
     attempts = []

@@ -48,6 +48,8 @@ VERDICTS = [
     ('[{"PrimaryKey": "\\x"}]', "invalid"),
     ("[{}] // note", "invalid"),
     ("\ufeff[]", "invalid"),
+    ("[{1.5: 2}]", "invalid"),
+    ('[{"Unknown": "open\\1.5}]', "invalid"),
 ]
 
 BAD = object()
@@ -128,6 +130,25 @@ def test_conversion(validated, name, value, expected):
         assert batch["elements"][1][name] == expected
 
 
+def test_numbers_keep_their_digits_and_long_or_deep_values_are_accepted(make_tables):
+    long_key, deep = "k\\n" * 30_000 + "PrimaryKey", "[" * 5000 + "9" * 1100 + "]" * 5000
+    sent = [
+        *("1.10", "1e400", "-0", "12345678901234567890.123456789", "9" * 1100),
+        '{"amount":19.990000000000000001,"note":"1.10 \\" 2.0","list":[1E+2,-0.0]}',
+        "[" * 1000 + "]" * 1000,
+        f'{{"{long_key}":1.0}}',
+    ]
+    bodies = [f'[{{"{long_key}" : {deep}, "DataRecord": {value} }}]' for value in sent]
+    bodies += [f'{{"DataRecord":{value}}}' for value in sent] + ["[{}, 1.5, {}]", "[1.5"]
+    tables = make_tables(change_batches=[delivery(n, body) for n, body in enumerate(bodies)])
+    validated = wire.validate_batches(tables.change_batches, RECORD_FIELDS)
+    checked = rows_of(validated.orderBy("batch_id"))
+    found = [(e["payload"], e["primary_key"]) for batch in checked for e in batch["elements"]]
+    assert found == [(value, None) for value in sent * 2]
+    refused = [(batch["verdict"], batch["n_elements"]) for batch in checked[-2:]]
+    assert refused == [("failed", 3), ("invalid", 0)]
+
+
 def test_verdicts_agree_with_a_strict_parser(validated):
     def verdict(body: str) -> str:
         try:
