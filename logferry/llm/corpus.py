@@ -54,7 +54,8 @@ def one_per_key(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return single
     by_content = [F.xxhash64(F.col("doc").cast("string"))]
-    return single.unionByName(first_per_key(join_lookup(rows, repeated, "key"), ["key"], by_content))
+    firsts = first_per_key(join_lookup(rows, repeated, "key"), ["key"], by_content)
+    return single.unionByName(firsts)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def find_leaks(
     lot = F.pmod(F.xxhash64("item"), F.lit(items.count() // _ITEMS_PER_ROW + 1)).alias("lot")
     filled = join_lookup(materialize(pairs, "pairs"), contents, "item").groupBy("key", lot)
     suspects = materialize(filled.agg(F.collect_list("content").alias("items")), "suspects")
-    texts = join_lookup(keyed_texts(docs), materialize(suspects.select("key").distinct(), "keys"), "key")
+    suspect_keys = materialize(suspects.select("key").distinct(), "keys")
+    texts = join_lookup(keyed_texts(docs), suspect_keys, "key")
     tile = partial(_tile_pairs, min_match, min_coverage)
     leaks = join_lookup(materialize(texts, "texts"), suspects, "key").mapInArrow(tile, _LEAK)
     return leaks.distinct().select("key.doc_id", "item_id", "coverage", "tiles", "key")

@@ -115,7 +115,8 @@ def _tiles(nodes: DataFrame, axes: Broadcast, threshold: float, block_values: in
     schema = carried.withColumn("lead", F.lit(None).cast("double")).schema
     placed = carried.mapInArrow(partial(_with_leading_coordinate, axes), schema)
     ranked = prefix_sums(placed, ["width"], ["lead", "node"], n_before="width")
-    blocked = materialize(ranked.withColumn("block", F.expr(f"n_before div {block_values}")), "blocks")
+    block = F.expr(f"n_before div {block_values}")
+    blocked = materialize(ranked.withColumn("block", block), "blocks")
 
     # Linked unit vectors are at most this many grid steps apart, on any axis.
     radius = math.ceil((math.sqrt(2 - 2 * threshold) + _ROUNDING**0.5) * _STEPS_PER_UNIT)

@@ -93,7 +93,7 @@ def _stretches(docs: DataFrame) -> DataFrame:
     lines = materialize(described, "lines")
     # Repeated rows make their own lines look repeated here, which costs work but changes nothing.
     repeated = lines.groupBy("line_id").count().where("count > 1").drop("count")
-    shared = join_lookup(lines, materialize(repeated, "repeated"), "line_id", "left_semi").distinct()
+    shared = join_lookup(lines, materialize(repeated, "repeated"), "line_id").distinct()
 
     gaps_so_far = F.col("n") - F.row_number().over(Window.partitionBy("key").orderBy("n"))
     numbered = F.sort_array(F.collect_list(F.struct("n", "line_id", "n_chars")))

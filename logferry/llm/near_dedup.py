@@ -72,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 def _grouped(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's `key`, `n` and `digest`; and each non-empty set's `node` with its component."""
     schema = f"{KEY}, n bigint, digest binary, sketch array<bigint>"
-    rows = materialize(keyed_texts(docs).mapInArrow(partial(sketch_texts, rule), schema), "sketches")
+    sketched = keyed_texts(docs).mapInArrow(partial(sketch_texts, rule), schema)
+    rows = materialize(sketched, "sketches")
     distinct = rows.where("n > 0").groupBy("digest", "n").agg(
         F.min("key").alias("key"),
         F.min("key.doc_id").alias("first_id"),
@@ -125,8 +126,8 @@ def _neighbourhoods(lists: DataFrame) -> DataFrame:
     """
     central = F.max(F.struct("typical", "node"))["node"]
     shortest = F.when(F.count("*") > _LONG_LIST, F.min(F.struct("n", "node"))["node"])
-    elected = lists.groupBy("value").agg(F.array(central, shortest).alias("pivots"), F.count("*"))
-    pivots = materialize(elected.where("`count(1)` > 1").select("value", "pivots"), "pivots")
+    elected = F.when(F.count("*") > 1, F.array(central, shortest)).alias("pivots")
+    pivots = materialize(lists.groupBy("value").agg(elected).dropna(), "pivots")
     joined = join_lookup(lists, pivots, "value", salt_by="node")
     members = joined.select("node", "n", F.posexplode("pivots").alias("role", "pivot")).dropna()
     return members.groupBy("pivot", "node", "n").agg((F.min("role") == 0).alias("is_central"))
@@ -136,14 +137,16 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, rule: Simil
     """The `shingles` of the wanted nodes, from a second reading of their texts."""
     keys = nodes.join(broadcast_if_small(wanted.select("node").distinct()), "node")
     keys = materialize(keys.select("key", "node"), "wanted")
-    texts = first_per_key(join_lookup(docs.select(doc_key(), text()), keys, "key"), ["node"], ["key"])
+    found = join_lookup(docs.select(doc_key(), text()), keys, "key")
+    texts = first_per_key(found, ["node"], ["key"])
     return texts.mapInArrow(partial(shingle_texts, rule), "node bigint, shingles array<bigint>")
 
 
 def _divided(members: DataFrame) -> DataFrame:
     """The members of neighbourhoods with several components; loose if not in the heaviest one."""
     members = members.select("pivot", "node", "n", "component")
-    parts = members.groupBy("pivot", "component").agg(F.sum("n").alias("all"), F.min("n").alias("n"))
+    by_component = members.groupBy("pivot", "component")
+    parts = by_component.agg(F.sum("n").alias("all"), F.min("n").alias("n"))
     summaries = parts.groupBy("pivot").agg(
         F.max(F.struct("all", "component"))["component"].alias("heaviest"),
         F.min("n").alias("shortest"),
@@ -160,10 +163,13 @@ def _within_reach(members: DataFrame, sets: DataFrame, rule: Similarity) -> Data
     partner is shorter than the shortest of the neighbourhood.
     """
     contested = broadcast_if_small(members.select("node", "component").distinct())
-    held = sets.join(contested, "node").select("node", "component", F.explode("shingles").alias("s"))
-    owners = held.groupBy("s").agg((F.min("component") != F.max("component")).alias("crosses"))
-    crossing = materialize(owners.where("crosses").select("s"), "crossing")
-    counts = materialize(join_lookup(held, crossing, "s", "left_semi").groupBy("node").count(), "reach")
+    shingle = F.explode("shingles").alias("shingle")
+    held = sets.join(contested, "node").select("node", "component", shingle)
+    crosses = F.min("component") != F.max("component")
+    owners = held.groupBy("shingle").agg(crosses.alias("crosses"))
+    crossing = materialize(owners.where("crosses").select("shingle"), "crossing")
+    shared = join_lookup(held, crossing, "shingle", "left_semi", salt_by="node")
+    counts = materialize(shared.groupBy("node").count(), "reach")
 
     part, whole = rule.ratio
     smallest_union = F.col("n") + F.greatest(F.col("shortest") - F.col("count"), F.lit(0))

@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group at a Jaccard similarity of 0.8 on 4-word shingles, and if it is kept."""
+    """Each document's group at a Jaccard similarity of 0.8 on 4-word shingles, and its fate."""
     return near_duplicates(read_table(spark, folder, "documents"), Similarity(4, 0.8))
 
 

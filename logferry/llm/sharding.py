@@ -73,7 +73,7 @@ def balanced_shards(
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    both_ways = F.expr("array(struct(a AS node, b AS other), struct(b AS node, a AS other))")
     arcs = materialize(edges.where("a != b").select(F.inline(both_ways)).distinct(), "arcs")
     anchors = arcs.groupBy("node").agg(F.least("node", F.min("other")).alias("anchor"))
     anchored = materialize(nodes.join(broadcast_if_small(anchors), "node", "left"), "anchored")
@@ -147,7 +147,8 @@ def _fill(nodes: DataFrame, order: Sequence[Column | str], amounts: Sequence[flo
     for bit in reversed(range(len(amounts).bit_length())):
         further = F.col("shard") + 2**bit
         is_passed = _of_shard(ends, further - 1) <= middle
-        lined_up = lined_up.withColumn("shard", F.when(is_passed, further).otherwise(F.col("shard")))
+        shard = F.when(is_passed, further).otherwise(F.col("shard"))
+        lined_up = lined_up.withColumn("shard", shard)
     return lined_up.drop("ahead")
 
 

@@ -125,7 +125,7 @@ def _sample(docs: DataFrame, labels: DataFrame, n_bytes: int, seed: int) -> pa.T
 
 
 def _unlike_each_other(words: Words) -> np.ndarray:
-    """One text for each smallest shingle hash, so that copies don't multiply their words' evidence."""
+    """One text per smallest shingle hash, so that copies don't multiply their words' evidence."""
     firsts = {}
     for row, hashes in enumerate(np.split(words.hashes(), words.bounds[1:-1])):
         if len(hashes):
@@ -229,7 +229,8 @@ class _Training:
         return _word_inputs(self.weights, rows, spelled, self.seen_evidence[codes]), rows, spelled
 
     def _summed_evidence(self) -> np.ndarray:
-        running = np.append(0, np.cumsum((self.seen_evidence**2).sum(axis=1, dtype=float)[self.codes]))
+        per_word = (self.seen_evidence**2).sum(axis=1, dtype=float)
+        running = np.append(0, np.cumsum(per_word[self.codes]))
         return running[self.windows.starts + self.windows.lengths] - running[self.windows.starts]
 
     def _logits(self) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""What the toxicity network sees of a text: overlapping windows of words, and each word's spelling."""
+"""What the toxicity network sees of a text: overlapping windows of words, and their spelling."""
 
 from dataclasses import dataclass
 

@@ -67,7 +67,7 @@ def write_archives(
     level: int = 3,
     records_per_file: int = 10_000,
 ) -> None:
-    """Write one record for each row (`page_id`, `url`, `html`) into a folder that doesn't exist yet.
+    """Write a record for each row (`page_id`, `url`, `html`) into a folder that doesn't exist yet.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is
     the response, and the others are revisits of it. The dictionary is trained on the first 32 KiB
@@ -87,7 +87,8 @@ def write_archives(
     eligible = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
     repeated = eligible.agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
-    records = join_lookup(rows, materialize(repeated, "originals"), "content", "left").drop("content")
+    originals = materialize(repeated, "originals")
+    records = join_lookup(rows, originals, "content", "left").drop("content")
 
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     dictionary = _train_dictionary(rows, date, sample_records, dictionary_bytes)
@@ -186,7 +187,8 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
     for status in files.listStatus(path(folder)):
         name = status.getPath().getName()
         if name.endswith(".txt") and status.getLen():
-            if not files.rename(status.getPath(), path(folder, name.removesuffix(".txt") + _SUFFIX)):
+            archive = path(folder, name.removesuffix(".txt") + _SUFFIX)
+            if not files.rename(status.getPath(), archive):
                 raise OSError(f"Could not rename {name} in {folder}")
 
 

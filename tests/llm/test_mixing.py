@@ -18,7 +18,8 @@ def shared_out(sizes: dict, weights: dict) -> dict:
     targets, left = {}, sum(sizes.values())
     while True:
         level = left / sum(weights[source] for source in sizes if source not in targets)
-        over = {s: 3 * n for s, n in sizes.items() if s not in targets and weights[s] * level > 3 * n}
+        caps = {source: 3 * n for source, n in sizes.items() if source not in targets}
+        over = {source: cap for source, cap in caps.items() if weights[source] * level > cap}
         if not over:
             return {source: weights[source] * level for source in sizes} | targets
         targets |= over

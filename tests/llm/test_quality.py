@@ -9,9 +9,10 @@ from tests.llm.corpora import documents, labels, odd_rows, prose
 
 
 def good_or_junk(n: int) -> str:
-    """Prose for even numbers; for odd ones, prose that is spoiled on purpose in one of four ways."""
+    """Prose for even numbers; for odd ones, prose spoiled for this test in one of four ways."""
     words = prose(n, random.Random(n).randrange(30, 300))
-    spoiled = ["!! ".join(words).upper(), " | ".join(words), "### ".join(words), f"{words[0]} " * 90]
+    spoiled = ["!! ".join(words).upper(), " | ".join(words), "### ".join(words)]
+    spoiled.append(f"{words[0]} " * 90)
     return spoiled[n // 2 % 4] if n % 2 else " ".join(words) + "."
 
 

@@ -30,7 +30,8 @@ def model(training) -> ToxicityModel:
 
 
 def test_held_out_texts_are_told_apart(spark, model):
-    scores = score_toxicity(documents(spark, [(n, labelled_text(n)) for n in range(400, 700)]), model)
+    unseen = documents(spark, [(n, labelled_text(n)) for n in range(400, 700)])
+    scores = score_toxicity(unseen, model)
     assert all((row.score >= 0.5) == (row.doc_id % 5 == 0) for row in scores.collect())
 
 
@@ -87,7 +88,7 @@ def test_gradients_equal_finite_differences():
     is_word = np.arange(5)[:, None] < np.array([5, 1, 3, 5])
     slopes, by_inputs = forward(weights, inputs, is_word, learning=True)[1](mix)
 
-    for values, slope in [(inputs, by_inputs), *((weights[name], slopes[name]) for name in weights)]:
+    for values, slope in [(inputs, by_inputs), *((w, slopes[name]) for name, w in weights.items())]:
         for place in np.ndindex(values.shape):
             losses = []
             for nudge in (1e-6, -2e-6, 1e-6):

@@ -38,7 +38,8 @@ def test_pages_come_back_with_copies_as_revisits(either, tmp_path):
     expected = Counter()
     for row in responses + copies:
         payload = (row[2] or "").encode()
-        kind = ("revisit", 7 if payload else 100, None) if row in copies else ("response", None, payload)
+        revisit = "revisit", 7 if payload else 100, None
+        kind = revisit if row in copies else ("response", None, payload)
         expected[row[0], len(payload), digest(payload), *kind] += 1
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     assert Counter(tuple(record[name] for name in columns) for record in records) == expected
@@ -61,7 +62,8 @@ def test_each_file_starts_with_the_dictionary_and_each_record_is_a_frame(spark,
         reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8 : 8 + size]))
         frame = data[record.offset : record.offset + record.length]
         content = reader.decompress(frame, allow_extra_data=False)
-        assert content.startswith(b"WARC/1.1\r\n") and content.endswith(record.payload + b"\r\n\r\n")
+        assert content.startswith(b"WARC/1.1\r\n")
+        assert content.endswith(record.payload + b"\r\n\r\n")
         n_plain_bytes += len(zstandard.compress(content))
     assert sum(record.length for record in records) < n_plain_bytes / 2
 
