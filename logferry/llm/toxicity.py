@@ -77,9 +77,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn `labels.toxic` (0 or 1, by `doc_id`) from a sample of whole texts, drawn by hash.
 
-    The sample has at most `sample_bytes` of text, of which toxic texts get a third. Null and
-    contradicting labels are ignored. If only one class is left, every text with words is given
-    that class; if none is, nothing is toxic.
+    The sample has at most `sample_bytes` of text, of which toxic texts get a third, and no text
+    that would take over a sixteenth of its class's share. Null and contradicting labels are
+    ignored. If only one class is left, every text with words is given that class; if none is,
+    nothing is toxic.
     """
     sample = _sample(docs, usable_labels(labels, "toxic"), sample_bytes, seed)
     if sample.num_rows:

@@ -36,7 +36,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _SUFFIX = ".warc.zst"
 
 _SAMPLE_BYTES = 2**15  # What one page may contribute to the dictionary's training set.
-_MIN_SAMPLES = 16  # The trainer refuses fewer, so those are repeated.
+_MIN_SAMPLES = 16  # The trainer refuses fewer, so empty records make up the number.
 _ROWS_PER_BATCH = 256
 _READ_BYTES = 2**14
 
@@ -113,14 +113,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def _train_dictionary(rows: DataFrame, date: str, n_records: int, n_bytes: int) -> bytes:
     lot = F.xxhash64("page_id", "url")
     # Thinning first keeps each partition from sending its own best `n_records`.
-    lots = rows.select(lot.alias("lot")).orderBy("lot").limit(n_records)
-    drawn = rows.where(lot <= F.lit(lots.agg(F.max("lot")).first()[0]))
+    drawn = rows.where(lot % max(rows.count() // (4 * n_records), 1) == 0)
     beginning = F.substring("payload", 1, _SAMPLE_BYTES).alias("payload")
     sample = drawn.select("page_id", "url", beginning).orderBy(lot, "payload").limit(n_records)
     records = [_record(date, **page.asDict()) for page in sample.collect()]
-    if not records:
-        return b""
-    records *= -(-_MIN_SAMPLES // len(records))
+    records += [_record(date, n, None, b"") for n in range(_MIN_SAMPLES - len(records))]
     return zstandard.train_dictionary(n_bytes, records, k=1024, d=8).as_bytes()
 
 
