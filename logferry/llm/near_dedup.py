@@ -15,7 +15,7 @@ estimate from the union's sketch, then Jaccard on the full sets.
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.frames import first_per_key, total
@@ -28,6 +28,7 @@ from logferry.sources.scratch import materialize
 
 _SLICES_PER_BLOCK = 4  # A tile joins two blocks, each of this many slices' worth of shingles.
 _MEMBER_OVERHEAD = 256  # What a member weighs besides its shingles, which bounds their number.
+_SMALL_BLOCKS_PER_BLOCK = 16
 _LONG_LIST = 16
 
 
@@ -211,11 +212,17 @@ def _blocks(members: DataFrame) -> DataFrame:
     """
     is_loose, weight = F.col("is_loose"), F.col("n") + _MEMBER_OVERHEAD
     block_weight = _SLICES_PER_BLOCK * max(slice_rows(members), _MEMBER_OVERHEAD)
-    share = F.least(weight / block_weight, F.lit(1.0))
+
+    def n_blocks(is_dealt: Column, capacity: int) -> Column:
+        return F.ceil(total(F.when(is_dealt, F.least(weight / capacity, F.lit(1.0)))))
+
+    # A single loose member is cheap to copy, so small blocks can spread its work more evenly.
+    is_only_loose = F.count_if(is_loose) == 1
+    finely = F.when(is_only_loose, n_blocks(~is_loose, block_weight // _SMALL_BLOCKS_PER_BLOCK))
     counts = members.groupBy("pivot").agg(
-        F.ceil(total(F.when(is_loose, share))).alias("n_loose"),
-        F.ceil(total(F.when(~is_loose, share))).alias("n_fixed"),
-        (F.count_if(is_loose) == 1).alias("is_only_loose"),
+        n_blocks(is_loose, block_weight).alias("n_loose"),
+        finely.otherwise(n_blocks(~is_loose, block_weight)).alias("n_fixed"),
+        is_only_loose.alias("is_only_loose"),
     )
     lot, n_loose, n_fixed = F.xxhash64("node"), F.col("n_loose"), F.col("n_fixed")
     block = F.when(is_loose, F.pmod(lot, n_loose)).otherwise(n_loose + F.pmod(lot, n_fixed))
