@@ -20,6 +20,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, which no result may depend on.
