@@ -22,6 +22,7 @@ from logferry.sources.scratch import materialize
 
 _RECORD_OVERHEAD = 16  # Bytes that a document takes besides its text.
 _SLOTS_PER_RUN = 1024  # A shard's rows are returned in sorted runs of this many slots.
+_ROWS_PER_NODE = 4  # Enough for the epochs of a mix, whose texts then needn't be stored again.
 
 
 def stored_size() -> Column:
@@ -38,29 +39,30 @@ def shard_documents(
     and `b` of each row of `links`. Slots follow a hash, so a shard reads in a shuffled order.
 
     Null and empty texts take only the overhead, and null texts are not linked. Rows without an id
-    are placed like any other. Repeated rows move as one and get neighbouring slots. Columns that
-    are already called `shard` or `slot` are replaced, all others are kept, and an empty table
-    gives no rows.
+    are placed like any other. Up to four repeated rows move as one and get neighbouring slots; more
+    are placed one by one, like any equal texts. Columns that are already called `shard` or `slot`
+    are replaced, all others are kept, and an empty table gives no rows.
     """
-    docs = docs.drop("shard", "slot")
     # Should two documents ever share this hash, they would merely move as one.
     node = F.xxhash64(doc_id(), text()).alias("node")
-    text_hash = F.when(text().isNotNull(), F.xxhash64(text())).alias("text_hash")
-    rows = materialize(docs.select(node, doc_id(), text_hash, stored_size().alias("size")), "sizes")
-    weighed = rows.groupBy("node").agg(F.sum("size").alias("weight"), F.count("*").alias("copies"))
+    named = docs.drop("shard", "slot").select(node, F.struct("*").alias("doc"))
+    rows, nodes = _weighed(named)
+    crowded = nodes.where(F.col("copies") > _ROWS_PER_NODE).select("node")
+    if not crowded.isEmpty():
+        named = _told_apart(named, materialize(crowded, "crowded"))
+        rows, nodes = _weighed(named)
 
     edges = _equal_texts(rows)
     if links is not None:
         edges = edges.unionByName(_between_nodes(links, rows))
-    placed = balanced_shards(materialize(weighed, "nodes"), edges, n_shards, max_rounds)
+    placed = balanced_shards(nodes, edges, n_shards, max_rounds)
     numbered = prefix_sums(placed, ["shard"], ["node"], first_slot="copies")
     places = materialize(numbered.select("node", "shard", "first_slot"), "places")
 
     run = F.expr(f"first_slot div {_SLOTS_PER_RUN}")
     in_run = Window.partitionBy("shard", run).orderBy("first_slot")
     slot = F.col("first_slot") + F.row_number().over(in_run) - F.rank().over(in_run)
-    joined = join_lookup(docs.select(node, F.struct("*").alias("doc")), places, "node")
-    return joined.select("doc.*", "shard", slot.alias("slot"))
+    return join_lookup(named, places, "node").select("doc.*", "shard", slot.alias("slot"))
 
 
 def balanced_shards(
@@ -107,6 +109,29 @@ def balanced_shards(
     return materialize(placed.unionByName(ballast).drop("anchor"), "shards")
 
 
+def _weighed(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's `node`, `doc_id`, `text_hash` and `size`; each node's `weight` and `copies`."""
+    text_hash = F.when(text().isNotNull(), F.xxhash64(text())).alias("text_hash")
+    texts = named.select("node", "doc.doc_id", "doc.text")
+    sized = texts.select("node", doc_id(), text_hash, stored_size().alias("size"))
+    rows = materialize(sized, "sizes")
+    nodes = rows.groupBy("node").agg(F.sum("size").alias("weight"), F.count("*").alias("copies"))
+    return rows, materialize(nodes, "nodes")
+
+
+def _told_apart(named: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of the crowded nodes a `node` of its own.
+
+    Nothing in such rows differs, so they are stored with their place. The new nodes derive from a
+    count of the rows, and are therefore the same however the input was partitioned.
+    """
+    repeated = join_lookup(named, crowded, "node", "left_semi")
+    stored = materialize(repeated.withColumn("place", F.monotonically_increasing_id()), "repeated")
+    counted = prefix_sums(stored, ["node"], ["place"], copy=F.lit(1))
+    apart = counted.select(F.xxhash64("node", "copy").alias("node"), "doc")
+    return join_lookup(named, crowded, "node", "left_anti").unionByName(apart)
+
+
 def _equal_texts(rows: DataFrame) -> DataFrame:
     """A star over each group of equal texts, which links them without listing their pairs."""
     groups = rows.groupBy("text_hash").agg(F.min("node").alias("a"), F.max("node").alias("last"))

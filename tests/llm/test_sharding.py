@@ -32,6 +32,20 @@ def test_shards_are_even_and_keep_copies_together_where_they_fit(either):
     assert sum(len(shards) > 1 for shards in homes.values()) <= 1
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_spread_over_shards(either):
+    given = [(7, sentence("hot", 20))] * 300 + [(None, None)] * 50
+    given += [(100 + n, sentence(n, 20)) for n in range(550)]
+    rows = shard_documents(documents(either, given), 10).collect()
+
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
+    assert_gapless(rows)
+    loads = Counter()
+    for row in rows:
+        loads[row.shard] += len(row.text or "") + 16
+    largest = max(len(text or "") for _, text in given) + 16
+    assert all(abs(loads[shard] - loads.total() / 10) <= largest for shard in range(10))
+
+
 def test_propagation_cuts_fewer_edges_and_keeps_to_the_quotas(spark):
     draw = random.Random(0)
     names = draw.sample(range(10**6), 400)
