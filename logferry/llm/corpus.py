@@ -15,6 +15,8 @@ from logferry.sources.scratch import materialize
 
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
+_COPIES_PER_PORTION = 1024
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -58,6 +60,23 @@ def one_per_key(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     return single.unionByName(firsts)
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many `times`, with its `copy` counted from 0.
+
+    A row that is wanted very often is first dealt out in portions, so that no task has to make all
+    its copies. Other rows aren't shuffled.
+    """
+    step, first = _COPIES_PER_PORTION, F.col("copy")
+    few = rows.where(times.between(1, step)).withColumn("copy", F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(step)))
+    many = rows.where(times > step).withColumn("copy", starts)
+    # Without a number, Spark would merge the portions again, as they are still tiny here.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = few.unionByName(many.repartition(n_tasks, first, times))
+    copies = F.sequence(first, F.least(first + step, times) - 1)
+    return portions.withColumn("copy", F.explode(copies))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, as they are, whose key is not in the `key` column of `unwanted`."""
     keys = materialize(unwanted.select("key").distinct(), "unwanted")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logferry.llm.corpus import doc_key, one_per_key, text
+from logferry.llm.corpus import doc_key, one_per_key, repeat_rows, text
 from logferry.llm.prefix_sums import prefix_sums
 from logferry.operators.joins import join_lookup
 from logferry.sources.scratch import materialize
@@ -78,7 +78,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     )
     rows = docs.select(F.struct(doc_key(), _source()).alias("key"), F.struct("*").alias("doc"))
     chosen = one_per_key(rows, materialize(takes.where(F.col("taken") > 0), "takes"))
-    repeats = chosen.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
+    copies = repeat_rows(chosen, F.expr("(taken + size - 1) div size"))
+    repeats = copies.withColumn("left", F.col("taken") - F.col("copy") * F.col("size"))
 
     n_words = F.col("left").cast("int")
     pieces = F.split(F.col("doc.text").cast("string"), F.lit(_END_OF_WORD), n_words + 1)

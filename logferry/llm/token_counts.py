@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from logferry.frames import total, union_all
-from logferry.llm.corpus import KEY, keyed_texts
+from logferry.llm.corpus import KEY, keyed_texts, repeat_rows
 from logferry.llm.words import bounds_of, small_batches, strings_between, text_bytes
 from logferry.operators.joins import join_lookup
 from logferry.sources.scratch import materialize
@@ -73,8 +73,7 @@ def count_tokens(
     huge = pending = texts.where(~is_one_chunk)
     while True:
         spliced = materialize(_spliced(pending, definition, chunk_chars, overlap_chars), "counts")
-        repeats = F.explode(F.sequence(F.lit(1), "copies"))
-        counts.append(spliced.where("is_aligned").withColumn("copy", repeats))
+        counts.append(repeat_rows(spliced.where("is_aligned"), F.col("copies")))
         failed = spliced.where("NOT is_aligned").select("key")
         if failed.isEmpty():
             return union_all(rows.select("key.doc_id", "n_bytes", "n_tokens") for rows in counts)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logferry.llm.clusters import label_components
+from logferry.llm.corpus import repeat_rows
 from logferry.llm.prefix_sums import prefix_sums
 from logferry.llm.words import Words, plain_words, small_batches, spaced_words
 from tests.llm.corpora import smallest_reachable
@@ -57,3 +58,11 @@ def test_components_are_found_across_tasks(sliced):
     assert found.keys() == {node for edge in edges for node in edge}
     assert all(expected[node] == expected[label] for node, label in found.items())
     assert all(found[a] == found[b] for a, b in edges)
+
+
+def test_the_copies_of_a_much_wanted_row_are_made_by_several_tasks(spark):
+    wanted = [0, 1, 3, 1024, 1025, 2048, 50_000]
+    rows = spark.createDataFrame([(None,), *zip(wanted)], "times bigint")
+    copies = repeat_rows(rows, F.col("times")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in copies) == [(n, copy) for n in wanted for copy in range(n)]
+    assert len({row.task for row in copies if row.times == wanted[-1]}) > 4

@@ -68,6 +68,13 @@ def test_the_mix_holds_exactly_each_budget_even_with_odd_rows(spark):
     assert words == Counter({row.source: int(row.target + 0.5) for row in plan.collect()})
 
 
+def test_a_row_that_is_repeated_very_often_gives_its_whole_budget(spark):
+    rows = [(1, "a b c", "x")] * 1500 + [(n, "d e", "y") for n in range(2, 3002)]
+    docs = documents(spark, rows)
+    mix = apply_mix(docs, plan_mix(docs, cycled_weights(docs, [2, 1])))
+    assert bag(mix, "text") == {("a b c",): 2333, ("a",): 1, ("d e",): 1750}
+
+
 def test_sources_without_weight_give_nothing_and_none_exceeds_its_epochs(spark):
     docs = documents(spark, [(1, "a b c", "x"), (2, "d e", "y"), (3, "f", "z")])
     weights = spark.createDataFrame([("x", 1.0), ("y", 0.0)], "source string, weight double")
