@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.frames import first_per_key, spread
-from logferry.operators.joins import join_lookup
+from logferry.operators.joins import is_small, join_lookup, split_by_keys
 from logferry.sources.scratch import materialize
 
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
 _COPIES_PER_PORTION = 1024
+_MAX_FILTER_KEYS = 2**25  # With more, the Bloom filter would let half of all other keys through.
 
 
 def doc_id() -> Column:
@@ -46,18 +47,47 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.struct("*").alias("doc"))
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that carry texts to stored decisions about some of them, by `key`.
+
+    Decisions that are too many to broadcast are condensed into a Bloom filter of bounded size, so
+    that the texts without one stay out of the shuffle. The result is the same in every case.
+    """
+    if is_small(decisions) or decisions.count() > _MAX_FILTER_KEYS:
+        return join_lookup(rows, decisions, "key", how)
+    doubtful, undecided = split_by_keys(rows, decisions, "key")
+    joined = join_lookup(doubtful, decisions, "key", how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(undecided, allowMissingColumns=True)
+    return joined
+
+
 def one_per_key(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """Join packed rows to stored decisions, keeping one row for each `key` that has a decision.
 
     A decision says in `copies` how many rows have its key, so only repeated rows are ranked.
     """
     repeated = decisions.where(F.col("copies") > 1)
-    single = join_lookup(rows, decisions.where(F.col("copies") == 1), "key")
+    single = join_decisions(rows, decisions.where(F.col("copies") == 1))
+    return single if repeated.isEmpty() else single.unionByName(_first_copies(rows, repeated))
+
+
+def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that are in no group, and of each group one row, the smallest id's.
+
+    `members` has the `key` and the `group` of each row that is in one. A row without an id comes
+    last, and ties are broken by hash. Only the members are looked up among the documents.
+    """
+    counted = members.groupBy("key", "group").agg(F.count("*").alias("copies"))
+    keys = materialize(counted, "members")
+    first = F.min(F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key", "copies"))
+    firsts = keys.groupBy("group").agg(first.alias("first")).select("first.key", "first.copies")
+    staying = materialize(firsts, "staying")
+    kept = without(docs, keys.join(staying.where("copies = 1"), "key", "left_anti"))
+    repeated = staying.where("copies > 1")
     if repeated.isEmpty():
-        return single
-    by_content = [F.xxhash64(F.col("doc").cast("string"))]
-    firsts = first_per_key(join_lookup(rows, repeated, "key"), ["key"], by_content)
-    return single.unionByName(firsts)
+        return kept
+    return kept.union(_first_copies(packed(docs), repeated).select("doc.*"))
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
@@ -80,7 +110,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, as they are, whose key is not in the `key` column of `unwanted`."""
     keys = materialize(unwanted.select("key").distinct(), "unwanted")
-    return join_lookup(packed(docs), keys, "key", "left_anti").select("doc.*")
+    return join_decisions(packed(docs), keys, "left_anti").select("doc.*")
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -89,3 +119,8 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     valid = given.where(F.isnotnull("doc_id") & F.col("given").isin(0, 1))
     both = valid.groupBy("doc_id").agg(F.min("given").alias("label"), F.max("given").alias("top"))
     return both.where(F.col("label") == F.col("top")).drop("top")
+
+
+def _first_copies(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    by_content = [F.xxhash64(F.col("doc").cast("string"))]
+    return first_per_key(join_decisions(rows, decisions), ["key"], by_content)

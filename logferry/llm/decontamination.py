@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logferry.llm.corpus import KEY, doc_key, keyed_texts, text, without
+from logferry.llm.corpus import KEY, doc_key, join_decisions, keyed_texts, text, without
 from logferry.llm.tiling import Tokens, greedy_tiles
 from logferry.llm.words import hash_lists, plain_words, run_hashes, small_batches
 from logferry.operators.joins import join_lookup
@@ -67,7 +67,7 @@ def find_leaks(
     filled = join_lookup(materialize(pairs, "pairs"), contents, "item").groupBy("key", lot)
     suspects = materialize(filled.agg(F.collect_list("content").alias("items")), "suspects")
     suspect_keys = materialize(suspects.select("key").distinct(), "keys")
-    texts = join_lookup(keyed_texts(docs), suspect_keys, "key")
+    texts = join_decisions(keyed_texts(docs), suspect_keys)
     tile = partial(_tile_pairs, min_match, min_coverage)
     leaks = join_lookup(materialize(texts, "texts"), suspects, "key").mapInArrow(tile, _LEAK)
     return leaks.distinct().select("key.doc_id", "item_id", "coverage", "tiles", "key")

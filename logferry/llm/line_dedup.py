@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logferry.frames import with_costly_column
-from logferry.llm.corpus import fingerprint, keyed_texts, packed
+from logferry.llm.corpus import fingerprint, join_decisions, keyed_texts, packed
 from logferry.llm.prefix_sums import prefix_sums
 from logferry.llm.suffix_array import later_repeats, suffix_array
 from logferry.operators.joins import broadcast_if_small, join_lookup
@@ -70,7 +70,7 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     apart = runs.select("key", start.alias("first_line"), (end - start).alias("n_lines"))
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("runs")
     cuts = materialize(apart.where("n_lines > 0").groupBy("key").agg(in_order), "cuts")
-    joined = join_lookup(packed(docs.drop("deleted_runs")), cuts, "key", "left")
+    joined = join_decisions(packed(docs.drop("deleted_runs")), cuts, "left")
 
     whole, has_runs = F.col("doc.text").cast("string"), F.isnotnull("runs")
     rows = with_costly_column(joined, "lines", F.when(has_runs, F.split(whole, "\n")))

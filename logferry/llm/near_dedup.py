@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logferry.frames import first_per_key, total
 from logferry.llm.clusters import label_components, with_component_ids
-from logferry.llm.corpus import KEY, doc_key, keyed_texts, one_per_key, packed, text
+from logferry.llm.corpus import KEY, doc_key, join_decisions, keyed_texts, one_per_group, text
 from logferry.llm.sketches import Similarity, link_tile, shingle_texts, sketch_texts
 from logferry.operators.joins import broadcast_if_small, join_lookup
 from logferry.operators.ordered import slice_rows
@@ -43,8 +43,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     own. A row without an id is kept only if its group has no id at all. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows, nodes = _grouped(docs, rule)
-    shared = nodes.where(F.isnotnull("component") | (F.col("copies") > 1))
+    rows, shared = _grouped(docs, rule)
     names = materialize(shared.select("digest", "component_id"), "groups")
     component_id = F.coalesce("component_id", "key.doc_id")
     return join_lookup(rows, names, "digest", "left").select(
@@ -60,18 +59,17 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Ties, as between repeated rows, are broken by hash. Texts without words stay, once per key.
     """
-    rows, nodes = _grouped(docs, rule)
-    groups = nodes.select("digest", F.coalesce("component", "node").alias("group"))
-    keys = rows.groupBy("key", "digest").agg(F.count("*").alias("copies"))
-    grouped = join_lookup(keys, materialize(groups, "groups"), "digest", "left")
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key", "copies")).alias("first")
-    firsts = grouped.groupBy("group", F.when(F.isnull("group"), F.col("key"))).agg(first)
-    staying = materialize(firsts.select("first.key", "first.copies"), "staying")
-    return one_per_key(packed(docs), staying).select("doc.*")
+    rows, shared = _grouped(docs, rule)
+    groups = shared.select("digest", F.coalesce("component", "node").alias("group"))
+    placed = join_lookup(rows, materialize(groups, "groups"), "digest", "left")
+    # A text without words makes a group with its own repeats only.
+    is_blank = F.col("n") == 0
+    group = F.struct("group", F.when(is_blank, F.col("key")).alias("blank")).alias("group")
+    return one_per_group(docs, placed.where(F.isnotnull("group") | is_blank).select("key", group))
 
 
 def _grouped(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key`, `n` and `digest`; and each non-empty set's `node` with its component."""
+    """Each row's `key`, `n` and `digest`; and each copied or linked set's `node` and component."""
     schema = f"{KEY}, n bigint, digest binary, sketch array<bigint>"
     sketched = keyed_texts(docs).mapInArrow(partial(sketch_texts, rule), schema)
     rows = materialize(sketched, "sketches")
@@ -96,7 +94,8 @@ def _grouped(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
         divided = _divided(_within_reach(divided, sets, rule))
     if not divided.isEmpty():
         labels = label_components(links.unionByName(_compare(divided, sets, rule)))
-    return rows.drop("sketch"), with_component_ids(nodes.drop("sketch"), labels)
+    named = with_component_ids(nodes.drop("sketch"), labels)
+    return rows.drop("sketch"), named.where(F.isnotnull("component") | (F.col("copies") > 1))
 
 
 def _inverted_lists(nodes: DataFrame, rule: Similarity) -> DataFrame:
@@ -138,7 +137,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, rule: Simil
     """The `shingles` of the wanted nodes, from a second reading of their texts."""
     keys = nodes.join(broadcast_if_small(wanted.select("node").distinct()), "node")
     keys = materialize(keys.select("key", "node"), "wanted")
-    found = join_lookup(docs.select(doc_key(), text()), keys, "key")
+    found = join_decisions(docs.select(doc_key(), text()), keys)
     texts = first_per_key(found, ["node"], ["key"])
     return texts.mapInArrow(partial(shingle_texts, rule), "node bigint, shingles array<bigint>")
 

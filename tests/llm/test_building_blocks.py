@@ -3,15 +3,19 @@ import re
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from logferry.llm import corpus
 from logferry.llm.clusters import label_components
-from logferry.llm.corpus import repeat_rows
+from logferry.llm.corpus import join_decisions, keyed_texts, repeat_rows
 from logferry.llm.prefix_sums import prefix_sums
 from logferry.llm.words import Words, plain_words, small_batches, spaced_words
-from tests.llm.corpora import smallest_reachable
+from logferry.operators.joins import join_lookup
+from logferry.sources.scratch import materialize
+from tests.llm.corpora import bag, documents, odd_rows, sentence, smallest_reachable
 
 
 def spelled_out(words: Words) -> list[list[str]]:
@@ -60,6 +64,22 @@ def test_components_are_found_across_tasks(sliced):
     assert all(found[a] == found[b] for a, b in edges)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_texts_without_a_decision_stay_out_of_the_shuffled_join(sliced, monkeypatch, how):
+    shuffled = []
+
+    def noting(rows, *others):
+        shuffled.append(rows)
+        return join_lookup(rows, *others)
+
+    monkeypatch.setattr(corpus, "join_lookup", noting)
+    rows = keyed_texts(documents(sliced, [(n, sentence(n, 5)) for n in range(300)] + odd_rows()))
+    decided = rows.where("key.doc_id IS NULL OR key.doc_id IN (3, 9001, 9004)")
+    decisions = materialize(decided.selectExpr("key", "1 AS verdict").distinct(), "decisions")
+    assert bag(join_decisions(rows, decisions, how)) == bag(rows.join(decisions, "key", how))
+    assert list(map(bag, shuffled)) == [bag(decided)]
+
+
 def test_the_copies_of_a_much_wanted_row_are_made_by_several_tasks(spark):
     wanted = [0, 1, 3, 1024, 1025, 2048, 50_000]
     rows = spark.createDataFrame([(None,), *zip(wanted)], "times bigint")

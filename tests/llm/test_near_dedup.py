@@ -53,13 +53,14 @@ def test_boilerplate_needs_no_comparison_beyond_the_pivots(spark, monkeypatch):
     assert len(n_members) == 1 and n_members[0] < 10 * len(rows)
 
 
-def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_exactly_one_row_of_each_group_stays_with_all_its_columns(either):
     words = prose("original", 200)
     copies = [(5, edited(words, 1, 1)), (3, edited(words, 2, 1)), (None, " ".join(words))]
-    docs = documents(spark, [*copies, copies[1], *odd_rows()])
+    equal = [(n, sentence("equal", 20)) for n in range(10, 60)]
+    docs = documents(either, [*copies, copies[1], *equal, *odd_rows(), *odd_rows()[:2]])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "text") == Counter({copies[1], *odd_rows()})
+    assert bag(kept, "doc_id", "text") == Counter({copies[1], equal[0], *odd_rows()})
 
 
 def test_the_union_sketch_is_the_sketch_of_the_union():
