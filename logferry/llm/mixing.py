@@ -2,7 +2,8 @@
 
 Each document draws a key by hash. Within a source the documents are range-sorted by that key, and
 a distributed prefix sum of their sizes says where each one starts. The source's budget is so many
-whole epochs and a remainder, and the remainder is cut out of that order.
+whole epochs and a remainder, and the remainder is cut out of that order. Once a source's cut is
+known, a document can tell from its own draw how often it is taken, so the texts needn't move.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logferry.llm.corpus import doc_key, one_per_key, repeat_rows, text
+from logferry.llm.corpus import doc_id, doc_key, one_per_key, repeat_rows, text
 from logferry.llm.prefix_sums import prefix_sums
 from logferry.operators.joins import join_lookup
 from logferry.sources.scratch import materialize
@@ -36,7 +37,8 @@ def plan_mix(
     documents by these weights. None gives more than `max_epochs` times what it has; the others
     make up for that, by weight again. Each source gives its `target`, rounded to a whole word.
 
-    Returns for each row its `doc_id`, `source`, `size`, `source_size`, `target`, `taken` and `key`.
+    Returns for each row its `doc_id`, `source`, `size`, `source_size`, `target` and `taken`, then
+    its `key`, its `draw` and the whole `epochs` of its source.
 
     A null or blank text has size 0. Null is a source like any other. A source without a positive
     weight gives nothing, and one listed twice has the sum. Repeated rows and rows without an id
@@ -47,9 +49,8 @@ def plan_mix(
     sized = materialize(docs.select(doc_key(), _group(), size), "sizes")
     targets = _targets(sized, weights, share, max_epochs)
 
-    draw = F.md5(F.concat_ws(":", F.lit(seed), F.col("key.doc_id")))
-    order = ["draw", "size", "key"]
-    placed = prefix_sums(sized.withColumn("draw", draw), ["group"], order, start="size")
+    drawn = sized.withColumn("draw", _draw(F.col("key.doc_id"), seed))
+    placed = prefix_sums(drawn, ["group"], ["draw", "size", "key"], start="size")
 
     epochs = F.expr("budget div greatest(source_size, 1)")
     remainder = F.col("budget") - epochs * F.col("source_size")
@@ -62,15 +63,44 @@ def plan_mix(
         "target",
         (epochs * F.col("size") + in_last_epoch).alias("taken"),
         "key",
+        "draw",
+        epochs.alias("epochs"),
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document once per epoch that takes it, with the columns of `docs`.
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """The mix that `plan_mix` describes: each row of `docs` once per epoch that takes it.
 
     Where a budget ends inside a document, that one copy ends after the last word taken, and its
-    `n_chars`, if there is such a column, follows. Documents without words are left out. Of
-    repeated rows, one is used for all.
+    `n_chars`, if there is such a column, follows. Null and blank texts are left out. Repeated rows
+    and rows without an id all count, other columns are kept, and an empty table gives no rows.
+
+    The texts are joined to one row per source. Only those that drew the very key at which their
+    source is cut are looked up one by one.
+    """
+    planned = plan_mix(docs, weights, share, max_epochs, seed).where("taken > 0")
+    plan = materialize(planned.withColumn("group", _group()), "plan")
+    draw, in_last_epoch = F.col("draw"), F.col("taken") > F.col("epochs") * F.col("size")
+    ends = plan.groupBy("group", "epochs").agg(F.max(F.when(in_last_epoch, draw)).alias("cut"))
+    cuts, is_at_cut = materialize(ends, "cuts"), draw.eqNullSafe(F.col("cut"))
+
+    drawn = docs.select(_group(), _draw(doc_id(), seed), F.struct("*").alias("doc"))
+    rows = join_lookup(drawn, cuts, "group")
+    times = F.col("epochs").cast("int") + F.when(draw < F.col("cut"), 1).otherwise(0)
+    whole = rows.where(~is_at_cut & F.col("doc.text").cast("string").rlike(_WORD))
+    copies = whole.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
+
+    plan_at_cut = join_lookup(plan, cuts.drop("epochs"), "group").where(is_at_cut)
+    at_cut = apply_mix(rows.where(is_at_cut).select("doc.*"), plan_at_cut)
+    return copies.select("doc.*").union(at_cut)
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """What `mix_documents` gives, but for any part of a plan, or one whose `taken` was changed.
+
+    Each document is looked up by its key. Of repeated rows, one is used for all.
     """
     in_source = F.struct(F.col("key"), F.col("source")).alias("key")
     takes = plan.groupBy(in_source).agg(
@@ -96,6 +126,10 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return repeats.select(*(column(name, kind) for name, kind in docs.dtypes))
 
 
+def _draw(number: Column, seed: int) -> Column:
+    return F.md5(F.concat_ws(":", F.lit(seed), number)).alias("draw")
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 

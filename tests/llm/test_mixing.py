@@ -4,7 +4,7 @@ from itertools import cycle
 
 import pytest
 
-from logferry.llm.mixing import apply_mix, cycled_weights, plan_mix
+from logferry.llm.mixing import apply_mix, cycled_weights, mix_documents, plan_mix
 from logferry.sources.scratch import materialize
 from tests.llm.corpora import bag, documents, odd_rows, sentence
 
@@ -68,10 +68,21 @@ def test_the_mix_holds_exactly_each_budget_even_with_odd_rows(spark):
     assert words == Counter({row.source: int(row.target + 0.5) for row in plan.collect()})
 
 
+@pytest.mark.parametrize("settings", [{}, {"share": 0.4, "max_epochs": 2, "seed": 7}])
+def test_mixing_by_cuts_equals_applying_the_whole_plan(either, settings):
+    nameless = [(None, sentence(n, 1 + n % 9), "nameless") for n in range(40)] * 2
+    odd = [(*row, source) for row in odd_rows() for source in ("a", "b")]
+    docs = documents(either, corpus() + nameless + odd)
+    weights = materialize(cycled_weights(docs, [5, 2, 1]), "weights")
+    mix = mix_documents(docs, weights, **settings)
+    assert mix.dtypes == docs.dtypes
+    assert bag(mix) == bag(apply_mix(docs, plan_mix(docs, weights, **settings)))
+
+
 def test_a_row_that_is_repeated_very_often_gives_its_whole_budget(spark):
     rows = [(1, "a b c", "x")] * 1500 + [(n, "d e", "y") for n in range(2, 3002)]
     docs = documents(spark, rows)
-    mix = apply_mix(docs, plan_mix(docs, cycled_weights(docs, [2, 1])))
+    mix = mix_documents(docs, cycled_weights(docs, [2, 1]))
     assert bag(mix, "text") == {("a b c",): 2333, ("a",): 1, ("d e",): 1750}
 
 
@@ -85,3 +96,4 @@ def test_sources_without_weight_give_nothing_and_none_exceeds_its_epochs(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cycled_weights(docs, [1])).collect() == []
+    assert mix_documents(docs, cycled_weights(docs, [1])).collect() == []
