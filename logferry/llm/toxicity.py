@@ -89,6 +89,8 @@ def fit_toxicity_model(
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel({}, *np.zeros((3, 0)), fallback=float(is_toxic.any()))
     training = _Training(plain_words(sample["text"].combine_chunks()), is_toxic, n_units, seed)
+    # Arrow would hold on to what splitting the sample took for as long as the process lives.
+    pa.default_memory_pool().release_unused()
     return training.run(n_rounds, steps_per_round)
 
 
