@@ -35,12 +35,15 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # A string, even an unclosed one, or a number, each with any colon that makes it a key; or the rest.
 _TOKEN = rf'(?s)(?:{_STRING}?|{_NUMBER})(?:\s*+:)?|[^"\d-]++|.'
-# A body whose keys are short and whose numbers are small integers, which the reader leaves alone.
+# A body with short keys, small integers and no nested values, which the reader leaves alone.
 _PLAIN_BODY = (
-    rf'(?s)\A(?:[^"\d-]++|"[^"\\]{{0,1000}}+"|{_STRING}(?!\s*+:)'
+    rf'(?s)\A\s*+\[?+(?:[^"\d:\[-]++|:(?!\s*+\{{)|"[^"\\]{{0,1000}}+"|{_STRING}(?!\s*+:)'
     r"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+\z"
 )
 _PART_OF_KEY = r'(?s)(?:\A"|\G(?!\A))(?:\\u....|\\.|[^"\\]){1000}+'
+# A string, a bracket, or whatever else stands between white space.
+_BRACKET_TOKEN = rf'(?s){_STRING}?|[\[\]{{}}]|[^"\[\]{{}}\s]++'
+_WRITABLE_DEPTH = 1000  # How deep a value the reader can write out as text. No option lifts this.
 
 # For each kind of field, its value given its text; null if the text doesn't convert.
 _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
@@ -70,14 +73,14 @@ def element_texts(body: Column, fields: Sequence[Field]) -> Column:
 
     An element that isn't an object is null. The whole result is null unless the body is exactly
     one strict JSON array or object. A null body has no elements. A value that isn't a string is
-    given as compact JSON, with its numbers exactly as sent. Spark can't write such a value if it is
-    nested more than 1,000 deep, and the body then counts as invalid; unknown keys have no limit.
+    given as compact JSON, with its numbers exactly as sent, however long or deep it is.
     """
     mark = F.hex(F.xxhash64(body))
     # What `_guard` adds. A number that is a field's whole value has lost its quotes by then.
     traces = F.format_string('":0,"%1$s|"?<%1$s|%1$s>"?', mark)
     plain = F.struct(body.alias("body"), F.lit(None).cast("string").alias("traces"))
-    guarded = F.struct(_guard(body, mark).alias("body"), traces.alias("traces"))
+    readable = F.transform(F.array(_guard(body, mark)), _quote_deep_values)[0]
+    guarded = F.struct(readable.alias("body"), traces.alias("traces"))
     chosen = F.array(F.when(body.rlike(_PLAIN_BODY), plain).otherwise(guarded))
     texts = F.transform(chosen, lambda one: _read_texts(one["body"], one["traces"], fields))[0]
     return F.when(body.isNull(), F.array()).otherwise(texts)
@@ -102,6 +105,42 @@ def _guard(body: Column, mark: Column) -> Column:
     return F.array_join(guarded[0], "")
 
 
+def _quote_deep_values(body: Column) -> Column:
+    """If a valid body is too deep to be written out, make its elements' nested values strings."""
+    # Under an unknown key, the reader checks a value of any depth without writing it.
+    hidden = F.concat(F.lit('{"unknown":'), body, F.lit("}"))
+    is_valid = _strict_elements(hidden, "struct<seal: string>").isNotNull()
+
+    def quote_every_other(piece: Column, n: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.regexp_replace(piece, r'["\\]', r"\\$0"), F.lit('"'))
+        return F.when(n % 2 == 1, quoted).otherwise(piece)
+
+    def rewrite(tokens: Column) -> Column:
+        edges = _deeper_than(tokens, F.when(opening(body) == "[", 2).otherwise(1))
+        starts, ends = F.array_prepend(edges, 0), F.array_append(edges, F.size(tokens))
+        pieces = F.zip_with(starts, ends, lambda a, b: F.slice(tokens, a + 1, b - a))
+        texts = F.transform(pieces, lambda piece, n: quote_every_other(F.array_join(piece, ""), n))
+        is_deep = F.size(_deeper_than(tokens, F.lit(_WRITABLE_DEPTH))) > 0
+        return F.when(is_deep & is_valid, F.array_join(texts, "")).otherwise(body)
+
+    return F.transform(F.array(F.regexp_extract_all(body, F.lit(_BRACKET_TOKEN), 0)), rewrite)[0]
+
+
+def _deeper_than(tokens: Column, level: Column) -> Column:
+    """Where each stretch of tokens that is nested deeper than a level starts, and where it ends."""
+
+    def advance(state: Column, token: Column) -> Column:
+        n, before, edges = state["n"], state["depth"], state["edges"]
+        rise = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        was_inside = before > level
+        longer = F.array_append(edges, n + was_inside.cast("int"))
+        noted = F.when(was_inside != (before + rise > level), longer).otherwise(edges)
+        return F.struct((n + 1).alias("n"), (before + rise).alias("depth"), noted.alias("edges"))
+
+    start = F.expr("struct(0 AS n, 0 AS depth, cast(array() AS array<int>) AS edges)")
+    return F.aggregate(tokens, start, advance)["edges"]
+
+
 def _read_texts(body: Column, traces: Column, fields: Sequence[Field]) -> Column:
     """Read the elements' texts, and remove from them what matches `traces`, unless that is null."""
     keys = [key for field in fields for key in field.keys]

@@ -149,6 +149,29 @@ def test_numbers_keep_their_digits_and_long_or_deep_values_are_accepted(make_tab
     assert refused == [("failed", 3), ("invalid", 0)]
 
 
+def test_values_of_any_depth_are_read_as_text_and_still_checked(make_tables):
+    def deep(core: str) -> str:
+        return '{"a":[' * 1500 + core + "]}" * 1500
+
+    objects = '{"a":' * 1001 + "1" + "}" * 1001
+    spaced, compact = deep(r' 1.10 , "} \" \\" , true '), deep(r'1.10,"} \" \\",true')
+    # The last five are corrupted on purpose for this test.
+    bodies = [
+        f' [ {{"PrimaryKey": [ 1 ], "DataRecord": {spaced} }}, {{"DataRecord": "[ x"}} ] ',
+        f'{{"DataRecord": {objects}}}',
+        f'[{{"IsDelete": {objects}}}]',
+        f"[{{}}, [{objects}]]",
+        *(f'[{{"DataRecord": {deep(core)}}}]' for core in ("tr ue", "1,", r'"\x"', "[}")),
+        f'{{"DataRecord": {objects}}}, "more": 1',
+    ]
+    tables = make_tables(change_batches=[delivery(n, body) for n, body in enumerate(bodies)])
+    validated = wire.validate_batches(tables.change_batches, RECORD_FIELDS)
+    checked = rows_of(validated.orderBy("batch_id"))
+    assert [b["verdict"] for b in checked] == ["accepted"] * 2 + ["failed"] * 2 + ["invalid"] * 5
+    found = [(e["payload"], e["primary_key"]) for batch in checked for e in batch["elements"]]
+    assert found == [(compact, "[1]"), ("[ x", None), (objects, None)]
+
+
 def test_verdicts_agree_with_a_strict_parser(validated):
     def verdict(body: str) -> str:
         try:
