@@ -34,6 +34,7 @@ from logferry.plans.round_trip import STEPS_PER_ROUND, run_resend, run_round_tri
 from logferry.plans.state import current_tables
 from logferry.plans.transfer import deliver
 from logferry.policy import DEPLOYED_POLICY, Policy
+from logferry.queries.common import PERIOD_DAYS, period_before
 from logferry.queries.lookup import all_queries
 from logferry.session import build_session
 from logferry.sources.database import Database
@@ -58,6 +59,7 @@ _OPTIONS = {
     "drain": {"action": "store_true", "help": "take the whole backlog, not one batch per company"},
     "ignore-case": {"action": "store_true", "help": "compact keys that differ only in case"},
     "now": {"type": datetime.fromisoformat, "help": "the job's clock, if not the present"},
+    "days": {"type": int, "default": PERIOD_DAYS, "help": "whole days in a query's period"},
     "resend": {"action": "store_true", "help": "send records that never arrived again"},
     "policy": {"type": _json_file, "help": "JSON file with controller settings"},
     "landing": {"required": True, "help": "folder in which the input files land"},
@@ -133,8 +135,9 @@ class Call:
         """The named query as of the job's clock, on the tables as the store has them, if given."""
         query = all_queries()[self.args.name]
         tables = current_tables(self.tables, self.store) if self.args.store else self.tables
-        clock = {"now": self.now} if "now" in signature(query).parameters else {}
-        return query(self.spark, tables, **clock)
+        period = period_before(self.now, self.args.days)
+        taken = period.keys() & signature(query).parameters.keys()
+        return query(self.spark, tables, **{name: period[name] for name in taken})
 
     def stream(self, start: Callable, *feeds: str, **settings: object) -> None:
         """Run a stream over the landing folder, or its subfolder per feed if there are several."""
@@ -362,7 +365,7 @@ COMMANDS = {
     ),
     "query": Command(
         "write the result of a ready-made query",
-        ["name", "tables", "store", "now", "out"],
+        ["name", "tables", "store", "now", "days", "out"],
         lambda c: c.query().write.parquet(c.args.out),
         optional=["store"],
     ),

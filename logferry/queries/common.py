@@ -1,6 +1,6 @@
 """What the ready-made queries share: their reporting period and their working space."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,18 @@ FIRST_DAY = date(2023, 12, 7)
 LAST_DAY = date(2024, 1, 31)
 AS_OF = datetime(2024, 2, 1)
 TEST_FROM = datetime(2024, 1, 18)  # Models learn from the time before and are tested on the rest.
+PERIOD_DAYS, TEST_DAYS = 56, 14
+
+
+def period_before(now: datetime, n_days: int = PERIOD_DAYS) -> dict[str, date]:
+    """The queries' arguments for so many whole days before a clock, by their names."""
+    midnight = datetime.combine(now.date(), time())
+    return {
+        "now": now,
+        "first_day": now.date() - timedelta(n_days),
+        "last_day": now.date() - timedelta(1),
+        "cutoff": midnight - timedelta(TEST_DAYS),
+    }
 
 
 def open_job(spark: SparkSession, source: Source, out: str | None = None) -> tuple[Tables, Step]:

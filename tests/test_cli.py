@@ -1,4 +1,5 @@
 import json
+from datetime import date
 
 import pytest
 
@@ -68,6 +69,12 @@ def test_a_query_is_written_to_a_folder(spark, folder, tmp_path):
     assert values(spark.read.parquet(out), "company_id", "n_ready") == [(1, 3), (2, 1), (3, 0)]
 
 
+def test_a_querys_period_follows_the_clock(spark, folder, tmp_path):
+    out, period = str(tmp_path / "out"), ["--now", "2025-03-02T08:00", "--days", "2"]
+    main(["query", "--name", "backlog_history_daily", "--tables", folder, *period, "--out", out])
+    assert set(values(spark.read.parquet(out), "day")) == {date(2025, 2, 28), date(2025, 3, 1)}
+
+
 def test_a_query_sees_what_the_stores_jobs_have_done(spark, folder, store, tmp_path):
     out, where = str(tmp_path / "out"), ["--tables", folder, "--store", store.root]
     main(["export", *where, "--step", "0", "--batch-size", "2"])
