@@ -101,10 +101,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the later copies of runs of lines, and what was deleted."""
+    """Each document's text without the later copies of runs of lines, and what was deleted.
+
+    A copy goes however short or rare it is. Blank lines go only as part of a run that has text.
+    """
     docs = read_table(spark, folder, "documents").select(doc_id(), text())
     n_deleted = F.aggregate("deleted_runs.n_lines", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return delete_runs(docs, repeated_runs(docs)).withColumn("n_deleted_lines", n_deleted)
+    runs = repeated_runs(docs, min_chars=1)
+    return delete_runs(docs, runs).withColumn("n_deleted_lines", n_deleted)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

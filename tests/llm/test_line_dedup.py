@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import pairwise
 
 from logferry.llm.line_dedup import delete_runs, repeated_runs
+from logferry.llm.queries import deduplicated_lines
 from logferry.llm.suffix_array import suffix_array
 from logferry.sources.scratch import materialize
 from tests.llm.corpora import bag, documents, odd_rows, sentence
@@ -72,6 +73,20 @@ def test_a_passage_stays_once_and_odd_rows_are_left_alone(spark):
     assert bag(cleaned, "doc_id", "text") == Counter(expected)
 
 
+def test_the_query_deletes_copies_however_short_or_rare(either, tmp_path):
+    footer = "All rights reserved."
+    rows = [(n, f"body {n}\n{footer}") for n in range(40)]
+    rows += [(40, "x\none\n\ntwo"), (41, "three\n\nfour\nx"), (42, "y\nfive\ny")]
+    rows += [(43, "a\nb\nc"), (44, "c\nb\na\nsix")]
+    documents(either, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = [(0, f"body 0\n{footer}", 0), *((n, f"body {n}", 1) for n in range(1, 40))]
+    expected += [(40, "x\none\n\ntwo", 0), (41, "three\n\nfour", 1), (42, "y\nfive", 1)]
+    expected += [(43, "a\nb\nc", 0), (44, "six", 3)]
+    cleaned = deduplicated_lines(either, str(tmp_path))
+    assert bag(cleaned, "doc_id", "text", "n_deleted_lines") == Counter(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert delete_runs(docs, repeated_runs(docs)).collect() == []
