@@ -21,7 +21,7 @@ from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,7 +35,7 @@ _SKIPPABLE_HEADER = "<II"  # The magic number and the size of what follows.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SUFFIX = ".warc.zst"
 
-_SAMPLE_BYTES = 2**15  # What one page may contribute to the dictionary's training set.
+_HEADER_BYTES = 400  # About what a record holds besides its url and its payload.
 _MIN_SAMPLES = 16  # The trainer refuses fewer, so empty records make up the number.
 _ROWS_PER_BATCH = 256
 _READ_BYTES = 2**14
@@ -62,7 +62,7 @@ def write_archives(
     folder: str,
     fetched_at: datetime,
     min_revisit_bytes: int = 0,
-    sample_records: int = 1000,
+    sample_bytes: int = 32 * 2**20,
     dictionary_bytes: int = 112_640,
     level: int = 3,
     records_per_file: int = 10_000,
@@ -70,8 +70,9 @@ def write_archives(
     """Write a record for each row (`page_id`, `url`, `html`) into a folder that doesn't exist yet.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is
-    the response, and the others are revisits of it. The dictionary is trained on the first 32 KiB
-    of at most `sample_records` pages, drawn by hash.
+    the response, and the others are revisits of it. The dictionary is trained on whole records,
+    which the trainer needs in one process. So they are drawn by hash, whatever their length, until
+    they reach `sample_bytes` or none is left. The last one is whole too, and may go beyond that.
 
     A null html is an empty payload, and a null url is `about:blank`. Rows that tie for the smallest
     id are all responses, and repeated rows give equal records. A row without an id revisits any
@@ -91,7 +92,7 @@ def write_archives(
     records = join_lookup(rows, originals, "content", "left").drop("content")
 
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    dictionary = _train_dictionary(rows, date, sample_records, dictionary_bytes)
+    dictionary = _train_dictionary(rows, date, sample_bytes, dictionary_bytes)
     compress = partial(_compress, dictionary, date, level, records_per_file)
     frames = records.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string"))
     separator = struct.pack(_SKIPPABLE_HEADER, _SKIPPABLE, 0).decode("ascii")
@@ -110,15 +111,30 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(_read_files, from_arrow_schema(_RECORD))
 
 
-def _train_dictionary(rows: DataFrame, date: str, n_records: int, n_bytes: int) -> bytes:
-    lot = F.xxhash64("page_id", "url")
-    # Thinning first keeps each partition from sending its own best `n_records`.
-    drawn = rows.where(lot % max(rows.count() // (4 * n_records), 1) == 0)
-    beginning = F.substring("payload", 1, _SAMPLE_BYTES).alias("payload")
-    sample = drawn.select("page_id", "url", beginning).orderBy(lot, "payload").limit(n_records)
-    records = [_record(date, **page.asDict()) for page in sample.collect()]
+def _train_dictionary(rows: DataFrame, date: str, sample_bytes: int, n_bytes: int) -> bytes:
+    records = [_record(date, p.page_id, p.url, p.payload) for p in _draw(rows, sample_bytes)]
     records += [_record(date, n, None, b"") for n in range(_MIN_SAMPLES - len(records))]
-    return zstandard.train_dictionary(n_bytes, records, k=1024, d=8).as_bytes()
+    # By default, the trainer holds a quarter of the records back to compare settings on.
+    return zstandard.train_dictionary(n_bytes, records, k=1024, d=8, split_point=1.0).as_bytes()
+
+
+def _draw(rows: DataFrame, n_bytes: int) -> list[Row]:
+    """Distinct whole pages in the order of their hashes, until their records reach `n_bytes`."""
+    columns = "page_id", "url", "payload"
+    pages = rows.select(F.xxhash64(*columns).alias("lot"), *columns)
+    n_enough = n_bytes // _HEADER_BYTES + 1  # Even if all pages are empty.
+    # Thinning first keeps each partition from sending its own best `n_enough`.
+    drawn = pages.where(F.col("lot") % max(rows.count() // (4 * n_enough), 1) == 0)
+    size = F.length("payload") + F.zeroifnull(F.octet_length("url")) + _HEADER_BYTES
+    sizes = drawn.select("lot", size).distinct().orderBy("lot").limit(n_enough)
+
+    last_lot, n_drawn = None, 0
+    for lot, n_record_bytes in sizes.collect():
+        if n_drawn >= n_bytes:
+            break
+        last_lot, n_drawn = lot, n_drawn + n_record_bytes
+    sample = drawn.where(F.col("lot") <= last_lot).distinct()
+    return sorted(sample.collect(), key=lambda page: page.lot)
 
 
 def _uri(url: str | None) -> str:

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 import struct
 from collections import Counter
 from datetime import UTC, datetime
@@ -25,6 +26,19 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+@pytest.fixture
+def trained_on(monkeypatch: pytest.MonkeyPatch) -> list[bytes]:
+    """Gathers the records that the dictionary's trainer is given."""
+    given, train = [], zstandard.train_dictionary
+
+    def note_and_train(n_bytes: int, records: list[bytes], **settings):
+        given.extend(records)
+        return train(n_bytes, records, **settings)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", note_and_train)
+    return given
+
+
 def test_pages_come_back_with_copies_as_revisits(either, tmp_path):
     # The url and the html of page 104 are made up to look like parts of the format.
     forged = (104, "http://é.org/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nP*M\x18\0\0\0\0 日本")
@@ -68,6 +82,32 @@ def test_each_file_starts_with_the_dictionary_and_each_record_is_a_frame(spark,
     assert sum(record.length for record in records) < n_plain_bytes / 2
 
 
+def test_markup_at_the_end_of_long_pages_reaches_the_dictionary(spark, tmp_path):
+    # The pages are made up: 40 kB of noise each, and then all that they have in common.
+    footer = "<footer><a href='/imprint'>Imprint</a></footer>"
+    rows = [(n, str(n), random.Random(n).randbytes(20_000).hex() + footer) for n in range(40)]
+    write_archives(stored(spark, PAGES, rows), f"{tmp_path}/out", NOON)
+
+    data = next(tmp_path.glob("out/*.warc.zst")).read_bytes()
+    _, size = struct.unpack_from("<II", data)
+    assert footer.encode() in data[8 : 8 + size]
+
+
+def test_all_pages_train_the_dictionary_while_they_fit_the_budget(spark, tmp_path, trained_on):
+    write_archives(stored(spark, PAGES, map(page, range(1500))), f"{tmp_path}/out", NOON)
+    assert len(set(trained_on)) == 1500
+
+
+def test_whole_records_fill_the_budget_even_without_ids(spark, tmp_path, trained_on):
+    texts = [sentence(n, 1000) for n in range(200)]
+    pages = stored(spark, PAGES, [(None, None, text) for text in texts * 3])
+    write_archives(pages, f"{tmp_path}/out", NOON, sample_bytes=200_000)
+
+    payloads = [record.split(b"\r\n\r\n")[2].decode() for record in trained_on]
+    assert len(set(payloads)) == len(payloads) and set(payloads) < set(texts)
+    assert sum(map(len, trained_on)) == pytest.approx(200_000, abs=max(map(len, trained_on)))
+
+
 def test_payloads_below_the_minimum_are_never_revisits(spark, tmp_path):
     pages = stored(spark, PAGES, [(1, "a", "x"), (2, "b", "x"), (3, "c", "xy"), (4, "d", "xy")])
     write_archives(pages, f"{tmp_path}/out", NOON, min_revisit_bytes=2)
