@@ -65,6 +65,17 @@ def shard_documents(
     return join_lookup(named, places, "node").select("doc.*", "shard", slot.alias("slot"))
 
 
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Store the result of `shard_documents` in a new folder, and return it as it is stored.
+
+    Each shard gets a folder `shard=N`, which can be read without the others. A large shard is
+    written by many tasks, each file in the order of its slots.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    stored = sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return stored.select([f"`{name.replace('`', '``')}`" for name in sharded.columns])
+
+
 def balanced_shards(
     nodes: DataFrame, edges: DataFrame, n_shards: int, max_rounds: int = 10, slack: float = 0.02
 ) -> DataFrame:
