@@ -55,7 +55,7 @@ def run_catch_up(tables: Tables, step: Step, batch_size: int = DEFAULT_BATCH_SIZ
     report = rounds.appended("counts").withColumnRenamed("step", "round_no")
     state.open_inbox(tables, step.store)
     step.write_all({"inbox": _delivered(tables, step, outcome), "catch_up_rounds": report})
-    state.change_statuses(step, outcome, state.current_log(tables, step.past))
+    state.change_statuses(step, outcome, tables)
     return outcome
 
 

@@ -53,7 +53,7 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     )
     missing = step.write("missing_records", missing)
     lost = missing.where(~F.col("in_flight")).withColumn("status_id", catalog.id_of(Status.READY))
-    state.change_statuses(step, lost, state.current_log(tables, step.past))
+    state.change_statuses(step, lost, tables)
     return missing
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logferry.codes import Status
+from logferry.operators.joins import join_derived
 from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota
 from logferry.operators.wire import DELIVERY, with_body_hash
 from logferry.plans.export import run_export
@@ -54,7 +55,7 @@ def serve_senders(
     added = run_import(tables, step, landed(landing, "change_batches"), now)
     answer_questions(tables, step.next, questions, missing)
     askers = questions.select(*DELIVERY, "sender").distinct()
-    replies = step.next.read("answer_bodies").join(askers, list(DELIVERY))
+    replies = join_derived(step.next.read("answer_bodies"), askers, DELIVERY)
     addressed = replies.select(StructType.fromDDL(_REPLY).names)
     landing.step(step.next.number).write("replies", addressed, ["sender"])
     return added

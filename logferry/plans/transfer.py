@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logferry.frames import union_all
 from logferry.functions.times import moment
 from logferry.operators.handshake import ANSWER, QUESTION
+from logferry.operators.joins import join_derived
 from logferry.operators.ordered import OrderedGroups, position
 from logferry.operators.selection import BATCH
 from logferry.schema import TABLE_SCHEMAS, schema_of
@@ -38,7 +39,8 @@ def deliver(
                 break
         batches = bodies.select(*BATCH, F.lit(0).alias("series"))
         turns = OrderedGroups.of(batches, ["series"], BATCH).scan(turn=position())
-        return bodies.join(turns, list(BATCH)).withColumn("batch_id", F.col("turn") + (last_id + 1))
+        batch_id = F.col("turn") + (last_id + 1)
+        return join_derived(bodies, turns.select(*BATCH, batch_id.alias("batch_id")), BATCH)
 
     def as_rows(table: str, bodies: DataFrame, kind: str | None = None) -> DataFrame:
         stamped = bodies.withColumns({"received_at": moment(now), "kind": F.lit(kind)})

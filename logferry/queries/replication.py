@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logferry.codes import Status
 from logferry.frames import union_all
 from logferry.operators import audit, export, handshake, wire
+from logferry.operators.joins import join_derived, thin_to
 from logferry.operators.selection import DEFAULT_BATCH_SIZE, Quota, scope_to_company
 from logferry.plans import maintenance, senders, state
 from logferry.plans.catch_up import run_catch_up
@@ -261,11 +262,13 @@ def multi_sender_sync(
 
     stores = [own_step.store for _, own_step, _, _ in closing]
     bodies = wire.with_body_hash(union_all(store.latest("change_bodies") for store in stores))
-    shipped = export.compact_batch(wire.manifest_rows(bodies)).select("record_id", "body_hash")
+    arrived = wire.with_body_hash(landed(landing, "change_batches"))
+    delivered = join_derived(bodies, arrived.select(*wire.DELIVERY, "sender"), ["body_hash"])
+    shipped = export.compact_batch(wire.manifest_rows(delivered))
     logs = union_all(store.latest("change_log") for store in stores)
     return (
-        shipped.join(wire.with_body_hash(landed(landing, "change_batches")), "body_hash")
-        .join(logs, "record_id")
+        shipped.select("record_id", *wire.DELIVERY, "sender")
+        .join(thin_to(logs, export.compact_batch(wire.manifest_rows(bodies))), "record_id")
         .join(added.select("record_id", F.lit(True).alias("is_new")), "record_id", "left")
         .select(
             "record_id",
