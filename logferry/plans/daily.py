@@ -32,6 +32,7 @@ def run_daily(
     maintenance.seed_catalog(tables, next(steps))
     run_import(tables, next(steps), tables.change_batches, now)
     apply_answers(tables, next(steps), of_kind(tables.ack_batches, ANSWER), write_log=False)
-    missing = maintenance.requeue_lost(tables, next(steps))
-    maintenance.archive_settled(tables, next(steps), now, retention)
+    requeueing = next(steps)
+    missing = maintenance.requeue_lost(tables, requeueing)
+    maintenance.archive_settled(tables, next(steps), now, retention, requeueing.read("change_log"))
     return missing, run_round_trip(tables, next(steps), quota, now)

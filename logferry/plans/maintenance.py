@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logferry.codes import SETTLED, Status
 from logferry.functions.times import moment
 from logferry.operators import versions, wire
+from logferry.operators.joins import drop_matches
 from logferry.operators.seeding import REQUIRED_STATUSES, seed_statuses
 from logferry.operators.selection import filter_by_status, scope_to_company
 from logferry.plans import state
@@ -39,9 +40,9 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     shipped = state.records_at(tables, step.past, Status.CLAIMED, Status.TO_PROCESS)
     landed = wire.decoded_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
     in_flight, old_code = F.col("landed").isNotNull(), catalog.code_of("status_id")
+    owned = scope_to_company(wire.drop_nil_ids(shipped), tables.branches)
     missing = (
-        scope_to_company(wire.drop_nil_ids(shipped), tables.branches)
-        .join(state.current_inbox(tables, step.past), "record_id", "left_anti")
+        drop_matches(owned, state.current_inbox(tables, step.past), ["record_id"])
         .join(landed.groupBy("record_id").agg(F.count("*").alias("landed")), "record_id", "left")
         .select(
             "record_id",
@@ -58,14 +59,19 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
 
 
 def archive_settled(
-    tables: Tables, step: Step, now: datetime, retention: timedelta = DEFAULT_RETENTION
+    tables: Tables,
+    step: Step,
+    now: datetime,
+    retention: timedelta = DEFAULT_RETENTION,
+    log: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Move settled records older than the retention to `archive`, one folder per `archive_day`.
 
-    The remaining `change_log` is written only after the archive. Returns the two as stored.
+    The remaining `change_log` is written only after the archive. Returns the two as stored. If the
+    step before has written the current `log` as a whole, pass it to save putting it together again.
     """
     tables = state.with_current_catalog(tables, step.past)
-    log = state.current_log(tables, step.past)
+    log = state.current_log(tables, step.past) if log is None else log
     is_old = F.col("created_at").isNotNull() & (F.col("created_at") < moment(now - retention))
     expired = tables.catalog.matches("status_id", *SETTLED) & is_old
     moving = log.where(expired).withColumn("archive_day", F.col("created_at").cast("date"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from logferry.codes import SETTLED, Status
 from logferry.frames import union_all
 from logferry.operators.joins import (
-    broadcast_if_small,
+    drop_matches,
     is_small,
+    join_derived,
     narrow_to,
     split_by_keys,
     thin_to,
@@ -85,8 +86,9 @@ def records_at(
 ) -> DataFrame:
     """The part of `current_log` that is at one of the statuses, without touching the rest.
 
-    The log and the status changes are each filtered as they are scanned. Given record ids that the
-    result need only be `including`, nearly all other records are dropped before any shuffle.
+    The log is filtered as it is scanned, and records whose status never changed aren't shuffled.
+    Given record ids that the result need only be `including`, nearly all other records are dropped
+    before any shuffle.
     """
     log, changes = all_records(tables, store), store.merged("status_changes", ["record_id"])
     if including is not None:
@@ -96,11 +98,16 @@ def records_at(
     is_wanted = tables.catalog.matches("status_id", *statuses)
     if changes is None:
         return log.where(is_wanted)
+    if is_small(changes):
+        stayed = log.where(is_wanted).join(F.broadcast(changes), "record_id", "left_anti")
+        moved = log.drop("status_id").join(F.broadcast(changes.where(is_wanted)), "record_id")
+        return stayed.unionByName(moved)
+    named = store.unmerged("status_changes")
+    leaving, stayed = split_by_keys(log.where(is_wanted), named)
+    arriving, _ = split_by_keys(log.where(~is_wanted), named.where(is_wanted))
     changes = narrow_to(changes, log if including is None else including)
-    stayed = log.where(is_wanted).join(broadcast_if_small(changes), "record_id", "left_anti")
-    arrivals = changes.where(is_wanted)
-    moved, _ = split_by_keys(log.drop("status_id"), arrivals)
-    return stayed.unionByName(moved.join(broadcast_if_small(arrivals), "record_id"))
+    moved = join_statuses(leaving.unionByName(arriving), changes)
+    return stayed.unionByName(moved.where(is_wanted))
 
 
 def current_inbox(tables: Tables, store: Store) -> DataFrame:
@@ -166,4 +173,11 @@ def last_delivery_id(tables: Tables, step: Step) -> int:
 
 def _unarchived(log: DataFrame, store: Store) -> DataFrame:
     archive = archived(store)
-    return log if archive is None else without_keys(log, archive)
+    if archive is None:
+        return log
+    if is_small(archive):
+        return without_keys(log, archive)
+    # Nearly all doubtful records are archived, so their payloads would move only to be dropped.
+    doubtful, live = split_by_keys(log, archive)
+    spared = drop_matches(doubtful.select("record_id"), archive, ["record_id"]).distinct()
+    return live.unionByName(join_derived(doubtful, spared, ["record_id"]))

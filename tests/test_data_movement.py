@@ -1,16 +1,18 @@
 """What the jobs shuffle and store once their tables are too large to be broadcast."""
 
 import re
+from datetime import datetime
 from hashlib import shake_128
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from logferry import Status, Store, Tables
+from logferry import Quota, Status, Store, Tables
 from logferry.operators import wire
 from logferry.operators.joins import BROADCAST_BYTES_SETTING
 from logferry.plans import maintenance, senders, state
+from logferry.plans.round_trip import run_round_trip
 from logferry.sources.store import Step
 from tests.building import NOW, code_id, delivery, guid, record, statuses, values, write_tables
 
@@ -80,3 +82,27 @@ def test_the_next_log_moves_a_payload_once_for_all_steps(large, tmp_path, shuffl
 
     assert statuses(store.latest("change_log")) == {1: 1, 2: 2, 3: None, 4: 1}
     assert shuffles_of("change_log", "payload") == 1
+
+
+def test_a_round_after_archiving_moves_no_body_or_archived_payload(large, tmp_path, shuffles_of):
+    log = [bulky(1, Status.SENT, created_at=datetime(2020, 1, 1)), bulky(2)]
+    folder = write_tables(tmp_path, change_log=log)
+    tables, store = Tables.from_folder(large, folder), Store(large, f"{folder}/store")
+    maintenance.archive_settled(tables, store.step(0), NOW)
+    run_round_trip(tables, store.step(1), Quota(), NOW)
+
+    assert statuses(store.latest("change_log")) == {2: Status.SENT}
+    assert shuffles_of("change_log", "payload") == shuffles_of("received_changes", "body") == 0
+
+
+def test_records_at_a_status_take_one_join_with_many_changes(large, tmp_path, shuffles_of):
+    large.conf.set(BROADCAST_BYTES_SETTING, "0")
+    log = [*map(record, (1, 2, 3, 4)), record(5, None), *(record(n, Status.SENT) for n in (6, 7))]
+    folder = write_tables(tmp_path, change_log=log)
+    tables, store = Tables.from_folder(large, folder), Store(large, f"{folder}/store")
+    change(store.step(0), {2: Status.CLAIMED, 3: Status.CLAIMED, 6: Status.READY})
+    change(store.step(1), {3: Status.READY, 4: None, 5: Status.READY, 6: Status.CLAIMED})
+    ready = store.step(2).write("ready", state.records_at(tables, store, Status.READY))
+
+    assert statuses(ready) == dict.fromkeys([1, 3, 5], Status.READY)
+    assert shuffles_of("ready", "payload") == 1
