@@ -12,9 +12,20 @@ from logferry import Quota, Status, Store, Tables
 from logferry.operators import wire
 from logferry.operators.joins import BROADCAST_BYTES_SETTING
 from logferry.plans import maintenance, senders, state
+from logferry.plans.ingest import run_import
 from logferry.plans.round_trip import run_round_trip
 from logferry.sources.store import Step
-from tests.building import NOW, code_id, delivery, guid, record, statuses, values, write_tables
+from tests.building import (
+    NOW,
+    code_id,
+    delivery,
+    guid,
+    held,
+    record,
+    statuses,
+    values,
+    write_tables,
+)
 
 
 def bulky(number: int, *status: Status, **fields) -> dict:
@@ -106,3 +117,16 @@ def test_records_at_a_status_take_one_join_with_many_changes(large, tmp_path, sh
 
     assert statuses(ready) == dict.fromkeys([1, 3, 5], Status.READY)
     assert shuffles_of("ready", "payload") == 1
+
+
+def test_an_import_adds_first_copies_without_moving_payloads(large, tmp_path, shuffles_of):
+    first = [record(n) for n in range(1, 131)]
+    landed = [delivery(1, first), delivery(2, [bulky(64), bulky(131), record(131)])]
+    folder = write_tables(tmp_path, change_batches=landed, inbox=[held(1), held(65)])
+    tables, store = Tables.from_folder(large, folder), Store(large, f"{folder}/store")
+    added = run_import(tables, store.step(0), tables.change_batches, NOW)
+
+    new = [row for row in [*first, bulky(131)] if row["origin_seq"] not in (1, 65)]
+    assert values(added, "record_id", "payload") == [(r["record_id"], r["payload"]) for r in new]
+    assert values(store.latest("import_results"), "batch_id", "n_new") == [(1, 128), (2, 1)]
+    assert shuffles_of("inbox", "payload") == shuffles_of("import_results", "record_id") == 0
