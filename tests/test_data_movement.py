@@ -12,6 +12,7 @@ from logferry import Quota, Status, Store, Tables
 from logferry.operators import wire
 from logferry.operators.joins import BROADCAST_BYTES_SETTING
 from logferry.plans import maintenance, senders, state
+from logferry.plans.handshake import ask_questions
 from logferry.plans.ingest import run_import
 from logferry.plans.round_trip import run_round_trip
 from logferry.sources.store import Step
@@ -43,8 +44,8 @@ def large(spark):
 
 
 @pytest.fixture
-def shuffles_of(monkeypatch):
-    """How often the last write of a table has shuffled a column."""
+def plans(monkeypatch):
+    """The plan of each table's last write."""
     plans, write = {}, Step.write
 
     def explain_and_write(step, table, rows, *args):
@@ -53,9 +54,20 @@ def shuffles_of(monkeypatch):
         return write(step, table, rows, *args)
 
     monkeypatch.setattr(Step, "write", explain_and_write)
+    return plans
+
+
+@pytest.fixture
+def shuffles_of(plans):
+    """How often the last write of a table has shuffled a column."""
     return lambda table, column: len(re.findall(rf"\) Exchange\nInput.*\b{column}#", plans[table]))
 
 
+def log_scans(plan: str) -> int:
+    """How many scans of a plan read the columns of a whole change record."""
+    return len(re.findall(r"ReadSchema: .*\bpayload:", plan))
+
+
 def change(step: Step, new: dict[int, Status | None]) -> None:
     rows = ", ".join(f"('{guid(n)}', '{code_id(s) if s else ''}')" for n, s in new.items())
     query = f"SELECT col1 AS record_id, nullif(col2, '') AS status_id FROM VALUES {rows}"
@@ -130,3 +142,27 @@ def test_an_import_adds_first_copies_without_moving_payloads(large, tmp_path, sh
     assert values(added, "record_id", "payload") == [(r["record_id"], r["payload"]) for r in new]
     assert values(store.latest("import_results"), "batch_id", "n_new") == [(1, 128), (2, 1)]
     assert shuffles_of("inbox", "payload") == shuffles_of("import_results", "record_id") == 0
+
+
+def test_records_at_a_status_take_one_scan_with_few_changes(make_tables, store, plans):
+    nameless = [record(n, s, record_id=None) for n, s in ((7, Status.CLAIMED), (8, Status.READY))]
+    claimed = [record(n, Status.CLAIMED) for n in (3, 4, 5)]
+    log = [record(1), record(1), record(2), *claimed, record(6, None), *nameless]
+    tables = make_tables(change_log=log)
+    change(store.step(0), dict.fromkeys([1, 6, 9], Status.CLAIMED) | {3: Status.SENT, 4: None})
+    for status, expected in ((Status.CLAIMED, [1, 1, 5, 6, 7]), (Status.READY, [2, 8])):
+        found = store.step(1).write(status.name, state.records_at(tables, store, status))
+        assert values(found, "origin_seq", "status_id") == [(n, code_id(status)) for n in expected]
+        assert log_scans(plans[status.name]) == 1
+    assert f"EqualTo(status_id,{code_id(Status.READY)})" in plans["READY"]
+
+
+def test_questions_are_ranked_without_going_back_to_the_log(make_tables, store, plans):
+    log = [record(1), record(1), record(2), record(3, Status.CLAIMED, record_id=None)]
+    tables = make_tables(change_log=log)
+    change(store.step(0), {1: Status.CLAIMED})
+    asked = ask_questions(tables, store.step(1), Quota(drain=True))
+
+    assert values(asked, "pos", "record_id") == [(0, guid(1)), (1, guid(1)), (2, None)]
+    assert len(re.findall(r"ReadSchema: .*\brecord_id:", plans["question_bodies"])) == 1
+    assert ask_questions(make_tables(), store.step(2), Quota(drain=True)).isEmpty()
