@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from logferry.codes import SETTLED, Status
 from logferry.functions.times import moment
 from logferry.operators import versions, wire
-from logferry.operators.joins import drop_matches
+from logferry.operators.joins import drop_matches, split_by_keys
 from logferry.operators.seeding import REQUIRED_STATUSES, seed_statuses
 from logferry.operators.selection import filter_by_status, scope_to_company
 from logferry.plans import state
 from logferry.schema import RECORD_FIELDS
-from logferry.sources.store import Step
+from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
 
 DEFAULT_RETENTION = timedelta(days=30)
@@ -38,7 +38,8 @@ def requeue_lost(tables: Tables, step: Step) -> DataFrame:
     tables = state.with_current_catalog(tables, step.past)
     catalog = tables.catalog
     shipped = state.records_at(tables, step.past, Status.CLAIMED, Status.TO_PROCESS)
-    landed = wire.decoded_elements(wire.validate_batches(tables.change_batches, RECORD_FIELDS))
+    waiting = _not_imported(tables.change_batches, step.past)
+    landed = wire.decoded_elements(wire.validate_batches(waiting, RECORD_FIELDS))
     in_flight, old_code = F.col("landed").isNotNull(), catalog.code_of("status_id")
     owned = scope_to_company(wire.drop_nil_ids(shipped), tables.branches)
     missing = (
@@ -100,3 +101,18 @@ def merge_received(tables: Tables, step: Step) -> DataFrame:
     unmergeable = incoming.join(usable, "record_id", "left_anti")
     stored = step.write_all({"current_rows": merged, "unmergeable_records": unmergeable})
     return stored["current_rows"]
+
+
+def _not_imported(deliveries: DataFrame, store: Store) -> DataFrame:
+    """All deliveries that still wait for their import, and hardly any others.
+
+    The records of an imported delivery are in the inbox, so parsing it again would find none that
+    is missing. Only numbers and hashes are compared, and the bodies stay in place.
+    """
+    received = store.appended("received_changes")
+    if received is None:
+        return deliveries
+    stopped = set(store.steps("received_changes")) - set(store.steps("inbox"))
+    imported = received.where(~F.col("step").isin(stopped))
+    waiting = drop_matches(wire.with_body_hash(deliveries), imported, wire.DELIVERY)
+    return split_by_keys(deliveries, waiting, "batch_id")[0]

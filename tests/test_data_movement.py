@@ -166,3 +166,25 @@ def test_questions_are_ranked_without_going_back_to_the_log(make_tables, store,
     assert values(asked, "pos", "record_id") == [(0, guid(1)), (1, guid(1)), (2, None)]
     assert len(re.findall(r"ReadSchema: .*\brecord_id:", plans["question_bodies"])) == 1
     assert ask_questions(make_tables(), store.step(2), Quota(drain=True)).isEmpty()
+
+
+def test_requeueing_parses_only_deliveries_that_wait(make_tables, store, stop_at, monkeypatch):
+    imported = [delivery(1, [record(1)]), delivery(2, [record(2)]), delivery(3, None)]
+    half_imported = delivery(4, [record(3)])
+    later = [delivery(2, [record(4)]), *[delivery(None, [record(5)])] * 2]
+    log = [record(n, Status.CLAIMED) for n in range(1, 7)]
+    tables = make_tables(change_log=log, change_batches=[*imported, half_imported, *later])
+    run_import(tables, store.step(0), make_tables(change_batches=imported).change_batches, NOW)
+    with stop_at("inbox"):
+        run_import(tables, store.step(1), tables.change_batches.where("batch_id = 4"), NOW)
+    parsed, validate = set(), wire.validate_batches
+
+    def note_and_validate(batches, fields):
+        parsed.update(values(batches, "batch_id"))
+        return validate(batches, fields)
+
+    monkeypatch.setattr(wire, "validate_batches", note_and_validate)
+    missing = maintenance.requeue_lost(tables, store.step(2))
+
+    assert values(missing, "record_id", "in_flight") == [(guid(n), n < 6) for n in (3, 4, 5, 6)]
+    assert parsed == {2, 4, None}
