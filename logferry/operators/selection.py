stream_export: search the status history once per arrival

Symptom: Once the stored status changes outgrew a broadcast, an arrival's scans and shuffle grew faster than the data.
Evidence: The export then picked its claim twice although a drain takes everything, and each pass merged the whole history and scanned the arrival three times; below that limit shuffle is in proportion (4.5 MB on the small input, 42.9 MB on the large input).
Fix: Skip the first pick when the whole backlog is taken, and where no change leads back to the wanted status, find the few ids to leave out once instead of merging the history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 663 s, shuffle 2.19 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 2.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 119 -> 105 MB; at 6 GB of input CPU 2192 -> 1726 s, shuffle 13.51 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 31.59 -> 15.41 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 807 -> 666 s, shuffle 2.26 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.54 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 119 -> 105 MB.

@@ -40,6 +40,11 @@ class Quota:
         if self.batch_size < 1:
             raise ValueError(f"batch_size must be positive, not {self.batch_size}")
 
+    @property
+    def takes_all(self) -> bool:
+        """Whether the whole backlog of every company is taken."""
+        return self.drain and self.company_id is None and self.limits is None
+
 
 def filter_by_status(records: DataFrame, catalog: Catalog, *statuses: Status) -> DataFrame:
     return records.where(catalog.matches("status_id", *statuses))

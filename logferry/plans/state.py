@@ -24,6 +24,7 @@ from logferry.operators.joins import (
 from logferry.operators.statuses import join_statuses, set_statuses
 from logferry.operators.wire import unseen_batches, validate_batches
 from logferry.schema import Field, schema_of
+from logferry.sources.scratch import materialize
 from logferry.sources.store import Step, Store
 from logferry.sources.tables import Tables
 
@@ -105,6 +106,12 @@ def records_at(
         relevant = changes.withColumn("status_id", F.when(is_wanted, F.col("status_id")))
         return join_statuses(log, relevant).where(is_wanted)
     named = store.unmerged("status_changes")
+    if not any_moved_to(tables, store, *statuses):
+        # Any change takes a record out, so the history needs no merging. It is searched once for
+        # the ids that may be in this log, which for a stream's arrival are hardly any.
+        started = log.where(is_wanted)
+        gone = materialize(thin_to(named.select("record_id"), started), "gone")
+        return without_keys(started, gone)
     leaving, stayed = split_by_keys(log.where(is_wanted), named)
     arriving, _ = split_by_keys(log.where(~is_wanted), named.where(is_wanted))
     changes = narrow_to(changes, log if including is None else including)

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from logferry import Quota, Status, Store, Tables
+from logferry.functions.ids import NIL
 from logferry.operators import wire
 from logferry.operators.joins import BROADCAST_BYTES_SETTING
 from logferry.plans import maintenance, senders, state
+from logferry.plans.export import run_export
 from logferry.plans.handshake import ask_questions
 from logferry.plans.ingest import run_import
 from logferry.plans.round_trip import run_round_trip
@@ -188,3 +190,27 @@ def test_requeueing_parses_only_deliveries_that_wait(make_tables, store, stop_at
 
     assert values(missing, "record_id", "in_flight") == [(guid(n), n < 6) for n in (3, 4, 5, 6)]
     assert parsed == {2, 4, None}
+
+
+def test_an_arrival_is_drained_in_one_scan_after_a_long_history(large, tmp_path, plans):
+    arrival = [*map(record, (1, 2, 3, 3)), record(4, record_id=None), record(5, None), bulky(6)]
+    folder = write_tables(tmp_path, change_log=arrival)
+    tables, store = Tables.from_folder(large, folder), Store(large, f"{folder}/store")
+    change(store.step(0), dict.fromkeys([1, *range(100, 3000)], Status.CLAIMED))
+    change(store.step(1), {1: Status.SENT, 2: None})
+    claim = run_export(tables, store.step(2), Quota(drain=True), NOW, write_log=False)
+
+    assert values(claim, "pos", "record_id") == list(enumerate([guid(3), guid(3), NIL, guid(6)]))
+    assert log_scans(plans["change_bodies"]) == 1
+    assert "status_changes" not in plans["change_bodies"]
+
+
+def test_records_that_left_a_status_are_dropped_however_many(large, tmp_path):
+    large.conf.set(BROADCAST_BYTES_SETTING, "0")
+    log = [*map(record, (1, 1, 2, 3, 3)), record(4, record_id=None), record(5, None)]
+    folder = write_tables(tmp_path, change_log=log)
+    tables, store = Tables.from_folder(large, folder), Store(large, f"{folder}/store")
+    change(store.step(0), {1: Status.CLAIMED, 2: None, 5: Status.CLAIMED})
+
+    assert values(state.records_at(tables, store, Status.READY), "origin_seq") == [3, 3, 4]
+    assert state.records_at(tables, store, Status.SENT).isEmpty()
