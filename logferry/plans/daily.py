maintain_and_sync: start the round from the stored live log

Symptom: The daily run's closing round read the whole input log five times, archived records included, right after archiving had stored the live log.
Evidence: The stage profile on the large input shows each of these passes merging the earlier status changes again, and two of them also joining the archive.
Fix: Hand the stored live log and catalog to the round and apply only later steps to them; if an archived id is null or also live, the log is put together as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2143 -> 1546 s, shuffle 4.01 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 11.70 -> 6.62 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 214 -> 247 MB; at 6 GB of input CPU 7209 -> 5134 s, shuffle 27.48 -> 20.40 GB, spill 0.00 -> 0.00 GB, read 68.64 -> 41.91 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 2014 -> 1718 s, shuffle 3.79 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 6.39 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 208 -> 214 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from logferry.operators.handshake import ANSWER, of_kind
 from logferry.operators.selection import Quota
-from logferry.plans import maintenance
+from logferry.plans import maintenance, state
 from logferry.plans.handshake import apply_answers
 from logferry.plans.ingest import run_import
 from logferry.plans.round_trip import STEPS_PER_ROUND, Round, run_round_trip
@@ -32,7 +32,9 @@ def run_daily(
     maintenance.seed_catalog(tables, next(steps))
     run_import(tables, next(steps), tables.change_batches, now)
     apply_answers(tables, next(steps), of_kind(tables.ack_batches, ANSWER), write_log=False)
-    requeueing = next(steps)
+    requeueing, archiving = next(steps), next(steps)
     missing = maintenance.requeue_lost(tables, requeueing)
-    maintenance.archive_settled(tables, next(steps), now, retention, requeueing.read("change_log"))
-    return missing, run_round_trip(tables, next(steps), quota, now)
+    log = requeueing.read("change_log")
+    archive, live = maintenance.archive_settled(tables, archiving, now, retention, log)
+    tidied = state.after_archiving(tables, archiving, archive, live)
+    return missing, run_round_trip(tidied, next(steps), quota, now)

@@ -6,6 +6,7 @@ batches that have been handled. This module is the one place that puts the two t
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from logferry.codes import SETTLED, Status
 from logferry.frames import union_all
 from logferry.operators.joins import (
+    broadcast_if_small,
     drop_matches,
     is_small,
     join_derived,
@@ -47,15 +49,40 @@ def current_tables(tables: Tables, store: Store) -> Tables:
     return Tables(tables.spark, read)
 
 
+def after_archiving(tables: Tables, step: Step, archive: DataFrame, live: DataFrame) -> Tables:
+    """Tables that start later steps from the `live` log that a step stored beside its `archive`.
+
+    `current_log` leaves archived records out by id. The stored log therefore stands in for it only
+    if every archived record has an id, and no other record has the same.
+    """
+    ids = archive.select("record_id")
+    suspects = live if is_small(ids) else split_by_keys(live, ids)[0]
+    shared = suspects.select("record_id").join(broadcast_if_small(ids), "record_id")
+    if (earlier := archived(step.past)) is not None:
+        # A record that shares an id with an earlier archive is already missing from `live`.
+        named = thin_to(all_records(tables, step.past).select("record_id"), earlier)
+        repeated = named.groupBy("record_id").count().where("count > 1")
+        shared = shared.unionByName(repeated.select("record_id"))
+    if not shared.unionByName(ids.where(F.isnull("record_id"))).isEmpty():
+        return tables
+    current = with_current_catalog(tables, step.past).replace(change_log=live)
+    return Tables(tables.spark, current.read, as_of_step=step.number)
+
+
+def pending(tables: Tables, store: Store) -> Store:
+    """The steps of a store that the tables' log and catalog don't reflect yet."""
+    return replace(store, after=tables.as_of_step)
+
+
 def with_current_catalog(tables: Tables, store: Store) -> Tables:
     """The given tables, but with the codes that have been seeded in the store."""
-    seeded = store.latest("code_catalog")
+    seeded = pending(tables, store).latest("code_catalog")
     return tables if seeded is None else tables.replace(code_catalog=seeded.drop("added"))
 
 
 def all_records(tables: Tables, store: Store) -> DataFrame:
     """Every captured or loaded record, archived or not, with the status that it came with."""
-    log, loaded = tables.change_log, store.appended("loaded_changes")
+    log, loaded = tables.change_log, pending(tables, store).appended("loaded_changes")
     if loaded is None:
         return log
     known, _ = split_by_keys(log.select("record_id"), loaded)
@@ -72,6 +99,7 @@ def current_log(tables: Tables, store: Store, wanted: DataFrame | None = None) -
 
     Given the `wanted` record ids, the result is good only for a join with these, but far cheaper.
     """
+    store = pending(tables, store)
     log, changes = all_records(tables, store), store.merged("status_changes", ["record_id"])
     live = _unarchived(log if wanted is None else thin_to(log, wanted), store)
     if changes is None:
@@ -91,6 +119,7 @@ def records_at(
     Given record ids that the result need only be `including`, nearly all other records are dropped
     before any shuffle.
     """
+    store = pending(tables, store)
     log, changes = all_records(tables, store), store.merged("status_changes", ["record_id"])
     if including is not None:
         log, _ = split_by_keys(log, including)

@@ -39,11 +39,12 @@ _BULKY_COLUMNS = frozenset(["body", "payload", "audit_id"])
 
 @dataclass(frozen=True)
 class Store:
-    """The outputs below `root`; only those of steps before `until`, if that is given."""
+    """The outputs below `root`; only those of steps between `after` and `until`, if given."""
 
     spark: SparkSession
     root: str
     until: int | None = None
+    after: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
@@ -56,7 +57,8 @@ class Store:
     def steps(self, table: str) -> list[int]:
         """The steps that wrote to a table, oldest first."""
         numbers = _step_numbers(self.spark, f"{self.root}/{table}")
-        return sorted(n for n in numbers if self.until is None or n < self.until)
+        later = (n for n in numbers if self.after is None or n > self.after)
+        return sorted(n for n in later if self.until is None or n < self.until)
 
     def appended(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The rows of all steps, each with its `step`; None if no step has written the table.

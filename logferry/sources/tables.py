@@ -19,6 +19,7 @@ class Tables:
     """Named access to the input tables, wherever they are kept.
 
     Every access reads afresh, so a long-running stream sees the files that exist at that time.
+    `as_of_step` is set if the log and the catalog already reflect a store's steps up to that one.
     """
 
     change_log = _table("change_log")
@@ -34,9 +35,12 @@ class Tables:
     code_catalog = _table("code_catalog")
     link_policies = _table("link_policies")
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], as_of_step: int | None = None
+    ) -> None:
         self.spark = spark
         self.read = read
+        self.as_of_step = as_of_step
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **elsewhere: str) -> Tables:
@@ -57,7 +61,11 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, with some of them swapped for the given DataFrames."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self.read(name))
+
+        def read(name: str) -> DataFrame:
+            return frames[name] if name in frames else self.read(name)
+
+        return Tables(self.spark, read, None if "change_log" in frames else self.as_of_step)
 
     @cached_property
     def catalog(self) -> Catalog:

@@ -13,6 +13,7 @@ from logferry.functions.ids import NIL
 from logferry.operators import wire
 from logferry.operators.joins import BROADCAST_BYTES_SETTING
 from logferry.plans import maintenance, senders, state
+from logferry.plans.daily import STEPS_PER_DAY, run_daily
 from logferry.plans.export import run_export
 from logferry.plans.handshake import ask_questions
 from logferry.plans.ingest import run_import
@@ -214,3 +215,51 @@ def test_records_that_left_a_status_are_dropped_however_many(large, tmp_path):
 
     assert values(state.records_at(tables, store, Status.READY), "origin_seq") == [3, 3, 4]
     assert state.records_at(tables, store, Status.SENT).isEmpty()
+
+
+def test_each_daily_round_starts_from_the_stored_live_log(make_tables, store, plans):
+    log = [record(1, Status.SENT, created_at=datetime(2020, 1, 1)), record(2, Status.CLAIMED)]
+    run_daily(make_tables(change_log=log), store.step(0), NOW)
+    grown = make_tables(change_log=[*log, record(3)])
+    run_daily(grown, store.step(STEPS_PER_DAY), NOW)
+
+    expected = dict.fromkeys([2, 3], Status.SENT)
+    assert statuses(store.latest("change_log")) == expected
+    assert statuses(state.current_log(grown, store)) == expected
+    assert "status_changes" not in plans["change_bodies"]
+    assert "archive_day" not in plans["change_log"] + plans["applied_answers"]
+
+
+@pytest.mark.parametrize(
+    ("limit", "old_id", "left"),
+    [
+        ("1000000", guid(1), [2, 3]),
+        ("1000000", guid(2), [3]),
+        ("1000000", None, [1, 2, 3]),
+        ("0", guid(1), [2, 3]),
+        ("0", guid(2), [3]),
+        ("0", None, [2, 3]),
+    ],
+)
+def test_archived_records_leave_the_log_by_id(large, tmp_path, limit, old_id, left):
+    large.conf.set(BROADCAST_BYTES_SETTING, limit)
+    old = record(1, Status.SENT, created_at=datetime(2020, 1, 1), record_id=old_id)
+    folder = write_tables(tmp_path, change_log=[old, record(2), record(3, None)])
+    tables, store = Tables.from_folder(large, folder), Store(large, f"{folder}/store")
+    archive, live = maintenance.archive_settled(tables, store.step(0), NOW)
+    tidied = state.after_archiving(tables, store.step(0), archive, live)
+
+    assert (tidied.as_of_step == 0) == (old_id == guid(1))
+    for start in (tables, tidied):
+        assert values(state.current_log(start, store), "origin_seq") == left
+
+
+@pytest.mark.parametrize("old_id", [guid(1), guid(2)])
+def test_an_id_from_an_earlier_archive_hides_no_ready_record(make_tables, store, old_id):
+    old = record(1, Status.SENT, created_at=datetime(2020, 1, 1), record_id=old_id)
+    tables, later = make_tables(change_log=[old, record(2)]), store.step(1)
+    maintenance.archive_settled(tables, store.step(0), NOW)
+    tidied = state.after_archiving(tables, later, *maintenance.archive_settled(tables, later, NOW))
+
+    assert (tidied.as_of_step == 1) == (old_id == guid(1))
+    assert values(state.records_at(tidied, store, Status.READY), "origin_seq") == [2]
